@@ -1,0 +1,39 @@
+"""The items of landed RSS documents.
+
+Spark's own XML functions either fail the task on a broken document or accept its readable part.
+A cut-off response must count as failed without stopping the job, hence this one Python step.
+"""
+
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quarterdeck.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_ITEM_TAGS = ("title", "link", "pubDate")
+
+
+def _items(document: str | None) -> list[tuple[str | None, ...]] | None:
+    try:
+        root = ElementTree.fromstring(document or "")
+    except ElementTree.ParseError:
+        return None
+    return [
+        tuple(None if tag is None else "".join(tag.itertext()) for tag in map(item.find, _ITEM_TAGS))
+        for item in root.iter("item")
+    ]
+
+
+def _parse_batch(documents: pa.Array) -> pa.Array:
+    item_type = pa.struct([(tag, pa.string()) for tag in _ITEM_TAGS])
+    return pa.array([_items(document) for document in documents.to_pylist()], pa.list_(item_type))
+
+
+def rss_items(document: Column) -> Column:
+    """The raw ``title``, ``link`` and ``pubDate`` of each item; null unless the XML is whole."""
+    item_type = ", ".join(f"{tag}: string" for tag in _ITEM_TAGS)
+    return F.arrow_udf(_parse_batch, f"array<struct<{item_type}>>")(document)
