@@ -25,7 +25,12 @@ def finite_or_null_sql(expression: str) -> str:
 
 def parse_number(text: ColumnOrName) -> Column:
     """A plain decimal such as ``-1.5``, ``.5`` or ``12e3``; null for other text and on overflow."""
-    return finite_or_null(F.nullif(whole_match(text, NUMBER_PATTERN), F.lit("")).try_cast("double"))
+    text = as_column(text)
+    # Of what the cast accepts, only plain decimals start with 1 to 9 and end in a digit. Most
+    # values do, and so are spared the pattern.
+    is_plain = text.between("1", ":") & F.substring(text, -1, 1).between("0", "9")
+    checked = F.when(is_plain, text).otherwise(whole_match(text, NUMBER_PATTERN))
+    return finite_or_null(checked.try_cast("double"))
 
 
 def safe_div(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -12,18 +12,22 @@ PADDING = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
     "\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
+_ASCII_PADDING = "".join(filter(str.isascii, PADDING))
 PADDING_PATTERN = r"[\p{IsWhite_Space}\uFEFF]"
 WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
 
 
 def trim(text: ColumnOrName) -> Column:
     """``text`` without leading and trailing white space and byte-order marks."""
-    return F.btrim(text, F.lit(PADDING))
+    # Trimming costs as much as its list of characters is long, and most texts are ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_PADDING).otherwise(PADDING))
 
 
 def clean_text(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing remains."""
-    return F.nullif(trim(text), F.lit(""))
+    trimmed = trim(text)
+    return F.when(trimmed != "", trimmed)
 
 
 def clean_ticker(text: ColumnOrName) -> Column:

@@ -41,6 +41,11 @@ def _without_punctuation(token: Column) -> Column:
     return F.btrim(token, F.lit(string.punctuation))
 
 
+def _inlined_entry(token: Column, bare: Column) -> Column:
+    """The entry of a token as written, else that of its form without punctuation."""
+    return F.coalesce(*[F.get("_buckets", _bucket(key))[key] for key in (F.lower(token), bare)])
+
+
 def _tone_sum() -> Column:
     """The sum of the adjusted valences, from ``_text``, ``_tokens``, ``_entries`` and ``_but``."""
     earlier = [(f"get(_entries, i - {back})", decay) for back, decay in enumerate(BOOSTER_DECAY, 1)]
@@ -69,7 +74,8 @@ class Lexicon:
     """A word list with the columns ``token``, ``kind`` and ``valence``, one row per token."""
 
     def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES) -> None:
-        kind, valence = F.col("kind"), F.coalesce(finite_or_null("valence"), F.lit(0.0))
+        kind = F.col("kind")
+        valence = F.coalesce(finite_or_null(F.col("valence").try_cast("double")), F.lit(0.0))
         entry = F.struct(
             F.when(kind == "word", valence).otherwise(0.0).alias("tone"),
             F.when(kind == "booster", valence).otherwise(0.0).alias("boost"),
@@ -90,7 +96,8 @@ class Lexicon:
         if self._buckets is None:
             matched = self._join_entries(tokenized, row_id)
         else:
-            matched = tokenized.withColumn("_entries", F.zip_with("_tokens", "_bare", self._find))
+            entries = F.zip_with("_tokens", "_bare", _inlined_entry)
+            matched = tokenized.withColumn("_buckets", self._buckets).withColumn("_entries", entries)
         return (
             matched.withColumn("_but", F.array_position("_bare", "but"))
             .withColumn("_tone", _tone_sum())
@@ -106,13 +113,8 @@ class Lexicon:
         document = f"[{','.join(maps.get(bucket, '{}') for bucket in range(_N_BUCKETS))}]"
         return F.from_json(F.lit(document), f"array<map<string, {_ENTRY_TYPE}>>")
 
-    def _find(self, token: Column, bare: Column) -> Column:
-        """The entry of a token as written, else that of its form without punctuation."""
-        spellings = (F.lower(token), bare)
-        return F.coalesce(*[F.get(self._buckets, _bucket(key))[key] for key in spellings])
-
     def _join_entries(self, tokenized: DataFrame, row_id: str) -> DataFrame:
-        """Add the same ``_entries`` as ``_find`` gives, by joining the tokens to the word list."""
+        """Add ``_entries`` by joining the tokens, in both their spellings, to the word list."""
         tokens = tokenized.selectExpr(row_id, "posexplode(arrays_zip(_tokens, _bare)) AS (pos, t)")
         spellings = tokens.selectExpr(
             row_id, "pos", "posexplode(array(lower(t._tokens), t._bare)) AS (choice, token)"

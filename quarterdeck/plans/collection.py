@@ -27,12 +27,13 @@ from quarterdeck.sources.loaders import listed_symbols
 
 def collect_afresh(
     listings: DataFrame, payloads: DataFrame, plan: SearchPlan, store: HeadlineStore
-) -> None:
-    """Replace the store and its ledger by the stories and requests of these payloads."""
+) -> DataFrame:
+    """Replace the store and its ledger by what these payloads hold, and return the stories."""
     stories, outcomes = _read(planned_payloads(payloads, listed_symbols(listings), plan), plan)
     store.write(stories, "overwrite")
     store.record(outcomes.where("succeeded"), "overwrite")
     _report_failures(outcomes, store)
+    return stories
 
 
 def collect_new(
@@ -54,19 +55,22 @@ def collect_pending(
     store: HeadlineStore,
     n_commits: int = 4,
     stop_after: int | None = None,
-) -> None:
+) -> DataFrame:
     """Append the new stories of requests that are not in the ledger, a share of tickers at a time.
 
-    ``stop_after`` ends the run after that many commits; the next run does the rest.
+    ``stop_after`` ends the run after that many commits; the next run does the rest. Returns the
+    stories that this run stored.
     """
     planned = planned_payloads(payloads, listed_symbols(listings), plan)
     stories, outcomes = _read(pending_payloads(planned, store.ledger()), plan)
     added = materialize(new_stories(stories, store.read()))
     commit_of_ticker = F.pmod(F.xxhash64("ticker"), F.lit(n_commits))
-    for commit in range(n_commits)[:stop_after]:
+    commits = range(n_commits)[:stop_after]
+    for commit in commits:
         store.write(added.where(commit_of_ticker == commit))
         store.record(outcomes.where(F.col("succeeded") & (commit_of_ticker == commit)))
     _report_failures(outcomes, store)
+    return added.where(commit_of_ticker < len(commits))
 
 
 def _read(planned: DataFrame, plan: SearchPlan) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without per-session class loaders, streams reuse those classes instead of compiling anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

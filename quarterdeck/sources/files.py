@@ -34,12 +34,6 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of a single file; ``None`` for anything else."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 document in place of any earlier one."""
     file_system, location = _locate(spark, path)

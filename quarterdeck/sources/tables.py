@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from quarterdeck.functions.columns import quoted
 from quarterdeck.functions.text import PADDING
@@ -12,11 +11,6 @@ from quarterdeck.operators.ordering import with_running_sums
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
 from quarterdeck.sources.csv_files import read_csv
-from quarterdeck.sources.files import file_size
-
-_MIN_BYTES_TO_SPREAD = 512 * 1024
-_BYTES_THAT_OCCUPY_A_CORE = 2 * 1024 * 1024
-_CONSECUTIVE_IDS_PER_BLOCK = 128
 
 
 def header_key(name: str) -> str:
@@ -31,8 +25,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a data folder."""
-    path = table_path(data_dir, name)
-    return _spread_lone_file(spark.read.parquet(path), path)
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -54,7 +47,7 @@ def open_input(
         rows = read_csv(spark, path, multi_line=multi_line)
     if row_id and row_id not in map(header_key, rows.columns):
         return with_line_numbers(rows, row_id)
-    return _spread_lone_file(rows, path)
+    return rows
 
 
 def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
@@ -74,19 +67,3 @@ def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
     shifts = ends.select(*split, (F.col("_end") - F.col("_last_row")).alias("_shift"))
     numbered = lookup_join(rows, shifts, split, "inner", row_id="_row")
     return numbered.select(*map(quoted, scan.columns), F.expr("_row + _shift").alias(name))
-
-
-def _spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out a single compressed file that would otherwise be parsed by one or two cores.
-
-    Blocks of consecutive ids stay together, so aggregates still shrink before their shuffle.
-    Folders and large files have enough splits of their own and are left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = file_size(rows.sparkSession, path) or 0
-    row_id = rows.schema[0]
-    worth_it = _MIN_BYTES_TO_SPREAD <= size < cores * _BYTES_THAT_OCCUPY_A_CORE
-    if not worth_it or row_id.dataType != LongType():
-        return rows
-    block = F.expr(f"{quoted(row_id.name)} div {_CONSECUTIVE_IDS_PER_BLOCK}")
-    return rows.repartition(cores, block)
