@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -36,28 +35,12 @@ def neutral_band_label(label: ColumnOrName, score: ColumnOrName, band: float = 0
     return F.when(margin <= band, "neutral").when(margin > band, side)
 
 
-def usable_scores(class_scores: ColumnOrName) -> Column:
-    """The entries of a model's output that have a ``class_name`` and a finite ``score``."""
-    return F.filter(
-        class_scores, lambda e: e["class_name"].isNotNull() & (F.abs(e["score"]) < math.inf)
-    )
-
-
-def class_probability(usable: ColumnOrName, sentiment: str) -> Column:
-    """The score of the last entry that spells this sentiment; 0 if there is none."""
-    spelled = F.filter(usable, lambda e: F.upper(e["class_name"]).isin(*CLASS_SPELLINGS[sentiment]))
-    return F.coalesce(F.try_element_at(spelled, F.lit(-1))["score"], F.lit(0.0))
-
-
-def top_class_label(usable: ColumnOrName) -> Column:
-    """The first most probable class: numbered classes by their meaning, others lower-cased."""
-    entries = as_column(usable)
-    best = F.array_position(entries["score"], F.array_max(entries["score"]))
-    name = F.get(entries["class_name"], (best - 1).cast("int"))
+def model_class_label(class_name: ColumnOrName) -> Column:
+    """A model's class as a label: ``LABEL_0`` to ``LABEL_2`` by meaning, others lower-cased."""
     numbered = F.create_map(
         *[F.lit(text) for i, label in enumerate(SENTIMENTS) for text in (f"LABEL_{i}", label)]
     )
-    return F.coalesce(numbered[name], F.lower(name))
+    return F.coalesce(F.try_element_at(numbered, class_name), F.lower(class_name))
 
 
 @dataclass(frozen=True)

@@ -12,16 +12,15 @@ PADDING = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
     "\u200a\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
-_ASCII_PADDING = "".join(filter(str.isascii, PADDING))
 PADDING_PATTERN = r"[\p{IsWhite_Space}\uFEFF]"
-WHITE_SPACE_PATTERN = r"\p{IsWhite_Space}"
+
+# A run of anything but white space. Naming printable ASCII first spares it the Unicode test.
+_WORD_PATTERN = r"[!-~\P{IsWhite_Space}]+"
 
 
 def trim(text: ColumnOrName) -> Column:
     """``text`` without leading and trailing white space and byte-order marks."""
-    # Trimming costs as much as its list of characters is long, and most texts are ASCII.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.btrim(text, F.when(is_ascii, _ASCII_PADDING).otherwise(PADDING))
+    return F.btrim(text, F.lit(PADDING))
 
 
 def clean_text(text: ColumnOrName) -> Column:
@@ -49,5 +48,4 @@ def whole_match(text: ColumnOrName, pattern: str) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The tokens of ``text``, split at Unicode white space."""
-    spaced = F.regexp_replace(text, f"[{WHITE_SPACE_PATTERN}&&[^ ]]", " ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.regexp_extract_all(text, F.lit(_WORD_PATTERN), 0)

@@ -9,6 +9,7 @@ from quarterdeck.functions.columns import ColumnOrName
 from quarterdeck.functions.text import whole_match
 
 SECONDS_PER_DAY = 86_400
+_UTC_NAMES = ["UTC", "Etc/UTC"]
 
 ISO_TIME_PATTERN = (
     r"(?!0000)\d\d\d\d-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)?+)?+"
@@ -27,14 +28,17 @@ def parse_time(text: ColumnOrName) -> Column:
     stamp = whole_match(text, ISO_TIME_PATTERN)
     has_zone = stamp.endswith("Z") | F.substring(stamp, -6, 1).isin("+", "-")
     suffix = F.when(F.octet_length(stamp) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    return F.concat(stamp, suffix).try_cast("timestamp_ltz")
+    # A session in UTC needs no suffix, and the optimizer then drops that branch.
+    zoned = F.when(F.current_timezone().isin(_UTC_NAMES), stamp).otherwise(F.concat(stamp, suffix))
+    return zoned.try_cast("timestamp_ltz")
 
 
 def parse_feed_time(text: ColumnOrName) -> Column:
     """Read a trimmed RSS date such as ``Tue, 4 Apr 2017 08:00:00 GMT``, else as ``parse_time``."""
     stamp = F.regexp_extract(text, FEED_TIME_PATTERN, 1)
     zoned = F.substring_index(F.concat(stamp, F.lit(" +0000")), " ", 5)
-    return F.coalesce(F.try_to_timestamp(zoned, F.lit("d MMM yyyy HH:mm:ss Z")), parse_time(text))
+    in_words = F.try_to_timestamp(zoned, F.lit("d MMM yyyy HH:mm:ss Z"))
+    return F.when(F.substring(text, 5, 1) == "-", parse_time(text)).otherwise(in_words)
 
 
 def utc_date(instant: ColumnOrName) -> Column:

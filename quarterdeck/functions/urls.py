@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import ColumnOrName
-from quarterdeck.functions.text import clean_text
+from quarterdeck.functions.text import trim
 
 
 def encode_query(text: ColumnOrName) -> Column:
@@ -33,4 +33,5 @@ def unwrap_redirect(link: ColumnOrName, host: str) -> Column:
     parameter = r"(?:/[^?#]*+)?+\?(?:[^#]*?&)??url=([^&#]++)"
     once = _decode_query(F.regexp_extract(link, scheme + authority + parameter, 1))
     twice = _decode_query(F.replace(once, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(clean_text(twice), link)
+    address = F.when(F.contains(link, F.lit(host)), trim(twice))
+    return F.coalesce(F.nullif(address, F.lit("")), link)

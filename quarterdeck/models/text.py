@@ -13,15 +13,16 @@ import numpy as np
 from pyspark import SparkFiles
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram, Tokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, Tokenizer
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from quarterdeck.functions.sentiment import SENTIMENTS, class_probability, top_class_label
+from quarterdeck.functions.columns import string_array
+from quarterdeck.functions.sentiment import CLASS_SPELLINGS, SENTIMENTS
 from quarterdeck.functions.text import trim, words
-from quarterdeck.runtime import materialize, ship_with_tasks, small_table
+from quarterdeck.runtime import ship_with_tasks, small_table
 
 ship_with_tasks(__name__)
 logger = logging.getLogger(__name__)
@@ -30,22 +31,19 @@ logger = logging.getLogger(__name__)
 MAX_TOKENS = 48
 BATCH_SIZE = 128
 
-_HASHED_TERMS = 2**15
+_HASHED_TERMS = 2**16
 
 BatchScorer = Callable[[np.ndarray], np.ndarray]
 
 
 class TextModel(Protocol):
-    """Anything that can add ``class_scores`` to a table with the column ``text``."""
+    """Anything that gives the column ``text`` a probability for each of its ``classes``."""
 
     name: str
+    classes: Sequence[str]
 
-    def score(self, texts: DataFrame) -> DataFrame:
-        """Add ``class_scores``, an array of ``class_name`` and ``score``."""
-
-
-def _class_scores(classes: Sequence[str], probabilities: Column) -> Column:
-    return F.arrays_zip(F.lit(list(classes)).alias("class_name"), probabilities.alias("score"))
+    def with_probabilities(self, texts: DataFrame) -> DataFrame:
+        """Add the array ``probabilities``."""
 
 
 def _model_text(title: str, max_tokens: int) -> Column:
@@ -60,10 +58,10 @@ class PipelineTextModel:
     pipeline: PipelineModel
     classes: Sequence[str] = SENTIMENTS
 
-    def score(self, texts: DataFrame) -> DataFrame:
-        """Add ``class_scores``."""
-        scores = _class_scores(self.classes, vector_to_array("probability"))
-        return self.pipeline.transform(texts).select(*texts.columns, scores.alias("class_scores"))
+    def with_probabilities(self, texts: DataFrame) -> DataFrame:
+        """Add the array ``probabilities``."""
+        probabilities = vector_to_array("probability").alias("probabilities")
+        return self.pipeline.transform(texts).select(*texts.columns, probabilities)
 
 
 @dataclass(frozen=True)
@@ -78,12 +76,12 @@ class BatchTextModel:
     classes: Sequence[str] = SENTIMENTS
     batch_size: int = BATCH_SIZE
 
-    def score(self, texts: DataFrame) -> DataFrame:
-        """Add ``class_scores``."""
+    def with_probabilities(self, texts: DataFrame) -> DataFrame:
+        """Add the array ``probabilities``."""
         predict = predict_batch_udf(
             self.load, return_type=ArrayType(DoubleType()), batch_size=self.batch_size
         )
-        return texts.withColumn("class_scores", _class_scores(self.classes, predict("text")))
+        return texts.withColumn("probabilities", predict("text"))
 
 
 def fit_word_model(labelled: DataFrame, max_tokens: int = MAX_TOKENS) -> PipelineTextModel:
@@ -98,13 +96,11 @@ def fit_word_model(labelled: DataFrame, max_tokens: int = MAX_TOKENS) -> Pipelin
     stages = [
         Tokenizer(inputCol="text", outputCol="words"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=_HASHED_TERMS),
-        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=_HASHED_TERMS),
-        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        NaiveBayes(),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS),
+        NaiveBayes(smoothing=0.1, rawPredictionCol="", predictionCol=""),
     ]
-    fitted = Pipeline(stages=stages).fit(materialize(examples.union(priors)))
-    return PipelineTextModel("naive-bayes", fitted)
+    return PipelineTextModel("naive-bayes", Pipeline(stages=stages).fit(examples.union(priors)))
 
 
 def load_transformer(
@@ -119,7 +115,7 @@ def load_transformer(
     labels = json.loads(Path(SparkFiles.get(name), "config.json").read_text("utf-8"))["id2label"]
     classes = [labels[str(i)] for i in range(len(labels))]
     model = BatchTextModel(name, partial(_onnx_scorer, name, max_tokens), classes, batch_size)
-    model.score(spark.sql("SELECT '' AS text")).first()
+    model.with_probabilities(spark.sql("SELECT '' AS text")).first()
     return model
 
 
@@ -161,18 +157,26 @@ def load_with_fallback(
         return model
 
 
-def score_titles(headlines: DataFrame, model: TextModel, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """Each headline's ``class_scores`` and the model they were ``scored_by``.
+def classify_titles(
+    headlines: DataFrame, model: TextModel, max_tokens: int = MAX_TOKENS
+) -> DataFrame:
+    """Each headline's three probabilities and most probable ``sentiment``, and the model's name.
 
-    A blank title is scored as empty text.
+    ``class_scores`` holds all the model's classes as it spells them, which is the form that the
+    labelling rules read. A blank title is scored as empty text.
     """
+    places = {name.upper(): place for place, name in enumerate(model.classes)}
+    chances = [
+        next((f"probabilities[{places[name]}]" for name in spellings if name in places), "0D")
+        for spellings in CLASS_SPELLINGS.values()
+    ]
+    best = F.expr(f"int(array_position(array({', '.join(chances)}), greatest({', '.join(chances)})))")
+    names, scores = string_array(model.classes), F.col("probabilities")
     texts = headlines.select("headline_id", _model_text("title", max_tokens).alias("text"))
-    return model.score(texts).drop("text").withColumn("scored_by", F.lit(model.name))
-
-
-def classify_titles(title_scores: DataFrame) -> DataFrame:
-    """Replace ``class_scores`` by the three sentiments' probabilities and the most probable one."""
-    probabilities = {f"p_{name}": class_probability("class_scores", name) for name in SENTIMENTS}
-    sentiment = top_class_label(_class_scores(SENTIMENTS, F.array(*probabilities)))
-    fixed = title_scores.withColumns(probabilities).drop("class_scores")
-    return fixed.withColumn("sentiment", sentiment)
+    return model.with_probabilities(texts).select(
+        "headline_id",
+        *[F.expr(f"{chance} AS p_{name}") for name, chance in zip(SENTIMENTS, chances)],
+        F.element_at(string_array(SENTIMENTS), best).alias("sentiment"),
+        F.arrays_zip(names.alias("class_name"), scores.alias("score")).alias("class_scores"),
+        F.lit(model.name).alias("scored_by"),
+    )

@@ -23,7 +23,7 @@ def _last_sent(forecasts: DataFrame, **values: Column) -> DataFrame:
 def forecast_outcomes(forecasts: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each current, finite ``score`` beside the split, return and label of its panel row."""
     scores = _last_sent(forecasts, score=finite_or_null("score")).where("score IS NOT NULL")
-    return scores.join(labelled, list(QUARTER_KEY)).select(
+    return scores.join(labelled.hint("shuffle_hash"), list(QUARTER_KEY)).select(
         *SERIES_KEY, *QUARTER_KEY, "split", "score", "next_excess_ret", "y_outperf"
     )
 
@@ -42,11 +42,11 @@ def five_class_outcomes(forecasts: DataFrame, classed: DataFrame) -> DataFrame:
         return F.try_element_at(entries, F.lit(-1))["prob"]
 
     listed = F.when(F.isnotnull("class_probs"), F.array(*map(probability, names)))
-    chances = [F.coalesce(F.get("probs", names.index(c)), F.lit(0.0)) for c in OUTPERFORMING_CLASSES]
+    chances = [f"coalesce(probs[{names.index(name)}], 0D)" for name in OUTPERFORMING_CLASSES]
     predictions = _last_sent(
         forecasts.withColumn("probs", listed),
         top_class=F.array_position("probs", F.array_max("probs")).cast("int"),
-        p_outperf=sum(chances),
+        p_outperf=F.expr(" + ".join(chances)),
     ).where("top_class IS NOT NULL")
     pred_class = F.element_at(F.lit(names), F.col("top_class")).alias("pred_class")
     return predictions.join(classed, list(QUARTER_KEY)).select(

@@ -2,39 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.numbers import finite_or_null
 from quarterdeck.functions.sentiment import (
-    SENTIMENTS,
+    CLASS_SPELLINGS,
     Calibration,
     NeutralGate,
-    class_probability,
+    model_class_label,
     neutral_band_label,
     threshold_label,
-    top_class_label,
-    usable_scores,
 )
 from quarterdeck.operators.lexicon import Lexicon
 
 
-def _usable(title_scores: DataFrame) -> DataFrame:
-    return title_scores.select("headline_id", usable_scores("class_scores").alias("usable"))
-
-
-def _probabilities(title_scores: DataFrame) -> DataFrame:
-    columns = [class_probability("usable", name).alias(f"p_{name}") for name in SENTIMENTS]
-    return _usable(title_scores).where("size(usable) > 0").select("headline_id", *columns)
+def _usable_scores(title_scores: DataFrame) -> DataFrame:
+    """One row per entry of ``class_scores`` that has a name and a finite score."""
+    entries = title_scores.selectExpr("headline_id", "posexplode(class_scores) AS (pos, entry)")
+    usable = F.isnotnull("class_name") & F.isnotnull(finite_or_null("score"))
+    return entries.select("headline_id", "pos", "entry.*").where(usable)
 
 
 def _attach(headlines: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Join decisions by id. Score rows are delivered as exact copies, so their decisions agree."""
-    return headlines.join(decisions.distinct(), "headline_id", "left")
+    """Join one row per headline. Grouped by that id, the decisions need no second shuffle."""
+    return headlines.join(decisions, "headline_id", "left")
 
 
 def class_probabilities(title_scores: DataFrame) -> DataFrame:
-    """Three fixed probabilities for each headline that has any usable class score."""
-    return _probabilities(title_scores).distinct()
+    """Three fixed probabilities for each headline that has any usable class score.
+
+    Of several entries that spell one class the last counts, and a class without any is 0.
+    """
+
+    def probability(sentiment: str) -> Column:
+        own_place = F.when(F.col("class_name").isin(*CLASS_SPELLINGS[sentiment]), F.col("pos"))
+        return F.coalesce(F.max_by("score", own_place), F.lit(0.0)).alias(f"p_{sentiment}")
+
+    entries = _usable_scores(title_scores).withColumn("class_name", F.upper("class_name"))
+    return entries.groupBy("headline_id").agg(*map(probability, CLASS_SPELLINGS))
 
 
 def label_by_lexicon(headlines: DataFrame, lexicon: Lexicon, cut: float = 0.05) -> DataFrame:
@@ -46,14 +52,15 @@ def label_by_neutral_band(
     headlines: DataFrame, title_scores: DataFrame, band: float = 0.06
 ) -> DataFrame:
     """Label from a two-class model's top class; null where it gave no score."""
-    sentiment = neutral_band_label("binary_label", "binary_score", band)
-    return _attach(headlines, title_scores.select("headline_id", sentiment.alias("sentiment")))
+    sentiment = F.first(neutral_band_label("binary_label", "binary_score", band))
+    return _attach(headlines, title_scores.groupBy("headline_id").agg(sentiment.alias("sentiment")))
 
 
 def label_by_top_class(headlines: DataFrame, title_scores: DataFrame) -> DataFrame:
     """Label with a three-class model's most probable class; null where it gave no score."""
-    sentiment = top_class_label("usable").alias("sentiment")
-    return _attach(headlines, _usable(title_scores).select("headline_id", sentiment))
+    first_best = F.expr("min_by(class_name, struct(-score, pos))")
+    sentiment = model_class_label(first_best).alias("sentiment")
+    return _attach(headlines, _usable_scores(title_scores).groupBy("headline_id").agg(sentiment))
 
 
 def label_by_gate(
@@ -61,7 +68,7 @@ def label_by_gate(
 ) -> DataFrame:
     """Label from class probabilities through a neutral gate; null where there are none."""
     sentiment = gate.label().alias("sentiment")
-    return _attach(headlines, _probabilities(title_scores).select("headline_id", sentiment))
+    return _attach(headlines, class_probabilities(title_scores).select("headline_id", sentiment))
 
 
 def label_by_calibration(
@@ -71,7 +78,7 @@ def label_by_calibration(
     calibration: Calibration = Calibration(),
 ) -> DataFrame:
     """Label through a strict gate. Only the titles of near ties are scored by the word list."""
-    decisions = _probabilities(title_scores).select(
+    decisions = class_probabilities(title_scores).select(
         "headline_id",
         calibration.gate.label().alias("model_label"),
         calibration.is_undecided().alias("is_undecided"),

@@ -29,12 +29,12 @@ NORMALISATION = 15
 MAX_INLINE_ENTRIES = 20_000
 
 # Spark searches a map entry by entry, so the inlined list is spread over many short maps.
-_N_BUCKETS = 1_024
+_N_BUCKETS = 8_192
 _ENTRY_TYPE = "struct<tone: double, boost: double, factor: double>"
 
 
-def _bucket(token: Column) -> Column:
-    return F.pmod(F.hash(token), F.lit(_N_BUCKETS))
+def _bucket(bare: Column) -> Column:
+    return F.pmod(F.hash(bare), F.lit(_N_BUCKETS))
 
 
 def _without_punctuation(token: Column) -> Column:
@@ -43,7 +43,8 @@ def _without_punctuation(token: Column) -> Column:
 
 def _inlined_entry(token: Column, bare: Column) -> Column:
     """The entry of a token as written, else that of its form without punctuation."""
-    return F.coalesce(*[F.get("_buckets", _bucket(key))[key] for key in (F.lower(token), bare)])
+    candidates = F.get("_buckets", _bucket(bare))
+    return F.when(candidates.isNotNull(), F.coalesce(candidates[F.lower(token)], candidates[bare]))
 
 
 def _tone_sum() -> Column:
@@ -107,10 +108,11 @@ class Lexicon:
         )
 
     def _inlined(self) -> Column:
-        """The word list as a constant array of maps, indexed by ``_bucket``."""
+        """The word list as a constant array of maps, by the bucket of each token's bare form."""
         as_json = F.to_json(F.map_from_entries(F.collect_list(F.struct("token", "entry"))))
-        maps = dict(self._entries.groupBy(_bucket(F.col("token"))).agg(as_json).collect())
-        document = f"[{','.join(maps.get(bucket, '{}') for bucket in range(_N_BUCKETS))}]"
+        buckets = self._entries.groupBy(_bucket(_without_punctuation(F.col("token"))))
+        maps = dict(buckets.agg(as_json).collect())
+        document = f"[{','.join(maps.get(bucket, 'null') for bucket in range(_N_BUCKETS))}]"
         return F.from_json(F.lit(document), f"array<map<string, {_ENTRY_TYPE}>>")
 
     def _join_entries(self, tokenized: DataFrame, row_id: str) -> DataFrame:

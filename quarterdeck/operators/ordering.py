@@ -1,8 +1,8 @@
 """Ordered work within groups that stays exact when one group holds most of the rows.
 
 A plain window sends a whole group to one task. Here a hot group is cut into slices of consecutive
-rows, each slice gets its own window, and a table with one row per slice carries totals and last
-values across the cuts. Without a hot group the plan is the plain window.
+rows, each slice gets its own window, and totals and last values are carried across the cuts.
+Without a hot group the plan is the plain window.
 
 Every ``order`` is a list of ascending expressions, the last of which is unique within a group.
 The ``with_*`` functions read their input more than once, so it should be a scan or materialized.
@@ -30,36 +30,33 @@ def _place(order: Order) -> Column:
     return F.struct(*[as_column(part).alias(f"part{i}") for i, part in enumerate(order)])
 
 
-def _with_slices(df: DataFrame, hot: HotGroups, order: Order) -> DataFrame:
+def _with_slices(
+    df: DataFrame, keys: Sequence[str], order: Order, hot: HotGroups, carried: Column | None = None
+) -> DataFrame:
     """Add ``_slice``, which rises along the order within a hot group and is 0 elsewhere.
 
-    All groups together have about one cut per task, whatever the size of the input.
+    Each slice but the last ends with a cut: one of a bounded number of drawn rows. ``_carried``
+    is the value of ``carried`` in the cut before a row's slice.
     """
-    place = _place(order)
-    points = df.where(is_drawn(order[-1], _POINTS_PER_SLICE / hot.fair_share) & hot.contains_row)
+    group, place = F.struct(F.lit(0).alias("_any"), *keys), _place(order)
+    point = F.struct(place.alias("place"), (F.lit(0) if carried is None else carried).alias("value"))
+    drawn = df.where(is_drawn(order[-1], _POINTS_PER_SLICE / hot.slice_rows) & hot.contains_row)
     evenly_spaced = F.filter(
-        F.sort_array(F.collect_list(place)), lambda _, i: (i + 1) % _POINTS_PER_SLICE == 0
+        F.sort_array(F.collect_list(point)), lambda _, i: (i + 1) % _POINTS_PER_SLICE == 0
     )
-    cuts = points.groupBy(hot.group_hash.alias("_group")).agg(evenly_spaced.alias("_cuts"))
+    cuts = materialize(drawn.groupBy(group.alias("_group")).agg(evenly_spaced.alias("_cuts")))
 
-    rows = df.withColumns({"_group": hot.group_hash, "_place": place, "_slice": F.lit(0)})
-    rows = rows.join(F.broadcast(materialize(cuts)), "_group", "left")
+    rows = df.withColumns({"_group": group, "_place": place, "_slice": F.lit(0)})
+    rows = rows.join(F.broadcast(cuts), "_group", "left")
     # A binary search, unrolled so that it stays inside generated code.
-    for power in reversed(range(hot.n_parts.bit_length() + 1)):
+    for power in reversed(range(hot.n_slices.bit_length() + 1)):
         further = f"_slice + {2**power}"
-        step = f"IF(get(_cuts, {further} - 1) <= _place, {further}, _slice)"
+        step = f"IF(get(_cuts, {further} - 1).place < _place, {further}, _slice)"
         rows = rows.withColumn("_slice", F.expr(step))
+    rows = rows.withColumn("_carried", F.expr("get(_cuts, _slice - 1).value"))
     return rows.drop("_group", "_place", "_cuts")
 
 
-def _join_carry(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach to each row what its slice takes over from the slices before it."""
-    slice_key = F.struct(*keys, "_slice")
-    carry = carry.withColumn("_slice_key", slice_key).drop(*keys, "_slice")
-    joined = rows.withColumn("_slice_key", slice_key).join(F.broadcast(carry), "_slice_key", "left")
-    return joined.drop("_slice_key", "_slice")
-
-
 def with_running_sums(
     df: DataFrame, keys: Sequence[str], order: Order, sums: Mapping[str, ColumnOrName]
 ) -> DataFrame:
@@ -74,19 +71,19 @@ def with_running_sums(
     if hot is None:
         return summed(df, keys)
 
-    rows = _with_slices(df, hot, order)
+    rows = _with_slices(df, keys, order, hot).drop("_carried")
+    slice_key = F.struct(*keys, "_slice").alias("_slice_key")
     offsets = {name: f"_before_{name}" for name in sums}
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         rows.where(hot.contains_row)
         .groupBy(*keys, "_slice")
-        .agg(*[F.sum(sums[name]).alias(offset) for name, offset in offsets.items()])
-        .withColumns({offset: F.sum(offset).over(earlier_slices) for offset in offsets.values()})
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .select(slice_key, *[F.sum(name).over(earlier).alias(offsets[name]) for name in sums])
     )
-    joined = _join_carry(summed(rows, [*keys, "_slice"]), carry, keys)
-    totals = {name: F.col(name) + F.coalesce(offset, F.lit(0)) for name, offset in offsets.items()}
-    return joined.withColumns(totals).drop(*offsets.values())
+    within = summed(rows, [*keys, "_slice"]).select("*", slice_key)
+    totals = [F.expr(f"{name} + coalesce({offsets[name]}, 0) AS {name}") for name in sums]
+    return within.join(F.broadcast(carry), "_slice_key", "left").select(*df.columns, *totals)
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -102,20 +99,11 @@ def with_previous(
     if hot is None:
         return df.withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
 
-    rows = _with_slices(df, hot, order)
-    carry = (
-        rows.where(hot.contains_row)
-        .groupBy(*keys, "_slice")
-        .agg(F.max_by(column, _place(order)).alias("_carried"))
-        .withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*keys).orderBy("_slice")))
-    )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    lagged = rows.withColumns(
-        {name: F.lag(column).over(in_slice), "_opens_slice": F.row_number().over(in_slice) == 1}
-    )
-    previous = F.when(F.col("_opens_slice"), F.col("_carried")).otherwise(F.col(name))
-    joined = _join_carry(lagged, carry, keys)
-    return joined.withColumn(name, previous).drop("_opens_slice", "_carried")
+    opens_slice = F.lag(F.lit(True)).over(in_slice).isNull()
+    previous = F.when(opens_slice, F.col("_carried")).otherwise(F.lag(column).over(in_slice))
+    rows = _with_slices(df, keys, order, hot, carried=F.col(column))
+    return rows.select(*df.columns, previous.alias(name))
 
 
 def top_rows(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
@@ -15,12 +15,18 @@ from quarterdeck.runtime import materialize, task_count
 
 # A group of at most this many rows is never split.
 MIN_SLICE_ROWS_SETTING = "spark.quarterdeck.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+DEFAULT_MIN_SLICE_ROWS = 10_000
 
 # A table is broadcast only if its measured size is at most this.
 MAX_BROADCAST_BYTES_SETTING = "spark.quarterdeck.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Slices land on tasks by their hash, so they must be well below a task's share to even out.
+_SLICES_PER_TASK = 8
+
+# Shuffles wider than this get no finer slices, which bounds every table of cuts and carries.
+_MAX_TASKS = 16_384
+
 _PROBES_PER_SLICE = 64
 _ROW_OVERHEAD_BYTES = 16
 
@@ -34,8 +40,8 @@ class HotGroups:
 
     group_hash: Column
     hashes: list[int]
-    fair_share: float
-    largest: float
+    slice_rows: float
+    largest_rows: float
 
     @property
     def contains_row(self) -> Column:
@@ -43,9 +49,9 @@ class HotGroups:
         return self.group_hash.isin(self.hashes)
 
     @property
-    def n_parts(self) -> int:
-        """The number of fair shares in the largest group."""
-        return math.ceil(self.largest / self.fair_share)
+    def n_slices(self) -> int:
+        """The number of slices that the largest group needs."""
+        return math.ceil(self.largest_rows / self.slice_rows)
 
 
 def is_drawn(row_id: ColumnOrName, rate: float) -> Column:
@@ -60,22 +66,18 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str], row_id: ColumnOrName) ->
     rows of a group apart.
     """
     spark = df.sparkSession
-    n_tasks = task_count(spark)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    n_tasks = min(task_count(spark), _MAX_TASKS)
+    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, None) or DEFAULT_MIN_SLICE_ROWS)
     rate = min(1.0, _PROBES_PER_SLICE / min_rows)
     group_hash = F.xxhash64(F.lit(0), *keys)
 
     probe = df.where(is_drawn(row_id, rate)).select(group_hash.alias("group_hash"))
     largest = probe.rollup("group_hash").count().orderBy(F.desc("count")).limit(n_tasks + 1)
     sizes = {group: count / rate for group, count in largest.collect()}
-    fair_share = max(sizes.pop(None, 0) / n_tasks, min_rows)
-    hashes = [group for group, size in sizes.items() if size > fair_share]
-    return HotGroups(group_hash, hashes, fair_share, max(sizes.values())) if hashes else None
-
-
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The size up to which a table may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    fair_share = sizes.pop(None, 0) / n_tasks
+    hashes = [group for group, size in sizes.items() if size > max(fair_share, min_rows)]
+    slice_rows = max(fair_share / _SLICES_PER_TASK, min_rows)
+    return HotGroups(group_hash, hashes, slice_rows, max(sizes.values())) if hashes else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -87,7 +89,8 @@ def fits_broadcast(table: DataFrame) -> bool:
         elif not isinstance(field.dataType, AtomicType):
             row_bytes.append(f"coalesce(octet_length(to_json({quoted(field.name)})), 0)")
     (size,) = table.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()
-    return size <= max_broadcast_bytes(table.sparkSession)
+    limit = table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, None)
+    return size <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
 
 
 def lookup_join(
@@ -105,7 +108,7 @@ def lookup_join(
     hot = find_hot_groups(rows, keys, row_id)
     if hot is None:
         return rows.join(table, list(keys), how)
-    n_salts = F.when(hot.contains_row, hot.n_parts).otherwise(1)
+    n_salts = F.when(hot.contains_row, hot.n_slices).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), n_salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")

@@ -19,7 +19,7 @@ from quarterdeck.plans.panel import build_news, build_panel
 from quarterdeck.sources.files import exists, write_text
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import load_headlines
-from quarterdeck.sources.tables import read_table, with_line_numbers, write_table
+from quarterdeck.sources.tables import on_all_cores, read_table, with_line_numbers, write_table
 
 STAGES = ("new_stories", "labelled_headlines", "news_counts", "panel", "scores", "picks")
 
@@ -55,8 +55,8 @@ class QuarterlyRefresh:
         return self.store.spark.read.parquet(f"{self.folder}/{stage}")
 
     def _new_stories(self) -> DataFrame:
-        listings, payloads = self._input("listings"), self._input("feed_payloads")
-        return collect_new(listings, payloads, self.plan, self.store)
+        payloads = on_all_cores(self._input("feed_payloads"), "payload_id")
+        return collect_new(self._input("listings"), payloads, self.plan, self.store)
 
     def _labelled_headlines(self) -> DataFrame:
         headlines = load_headlines(with_line_numbers(self.store.read(), "headline_id"))

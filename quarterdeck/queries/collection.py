@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.operators import feeds, requests
 from quarterdeck.plans.collection import collect_afresh
-from quarterdeck.queries.inputs import SEARCH_PLAN
+from quarterdeck.queries.inputs import SEARCH_PLAN, payloads
 from quarterdeck.runtime import scratch_path
 from quarterdeck.sources.headline_store import HeadlineStore, as_stories
 from quarterdeck.sources.loaders import listed_symbols
@@ -18,9 +18,8 @@ def _symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planned_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    payloads = read_table(spark, data_dir, "feed_payloads")
-    planned = requests.planned_payloads(payloads, _symbols(spark, data_dir), SEARCH_PLAN)
-    return feeds.parse_payloads(planned)
+    landed, symbols = payloads(spark, data_dir), _symbols(spark, data_dir)
+    return feeds.parse_payloads(requests.planned_payloads(landed, symbols, SEARCH_PLAN))
 
 
 def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable item of every good response."""
-    items = feeds.feed_items(feeds.parse_payloads(read_table(spark, data_dir, "feed_payloads")))
+    items = feeds.feed_items(feeds.parse_payloads(payloads(spark, data_dir)))
     return items.select("payload_id", "item_pos", "ticker", "title", "link", "ts")
 
 
@@ -60,7 +59,7 @@ def collect_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a fresh headline store from the responses, and return what it holds."""
     store = HeadlineStore(spark, scratch_path(spark, "store"))
     listings = read_table(spark, data_dir, "listings")
-    collect_afresh(listings, read_table(spark, data_dir, "feed_payloads"), SEARCH_PLAN, store)
+    collect_afresh(listings, payloads(spark, data_dir), SEARCH_PLAN, store)
     return as_stories(store.read())
 
 

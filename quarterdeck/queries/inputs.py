@@ -17,7 +17,7 @@ from quarterdeck.plans.publishing import explained_picks
 from quarterdeck.runtime import materialize, scratch_path
 from quarterdeck.sources.loaders import load_labelled_headlines, load_prices
 from quarterdeck.sources.published import Publication, RunSettings
-from quarterdeck.sources.tables import read_table
+from quarterdeck.sources.tables import on_all_cores, read_table
 
 SEARCH_PLAN = SearchPlan(since="2006-01-01", until="2022-09-20")
 LABELLER = "alder"
@@ -41,6 +41,16 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_prices(read_table(spark, data_dir, "price_bars"))
 
 
+def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed search responses, spread out for parsing."""
+    return on_all_cores(read_table(spark, data_dir, "feed_payloads"), "payload_id")
+
+
+def titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored headlines, spread out for scoring their titles."""
+    return on_all_cores(read_table(spark, data_dir, "headlines"), "headline_id")
+
+
 def labelled_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed headlines of all labellers."""
     return load_labelled_headlines(read_table(spark, data_dir, "labelled_headlines"))

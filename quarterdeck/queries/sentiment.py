@@ -35,7 +35,7 @@ def _word_model(spark: SparkSession, data_dir: str) -> text.TextModel:
 
 def lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tone of every title by word list."""
-    scored = inputs.lexicon(spark, data_dir).score(read_table(spark, data_dir, "headlines"))
+    scored = inputs.lexicon(spark, data_dir).score(inputs.titles(spark, data_dir))
     return scored.select("headline_id", "compound")
 
 
@@ -46,7 +46,7 @@ def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_headlines_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headlines labelled by word list."""
-    headlines = read_table(spark, data_dir, "headlines")
+    headlines = inputs.titles(spark, data_dir)
     return _written(labelling.label_by_lexicon(headlines, inputs.lexicon(spark, data_dir)))
 
 
@@ -74,9 +74,8 @@ def label_headlines_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every title with a classifier fitted on a labeller's labels of the training period."""
-    headlines = read_table(spark, data_dir, "headlines")
-    scores = text.score_titles(headlines, _word_model(spark, data_dir))
-    return text.classify_titles(scores).drop("scored_by")
+    scores = text.classify_titles(inputs.titles(spark, data_dir), _word_model(spark, data_dir))
+    return scores.drop("class_scores", "scored_by")
 
 
 def label_headlines_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +88,8 @@ def label_headlines_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: text.load_transformer(spark, spark.conf.get(TRANSFORMER_SETTING)),
         lambda: _word_model(spark, data_dir),
     )
-    scores = text.score_titles(read_table(spark, data_dir, "headlines"), model)
-    return text.classify_titles(write_table(scores, scratch_path(spark, "title-scores")))
+    scores = text.classify_titles(inputs.titles(spark, data_dir), model)
+    return write_table(scores, scratch_path(spark, "title-scores"))
 
 
 def news_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,15 +17,18 @@ ship_with_tasks(__name__)
 _ITEM_TAGS = ("title", "link", "pubDate")
 
 
+def _text(element: ElementTree.Element | None) -> str | None:
+    if element is None:
+        return None
+    return "".join(element.itertext()) if len(element) else element.text
+
+
 def _items(document: str | None) -> list[tuple[str | None, ...]] | None:
     try:
         root = ElementTree.fromstring(document or "")
     except ElementTree.ParseError:
         return None
-    return [
-        tuple(None if tag is None else "".join(tag.itertext()) for tag in map(item.find, _ITEM_TAGS))
-        for item in root.iter("item")
-    ]
+    return [tuple(map(_text, map(item.find, _ITEM_TAGS))) for item in root.iter("item")]
 
 
 def _parse_batch(documents: pa.Array) -> pa.Array:

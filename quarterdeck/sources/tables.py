@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cluster, ahead of costly row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a Parquet table for later jobs, and return the stored table."""
     rows.write.parquet(path, "overwrite")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quarterdeck.models import text
+from quarterdeck.operators.labelling import class_probabilities
 from quarterdeck.queries import sentiment as reports
 from tests import by_hand
 from tests.comparing import assert_rows, records
@@ -57,9 +58,10 @@ def test_an_exported_model_runs_on_the_executors(spark, table, tmp_path):
     (tmp_path / "model.onnx").write_bytes(_token_sum_graph([[0, 0.01, 0], [5, 0, 0], [0, 0, 5]]))
 
     titles = table(enumerate(["sales up", "down, down, up", None, "a-" * 24 + "up"]), TITLES)
-    scores = text.score_titles(titles, text.load_transformer(spark, str(tmp_path), batch_size=3))
+    scores = text.classify_titles(titles, text.load_transformer(spark, str(tmp_path), batch_size=3))
     expected = enumerate(["positive", "negative", "neutral", "neutral"])
-    assert_rows(text.classify_titles(scores).select("headline_id", "sentiment"), expected)
+    assert_rows(scores.select("headline_id", "sentiment"), expected)
+    assert_rows(class_probabilities(scores), scores.select(scores.columns[:4]).collect())
 
 
 def test_the_fallback_is_used_and_named(spark, table, tmp_path, caplog):
@@ -71,17 +73,16 @@ def test_the_fallback_is_used_and_named(spark, table, tmp_path, caplog):
         lambda: text.BatchTextModel("word-count", load),
     )
     assert "fallback model word-count" in caplog.text
-    scores = text.score_titles(table(enumerate([" \n", "word " * 60]), TITLES), model)
-    expected = [(0.0, 0.0, 0.1, "positive"), (0.48, 0.0, 0.1, "negative")]
-    assert_rows(text.classify_titles(scores), [(i, "word-count", *e) for i, e in enumerate(expected)])
+    scores = text.classify_titles(table(enumerate([" \n", "word " * 60]), TITLES), model)
+    expected = [(0, 0.0, 0.0, 0.1, "positive"), (1, 0.48, 0.0, 0.1, "negative")]
+    assert_rows(scores.drop("class_scores"), [(*row, "word-count") for row in expected])
 
 
 def test_a_class_may_be_absent_from_training(table):
     examples = [("sales up", "positive"), ("sales down", "negative"), (None, "neutral")] * 20
     model = text.fit_word_model(table([*examples, ("up", "mixed")], "title string, sentiment string"))
-    scores = text.score_titles(table(enumerate(["UP", "down"]), TITLES), model)
-    classified = text.classify_titles(scores).select("headline_id", "sentiment")
-    assert_rows(classified, [(0, "positive"), (1, "negative")])
+    scores = text.classify_titles(table(enumerate(["UP", "down"]), TITLES), model)
+    assert_rows(scores.select("headline_id", "sentiment"), [(0, "positive"), (1, "negative")])
 
 
 def test_the_fitted_model_agrees_with_later_labels(spark, small_data):
@@ -106,4 +107,4 @@ def test_the_fitted_model_agrees_with_later_labels(spark, small_data):
     assert np.mean(agreements) > 0.65
 
     stand_in = reports.label_headlines_pretrained(spark, small_data)
-    assert_rows(stand_in.drop("scored_by"), [row.values() for row in classified])
+    assert_rows(stand_in.drop("class_scores", "scored_by"), [row.values() for row in classified])
