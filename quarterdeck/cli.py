@@ -22,15 +22,16 @@ from quarterdeck.operators.portfolio import TOP_K
 from quarterdeck.operators.requests import SearchPlan, pending_requests, request_plan
 from quarterdeck.operators.targets import TRAIN_END, labelled_rows
 from quarterdeck.plans import collection, studies
+from quarterdeck.plans.dashboard import write_dashboard
 from quarterdeck.plans.labelling import write_labelled
-from quarterdeck.plans.panel import build_news, build_panel
+from quarterdeck.plans.panel import build_news, build_panel, labeller_headlines
 from quarterdeck.plans.publishing import train_and_publish
 from quarterdeck.plans.refresh import STAGES, QuarterlyRefresh
 from quarterdeck.plans.source_study import compare_sources
 from quarterdeck.session import build_session
 from quarterdeck.sources.csv_files import read_csv, write_csv
 from quarterdeck.sources.headline_store import HeadlineStore
-from quarterdeck.sources.loaders import listed_symbols, load_headlines
+from quarterdeck.sources.loaders import listed_symbols, load_headlines, load_prices, symbol_rows
 from quarterdeck.sources.published import Publication
 from quarterdeck.sources.tables import open_input, write_table
 
@@ -93,7 +94,7 @@ def label(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the feature panel as a Parquet table."""
-    news = build_news(open_input(spark, args.sentiment, None), args.labeller) if args.sentiment else None
+    news = args.sentiment and build_news(open_input(spark, args.sentiment, None), args.labeller)
     built = build_panel(*_facts_and_prices(spark, args), news, FEATURE_SETS[args.features])
     return write_table(built, args.out).groupBy("quarter").count().orderBy("quarter")
 
@@ -140,11 +141,23 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run or continue the whole refresh over a data folder, scoring with its saved trees."""
-    store = HeadlineStore(spark, args.store)
-    job = QuarterlyRefresh(args.data, _search_plan(args), store, args.out, args.top_k, args.min_prob)
+    searches, store = _search_plan(args), HeadlineStore(spark, args.store)
+    job = QuarterlyRefresh(args.data, searches, store, args.out, args.top_k, args.min_prob)
     return job.run(args.through)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the dashboard's tables for published picks."""
+    return write_dashboard(
+        Publication(spark, args.published),
+        args.out,
+        symbols=args.symbols and symbol_rows(open_input(spark, args.symbols, "list_pos")),
+        prices=args.prices and load_prices(open_input(spark, args.prices)),
+        headlines=args.sentiment
+        and labeller_headlines(open_input(spark, args.sentiment), args.labeller),
+    )
+
+
 def _parser() -> ArgumentParser:
     searching, market, ranking, tuning, picking = (ArgumentParser(add_help=False) for _ in range(5))
     searching.add_argument("--since", default="2006-01-01")
@@ -155,7 +168,7 @@ def _parser() -> ArgumentParser:
     searching.add_argument("--feed-host", default=SearchPlan.feed_host)
     market.add_argument("--facts", required=True)
     market.add_argument("--prices", required=True)
-    market.add_argument("--splittable", action="store_true", help="their values have no line breaks")
+    market.add_argument("--splittable", action="store_true", help="no value has a line break")
     ranking.add_argument("--top-k", type=int, default=TOP_K)
     tuning.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     tuning.add_argument("--quick", action="store_true", help="search small grids")
@@ -191,6 +204,9 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--quarter", type=date.fromisoformat, help="its last day; else the latest")
     sub = command(refresh, "data store out", searching, ranking, picking)
     sub.add_argument("--through", choices=STAGES, default=STAGES[-1])
+    sub = command(dashboard, "published out")
+    for name in ("symbols", "prices", "sentiment", "labeller"):
+        sub.add_argument(f"--{name}")
     return parser
 
 

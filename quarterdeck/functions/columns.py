@@ -26,9 +26,9 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles."""
-    return F.expr(f"array({', '.join(map(double_literal, values))})")
+def double_array_sql(values: Iterable[float]) -> str:
+    """SQL text for a constant array of doubles."""
+    return f"array({', '.join(map(double_literal, values))})"
 
 
 def string_array(values: Iterable[str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import double_array
+from quarterdeck.functions.columns import double_array_sql
 from quarterdeck.runtime import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -185,7 +185,7 @@ def export_trees(
         .agg(in_order.alias("nodes"))
         .select(
             F.col("treeID").cast("long").alias("tree_id"),
-            (2 * F.get(double_array(model.treeWeights), "treeID")).alias("weight"),
+            F.expr(f"2 * {double_array_sql(model.treeWeights)}[treeID] AS weight"),
             "nodes",
         )
     )

@@ -14,7 +14,6 @@ from quarterdeck.operators.features import TRACKED_METRICS
 from quarterdeck.operators.ordering import top_rows, with_position
 from quarterdeck.operators.reasons import Wording
 from quarterdeck.operators.skew import lookup_join
-from quarterdeck.runtime import materialize
 from quarterdeck.sources.loaders import Header, company_names, drop_incomplete
 
 # Five years of 252 trading days.
@@ -129,8 +128,8 @@ def pick_cards(
     """Each pick with its company, reasons, latest close and news tone.
 
     Without one of the optional inputs the cards are still complete, and its columns are empty.
+    Reads ``picks`` several times.
     """
-    picks = materialize(picks)
     cards = picks.withColumns(
         {"stock": canonical_ticker("ticker"), "reasons": wording.of_contributions()}
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarterdeck.functions.columns import ColumnOrName, as_column
 from quarterdeck.functions.numbers import finite_or_null
 from quarterdeck.functions.text import words
+from quarterdeck.operators.skew import lookup_join
 
 # The constants of the scoring rules.
 CAPITALS_EMPHASIS = 0.733
@@ -122,7 +123,7 @@ class Lexicon:
             row_id, "pos", "posexplode(array(lower(t._tokens), t._bare)) AS (choice, token)"
         )
         found = (
-            spellings.join(self._entries, "token")
+            lookup_join(spellings, self._entries, ["token"], "inner", row_id=row_id)
             .groupBy(row_id)
             .agg(F.expr("map_from_entries(collect_list((2 * pos + choice, entry))) AS _found"))
         )

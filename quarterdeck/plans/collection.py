@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.times import iso_utc
 from quarterdeck.operators.feeds import (
     failed_requests,
     first_sightings,
@@ -80,4 +81,6 @@ def _read(planned: DataFrame, plan: SearchPlan) -> tuple[DataFrame, DataFrame]:
 
 
 def _report_failures(outcomes: DataFrame, store: HeadlineStore) -> None:
-    write_csv(failed_requests(outcomes), f"{store.folder}/failed_requests")
+    """Add the requests whose payloads all failed to the log beside the store."""
+    report = failed_requests(outcomes).withColumn("reported_at", iso_utc(F.current_timestamp()))
+    write_csv(report, f"{store.folder}/failed_requests", "append")

@@ -11,9 +11,14 @@ from quarterdeck.operators.features import ALL_FEATURES
 from quarterdeck.operators.filings import latest_filings, quarterly_fundamentals
 from quarterdeck.operators.news import news_quarterly
 from quarterdeck.operators.panel import base_metrics, feature_panel
-from quarterdeck.operators.prices import quarterly_bars, quarterly_returns, with_excess_return
+from quarterdeck.operators.prices import (
+    QUARTER_KEY,
+    quarterly_bars,
+    quarterly_returns,
+    with_excess_return,
+)
 from quarterdeck.operators.targets import outperform_targets
-from quarterdeck.runtime import materialize
+from quarterdeck.runtime import materialize, together
 from quarterdeck.sources.loaders import load_facts, load_labelled_headlines, load_prices
 
 
@@ -45,14 +50,28 @@ def build_news(raw_headlines: DataFrame, labeller: str | None = None) -> DataFra
 
 def build_targets(raw_facts: DataFrame, raw_prices: DataFrame) -> DataFrame:
     """The panel's rows and labels, without any feature."""
-    return outperform_targets(build_fundamentals(raw_facts), build_excess_returns(raw_prices))
+    reduced = together(
+        raw_facts.sparkSession,
+        lambda: materialize(build_fundamentals(raw_facts).select(*QUARTER_KEY)),
+        lambda: build_excess_returns(raw_prices),
+    )
+    return outperform_targets(*reduced)
 
 
 def build_metrics(
     raw_facts: DataFrame, raw_prices: DataFrame, news: DataFrame | None = None
 ) -> DataFrame:
-    """The 18 base metrics. ``news`` holds quarterly counts such as ``build_news`` gives."""
-    return base_metrics(build_fundamentals(raw_facts), build_bars(raw_prices), news)
+    """The 18 base metrics. ``news`` holds quarterly counts such as ``build_news`` gives.
+
+    The three inputs are first reduced to quarters, side by side; only those are joined.
+    """
+    reduced = together(
+        raw_facts.sparkSession,
+        lambda: materialize(build_fundamentals(raw_facts)),
+        lambda: build_bars(raw_prices),
+        lambda: None if news is None else materialize(news),
+    )
+    return base_metrics(*reduced)
 
 
 def build_panel(

@@ -15,9 +15,8 @@ from quarterdeck.operators.ranking import ranking_metrics
 from quarterdeck.operators.reasons import with_contributions
 from quarterdeck.operators.scoring import ScoringQuarter, select_picks
 from quarterdeck.plans.panel import build_news, build_panel
-from quarterdeck.runtime import materialize
+from quarterdeck.runtime import materialize, together
 from quarterdeck.sources.published import Publication, RunRecord, RunSettings
-from quarterdeck.sources.tables import write_table
 
 # The boosted trees that the quarterly job trains.
 PUBLISHED_MODEL = {"n_trees": 200, "depth": 3, "rate": 0.05}
@@ -62,11 +61,15 @@ def publish(
     """
     scored = materialize(explained(model.score(scoring.matrix()), model))
     picks = select_picks(scored, run.top_k, run.min_prob)
-    record = run_record(scoring, model, run, has_attributions=True)
-    publication.write_predictions(scoring.predictions_table(scored))
-    publication.write_picks(picks, scoring.quarter, run)
+    record, _, _ = together(
+        publication.spark,
+        lambda: run_record(scoring, model, run, has_attributions=True),
+        lambda: publication.write_predictions(scoring.predictions_table(scored)),
+        lambda: publication.write_picks(picks, scoring.quarter, run),
+    )
     publication.write_record(record)
 
+    # At most twice ``top_k`` tickers have a rank, which bounds the broadcast.
     ranks = picks.groupBy("ticker").agg(
         F.expr("max(IF(side = 'long', pick_rank, NULL)) AS long_rank"),
         F.expr("max(IF(side = 'short', pick_rank, NULL)) AS short_rank"),
@@ -107,6 +110,6 @@ def train_and_publish(
 
     publication = Publication(spark, folder)
     publication.write_importances(importance_table(spark, scoring.features, booster.importances))
-    trees = write_table(export_trees(spark, booster.fitted, scoring.features), f"{folder}/trees")
+    trees = publication.write_trees(export_trees(spark, booster.fitted, scoring.features))
     run = RunSettings("gradient-boosted trees", params, labeller, top_k, min_prob)
     return publish(scoring, TreeEnsemble(trees, scoring.features), run, publication)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +17,11 @@ from quarterdeck.operators.requests import SearchPlan
 from quarterdeck.operators.scoring import ScoringQuarter, select_picks
 from quarterdeck.plans.collection import collect_new
 from quarterdeck.plans.panel import build_news, build_panel
+from quarterdeck.plans.publishing import explained
 from quarterdeck.sources.files import exists, write_text
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import load_headlines
+from quarterdeck.sources.published import Publication, RunSettings
 from quarterdeck.sources.tables import on_all_cores, read_table, with_line_numbers, write_table
 
 STAGES = ("new_stories", "labelled_headlines", "news_counts", "panel", "scores", "picks")
@@ -26,7 +29,7 @@ STAGES = ("new_stories", "labelled_headlines", "news_counts", "panel", "scores",
 
 @dataclass(frozen=True)
 class QuarterlyRefresh:
-    """Collects, labels, counts, builds the panel, scores with saved trees and picks.
+    """Collects, labels, counts, builds the panel, scores with saved trees and publishes picks.
 
     Every stage stores its table in ``folder``. Running again with the same folder goes on after
     the last finished stage; a new refresh takes a new folder.
@@ -41,10 +44,11 @@ class QuarterlyRefresh:
 
     def run(self, through: str = STAGES[-1]) -> DataFrame:
         """Finish the stages up to ``through`` and return that stage's table."""
-        for stage in STAGES[: STAGES.index(through) + 1]:
+        steps = (self._collect, self._label, self._count, self._assemble, self._score, self._publish)
+        for stage, step in zip(STAGES[: STAGES.index(through) + 1], steps):
             marker = f"{self.folder}/{stage}/_FINISHED"
             if not exists(self.store.spark, marker):
-                write_table(getattr(self, f"_{stage}")(), f"{self.folder}/{stage}")
+                write_table(step(), f"{self.folder}/{stage}", "overwrite")
                 write_text(self.store.spark, marker, "")
         return self._output(through)
 
@@ -54,26 +58,34 @@ class QuarterlyRefresh:
     def _output(self, stage: str) -> DataFrame:
         return self.store.spark.read.parquet(f"{self.folder}/{stage}")
 
-    def _new_stories(self) -> DataFrame:
+    def _collect(self) -> DataFrame:
         payloads = on_all_cores(self._input("feed_payloads"), "payload_id")
         return collect_new(self._input("listings"), payloads, self.plan, self.store)
 
-    def _labelled_headlines(self) -> DataFrame:
+    def _label(self) -> DataFrame:
         headlines = load_headlines(with_line_numbers(self.store.read(), "headline_id"))
         return label_by_lexicon(headlines, Lexicon(self._input("lexicon")))
 
-    def _news_counts(self) -> DataFrame:
+    def _count(self) -> DataFrame:
         return build_news(self._output("labelled_headlines"))
 
-    def _panel(self) -> DataFrame:
+    def _assemble(self) -> DataFrame:
         facts, prices = self._input("filing_facts"), self._input("price_bars")
         return build_panel(facts, prices, self._output("news_counts"))
 
-    def _scores(self) -> DataFrame:
-        model = TreeEnsemble(self._input("saved_trees"), ALL_FEATURES)
-        return model.score(ScoringQuarter.of(self._output("panel")).matrix()).drop("features")
+    @cached_property
+    def _model(self) -> TreeEnsemble:
+        return TreeEnsemble(self._input("saved_trees"), ALL_FEATURES)
 
-    def _picks(self) -> DataFrame:
-        picks = select_picks(self._output("scores"), self.top_k, self.min_prob)
+    def _score(self) -> DataFrame:
+        return self._model.score(ScoringQuarter.of(self._output("panel")).matrix())
+
+    def _publish(self) -> DataFrame:
+        scores = self._output("scores")
+        picks = select_picks(scores, self.top_k, self.min_prob)
+        (quarter,) = scores.selectExpr("max(quarter)").first()
+        run = RunSettings("saved trees", {}, "word list", self.top_k, self.min_prob)
+        publication = Publication(self.store.spark, self.folder)
+        publication.write_picks(explained(picks, self._model), quarter, run)
         with_news = picks.join(self._output("news_counts"), list(QUARTER_KEY), "left")
         return with_news.select("side", "pick_rank", *QUARTER_KEY, "prob", "NewsCount")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.functions.sentiment import SENTIMENTS
@@ -72,9 +75,16 @@ def label_headlines_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(labelling.label_by_calibration(headlines, scores, lexicon))
 
 
-def classify_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every title with a classifier fitted on a labeller's labels of the training period."""
-    scores = text.classify_titles(inputs.titles(spark, data_dir), _word_model(spark, data_dir))
+def classify_titles(
+    spark: SparkSession, data_dir: str, load_model: Callable[[], text.TextModel] | None = None
+) -> DataFrame:
+    """Score every title with the caller's text model.
+
+    Without one that loads, a classifier is fitted on a labeller's labels of the training period.
+    """
+    fit = partial(_word_model, spark, data_dir)
+    model = text.load_with_fallback(load_model, fit) if load_model else fit()
+    scores = text.classify_titles(inputs.titles(spark, data_dir), model)
     return scores.drop("class_scores", "scored_by")
 
 

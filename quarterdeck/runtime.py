@@ -69,6 +69,11 @@ def in_parallel(
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time."""
+    return in_parallel(spark, lambda action: action(), actions)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -40,7 +40,7 @@ def read_csv(
 
 
 def write_csv(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:
     """Write a folder of headed CSV files."""
     df.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).csv(
@@ -56,7 +56,7 @@ def write_csv(
 def write_reports(
     reports: Mapping[str, DataFrame], folder: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write several tables at once, each as CSV in the subfolder of its name."""
+    """Write several tables at once, each as CSV in a new subfolder of its name."""
 
     def write(name: str) -> None:
         write_csv(reports[name], f"{folder}/{name}", partition_by=partition_by)

@@ -34,6 +34,12 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def require_unused(spark: SparkSession, folder: str) -> None:
+    """Fail before a long job starts, rather than at its first write, if its folder is taken."""
+    if has_data(spark, folder):
+        raise FileExistsError(f"{folder} is not empty; give the job a folder of its own")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 document in place of any earlier one."""
     file_system, location = _locate(spark, path)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from quarterdeck.functions.text import canonical_ticker
 from quarterdeck.sources.csv_files import read_csv, write_csv
-from quarterdeck.sources.files import write_text
+from quarterdeck.sources.files import has_data, write_text
+from quarterdeck.sources.tables import write_table
 
 _PICKS = (
     "array<struct<ticker: string, prob: double, "
@@ -87,8 +88,8 @@ class Publication:
         """One row per published pick, with ``contrib`` and the ticker's canonical spelling."""
         document = self.spark.read.json(f"{self.folder}/picks.json", PICKS_SCHEMA, multiLine=True)
         sides = "stack(2, 'long', longs, 'short', shorts) AS (side, picks)"
-        picks = document.selectExpr("quarter", sides).selectExpr("*", "posexplode(picks) AS (i, pick)")
-        return picks.select(
+        lists = document.selectExpr("quarter", sides)
+        return lists.selectExpr("*", "posexplode(picks) AS (i, pick)").select(
             "side",
             F.expr("i + 1 AS pick_rank"),
             "quarter",
@@ -108,7 +109,11 @@ class Publication:
 
     def write_predictions(self, predictions: DataFrame) -> None:
         """Write every scored stock with its current and prior metrics as CSV."""
-        write_csv(predictions, f"{self.folder}/predictions")
+        write_csv(predictions, f"{self.folder}/predictions", "overwrite")
+
+    def has_predictions(self) -> bool:
+        """Whether predictions were published beside the picks."""
+        return has_data(self.spark, f"{self.folder}/predictions")
 
     def read_predictions(self) -> DataFrame:
         """The published predictions as text, in whichever layout they were written."""
@@ -116,7 +121,12 @@ class Publication:
 
     def write_importances(self, importances: DataFrame) -> None:
         """Write the ranked features and their importance as CSV."""
-        write_csv(importances.select("feature", "importance"), f"{self.folder}/importances")
+        ranked = importances.select("feature", "importance")
+        write_csv(ranked, f"{self.folder}/importances", "overwrite")
+
+    def write_trees(self, trees: DataFrame) -> DataFrame:
+        """Store the model's trees as a Parquet table, and return that table."""
+        return write_table(trees, f"{self.folder}/trees", "overwrite")
 
     def _write_json(self, name: str, document: Mapping[str, Any]) -> None:
         text = json.dumps(document, indent=2, default=date.isoformat)

@@ -34,9 +34,9 @@ def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
     return scan.repartition(cores, row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Store ``rows`` as a Parquet table for later jobs, and return the stored table."""
-    rows.write.parquet(path, "overwrite")
+    rows.write.parquet(path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

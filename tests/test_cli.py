@@ -47,3 +47,8 @@ def test_a_refresh_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_p
     assert finished < stage_files()
     picks = spark.read.parquet(f"{tmp_path}/out/picks").select("side", "pick_rank")
     assert_rows(picks, [(side, rank) for side in ("long", "short") for rank in (1, 2)])
+
+    prices = f"{tiny_data}/price_bars.parquet"
+    run("dashboard", published=tmp_path / "out", prices=prices, out=tmp_path / "shown")
+    assert {path.name for path in (tmp_path / "shown").iterdir()} == {"cards", "price_history"}
+    assert read_csv(spark, f"{tmp_path}/shown/cards").count() == 4

@@ -88,7 +88,7 @@ def test_a_fresh_collection_replaces_the_store_and_reports_failures(spark, table
     collect_afresh(listings, table(rows, PAYLOADS), PLAN, store)
     assert_rows(store.read(), [("ZZ", FEBRUARY, title, "https://a.example/1")])
     assert_rows(store.ledger().select("ticker"), [("AA",), ("ZZ",), ("CC",)])
-    failed = read_csv(spark, f"{store.folder}/failed_requests")
+    failed = read_csv(spark, f"{store.folder}/failed_requests").drop("reported_at")
     assert_rows(failed, [("BB", "2020-01-01", "2020-04-01", "1", "500")])
 
 
