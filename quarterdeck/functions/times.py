@@ -46,11 +46,6 @@ def utc_date(instant: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_midnight(day: ColumnOrName) -> Column:
-    """The instant at which a date begins in UTC."""
-    return F.timestamp_seconds(F.unix_date(day).cast("long") * SECONDS_PER_DAY)
-
-
 def quarter_end(instant: ColumnOrName) -> Column:
     """The last day of the UTC calendar quarter of an instant, which names that quarter."""
     return F.date_sub(F.add_months(F.trunc(utc_date(instant), "quarter"), 3), 1)

@@ -138,7 +138,7 @@ class TreeEnsemble:
         self._leaves = leaves
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, the weighted sum of the leaves reached, and its logistic ``p_outperf``."""
+        """Add ``margin``, the sum of the leaves reached, and its logistic ``p_outperf``."""
         leaves = self._leaves
 
         def margin(features: pa.Array) -> pa.Array:

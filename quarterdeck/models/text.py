@@ -170,7 +170,8 @@ def classify_titles(
         next((f"probabilities[{places[name]}]" for name in spellings if name in places), "0D")
         for spellings in CLASS_SPELLINGS.values()
     ]
-    best = F.expr(f"int(array_position(array({', '.join(chances)}), greatest({', '.join(chances)})))")
+    listed = ", ".join(chances)
+    best = F.expr(f"int(array_position(array({listed}), greatest({listed})))")
     names, scores = string_array(model.classes), F.col("probabilities")
     texts = headlines.select("headline_id", _model_text("title", max_tokens).alias("text"))
     return model.with_probabilities(texts).select(

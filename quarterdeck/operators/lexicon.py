@@ -98,8 +98,8 @@ class Lexicon:
         if self._buckets is None:
             matched = self._join_entries(tokenized, row_id)
         else:
-            entries = F.zip_with("_tokens", "_bare", _inlined_entry)
-            matched = tokenized.withColumn("_buckets", self._buckets).withColumn("_entries", entries)
+            listed = tokenized.withColumn("_buckets", self._buckets)
+            matched = listed.withColumn("_entries", F.zip_with("_tokens", "_bare", _inlined_entry))
         return (
             matched.withColumn("_but", F.array_position("_bare", "but"))
             .withColumn("_tone", _tone_sum())

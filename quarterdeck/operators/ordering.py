@@ -31,7 +31,7 @@ def _place(order: Order) -> Column:
 
 
 def _with_slices(
-    df: DataFrame, keys: Sequence[str], order: Order, hot: HotGroups, carried: Column | None = None
+    df: DataFrame, keys: Sequence[str], order: Order, hot: HotGroups, carried: Column
 ) -> DataFrame:
     """Add ``_slice``, which rises along the order within a hot group and is 0 elsewhere.
 
@@ -39,7 +39,7 @@ def _with_slices(
     is the value of ``carried`` in the cut before a row's slice.
     """
     group, place = F.struct(F.lit(0).alias("_any"), *keys), _place(order)
-    point = F.struct(place.alias("place"), (F.lit(0) if carried is None else carried).alias("value"))
+    point = F.struct(place.alias("place"), carried.alias("value"))
     drawn = df.where(is_drawn(order[-1], _POINTS_PER_SLICE / hot.slice_rows) & hot.contains_row)
     evenly_spaced = F.filter(
         F.sort_array(F.collect_list(point)), lambda _, i: (i + 1) % _POINTS_PER_SLICE == 0
@@ -71,7 +71,7 @@ def with_running_sums(
     if hot is None:
         return summed(df, keys)
 
-    rows = _with_slices(df, keys, order, hot).drop("_carried")
+    rows = _with_slices(df, keys, order, hot, carried=F.lit(0)).drop("_carried")
     slice_key = F.struct(*keys, "_slice").alias("_slice_key")
     offsets = {name: f"_before_{name}" for name in sums}
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -44,7 +44,7 @@ class QuarterlyRefresh:
 
     def run(self, through: str = STAGES[-1]) -> DataFrame:
         """Finish the stages up to ``through`` and return that stage's table."""
-        steps = (self._collect, self._label, self._count, self._assemble, self._score, self._publish)
+        steps = (self._collect, self._label, self._count, self._build, self._score, self._publish)
         for stage, step in zip(STAGES[: STAGES.index(through) + 1], steps):
             marker = f"{self.folder}/{stage}/_FINISHED"
             if not exists(self.store.spark, marker):
@@ -69,7 +69,7 @@ class QuarterlyRefresh:
     def _count(self) -> DataFrame:
         return build_news(self._output("labelled_headlines"))
 
-    def _assemble(self) -> DataFrame:
+    def _build(self) -> DataFrame:
         facts, prices = self._input("filing_facts"), self._input("price_bars")
         return build_panel(facts, prices, self._output("news_counts"))
 

@@ -2,7 +2,8 @@ WITH tokens AS (
     SELECT headline_id, title, generate_subscripts(parts, 1) AS pos, unnest(parts) AS word
     FROM (SELECT *, regexp_extract_all(title, '[^\pZ\t-\r\x85]+') AS parts FROM headlines)
 ), stripped AS (
-    SELECT *, regexp_replace(lower(word), '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS bare FROM tokens
+    SELECT *, regexp_replace(lower(word), '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS bare
+    FROM tokens
 ), entries AS (
     SELECT stripped.*, coalesce(whole.kind, part.kind) AS word_kind,
            coalesce(if(whole.kind IS NULL, part.valence, whole.valence), 0) AS strength,
@@ -24,7 +25,10 @@ WITH tokens AS (
     FROM entries
     WINDOW w AS (PARTITION BY headline_id ORDER BY pos)
 ), sums AS (
-    SELECT headline_id, round(sum(tone), 9) AS total FROM adjusted WHERE word_kind = 'word' GROUP BY 1
+    SELECT headline_id, round(sum(tone), 9) AS total
+    FROM adjusted
+    WHERE word_kind = 'word'
+    GROUP BY headline_id
 )
 SELECT headline_id, coalesce(s / sqrt(s * s + 15), 0) AS compound
 FROM (

@@ -1,6 +1,7 @@
 -- Every panel row walked down every saved tree.
 WITH RECURSIVE tree_nodes AS (
-    SELECT tree_id, weight, generate_subscripts(nodes, 1) - 1 AS pos, unnest(nodes, recursive := true)
+    SELECT tree_id, weight, generate_subscripts(nodes, 1) - 1 AS pos,
+           unnest(nodes, recursive := true)
     FROM saved_trees
 ), walk AS (
     SELECT ticker, quarter, unnest((SELECT list(tree_id) FROM saved_trees)) AS tree_id, 0 AS pos

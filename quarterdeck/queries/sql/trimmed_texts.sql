@@ -4,7 +4,8 @@ SELECT raw,
            AS clean
 FROM (
     SELECT unnest([ticker, bar_time, close_price, volume]) FROM price_bars
-    UNION SELECT unnest([ticker, fact_label, val, period_start, period_end, filed]) FROM filing_facts
+    UNION SELECT unnest([ticker, fact_label, val, period_start, period_end, filed])
+        FROM filing_facts
     UNION SELECT unnest([ticker, published, title, url, sentiment]) FROM labelled_headlines
     UNION SELECT unnest([symbol, security_name]) FROM listings
 ) AS texts(raw)

@@ -24,7 +24,7 @@ def rows_of(data_dir: str, table: str) -> list[dict]:
 
 
 def trim(text: str | None) -> str:
-    return re.sub(r"\A[\s﻿]+|[\s﻿]+\Z", "", text or "")
+    return re.sub(r"\A[\s\ufeff]+|[\s\ufeff]+\Z", "", text or "")
 
 
 def read_time(text: str) -> datetime | None:
@@ -69,7 +69,7 @@ def feed_items(payload: Mapping) -> list[dict]:
 
 
 def planned_payloads(data_dir: str) -> list[dict]:
-    """The payloads of the quarterly searches from 2006 to 20 September 2022, in collection order."""
+    """The payloads of the quarterly searches up to 20 September 2022, in collection order."""
     places = {}
     for row in sorted(rows_of(data_dir, "listings"), key=lambda row: row["list_pos"]):
         if trim(row["symbol"])[:1] not in ("", "#"):
@@ -79,7 +79,9 @@ def planned_payloads(data_dir: str) -> list[dict]:
     planned = [
         payload
         for payload in rows_of(data_dir, "feed_payloads")
-        if payload["ticker"] in places and (payload["window_start"], payload["window_end"]) in windows
+        if payload["ticker"] in places and (
+            payload["window_start"], payload["window_end"]
+        ) in windows
     ]
     return sorted(planned, key=lambda p: (places[p["ticker"]], p["window_start"], p["payload_id"]))
 

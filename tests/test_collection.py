@@ -69,7 +69,9 @@ def test_broken_documents_and_items_give_no_rows(table):
 
 def test_the_cap_keeps_the_newest_items_inside_the_window(table):
     days = ["2020-04-01", "2020-01-01", "2020-03-31T23:59:59Z", "2020-01-01", "2019-12-31"]
-    parsed = feeds.parse_payloads(table([payload(1, "AA", *[item("a", d) for d in days])], PAYLOADS))
+    parsed = feeds.parse_payloads(
+        table([payload(1, "AA", *[item("a", d) for d in days])], PAYLOADS)
+    )
     kept = feeds.window_items(parsed, replace(PLAN, item_cap=2))
     assert_rows(kept.select("item_pos"), [(2,), (3,)])
 
@@ -141,7 +143,9 @@ def test_collection_reports_match_a_plain_loop(spark, small_data):
 
     counts = Counter()
     for story in by_hand.new_stories(items, by_hand.rows_of(small_data, "headlines")):
-        periods = {"window": str(story["window_start"]), "year": str(story["ts"].year), "ticker": ""}
+        periods = {
+            "window": str(story["window_start"]), "year": str(story["ts"].year), "ticker": ""
+        }
         counts.update([("total", "", ""), *[(g, story["ticker"], p) for g, p in periods.items()]])
     assert_rows(reports.ingest_counts(spark, small_data), [(*k, n) for k, n in counts.items()])
 

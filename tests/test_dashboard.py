@@ -9,7 +9,9 @@ from quarterdeck.operators.reasons import Wording, top_reasons
 from tests.comparing import assert_rows
 
 EARLY, LATE = datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 1, 2, tzinfo=UTC)
-WORDING = Wording(phrases={"PB": "cheap"}, labels={"PB": "Price to book", "PE": "Price to earnings"})
+WORDING = Wording(
+    phrases={"PB": "cheap"}, labels={"PB": "Price to book", "PE": "Price to earnings"}
+)
 MESSAGES = "message_id long, body string"
 
 
@@ -62,7 +64,9 @@ def test_the_digest_counts_no_unknown_words(headlines):
 
 def test_an_unpublished_prior_value_is_recovered(table):
     rows = [("A", "110", "0.1"), ("B", "110", "-1"), ("C", " ", "0.1"), ("D", "1.0E-5", None)]
-    changes = dashboard.metric_changes(table(rows, "Ticker string, PB string, PB_pctchg_qoq string"))
+    changes = dashboard.metric_changes(
+        table(rows, "Ticker string, PB string, PB_pctchg_qoq string")
+    )
     expected = [("A", 110.0, 100.0, 0.1), ("B", 110.0, None, -1.0), ("C", None, None, 0.1)]
     assert_rows(changes.where("metric = 'PB'").drop("metric"), [*expected, ("D", 1e-5, None, None)])
 
@@ -105,7 +109,9 @@ def test_the_ticker_of_a_question(table):
 
 def test_verdicts(table, picks, headlines, as_if_large):
     bodies = ["recommend ab.c", "recommend zz", "recommend qq", "recommend?", "hello", "\xa0", None]
-    answers = chat.answer_questions(table([*enumerate(bodies)] * 2, MESSAGES), picks, headlines, WORDING)
+    answers = chat.answer_questions(
+        table([*enumerate(bodies)] * 2, MESSAGES), picks, headlines, WORDING
+    )
     no_news = (None,) * 4
     expected = [
         (0, "AB.C", "long", "cheap", 1, 2, 1, "(untitled)"),

@@ -60,7 +60,9 @@ def test_curves_compound_through_a_total_loss(table):
 
 
 def test_ties_go_to_the_lower_ticker_then_the_earlier_quarter(table):
-    scored = table([("B", Q1, 0.5, 0.3, 1), ("A", Q2, 0.5, 0.2, 1), ("A", Q1, 0.5, -0.2, 0)], OUTCOMES)
+    scored = table(
+        [("B", Q1, 0.5, 0.3, 1), ("A", Q2, 0.5, 0.2, 1), ("A", Q1, 0.5, -0.2, 0)], OUTCOMES
+    )
     assert_rows(portfolio.precision_at_k(scored, k=1), [(1, 0.0, -0.2)])
     assert_rows(portfolio.precision_at_k(scored), [(3, 2 / 3, 0.1)])
     sides = portfolio.long_and_short(scored, k=1).select("ticker", "side").distinct()
@@ -95,7 +97,9 @@ def test_class_reports(table):
     outcomes = table(pairs, "target_class string, pred_class string")
     cells = classes.confusion_matrix(outcomes, "abc")
     numbered = list(enumerate("abc", 1))
-    assert_rows(cells, [(t, p, i, j, pairs.count((t, p))) for i, t in numbered for j, p in numbered])
+    assert_rows(
+        cells, [(t, p, i, j, pairs.count((t, p))) for i, t in numbered for j, p in numbered]
+    )
     lines = {"a": (2 / 3, 3), "b": (0.0, 1), "c": (0.0, 0)}
     lines |= {"macro avg": (2 / 9, 4), "weighted avg": (0.5, 4)}
     expected = [(name, *[ratio] * 3, support, 0.5) for name, (ratio, support) in lines.items()]
@@ -107,4 +111,6 @@ def test_a_source_without_test_rows_ranks_last(table):
     scored = table(rows, f"news_source string, model_name string, split string, {OUTCOMES}")
     summary = leaderboard.model_summary(scored, ["news_source", "model_name"])
     best = leaderboard.best_source_per_model(summary)
-    assert_rows(best.select("news_source", "n_sources", "acc_train", "acc_test"), [("b", 2, None, 0.0)])
+    assert_rows(
+        best.select("news_source", "n_sources", "acc_train", "acc_test"), [("b", 2, None, 0.0)]
+    )

@@ -24,7 +24,9 @@ def check(table):
 
 
 def test_trimming_covers_unicode_space_and_the_byte_order_mark(check):
-    cases = {"﻿ a b\xa0\t": "a b", "\r\na\x0b": "a", "　é ": "é", "​x": "​x"}
+    cases = {
+        "\ufeff a b\xa0\t": "a b", "\r\na\x0b": "a", "\u3000é\u2028": "é", "\u200bx": "\u200bx"
+    }
     check(clean_text, {**cases, " \xa0": None, "": None, None: None})
 
 
@@ -33,7 +35,9 @@ def test_words_split_at_any_white_space(check):
 
 
 def test_share_classes_get_one_spelling(check):
-    check(canonical_ticker, {" abc-b ": "ABC.B", "ABC/B": "ABC.B", "ABC.\xa0B": "ABC.B", None: None})
+    check(
+        canonical_ticker, {" abc-b ": "ABC.B", "ABC/B": "ABC.B", "ABC.\xa0B": "ABC.B", None: None}
+    )
 
 
 def test_only_plain_decimals_are_numbers(check):
@@ -57,7 +61,10 @@ def test_times_are_read_as_utc_in_any_session(check, configure, zone):
     check(parse_time, {**readable, **dict.fromkeys(unreadable)})
     check(
         lambda text: quarter_end(parse_time(text)),
-        {"2020-03-31 23:00:00-05:00": date(2020, 6, 30), "1969-12-31 23:59:59.5": date(1969, 12, 31)},
+        {
+            "2020-03-31 23:00:00-05:00": date(2020, 6, 30),
+            "1969-12-31 23:59:59.5": date(1969, 12, 31),
+        },
     )
     check(
         lambda text: iso_utc(parse_time(text)),
@@ -76,7 +83,9 @@ def test_feed_dates(check):
         "2017-04-04T08:00:00Z": datetime(2017, 4, 4, 8),
     }
     unreadable = ["31 Apr 2017 08:00:00", "4 Foo 2017 08:00:00", "4 Apr 2017 08:00:00 EST", "soon"]
-    unreadable += ["4 Apr 2017 08:00:00 +0100 GMT", "4 Apr 2017 24:00:00", "4 Apr 17 08:00:00", None]
+    unreadable += [
+        "4 Apr 2017 08:00:00 +0100 GMT", "4 Apr 2017 24:00:00", "4 Apr 17 08:00:00", None
+    ]
     check(parse_feed_time, {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -90,11 +99,15 @@ def test_encoding_matches_form_encoding(check):
 
 
 def test_redirects_are_decoded_twice(check):
-    queries = ["url=a%2Bb%2520c", "url=a+b", "url=&x=1&url=b&url=c#url=d", "xurl=a", "url=%20%C2%A0"]
+    queries = [
+        "url=a%2Bb%2520c", "url=a+b", "url=&x=1&url=b&url=c#url=d", "xurl=a", "url=%20%C2%A0"
+    ]
     queries += ["url=5%&y", "url=%zz%4", "url=%C3%A9%FF%25C3", "x=a?url=b", "url", "url=%E2%82"]
     links = [f"https://eu.news.feedhub.example/go?{query}" for query in queries]
     links += ["https://news.feedhub.example:8/#f?url=a", "https://news.feedhub.example?url=a"]
-    links += ["https://a.example/news.feedhub.example?url=a", "https://[news.feedhub.example/?url=a"]
+    links += [
+        "https://a.example/news.feedhub.example?url=a", "https://[news.feedhub.example/?url=a"
+    ]
     links += ["news.feedhub.example/go?url=a", "https://newsXfeedhub.example/?url=a"]
     assert by_hand.unwrap(links[0]) == "a+b c"
     check(

@@ -24,7 +24,9 @@ def rows() -> list[tuple]:
     chance = random.Random(1)
     keys = chance.choices(["hot", None, *"abcdefgh"], [10, 6, *[1] * 8], k=1500)
     times = [chance.choice([5, 5, None, chance.randrange(40)]) for _ in keys]
-    return [(k, t, 2**33 + i, chance.choice([None, i])) for i, (k, t) in enumerate(zip(keys, times))]
+    return [
+        (k, t, 2**33 + i, chance.choice([None, i])) for i, (k, t) in enumerate(zip(keys, times))
+    ]
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

@@ -62,7 +62,9 @@ def test_restatements(facts):
 
 
 def test_volatility_includes_the_return_into_the_quarter(bars):
-    closes = {"01-02": "10", "01-03": "11", "07-01": "22", "07-02": "33", "10-01": "0", "10-02": "4"}
+    closes = {
+        "01-02": "10", "01-03": "11", "07-01": "22", "07-02": "33", "10-01": "0", "10-02": "4"
+    }
     raw = bars(*[("A", f"2020-{day}", close, None) for day, close in closes.items()])
     found = prices.quarterly_bars(load_prices(raw))
     expected = [(Q1, 0.1, None), (Q3, 0.5, stdev([1, 0.5])), (Q4, None, None)]
@@ -122,7 +124,9 @@ def test_a_gap_can_separate_the_splits(table):
 
 
 def test_a_return_on_a_cut_takes_the_lower_class(table):
-    rows = [("train", float(n)) for n in range(11)] + [("test", r) for r in (2.0, 2.1, 6.0, 8.0, 9.0)]
+    rows = [("train", float(n)) for n in range(11)] + [
+        ("test", r) for r in (2.0, 2.1, 6.0, 8.0, 9.0)
+    ]
     labelled = table(rows, "split string, next_excess_ret double")
     classed = with_return_class(labelled).where("split = 'test'")
     expected = zip((2.0, 2.1, 6.0, 8.0, 9.0), RETURN_CLASSES)
@@ -153,7 +157,8 @@ def test_a_constant_feature_is_centred_but_not_scaled(table):
 
 def test_folds_expand_through_time(table):
     training = table([(quarter,) for quarter in quarter_ends(2015, 22)], "quarter date")
-    sizes = with_fold_roles(training, expanding_folds(training)).groupBy("fold", "fold_role").count()
+    roles = with_fold_roles(training, expanding_folds(training))
+    sizes = roles.groupBy("fold", "fold_role").count()
     fits = [(fold, "fit", n) for fold, n in enumerate([6, 10, 14, 18])]
     assert_rows(sizes, fits + [(fold, "validate", 4) for fold in range(4)])
     too_few = training.where("year(quarter) = 2015")
@@ -162,9 +167,13 @@ def test_folds_expand_through_time(table):
 
 def test_an_explicit_quarter_is_compared_with_the_row_before_it(table):
     history = [(f"H{x}", Q1, float(x), 1) for x in (1, 2, 3, 10)]
-    rows = [*history, ("A", Q1, None, 0), ("A", Q3, 100.0, 1), ("B", Q3, None, 0), ("A", Q4, 1.0, 0)]
+    rows = [
+        *history, ("A", Q1, None, 0), ("A", Q3, 100.0, 1), ("B", Q3, None, 0), ("A", Q4, 1.0, 0)
+    ]
     panel = table(rows, "ticker string, quarter date, PB double, y_outperf int")
     scoring = ScoringQuarter.of(panel, Q3, ["PB"])
     assert_rows(scoring.matrix(), [("A", Q3, [9.79]), ("B", Q3, [2.5])])
-    expected = [("A", Q3, Q1, 100.0, 2.5, 39.0, 100.0, 39.0), ("B", Q3, None, 2.5, None, None, 2.5, None)]
+    expected = [
+        ("A", Q3, Q1, 100.0, 2.5, 39.0, 100.0, 39.0), ("B", Q3, None, 2.5, None, None, 2.5, None)
+    ]
     assert_rows(scoring.latest_against_prior(["PB"]), expected)

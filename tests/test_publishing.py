@@ -61,7 +61,9 @@ def digests(select):
 
 
 def test_attributions(results, select, attributions):
-    base = sum(t["weight"] * by_hand.tree_value(t["nodes"], {}, set()) for t in select("FROM saved_trees"))
+    base = sum(
+        t["weight"] * by_hand.tree_value(t["nodes"], {}, set()) for t in select("FROM saved_trees")
+    )
     expected = [(t, *pair, base) for t, values in attributions.items() for pair in values.items()]
     assert_rows(results["tree_attributions"].drop_columns("quarter"), expected)
 
@@ -103,21 +105,29 @@ def test_cards(results, select, reasons, digests):
         bar, digest = bars.get(ticker, {}), digests.get(ticker.replace("-", "."), {})
         tone = [digest.get(name) for name in ("n_positive", "n_negative", "n_neutral")]
         texts = (companies.get(ticker, ""), main, ", ".join(others))
-        expected.append((side, rank, ticker, prob, *texts, bar.get("close"), bar.get("bar_no", 0), *tone))
+        expected.append(
+            (side, rank, ticker, prob, *texts, bar.get("close"), bar.get("bar_no", 0), *tone)
+        )
     assert_rows(results["dashboard_pick_cards"], expected)
 
 
 def test_answers(results, select, reasons, digests):
-    picks = {p["ticker"].replace("-", "."): p for p in select("FROM select_picks ORDER BY side DESC")}
+    picks = {
+        p["ticker"].replace("-", "."): p for p in select("FROM select_picks ORDER BY side DESC")
+    }
     mentions = dict(by_hand.pick(select("FROM ticker_mentions"), "message_id ticker"))
     expected = []
-    for message in {m["message_id"] for m in select("FROM chat_messages") if by_hand.trim(m["body"])}:
+    for message in {
+        m["message_id"] for m in select("FROM chat_messages") if by_hand.trim(m["body"])
+    }:
         ticker = mentions.get(message)
         if ticker in picks:
             answer = (picks[ticker]["side"], reasons[picks[ticker]["ticker"]][0])
         else:
             answer = ("neutral" if ticker else "no_ticker" if message in mentions else "help", None)
-        news = map(digests.get(ticker, {}).get, "n_positive n_negative n_neutral newest_title".split())
+        news = map(
+            digests.get(ticker, {}).get, "n_positive n_negative n_neutral newest_title".split()
+        )
         expected.append((message, ticker, *answer, *news))
     assert_rows(results["answer_chat_questions"], expected)
 
@@ -138,8 +148,11 @@ def test_empty_lists_are_published_as_empty(spark, table, tmp_path):
 
 
 def test_training_publishes_four_files_that_agree(spark, tiny_data, tmp_path):
-    raw = (*inputs.facts_and_prices(spark, tiny_data), read_table(spark, tiny_data, "labelled_headlines"))
-    scored = train_and_publish(*raw, str(tmp_path), top_k=2, labeller="birch", params={"n_trees": 3})
+    headlines = read_table(spark, tiny_data, "labelled_headlines")
+    raw = (*inputs.facts_and_prices(spark, tiny_data), headlines)
+    scored = train_and_publish(
+        *raw, str(tmp_path), top_k=2, labeller="birch", params={"n_trees": 3}
+    )
     rows = sorted(scored.collect(), key=lambda row: (-row.p_outperf, row.ticker))
     assert [row.long_rank for row in rows] == [1, 2] + [None] * (len(rows) - 2)
     assert all(0 < sum(part.percent for part in row.contrib) < 100 + 1e-9 for row in rows)

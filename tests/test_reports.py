@@ -64,7 +64,9 @@ def test_a_loader_equals_its_sql(spark, small_data, name):
 
 
 def test_the_archive_holds_each_test_prediction_once(results, small_data):
-    held_out = sql.standalone("SELECT * EXCLUDE (split) FROM forecast_outcomes WHERE split = 'test'")
+    held_out = sql.standalone(
+        "SELECT * EXCLUDE (split) FROM forecast_outcomes WHERE split = 'test'"
+    )
     assert_matches_sql(results["archive_runs"], held_out, small_data)
 
 

@@ -28,7 +28,7 @@ def csv_input(spark, tmp_path):
 
 def test_any_text_survives_csv(spark, table, tmp_path):
     # Deliberately awkward text, made up for the test.
-    pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "a", "﻿", "😀"]
+    pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "a", "\ufeff", "😀"]
     texts = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}, "long " * 20_000]
     rows, schema = [(t, i, t) for i, t in enumerate(texts)], "first string, id int, last string"
     write_csv(table(rows, schema), str(tmp_path / "out"))
@@ -43,7 +43,7 @@ def test_filings_are_found_by_column_name(csv_input):
 
 def test_unusable_bars_are_dropped(csv_input):
     lines = ["a,2020-01-02,0,", " ,2020-01-02,1,1", "a,later,1,1", "a,2020-01-02,nan,1"]
-    raw = csv_input("\n".join(["﻿Ticker,Date,Close,Volume", *lines, "a-b,2020-01-02,-1,5"]))
+    raw = csv_input("\n".join(["\ufeffTicker,Date,Close,Volume", *lines, "a-b,2020-01-02,-1,5"]))
     day = datetime(2020, 1, 2)
     assert_rows(loaders.load_prices(raw), [(1, "A", day, 0.0, None), (5, "A-B", day, -1.0, 5.0)])
 
@@ -98,7 +98,9 @@ def test_a_run_replaces_only_itself_in_the_archive(spark, table, tmp_path):
     assert_rows(archive.read("7"), [rows[2]])
 
 
-def test_an_update_that_stopped_halfway_is_finished_by_the_next(spark, table, tmp_path, monkeypatch):
+def test_an_update_that_stopped_halfway_is_finished_by_the_next(
+    spark, table, tmp_path, monkeypatch
+):
     schema = "ticker string, quarter date, n int"
     stored = QuarterlyTable(spark, str(tmp_path), schema)
     merge = partial(replacing, key=["ticker", "quarter"])
@@ -106,7 +108,9 @@ def test_an_update_that_stopped_halfway_is_finished_by_the_next(spark, table, tm
     stored.update(table([("A", MARCH, 1), ("B", MARCH, 1), ("A", JUNE, 1)], schema), merge)
 
     def lose_the_quarter(_):
-        table([], "ticker string, n int").write.parquet(f"{stored.path}/quarter={MARCH}", "overwrite")
+        table([], "ticker string, n int").write.parquet(
+            f"{stored.path}/quarter={MARCH}", "overwrite"
+        )
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -78,7 +78,11 @@ def test_a_headline_counts_however_late(spark, deliver, folder):
     deliver(
         "labelled_headlines",
         lambda stream: headlines.count_stream(stream, folder),
-        [row("A", "2010-01-01", "positive"), row("B", "2010-01-01", None), row("A", "2022-01-01", "?")],
+        [
+            row("A", "2010-01-01", "positive"),
+            row("B", "2010-01-01", None),
+            row("A", "2022-01-01", "?"),
+        ],
         [row(" a", "2010-02-01", "Negative"), row("A", "soon", "negative")],
     )
     old, new = date(2010, 3, 31), date(2022, 3, 31)
@@ -93,7 +97,11 @@ def test_an_older_filing_cannot_revive_an_erased_fact(spark, deliver, folder):
     deliver(
         "filing_facts",
         lambda stream: filings.upsert_stream(stream, folder),
-        [fact(5, "A", "N/A", "2020-08-01"), fact(6, "B", "1", "2020-05-01"), fact(7, "C", "3", None)],
+        [
+            fact(5, "A", "N/A", "2020-08-01"),
+            fact(6, "B", "1", "2020-05-01"),
+            fact(7, "C", "3", None),
+        ],
         [fact(8, "A", "100", "2020-05-01"), fact(1, "B", "2", "2020-08-01")],
     )
     stored = filings.current_facts_table(spark, folder).read()

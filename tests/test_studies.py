@@ -41,12 +41,15 @@ def test_five_class_study(spark, panel, tmp_path):
         assert is_close([sum(chances.values()), row.p_outperf], [1, sum(row[-2:])])
         assert chances[row.pred_class] == max(chances.values())
     assert len(reports_in(tmp_path)) == 9
-    assert_rows(read_csv(spark, f"{tmp_path}/class_shares"), [(c, "80", "0.2") for c in RETURN_CLASSES])
+    assert_rows(
+        read_csv(spark, f"{tmp_path}/class_shares"), [(c, "80", "0.2") for c in RETURN_CLASSES]
+    )
     assert json.loads(read_csv(spark, f"{tmp_path}/accuracy").first().best_params)["leaf_size"] == 5
 
 
 def test_forest_backtest(spark, panel, tmp_path):
-    rows = studies.forest_backtest(labelled_rows(panel), str(tmp_path), SMALL_FOREST, FEATURES).collect()
+    study = studies.forest_backtest(labelled_rows(panel), str(tmp_path), SMALL_FOREST, FEATURES)
+    rows = study.collect()
     assert by_hand.auc((row.p_outperf, row.y_outperf) for row in rows) > 0.85
     for quarter in quarter_ends(2021, 2):
         own = [row for row in rows if row.quarter == quarter]
@@ -70,7 +73,9 @@ def test_the_comparison_agrees_with_the_written_predictions(spark, panel, tmp_pa
     assert [row.model_rank for row in ranked] == [1, 2, 3, 4]
     for row in ranked:
         own = [p for p in predictions if p.model_name == row.model_name]
-        assert is_close(row.auc_test, by_hand.auc((float(p.p_outperf), int(p.y_outperf)) for p in own))
+        assert is_close(
+            row.auc_test, by_hand.auc((float(p.p_outperf), int(p.y_outperf)) for p in own)
+        )
         assert (row.n_features, row.n_train, row.n_test) == (3, 400, 100) and row.auc_test > 0.85
     with_importances = read_csv(spark, f"{tmp_path}/importances").select("model_name").distinct()
     assert_rows(with_importances, [("RF",), ("HGB",), ("GB",)])

@@ -80,7 +80,9 @@ def test_the_fallback_is_used_and_named(spark, table, tmp_path, caplog):
 
 def test_a_class_may_be_absent_from_training(table):
     examples = [("sales up", "positive"), ("sales down", "negative"), (None, "neutral")] * 20
-    model = text.fit_word_model(table([*examples, ("up", "mixed")], "title string, sentiment string"))
+    model = text.fit_word_model(
+        table([*examples, ("up", "mixed")], "title string, sentiment string")
+    )
     scores = text.classify_titles(table(enumerate(["UP", "down"]), TITLES), model)
     assert_rows(scores.select("headline_id", "sentiment"), [(0, "positive"), (1, "negative")])
 
