@@ -12,6 +12,9 @@ from quarterdeck.functions.text import whole_match
 
 NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
+# Computed values that agree to this many places rank as a tie, whatever order they were summed in.
+TIE_PLACES = 12
+
 
 def finite_or_null(value: ColumnOrName) -> Column:
     """Null in place of NaN and of both infinities. Spark orders NaN above infinity."""

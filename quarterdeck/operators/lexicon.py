@@ -27,7 +27,8 @@ EXCLAMATION_EMPHASIS = 0.292
 MAX_EXCLAMATIONS = 4
 NORMALISATION = 15
 
-MAX_INLINE_ENTRIES = 20_000
+MAX_INLINE_BYTES = 2 * 1024 * 1024
+_ENTRY_BYTES = 64
 
 # Spark searches a map entry by entry, so the inlined list is spread over many short maps.
 _N_BUCKETS = 8_192
@@ -75,7 +76,7 @@ def _exclaimed(tone: Column) -> Column:
 class Lexicon:
     """A word list with the columns ``token``, ``kind`` and ``valence``, one row per token."""
 
-    def __init__(self, table: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES) -> None:
+    def __init__(self, table: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES) -> None:
         kind = F.col("kind")
         valence = F.coalesce(finite_or_null(F.col("valence").try_cast("double")), F.lit(0.0))
         entry = F.struct(
@@ -84,7 +85,8 @@ class Lexicon:
             F.when(kind == "negator", NEGATION_FACTOR).otherwise(1.0).alias("factor"),
         )
         self._entries = table.select("token", entry.alias("entry"))
-        self._buckets = self._inlined() if table.count() <= max_inline_entries else None
+        (size,) = table.selectExpr(f"sum(octet_length(token) + {_ENTRY_BYTES})").first()
+        self._buckets = self._inlined() if (size or 0) <= max_inline_bytes else None
 
     def score(
         self, rows: DataFrame, text: ColumnOrName = "title", row_id: str = "headline_id"

@@ -10,7 +10,7 @@ The ``with_*`` functions read their input more than once, so it should be a scan
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -121,15 +121,17 @@ def top_rows(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str
     return ranked.where(F.col(rank) <= k)
 
 
+def _one_per_key(df: DataFrame, keys: Sequence[str], order: Order, choose: Callable) -> DataFrame:
+    others = F.struct(*[name for name in df.columns if name not in keys])
+    chosen = df.groupBy(*keys).agg(choose(others, _place(order)).alias("_row"))
+    return chosen.select(*keys, "_row.*")
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group. Copies collapse within each task before the shuffle."""
-    others = F.struct(*[name for name in df.columns if name not in keys])
-    firsts = df.groupBy(*keys).agg(F.min_by(others, _place(order)).alias("_row"))
-    return firsts.select(*keys, "_row.*")
+    return _one_per_key(df, keys, order, F.min_by)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The last row of each group. Copies collapse within each task before the shuffle."""
-    others = F.struct(*[name for name in df.columns if name not in keys])
-    lasts = df.groupBy(*keys).agg(F.max_by(others, _place(order)).alias("_row"))
-    return lasts.select(*keys, "_row.*")
+    return _one_per_key(df, keys, order, F.max_by)

@@ -9,16 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.numbers import relative_change_sql
+from quarterdeck.functions.numbers import TIE_PLACES, relative_change_sql
 from quarterdeck.operators.features import ALL_FEATURES, TRACKED_METRICS
 from quarterdeck.operators.panel import rows_back_sql
 from quarterdeck.operators.portfolio import TOP_K, long_and_short
 from quarterdeck.operators.preparation import FeatureStats, fit_feature_stats
 from quarterdeck.operators.prices import QUARTER_KEY
 
-# Probabilities that agree to this many places are a tie, whatever the order of summation left.
-_TIE_PLACES = 12
-
 
 def _is_history(quarter: date | None) -> Column:
     return (F.col("quarter") < quarter) & F.isnotnull("y_outperf")
@@ -87,6 +84,6 @@ def select_picks(scored: DataFrame, k: int = TOP_K, min_prob: float = 0.0) -> Da
 
     Only the long side has to reach ``min_prob``.
     """
-    picks = long_and_short(scored, k=k, score=F.round("p_outperf", _TIE_PLACES))
+    picks = long_and_short(scored, k=k, score=F.round("p_outperf", TIE_PLACES))
     qualified = picks.where((F.col("side") == "short") | (F.col("p_outperf") >= min_prob))
     return qualified.withColumnRenamed("p_outperf", "prob")

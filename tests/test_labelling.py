@@ -7,7 +7,7 @@ import pytest
 from quarterdeck.functions.sentiment import SENTIMENTS
 from quarterdeck.operators import labelling
 from quarterdeck.operators.classes import class_distribution
-from quarterdeck.operators.lexicon import MAX_INLINE_ENTRIES, Lexicon
+from quarterdeck.operators.lexicon import MAX_INLINE_BYTES, Lexicon
 from quarterdeck.plans.labelling import LABELLED_SCHEMA, write_labelled
 from quarterdeck.sources.csv_files import read_csv
 from tests.comparing import assert_rows
@@ -32,7 +32,7 @@ def words(table):
     return table(WORDS, "token string, kind string, valence double")
 
 
-@pytest.mark.parametrize("max_inline", [MAX_INLINE_ENTRIES, 0], ids=["inlined", "joined"])
+@pytest.mark.parametrize("max_inline", [MAX_INLINE_BYTES, 0], ids=["inlined", "joined"])
 def test_scoring_rules(table, words, max_inline):
     sums = {
         None: 0,
