@@ -28,12 +28,17 @@ from quarterdeck.plans.panel import build_news, build_panel, labeller_headlines
 from quarterdeck.plans.publishing import train_and_publish
 from quarterdeck.plans.refresh import STAGES, QuarterlyRefresh
 from quarterdeck.plans.source_study import compare_sources
+from quarterdeck.queries.catalogue import REPORTS
 from quarterdeck.session import build_session
 from quarterdeck.sources.csv_files import read_csv, write_csv
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import listed_symbols, load_headlines, load_prices, symbol_rows
 from quarterdeck.sources.published import Publication
 from quarterdeck.sources.tables import open_input, write_table
+from quarterdeck.streaming.filings import current_facts, upsert_stream
+from quarterdeck.streaming.headlines import count_stream, current_counts, dedup_stream
+from quarterdeck.streaming.landing import read_batches, read_landed
+from quarterdeck.streaming.prices import current_bars, refresh_stream
 
 _ROWS_SHOWN = 40
 
@@ -46,6 +51,14 @@ _RULES = {
     "calibrated": (labelling.label_by_calibration, ["scores", "lexicon"]),
 }
 
+# Each stream with the raw table that it reads, how it starts, and how its result is read.
+_STREAMS = {
+    "stories": ("headlines", dedup_stream, read_batches),
+    "news-counts": ("labelled_headlines", count_stream, current_counts),
+    "filings": ("filing_facts", upsert_stream, current_facts),
+    "bars": ("price_bars", refresh_stream, current_bars),
+}
+
 
 def _search_plan(args: Namespace) -> SearchPlan:
     limits = (args.window_months, args.item_cap, args.ticker_limit)
@@ -158,6 +171,19 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table current from a folder in which Parquet files land."""
+    table, start, read = _STREAMS[args.kind]
+    start(read_landed(spark, args.landing, table), args.out, args.every).awaitTermination()
+    return read(spark, args.out)
+
+
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run one of the ready-made reports over a data folder."""
+    result = REPORTS[args.name](spark, args.data)
+    return write_table(result, args.out) if args.out else result
+
+
 def _parser() -> ArgumentParser:
     searching, market, ranking, tuning, picking = (ArgumentParser(add_help=False) for _ in range(5))
     searching.add_argument("--since", default="2006-01-01")
@@ -207,6 +233,12 @@ def _parser() -> ArgumentParser:
     sub = command(dashboard, "published out")
     for name in ("symbols", "prices", "sentiment", "labeller"):
         sub.add_argument(f"--{name}")
+    sub = command(stream, "landing out")
+    sub.add_argument("kind", choices=_STREAMS)
+    sub.add_argument("--every", help="such as '10 minutes'; without it, stop once caught up")
+    sub = command(report, "data")
+    sub.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    sub.add_argument("--out", help="store the whole result here as Parquet")
     return parser
 
 

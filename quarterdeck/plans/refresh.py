@@ -22,7 +22,7 @@ from quarterdeck.sources.files import exists, write_text
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import load_headlines
 from quarterdeck.sources.published import Publication, RunSettings
-from quarterdeck.sources.tables import on_all_cores, read_table, with_line_numbers, write_table
+from quarterdeck.sources.tables import read_table, spread_payloads, with_line_numbers, write_table
 
 STAGES = ("new_stories", "labelled_headlines", "news_counts", "panel", "scores", "picks")
 
@@ -59,7 +59,7 @@ class QuarterlyRefresh:
         return self.store.spark.read.parquet(f"{self.folder}/{stage}")
 
     def _collect(self) -> DataFrame:
-        payloads = on_all_cores(self._input("feed_payloads"), "payload_id")
+        payloads = spread_payloads(self._input("feed_payloads"))
         return collect_new(self._input("listings"), payloads, self.plan, self.store)
 
     def _label(self) -> DataFrame:

@@ -17,7 +17,7 @@ from quarterdeck.plans.publishing import explained_picks
 from quarterdeck.runtime import materialize, scratch_path
 from quarterdeck.sources.loaders import load_labelled_headlines, load_prices
 from quarterdeck.sources.published import Publication, RunSettings
-from quarterdeck.sources.tables import on_all_cores, read_table
+from quarterdeck.sources.tables import read_table, spread_out, spread_payloads
 
 SEARCH_PLAN = SearchPlan(since="2006-01-01", until="2022-09-20")
 LABELLER = "alder"
@@ -43,12 +43,12 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed search responses, spread out for parsing."""
-    return on_all_cores(read_table(spark, data_dir, "feed_payloads"), "payload_id")
+    return spread_payloads(read_table(spark, data_dir, "feed_payloads"))
 
 
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headlines, spread out for scoring their titles."""
-    return on_all_cores(read_table(spark, data_dir, "headlines"), "headline_id")
+    return spread_out(read_table(spark, data_dir, "headlines"), "headline_id", rows_per_task=20_000)
 
 
 def labelled_headlines(spark: SparkSession, data_dir: str) -> DataFrame:

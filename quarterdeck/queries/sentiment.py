@@ -16,7 +16,7 @@ from quarterdeck.plans.labelling import write_labelled
 from quarterdeck.plans.panel import labeller_headlines
 from quarterdeck.queries import inputs
 from quarterdeck.runtime import scratch_path
-from quarterdeck.sources.tables import read_table, write_table
+from quarterdeck.sources.tables import read_table, spread_out, write_table
 
 # The folder of an exported transformer, as ``models.text.load_transformer`` describes it.
 TRANSFORMER_SETTING = "spark.quarterdeck.transformer"
@@ -32,6 +32,7 @@ def _written(labelled: DataFrame) -> DataFrame:
 
 def _word_model(spark: SparkSession, data_dir: str) -> text.TextModel:
     raw = read_table(spark, data_dir, "labelled_headlines")
+    raw = spread_out(raw, "line_no", rows_per_task=50_000)
     examples = labeller_headlines(raw, inputs.LABELLER).where(utc_date("ts") <= TRAIN_END)
     return text.fit_word_model(examples)
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from quarterdeck.runtime import materialize, small_table
 from quarterdeck.sources.files import exists, has_data, is_committed, write_text
+from quarterdeck.sources.tables import spread_out
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -25,11 +26,6 @@ def replacing(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> Data
     return stored.join(changes, list(key), "left_anti").select(*changes.columns).union(changes)
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
-    """Bring a small quarter into one task, and so one file, and split a large one over many."""
-    return rows.hint("rebalance", "quarter")
-
-
 @dataclass(frozen=True)
 class QuarterlyTable:
     """Plain Parquet in ``rows``, for one writer at a time. Only changed quarters are rewritten.
@@ -58,16 +54,16 @@ class QuarterlyTable:
         columns = StructType.fromDDL(self.schema)
         return self.spark.read.schema(columns).parquet(self.path).selectExpr(*columns.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        _gathered(rows).write.parquet(self.path, "append", partitionBy="quarter")
-
     def update(self, changes: DataFrame, merge: Merge) -> None:
         """Replace the quarters that ``changes`` touch by ``merge(their stored rows, changes)``."""
         self.recover()
         changes = materialize(changes)
-        merged = merge(self.read().where(in_quarters_of(changes)), changes)
-        _gathered(merged).write.parquet(self._staged, "overwrite")
+        self.replace_quarters(merge(self.read().where(in_quarters_of(changes)), changes))
+
+    def replace_quarters(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the quarters that occur in them."""
+        # Rebalancing keeps a small quarter in one file and splits a large one over many.
+        rows.hint("rebalance", "quarter").write.parquet(self._staged, "overwrite")
         self._publish()
 
     def recover(self) -> None:
@@ -78,6 +74,7 @@ class QuarterlyTable:
 
     def _publish(self) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staged)
+        staged = spread_out(staged, "quarter", rows_per_task=100)
         writer = staged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", partitionBy="quarter")
         write_text(self.spark, f"{self._staged}/_PUBLISHED", "")

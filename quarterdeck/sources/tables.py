@@ -28,10 +28,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def on_all_cores(scan: DataFrame, row_id: str) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cluster, ahead of costly row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread_out(scan: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cores, ahead of costly work.
+
+    ``rows_per_task`` is the least that makes a task worth starting. A large scan is left alone.
+    """
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if 2 * splits > cores:
+        return scan
+    n_tasks = min(cores, scan.count() // rows_per_task)
+    return scan.repartition(n_tasks, key) if n_tasks > splits else scan
+
+
+def spread_payloads(scan: DataFrame) -> DataFrame:
+    """``spread_out`` for search responses that are about to be parsed."""
+    return spread_out(scan, "payload_id", rows_per_task=2_000)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

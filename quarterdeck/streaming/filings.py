@@ -18,9 +18,9 @@ _FACTS_SCHEMA = (
 )
 
 
-def current_facts_table(spark: SparkSession, folder: str) -> QuarterlyTable:
-    """The table that ``upsert_stream`` keeps."""
-    return QuarterlyTable(spark, folder, _FACTS_SCHEMA)
+def current_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that ``upsert_stream`` keeps."""
+    return QuarterlyTable(spark, folder, _FACTS_SCHEMA).read().drop("quarter")
 
 
 def upsert_stream(raw_facts: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -28,7 +28,7 @@ def upsert_stream(raw_facts: DataFrame, folder: str, every: str | None = None) -
 
     A winner without a value stays as ``erased``, so that an older filing cannot revive the fact.
     """
-    table = current_facts_table(raw_facts.sparkSession, folder)
+    table = QuarterlyTable(raw_facts.sparkSession, folder, _FACTS_SCHEMA)
 
     def upsert(batch: DataFrame, _: int) -> None:
         arrived = winning_filings(measured_facts(load_facts(batch))).withColumns(

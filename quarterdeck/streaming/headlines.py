@@ -17,6 +17,7 @@ from quarterdeck.plans.collection import collect_new
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import load_labelled_headlines
 from quarterdeck.sources.quarterly_table import QuarterlyTable, replacing
+from quarterdeck.sources.tables import spread_payloads
 from quarterdeck.streaming.landing import for_each_batch, write_batch
 
 _COUNTS_KEY = ("labeller", "ticker", "quarter")
@@ -36,7 +37,7 @@ def collect_stream(
     """Append the new stories of each batch of payloads. The store itself is the memory."""
 
     def collect(batch: DataFrame, _: int) -> None:
-        collect_new(listings, batch, plan, store)
+        collect_new(listings, spread_payloads(batch), plan, store)
 
     return for_each_batch(payloads, collect, store.folder, every)
 
@@ -70,14 +71,14 @@ def label_stream(
     return for_each_batch(headlines, label, folder, every)
 
 
-def news_counts_table(spark: SparkSession, folder: str) -> QuarterlyTable:
-    """The table that ``count_stream`` keeps."""
-    return QuarterlyTable(spark, folder, _COUNTS_SCHEMA)
+def current_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that ``count_stream`` keeps."""
+    return QuarterlyTable(spark, folder, _COUNTS_SCHEMA).read()
 
 
 def count_stream(labelled: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep sentiment counts per labeller, ticker and quarter current. No quarter ever closes."""
-    table = news_counts_table(labelled.sparkSession, folder)
+    table = QuarterlyTable(labelled.sparkSession, folder, _COUNTS_SCHEMA)
     counts = news_quarterly(load_labelled_headlines(labelled), ["labeller"])
 
     def store(changed_totals: DataFrame, _: int) -> None:

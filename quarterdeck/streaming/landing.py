@@ -59,6 +59,7 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.parquet(f"{folder}/rows/batch={batch_id}", "overwrite")
 
 
-def read_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """All the rows that ``write_batch`` has added."""
-    return spark.read.parquet(f"{folder}/rows").drop("batch")
+def read_batches(spark: SparkSession, folder: str, through: int | None = None) -> DataFrame:
+    """The rows that ``write_batch`` has added, in all or up to and with a given batch."""
+    rows = spark.read.parquet(f"{folder}/rows")
+    return (rows if through is None else rows.where(f"batch <= {through}")).drop("batch")

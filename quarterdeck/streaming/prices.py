@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarterdeck.functions.times import quarter_end
+from quarterdeck.operators.ordering import last_per_key
 from quarterdeck.operators.prices import (
     BAR_COLUMNS,
     QUARTER_KEY,
@@ -17,12 +18,9 @@ from quarterdeck.operators.prices import (
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
 from quarterdeck.sources.loaders import load_prices
-from quarterdeck.sources.quarterly_table import QuarterlyTable, in_quarters_of, replacing
-from quarterdeck.streaming.landing import for_each_batch
+from quarterdeck.sources.quarterly_table import QuarterlyTable, in_quarters_of
+from quarterdeck.streaming.landing import for_each_batch, read_batches, write_batch
 
-_DAILY_SCHEMA = (
-    "line_no bigint, ticker string, ts timestamp, close double, volume double, quarter date"
-)
 _QUARTERLY_SCHEMA = (
     "ticker string, quarter date, n_days bigint, first_close double, last_close double, "
     "q_ret double, ret_vol_q double, sum_volume double, avg_volume double, vol_vol_q double, "
@@ -41,40 +39,46 @@ def current_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_stream(raw_prices: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Store each bar once by its ``line_no``, and redo only the figures that it can change.
+    """Store each bar once by its ``line_no``, and rewrite only the quarters that it can change.
 
-    Those are its own quarter, the volatility of the ticker's next quarter, and every ticker's
-    excess return in its quarter. Daily bars of other quarters are not read again.
+    A bar changes its own quarter's figures, every ticker's excess return there, and the volatility
+    of its ticker's next quarter. Only the daily bars of its own ticker and quarter are summarised
+    again.
     """
-    spark = raw_prices.sparkSession
-    daily = QuarterlyTable(spark, f"{folder}/daily", _DAILY_SCHEMA)
-    quarterly = _quarterly_table(spark, folder)
+    quarterly = _quarterly_table(raw_prices.sparkSession, folder)
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        quarterly.recover()
+    def refresh(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(load_prices(batch).withColumn("quarter", quarter_end("ts")))
-        is_touched = in_quarters_of(arrived)
-        unseen = arrived.join(daily.read().where(is_touched), "line_no", "left_anti")
-        daily.append(unseen.distinct())
-
+        same_quarters = _store_daily(arrived, f"{folder}/daily", batch_id)
         touched = arrived.select(*QUARTER_KEY).distinct()
-        stored = daily.read().where(is_touched)
-        bars = lookup_join(stored, touched, QUARTER_KEY, "left_semi", row_id="line_no")
-        summaries = materialize(summarise_quarters(bars))
-        quarterly.update(_relinked(quarterly.read(), summaries), _with_new_market)
+        bars = lookup_join(same_quarters, touched, QUARTER_KEY, "left_semi", row_id="line_no")
+
+        quarterly.recover()
+        linked = materialize(_relinked(quarterly.read(), summarise_quarters(bars)))
+        changed = linked.where(in_quarters_of(linked.where("is_changed"))).drop("is_changed")
+        quarterly.replace_quarters(with_excess_return(changed).drop("mkt_ret", "n_tickers"))
 
     return for_each_batch(raw_prices, refresh, folder, every)
 
 
-def _relinked(stored: DataFrame, summaries: DataFrame) -> DataFrame:
-    """The figures of the newly summarised quarters and of the quarters that follow them."""
-    same_tickers = stored.join(summaries, "ticker", "left_semi").withColumn("is_new", F.lit(False))
-    merged = replacing(same_tickers, summaries.withColumn("is_new", F.lit(True)), QUARTER_KEY)
-    with_predecessor = Window.partitionBy("ticker").orderBy("quarter").rowsBetween(-1, 0)
-    linked = link_quarters(merged).withColumn("is_changed", F.max("is_new").over(with_predecessor))
-    return linked.where("is_changed").drop("is_new", "is_changed")
+def _store_daily(arrived: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Store the bars that no earlier batch brought, and return all bars of their quarters.
+
+    Files are sorted by quarter, so Parquet's statistics let later reads skip the other quarters.
+    """
+    spark, is_touched = arrived.sparkSession, in_quarters_of(arrived)
+    if batch_id > 0:
+        earlier = read_batches(spark, folder, through=batch_id - 1).where(is_touched)
+        arrived = arrived.join(earlier, "line_no", "left_anti")
+    write_batch(arrived.sortWithinPartitions("quarter"), folder, batch_id)
+    return read_batches(spark, folder, through=batch_id).where(is_touched)
 
 
-def _with_new_market(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    merged = materialize(replacing(stored, changes, QUARTER_KEY))
-    return with_excess_return(merged).drop("mkt_ret", "n_tickers")
+def _relinked(stored: DataFrame, summaries: DataFrame) -> DataFrame:
+    """All quarters with the new summaries in place; ``is_changed`` marks them and their next."""
+    versions = summaries.withColumn("is_new", F.lit(True)).unionByName(
+        stored.select(*summaries.columns, F.lit(False).alias("is_new"))
+    )
+    with_predecessor = Window.partitionBy("ticker").orderBy("quarter").rowsBetween(-1, 0)
+    linked = link_quarters(last_per_key(versions, QUARTER_KEY, ["is_new"]))
+    return linked.withColumn("is_changed", F.max("is_new").over(with_predecessor)).drop("is_new")

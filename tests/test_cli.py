@@ -7,13 +7,14 @@ import pytest
 from quarterdeck.cli import main
 from quarterdeck.plans.refresh import STAGES
 from quarterdeck.sources.csv_files import read_csv
-from tests.comparing import assert_rows
+from quarterdeck.streaming.filings import current_facts
+from tests.comparing import assert_rows, records
 from tests.feeds import PAYLOADS, item, payload
 
 
 def run(command: str, **options) -> None:
     flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-    main([command, *flags])
+    main([*command.split(), *flags])
 
 
 def test_from_responses_to_labels(spark, table, tmp_path):
@@ -52,3 +53,11 @@ def test_a_refresh_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_p
     run("dashboard", published=tmp_path / "out", prices=prices, out=tmp_path / "shown")
     assert {path.name for path in (tmp_path / "shown").iterdir()} == {"cards", "price_history"}
     assert read_csv(spark, f"{tmp_path}/shown/cards").count() == 4
+
+
+def test_a_stream_ends_in_the_batch_report(spark, tiny_data, tmp_path):
+    spark.read.parquet(f"{tiny_data}/filing_facts.parquet").write.parquet(f"{tmp_path}/landing")
+    run("stream filings", landing=tmp_path / "landing", out=tmp_path / "current")
+    run("report latest_filings", data=tiny_data, out=tmp_path / "batch")
+    streamed = current_facts(spark, f"{tmp_path}/current").where("NOT erased").drop("erased")
+    assert_rows(streamed, map(dict.values, records(spark.read.parquet(f"{tmp_path}/batch"))))

@@ -1,32 +1,17 @@
 """The ready-made reports against their SQL, and the shape of their plans."""
 
-import inspect
 import math
 import re
 
 import pytest
 
-from quarterdeck.queries import (
-    collection,
-    dashboard,
-    evaluation,
-    market,
-    panel,
-    publishing,
-    sentiment,
-    sql,
-)
+from quarterdeck.queries import sql
+from quarterdeck.queries.catalogue import REPORTS
 from quarterdeck.runtime import in_parallel
 from quarterdeck.sources import loaders
 from quarterdeck.sources.tables import read_table
 from tests.comparing import assert_matches_sql, duckdb_over, records
 
-REPORTS = {
-    name: report
-    for module in (collection, dashboard, evaluation, market, panel, publishing, sentiment)
-    for name, report in inspect.getmembers(module, inspect.isfunction)
-    if report.__module__ == module.__name__
-}
 WITH_SQL = sorted(REPORTS.keys() & sql.names())
 ESTIMATES = ["headline_coverage_approx", "roc_auc_approx", "train_quantiles_approx"]
 LOADERS = {

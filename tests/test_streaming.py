@@ -87,7 +87,7 @@ def test_a_headline_counts_however_late(spark, deliver, folder):
     )
     old, new = date(2010, 3, 31), date(2022, 3, 31)
     expected = [("A", old, 2, 1, 1, 0, 0), ("B", old, 1, 0, 0, 0, 0), ("A", new, 1, 0, 0, 0, 0)]
-    assert_rows(headlines.news_counts_table(spark, folder).read().drop("labeller"), expected)
+    assert_rows(headlines.current_counts(spark, folder).drop("labeller"), expected)
 
 
 def test_an_older_filing_cannot_revive_an_erased_fact(spark, deliver, folder):
@@ -104,7 +104,7 @@ def test_an_older_filing_cannot_revive_an_erased_fact(spark, deliver, folder):
         ],
         [fact(8, "A", "100", "2020-05-01"), fact(1, "B", "2", "2020-08-01")],
     )
-    stored = filings.current_facts_table(spark, folder).read()
+    stored = filings.current_facts(spark, folder)
     august = datetime(2020, 8, 1)
     expected = [("A", None, august, True), ("B", 2.0, august, False), ("C", 3.0, None, False)]
     assert_rows(stored.select("ticker", "val", "filed", "erased"), expected)
