@@ -102,7 +102,7 @@ def metric_changes(predictions: DataFrame, metrics: Sequence[str] = TRACKED_METR
     header = Header(predictions, "predictions")
 
     def first_number(*names: str) -> str:
-        texts = [header.find(name.lower()) or "NULL" for name in names]
+        texts = header.find(*map(str.lower, names)) or ["NULL"]
         return f"coalesce({', '.join(f'try_cast({text} AS double)' for text in texts)})"
 
     cells = ", ".join(

@@ -63,7 +63,7 @@ class QuarterlyRefresh:
         return collect_new(self._input("listings"), payloads, self.plan, self.store)
 
     def _label(self) -> DataFrame:
-        headlines = load_headlines(with_line_numbers(self.store.read(), "headline_id"))
+        headlines = load_headlines(with_line_numbers([self.store.read()], "headline_id"))
         return label_by_lexicon(headlines, Lexicon(self._input("lexicon")))
 
     def _count(self) -> DataFrame:

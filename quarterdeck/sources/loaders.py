@@ -31,19 +31,20 @@ class Header:
         self._description = description
         self._names = {header_key(name): name for name in reversed(raw.columns)}
 
-    def find(self, *names: str) -> str | None:
-        """The quoted name of the first of these columns that the input has."""
-        return next((quoted(self._names[name]) for name in names if name in self._names), None)
+    def find(self, *names: str) -> list[str]:
+        """The quoted names of those of these columns that the input has."""
+        return [quoted(self._names[name]) for name in names if name in self._names]
 
     def required(self, *names: str, dtype: str = "string") -> Column:
-        """The first of these columns; an error names it if there is none."""
-        if self.find(*names) is None:
+        """As ``optional``, but an error names the column if the input has none of them."""
+        if not self.find(*names):
             raise MissingColumnError(f"the {self._description} input has no '{names[0]}' column")
         return self.optional(*names, dtype=dtype)
 
     def optional(self, *names: str, dtype: str = "string") -> Column:
-        """The first of these columns, or nulls if there is none."""
-        return F.expr(f"CAST({self.find(*names) or 'NULL'} AS {dtype})")
+        """A row's first value among these columns, of which stacked files may each use another."""
+        values = [f"CAST({column} AS {dtype})" for column in self.find(*names) or ["NULL"]]
+        return F.expr(f"coalesce({', '.join(values)})")
 
 
 def drop_incomplete(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -128,8 +129,8 @@ def symbol_rows(raw: DataFrame) -> DataFrame:
     security = [name for name in names if name.startswith("security")]
     return raw.select(
         header.required("list_pos", dtype="bigint").alias("list_pos"),
-        clean_ticker(header.required("symbol", *names)).alias("ticker"),
-        F.coalesce(trim(header.optional(*security)), F.lit("")).alias("company"),
+        clean_ticker(header.required("symbol" if "symbol" in names else names[0])).alias("ticker"),
+        F.coalesce(trim(header.optional(*security[:1])), F.lit("")).alias("company"),
     ).where(~F.col("ticker").startswith("#"))
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import quoted
 from quarterdeck.functions.text import PADDING
 from quarterdeck.operators.ordering import with_running_sums
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
-from quarterdeck.sources.csv_files import read_csv
+from quarterdeck.sources.csv_files import read_csv_layouts
 
 
 def header_key(name: str) -> str:
@@ -56,31 +58,37 @@ def open_input(
 ) -> DataFrame:
     """Read a path that ends in ``.parquet`` as Parquet and any other as headed CSV.
 
-    File order settles ties throughout, so an input without the column ``row_id`` gets one.
+    CSV files may order their columns differently. File order settles ties throughout, so an input
+    without the column ``row_id`` gets one.
     """
     if path.rstrip("/").endswith(".parquet"):
-        rows = spark.read.parquet(path)
+        scans = [spark.read.parquet(path)]
     else:
-        rows = read_csv(spark, path, multi_line=multi_line)
-    if row_id and row_id not in map(header_key, rows.columns):
-        return with_line_numbers(rows, row_id)
-    return rows
+        scans = read_csv_layouts(spark, path, multi_line=multi_line)
+    scans = [scan.toDF(*map(header_key, scan.columns)) for scan in scans]
+    if row_id and not all(row_id in scan.columns for scan in scans):
+        return with_line_numbers([scan.drop(row_id) for scan in scans], row_id)
+    return _stacked(scans)
+
+
+def _stacked(scans: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), scans)
 
 
-def with_line_numbers(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by place in the file.
+def with_line_numbers(scans: Sequence[DataFrame], name: str) -> DataFrame:
+    """Stack file scans and number their rows from 1, by file name and then by place in the file.
 
     Only the row counts of the file splits are put in order; the rows stay where they were read.
     """
     split = ["_file", "_split_start"]
-    rows = scan.select(
-        "*",
+    whereabouts = [
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ]
+    rows = _stacked(scan.select("*", *whereabouts) for scan in scans)
     splits = rows.groupBy(*split).agg(F.max("_row").alias("_last_row"), F.count("*").alias("_size"))
     ends = with_running_sums(materialize(splits), [], [*split, "_last_row"], {"_end": "_size"})
     shifts = ends.select(*split, (F.col("_end") - F.col("_last_row")).alias("_shift"))
     numbered = lookup_join(rows, shifts, split, "inner", row_id="_row")
-    return numbered.select(*map(quoted, scan.columns), F.expr("_row + _shift").alias(name))
+    return numbered.withColumn(name, F.expr("_row + _shift")).drop(*split, "_row", "_shift")

@@ -54,6 +54,15 @@ def test_labelled_headlines_need_no_title(csv_input):
     assert_rows(loaders.load_labelled_headlines(raw, "mine"), [expected])
 
 
+def test_the_files_of_a_folder_may_differ_in_layout(spark, tmp_path):
+    (tmp_path / "a 1.csv").write_text("ticker,date,sentiment\na,2020-01-02,positive\n")
+    (tmp_path / "b.csv").write_text("Sentiment,Title,Published,Ticker\nneutral,t,2020-01-02,b\n")
+    (tmp_path / "c.csv").write_text("ticker,date,sentiment\nc,2020-01-02,negative\n")
+    loaded = loaders.load_labelled_headlines(open_input(spark, str(tmp_path)))
+    expected = [(1, "A", None, "positive"), (2, "B", "t", "neutral"), (3, "C", None, "negative")]
+    assert_rows(loaded.select("line_no", "ticker", "title", "sentiment"), expected)
+
+
 @pytest.mark.parametrize("absent", ["ticker", "date", "sentiment"])
 def test_a_missing_column_is_named(table, absent):
     raw = table([], "ticker string, date string, sentiment string").drop(absent)
