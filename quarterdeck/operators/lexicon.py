@@ -31,7 +31,7 @@ MAX_INLINE_BYTES = 2 * 1024 * 1024
 _ENTRY_BYTES = 64
 
 # Spark searches a map entry by entry, so the inlined list is spread over many short maps.
-_N_BUCKETS = 8_192
+_N_BUCKETS = 4_096
 _ENTRY_TYPE = "struct<tone: double, boost: double, factor: double>"
 
 
@@ -43,10 +43,11 @@ def _without_punctuation(token: Column) -> Column:
     return F.btrim(token, F.lit(string.punctuation))
 
 
-def _inlined_entry(token: Column, bare: Column) -> Column:
-    """The entry of a token as written, else that of its form without punctuation."""
-    candidates = F.get("_buckets", _bucket(bare))
-    return F.when(candidates.isNotNull(), F.coalesce(candidates[F.lower(token)], candidates[bare]))
+def _inlined_entries() -> Column:
+    """The entry of each token as written, else that of its form without punctuation."""
+    tokens, bare = F.col("_tokens"), F.col("_bare")
+    buckets = F.transform(bare, lambda form: F.get("_buckets", _bucket(form)))
+    return F.transform(buckets, lambda own, i: F.coalesce(own[F.lower(tokens[i])], own[bare[i]]))
 
 
 def _tone_sum() -> Column:
@@ -101,7 +102,7 @@ class Lexicon:
             matched = self._join_entries(tokenized, row_id)
         else:
             listed = tokenized.withColumn("_buckets", self._buckets)
-            matched = listed.withColumn("_entries", F.zip_with("_tokens", "_bare", _inlined_entry))
+            matched = listed.withColumn("_entries", _inlined_entries())
         return (
             matched.withColumn("_but", F.array_position("_bare", "but"))
             .withColumn("_tone", _tone_sum())
