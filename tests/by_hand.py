@@ -13,6 +13,8 @@ from urllib.parse import parse_qs, unquote, urlsplit
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 
 from tests.comparing import records
@@ -116,6 +118,26 @@ def auc(pairs: Iterable[tuple[float, int]]) -> float:
     return wins / (len(positives) * len(negatives))
 
 
+def ridge_probabilities(fit: pd.DataFrame, scored: pd.DataFrame, c: float) -> list[float]:
+    """Clip, fill, scale and fit on the rows of ``fit``, whose index holds their ``label``."""
+
+    def filled(rows: pd.DataFrame) -> pd.DataFrame:
+        clipped = rows.clip(fit.quantile(0.01), fit.quantile(0.99), axis=1)
+        return clipped.fillna(fit.median()).fillna(0)
+
+    def design(rows: pd.DataFrame) -> np.ndarray:
+        scaled = (filled(rows) - filled(fit).mean()) / filled(fit).std(ddof=0).replace(0, 1)
+        return np.column_stack([np.ones(len(rows)), scaled])
+
+    x, y = design(fit), fit.index.get_level_values("label").to_numpy()
+    weights, penalty = np.zeros(x.shape[1]), np.diag(np.arange(x.shape[1]) > 0) / c
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ weights))
+        gradient = x.T @ (p - y) + penalty @ weights
+        weights -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
+    return (1 / (1 + np.exp(-design(scored) @ weights))).tolist()
+
+
 def tree_value(nodes: Sequence[Mapping], row: Mapping, known: set, position: int = 0) -> float:
     """A tree's expected value when only the ``known`` features of the row are revealed."""
     node = nodes[position]

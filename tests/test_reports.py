@@ -3,13 +3,16 @@
 import math
 import re
 
+import pandas as pd
 import pytest
 
+from quarterdeck.operators.targets import TRAIN_END
 from quarterdeck.queries import sql
 from quarterdeck.queries.catalogue import REPORTS
 from quarterdeck.runtime import in_parallel
 from quarterdeck.sources import loaders
 from quarterdeck.sources.tables import read_table
+from tests import by_hand
 from tests.comparing import assert_matches_sql, duckdb_over, records
 
 WITH_SQL = sorted(REPORTS.keys() & sql.names())
@@ -25,7 +28,7 @@ LOADERS = {
 @pytest.fixture(scope="module")
 def results(spark, small_data):
     """The reports' rows. Each is a chain of short jobs, so they are run side by side."""
-    names = [*WITH_SQL, *ESTIMATES, "archive_runs"]
+    names = [*WITH_SQL, *ESTIMATES, "archive_runs", "fit_logistic", "tune_logistic"]
     tables = in_parallel(spark, lambda name: REPORTS[name](spark, small_data).toArrow(), names)
     return dict(zip(names, tables))
 
@@ -88,6 +91,40 @@ def test_estimated_quantiles_are_close_in_rank(results, select):
             assert values[low - 1] - slack <= estimates[feature][name] <= values[high - 1] + slack
 
 
+@pytest.fixture(scope="module")
+def labelled_panel(select) -> pd.DataFrame:
+    rows = select("SELECT ticker, quarter, y_outperf, features FROM feature_panel ORDER BY ALL")
+    labelled = {row[:3]: row[3] for row in rows if row[2] is not None}
+    panel = pd.DataFrame(labelled, dtype=float).T
+    return panel.rename_axis(["ticker", "quarter", "label"])
+
+
+def test_the_logistic_fit_equals_one_made_by_hand(results, labelled_panel):
+    training = labelled_panel[labelled_panel.index.get_level_values("quarter") <= TRAIN_END]
+    expected = by_hand.ridge_probabilities(training, labelled_panel, c=1.0)
+    found = results["fit_logistic"].sort_by([("ticker", "ascending"), ("quarter", "ascending")])
+    assert found["p_outperf"].to_pylist() == pytest.approx(expected, abs=1e-6)
+
+
+def test_each_fold_of_the_logistic_search_is_prepared_on_its_own(results, select, labelled_panel):
+    def rows_in(fold: int, role: str) -> pd.DataFrame:
+        quarters = select(
+            f"SELECT list(quarter) FROM expanding_folds WHERE (fold, fold_role) = {fold, role}"
+        )
+        return labelled_panel[labelled_panel.index.isin(quarters[0][0], level="quarter")]
+
+    trials = records(results["tune_logistic"])
+    folds = [(rows_in(fold, "fit"), rows_in(fold, "validate")) for fold in range(4)]
+    for trial in (trial for trial in trials if trial["penalty"] == "l2"):
+        fit, validate = folds[trial["fold"]]
+        chances = by_hand.ridge_probabilities(fit, validate, trial["c"])
+        area = by_hand.auc(zip(chances, validate.index.get_level_values("label")))
+        assert (trial["n_fit"], trial["n_validate"]) == (len(fit), len(validate))
+        assert trial["fold_auc"] == pytest.approx(area)
+    best = max(trial["mean_auc"] for trial in trials)
+    assert [trial["mean_auc"] for trial in trials if trial["is_best"]] == [best] * 4
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles", "unread_column"),
     [
