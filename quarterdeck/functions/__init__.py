@@ -1 +1 @@
-"""Column expressions for text, numbers, times and addresses. All of them run in the JVM."""
+"""Column expressions for text, numbers, times, links, feeds and sentiment."""

@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.headers import Header
 from quarterdeck.functions.numbers import finite_or_null_sql
 from quarterdeck.functions.text import canonical_ticker
 from quarterdeck.functions.times import newest_first, utc_date
 from quarterdeck.operators.features import TRACKED_METRICS
+from quarterdeck.operators.filtering import drop_incomplete
 from quarterdeck.operators.ordering import top_rows, with_position
 from quarterdeck.operators.reasons import Wording
 from quarterdeck.operators.skew import lookup_join
-from quarterdeck.sources.loaders import Header, company_names, drop_incomplete
+from quarterdeck.operators.symbols import company_names
 
 # Five years of 252 trading days.
 CHART_BARS = 5 * 252

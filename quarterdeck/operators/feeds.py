@@ -11,15 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.rss import rss_items
 from quarterdeck.functions.text import clean_text, trim
 from quarterdeck.functions.times import newest_first, parse_feed_time, utc_date
 from quarterdeck.functions.urls import unwrap_redirect
+from quarterdeck.operators.filtering import drop_incomplete
 from quarterdeck.operators.ordering import first_per_key
 from quarterdeck.operators.requests import REQUEST_KEY, SearchPlan
 from quarterdeck.operators.skew import fits_broadcast
 from quarterdeck.runtime import materialize
-from quarterdeck.sources.loaders import drop_incomplete
-from quarterdeck.sources.rss import rss_items
 
 STORY_KEY = ("title", "url")
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.times import quarter_end
+from quarterdeck.operators.filtering import drop_incomplete
 from quarterdeck.operators.ordering import last_per_key
-from quarterdeck.sources.loaders import drop_incomplete
 
 # The reported labels in use, each with the short name of its measure.
 MEASURES = {

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import double_literal, quoted, string_array
 from quarterdeck.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
-from quarterdeck.runtime import small_table
+from quarterdeck.runtime import small_table, spread_out
 
 # The lower clip bound, the fill value and the upper clip bound.
 CLIP_QUANTILES = (0.01, 0.5, 0.99)
 
+_VALUES_PER_TASK = 200_000
+
 
 class Spread(NamedTuple):
     """How many values a feature had, and their ``CLIP_QUANTILES`` if it had any."""
@@ -90,12 +92,12 @@ class FeatureStats:
 def fit_feature_stats(
     panel: DataFrame, features: Sequence[str], row_sets: Sequence[Column]
 ) -> list[FeatureStats]:
-    """Exact statistics over each of several sets of rows, all in the same two passes."""
+    """Exact statistics over several sets of a stored panel's rows, all in the same two passes."""
     starts = [i * len(features) for i in range(len(row_sets))]
     memberships = F.array(*[F.when(rows, start) for rows, start in zip(row_sets, starts)])
+    rows = panel.select(F.explode(memberships).alias("start"), feature_array(features).alias("row"))
     values = (
-        panel.select(F.explode(memberships).alias("start"), feature_array(features).alias("row"))
-        .where("start IS NOT NULL")
+        spread_out(rows.where("start IS NOT NULL"), "row", _VALUES_PER_TASK // len(features))
         .selectExpr("start", "posexplode_outer(row) AS (position, value)")
         .selectExpr("start + position AS series", "value")
     )

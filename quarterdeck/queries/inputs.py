@@ -14,10 +14,10 @@ from quarterdeck.operators.requests import SearchPlan
 from quarterdeck.operators.scoring import ScoringQuarter
 from quarterdeck.plans.panel import build_news, build_panel, build_targets
 from quarterdeck.plans.publishing import explained_picks
-from quarterdeck.runtime import materialize, scratch_path
+from quarterdeck.runtime import materialize, scratch_path, spread_out
 from quarterdeck.sources.loaders import load_labelled_headlines, load_prices
 from quarterdeck.sources.published import Publication, RunSettings
-from quarterdeck.sources.tables import read_table, spread_out, spread_payloads
+from quarterdeck.sources.tables import read_table, spread_payloads
 
 SEARCH_PLAN = SearchPlan(since="2006-01-01", until="2022-09-20")
 LABELLER = "alder"

@@ -15,8 +15,8 @@ from quarterdeck.operators.targets import TRAIN_END
 from quarterdeck.plans.labelling import write_labelled
 from quarterdeck.plans.panel import labeller_headlines
 from quarterdeck.queries import inputs
-from quarterdeck.runtime import scratch_path
-from quarterdeck.sources.tables import read_table, spread_out, write_table
+from quarterdeck.runtime import scratch_path, spread_out
+from quarterdeck.sources.tables import read_table, write_table
 
 # The folder of an exported transformer, as ``models.text.load_transformer`` describes it.
 TRANSFORMER_SETTING = "spark.quarterdeck.transformer"

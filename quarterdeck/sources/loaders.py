@@ -6,57 +6,15 @@ be read becomes null; it never stops a job. Except for the symbol list, the inpu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import quoted
+from quarterdeck.functions.headers import Header, header_key
 from quarterdeck.functions.numbers import parse_number
 from quarterdeck.functions.text import clean_text, clean_ticker, trim
 from quarterdeck.functions.times import parse_time
-from quarterdeck.operators.ordering import with_position
-from quarterdeck.operators.skew import lookup_join
-from quarterdeck.sources.tables import header_key
-
-
-class MissingColumnError(ValueError):
-    """An input lacks a column that the job cannot do without."""
-
-
-class Header:
-    """Finds the columns of a raw input under any of their accepted names."""
-
-    def __init__(self, raw: DataFrame, description: str) -> None:
-        self._description = description
-        self._names = {header_key(name): name for name in reversed(raw.columns)}
-
-    def find(self, *names: str) -> list[str]:
-        """The quoted names of those of these columns that the input has."""
-        return [quoted(self._names[name]) for name in names if name in self._names]
-
-    def required(self, *names: str, dtype: str = "string") -> Column:
-        """As ``optional``, but an error names the column if the input has none of them."""
-        if not self.find(*names):
-            raise MissingColumnError(f"the {self._description} input has no '{names[0]}' column")
-        return self.optional(*names, dtype=dtype)
-
-    def optional(self, *names: str, dtype: str = "string") -> Column:
-        """A row's first value among these columns, of which stacked files may each use another."""
-        values = [f"CAST({column} AS {dtype})" for column in self.find(*names) or ["NULL"]]
-        return F.expr(f"coalesce({', '.join(values)})")
-
-
-def drop_incomplete(parsed: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Drop the rows in which a ``required`` column is null.
-
-    A filter would be pushed below the projection, where it parses the same text several times
-    over. The columns pass through a generator instead, which no later filter can cross either.
-    """
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
-    kept = f"inline(IF({complete}, array(struct({', '.join(required)})), NULL))"
-    others = [name for name in parsed.columns if name not in required]
-    return parsed.selectExpr(*others, kept).selectExpr(*parsed.columns)
+from quarterdeck.operators.filtering import drop_incomplete
+from quarterdeck.operators.symbols import numbered_symbols
 
 
 def load_facts(raw: DataFrame) -> DataFrame:
@@ -142,14 +100,6 @@ def listed_symbols(raw: DataFrame) -> DataFrame:
     return symbols
 
 
-def company_names(symbols: DataFrame) -> DataFrame:
-    """One company per ticker: the name in its last listing."""
-    return symbols.groupBy("ticker").agg(F.max_by("company", "list_pos").alias("company"))
-
-
 def load_symbols(raw: DataFrame) -> DataFrame:
     """The symbol list, numbered in order, with each ticker's current company name."""
-    symbols = listed_symbols(raw)
-    numbered = with_position(symbols.drop("company"), [], ["list_pos"], "symbol_no")
-    named = lookup_join(numbered, company_names(symbols), ["ticker"], "inner", row_id="list_pos")
-    return named.select("list_pos", "symbol_no", "ticker", "company")
+    return numbered_symbols(listed_symbols(raw))

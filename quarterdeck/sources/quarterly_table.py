@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarterdeck.runtime import materialize, small_table
+from quarterdeck.runtime import materialize, small_table, spread_out
 from quarterdeck.sources.files import exists, has_data, is_committed, write_text
-from quarterdeck.sources.tables import spread_out
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 

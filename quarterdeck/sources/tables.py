@@ -8,18 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.text import PADDING
+from quarterdeck.functions.headers import header_key
 from quarterdeck.operators.ordering import with_running_sums
 from quarterdeck.operators.skew import lookup_join
-from quarterdeck.runtime import materialize
+from quarterdeck.runtime import materialize, spread_out
 from quarterdeck.sources.csv_files import read_csv_layouts
 
 
-def header_key(name: str) -> str:
-    """A column name as it is matched: without padding or byte-order mark, in lower case."""
-    return name.strip(PADDING).lower()
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"
@@ -30,18 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_out(scan: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy the cores, ahead of costly work.
-
-    ``rows_per_task`` is the least that makes a task worth starting. A large scan is left alone.
-    """
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if 2 * splits > cores:
-        return scan
-    n_tasks = min(cores, scan.count() // rows_per_task)
-    return scan.repartition(n_tasks, key) if n_tasks > splits else scan
-
-
 def spread_payloads(scan: DataFrame) -> DataFrame:
     """``spread_out`` for search responses that are about to be parsed."""
     return spread_out(scan, "payload_id", rows_per_task=2_000)

@@ -6,6 +6,7 @@ from itertools import product
 
 import pytest
 
+from quarterdeck.functions.headers import MissingColumnError
 from quarterdeck.sources import loaders
 from quarterdeck.sources.archive import ARCHIVE_SCHEMA, RunArchive
 from quarterdeck.sources.csv_files import read_csv, write_csv
@@ -66,7 +67,7 @@ def test_the_files_of_a_folder_may_differ_in_layout(spark, tmp_path):
 @pytest.mark.parametrize("absent", ["ticker", "date", "sentiment"])
 def test_a_missing_column_is_named(table, absent):
     raw = table([], "ticker string, date string, sentiment string").drop(absent)
-    with pytest.raises(loaders.MissingColumnError, match=f"'{absent}'"):
+    with pytest.raises(MissingColumnError, match=f"'{absent}'"):
         loaders.load_labelled_headlines(raw)
 
 
