@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from inspect import signature
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.operators.skew import MAX_BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
-from quarterdeck.runtime import small_table
+from quarterdeck.runtime import MAX_CONCURRENT_ACTIONS, small_table
 from quarterdeck.session import build_session
+from tests import panels
 
 _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -45,6 +48,12 @@ def table(spark) -> Callable[..., DataFrame]:
     return partial(small_table, spark)
 
 
+@pytest.fixture(scope="session")
+def panel(table) -> DataFrame:
+    """A panel with a planted signal."""
+    return table(panels.planted_rows(), panels.SCHEMA)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for the length of one test."""
@@ -68,3 +77,32 @@ def as_if_large(configure) -> None:
     configure(MIN_SLICE_ROWS_SETTING, "8")
     configure(MAX_BROADCAST_BYTES_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(scope="session")
+def end_to_end_outcomes(request, tmp_path_factory) -> dict[pytest.Item, Future]:
+    """Runs the selected ``end_to_end`` tests side by side, as each is a long chain of short jobs.
+
+    Such a test may use ``tmp_path`` and the session's fixtures, and must not change settings.
+    """
+
+    def argument(name: str):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("job")
+        return request.getfixturevalue(name)
+
+    calls = {
+        test: partial(test.function, *map(argument, signature(test.function).parameters))
+        for test in request.session.items
+        if test.get_closest_marker("end_to_end")
+    }
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        return {test: pool.submit(call) for test, call in calls.items()}
+
+
+@pytest.fixture(autouse=True)
+def report_end_to_end_outcome(request) -> None:
+    """Lets each ``end_to_end`` test pass or fail, in its turn, as it did in the joint run."""
+    if request.node.get_closest_marker("end_to_end"):
+        outcome = request.getfixturevalue("end_to_end_outcomes")[request.node]
+        request.node.obj = lambda **_: outcome.result()

@@ -125,6 +125,7 @@ def test_a_stop_between_storing_and_recording_repeats_nothing(table, listings, s
     assert_rows(store.ledger().select(*REQUEST_KEY), [row[1:4] for row in rows])
 
 
+@pytest.mark.end_to_end
 def test_item_reports_match_a_plain_parse(spark, small_data):
     payloads = by_hand.rows_of(small_data, "feed_payloads")
     items = [found for each in payloads for found in by_hand.feed_items(each)]
@@ -134,6 +135,7 @@ def test_item_reports_match_a_plain_parse(spark, small_data):
     assert_rows(reports.unwrap_feed_links(spark, small_data), [(*k, n) for k, n in links.items()])
 
 
+@pytest.mark.end_to_end
 def test_collection_reports_match_a_plain_loop(spark, small_data):
     items = by_hand.window_items(by_hand.planned_payloads(small_data))
     columns = "payload_id item_pos ticker window_start title url ts"
@@ -150,6 +152,7 @@ def test_collection_reports_match_a_plain_loop(spark, small_data):
     assert_rows(reports.ingest_counts(spark, small_data), [(*k, n) for k, n in counts.items()])
 
 
+@pytest.mark.end_to_end
 def test_failed_requests_match_a_plain_loop(spark, small_data):
     attempts = defaultdict(list)
     for each in by_hand.planned_payloads(small_data):

@@ -147,6 +147,7 @@ def test_empty_lists_are_published_as_empty(spark, table, tmp_path):
     assert_rows(rows, [("short", 1, quarter, "a/b", "A.B", 0.25, 0, None, None)])
 
 
+@pytest.mark.end_to_end
 def test_training_publishes_four_files_that_agree(spark, tiny_data, tmp_path):
     headlines = read_table(spark, tiny_data, "labelled_headlines")
     raw = (*inputs.facts_and_prices(spark, tiny_data), headlines)

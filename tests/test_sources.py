@@ -96,6 +96,7 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
     assert_rows(numbered, [(str(n), n) for n in range(1, 950)])
 
 
+@pytest.mark.end_to_end
 def test_a_run_replaces_only_itself_in_the_archive(spark, table, tmp_path):
     names = [("007", "1e3", ""), ("007", "a/b=é", "_x"), ("7", "", "%41"), ("", "*", "..")]
     rows = [(*series, "A", MARCH, 0.5, 0.1, 1) for series in names]

@@ -6,64 +6,67 @@ import pytest
 
 from quarterdeck.operators.lexicon import Lexicon
 from quarterdeck.plans.panel import build_bars
+from quarterdeck.runtime import small_table
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.streaming import filings, headlines, prices
 from quarterdeck.streaming.landing import LANDED_SCHEMAS, read_batches, read_landed
 from tests.comparing import assert_rows, records
 from tests.feeds import LISTINGS, PLAN, item, payload
 
+pytestmark = pytest.mark.end_to_end
 
-@pytest.fixture
-def folder(tmp_path) -> str:
-    return str(tmp_path / "job")
 
+def deliver(spark, tmp_path, name: str, start, *deliveries: list[tuple]) -> str:
+    """Land each delivery and run the job, then replay the last batch; return the job's folder."""
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    for rows in deliveries:
+        small_table(spark, rows, LANDED_SCHEMAS[name]).write.parquet(landing, "append")
+        start(read_landed(spark, landing, name), folder).awaitTermination()
+    last = len(deliveries) - 1
+    for commit in (f"{last}", f".{last}.crc"):
+        (tmp_path / "job/progress/commits" / commit).unlink()
+    replay = start(read_landed(spark, landing, name), folder)
+    replay.awaitTermination()
+    assert replay.recentProgress[0].batchId == last
+    return folder
 
-@pytest.fixture
-def deliver(spark, table, tmp_path, configure):
-    """Lands each delivery and runs the job on it, then has the last batch replayed."""
-    configure("spark.sql.shuffle.partitions", "2")
 
-    def run(name: str, start, *deliveries: list[tuple]) -> None:
-        landing = str(tmp_path / "landing")
-        for rows in deliveries:
-            table(rows, LANDED_SCHEMAS[name]).write.parquet(landing, "append")
-            start(read_landed(spark, landing, name)).awaitTermination()
-        last = len(deliveries) - 1
-        for commit in (f"{last}", f".{last}.crc"):
-            (tmp_path / "job/progress/commits" / commit).unlink()
-        replay = start(read_landed(spark, landing, name))
-        replay.awaitTermination()
-        assert replay.recentProgress[0].batchId == last
+def test_collecting(spark, table, tmp_path):
+    def start(stream, folder):
+        listings = table([(1, "AA"), (2, "BB")], LISTINGS)
+        return headlines.collect_stream(stream, listings, PLAN, HeadlineStore(spark, folder))
 
-    return run
-
-
-def test_collecting(spark, table, deliver, folder):
-    store, listings = HeadlineStore(spark, folder), table([(1, "AA"), (2, "BB")], LISTINGS)
-    deliver(
+    folder = deliver(
+        spark,
+        tmp_path,
         "feed_payloads",
-        lambda stream: headlines.collect_stream(stream, listings, PLAN, store),
+        start,
         [payload(5, "BB", item("shared")), payload(6, "AA", item("lost"), status=500)],
         [payload(1, "AA", item("shared"), item("own"))],
     )
-    assert_rows(store.read().select("ticker", "title"), [("BB", "shared"), ("AA", "own")])
+    stored = HeadlineStore(spark, folder).read()
+    assert_rows(stored.select("ticker", "title"), [("BB", "shared"), ("AA", "own")])
 
 
-def test_each_story_is_emitted_once(spark, deliver, folder):
-    deliver(
+def test_each_story_is_emitted_once(spark, tmp_path):
+    folder = deliver(
+        spark,
+        tmp_path,
         "headlines",
-        lambda stream: headlines.dedup_stream(stream, folder),
+        headlines.dedup_stream,
         [(7, "A", None, "one", "u"), (8, "B", None, " one", "u "), (9, "A", None, " ", "u")],
         [(1, "A", None, "one", "u"), (2, None, "never", "One", "u")],
     )
     assert_rows(read_batches(spark, folder), [("one", "u", 7), ("One", "u", 2)])
 
 
-def test_each_headline_is_labelled_once(spark, table, deliver, folder):
+def test_each_headline_is_labelled_once(spark, table, tmp_path):
     lexicon = Lexicon(table([("good", "word", 1.0)], "token string, kind string, valence double"))
-    deliver(
+    folder = deliver(
+        spark,
+        tmp_path,
         "headlines",
-        lambda stream: headlines.label_stream(stream, lexicon, folder),
+        lambda stream, folder: headlines.label_stream(stream, lexicon, folder),
         [(2, "A", None, "good", "u")],
         [(1, "A", None, "good", "u"), (3, "A", None, None, None)],
     )
@@ -71,13 +74,15 @@ def test_each_headline_is_labelled_once(spark, table, deliver, folder):
     assert_rows(labels, [(1, 0.25, "positive"), (2, 0.25, "positive"), (3, 0.0, "neutral")])
 
 
-def test_a_headline_counts_however_late(spark, deliver, folder):
+def test_a_headline_counts_however_late(spark, tmp_path):
     def row(ticker, day, sentiment):
         return (0, "x", ticker, day, None, None, sentiment)
 
-    deliver(
+    folder = deliver(
+        spark,
+        tmp_path,
         "labelled_headlines",
-        lambda stream: headlines.count_stream(stream, folder),
+        headlines.count_stream,
         [
             row("A", "2010-01-01", "positive"),
             row("B", "2010-01-01", None),
@@ -90,13 +95,15 @@ def test_a_headline_counts_however_late(spark, deliver, folder):
     assert_rows(headlines.current_counts(spark, folder).drop("labeller"), expected)
 
 
-def test_an_older_filing_cannot_revive_an_erased_fact(spark, deliver, folder):
+def test_an_older_filing_cannot_revive_an_erased_fact(spark, tmp_path):
     def fact(line_no, ticker, value, filed):
         return (line_no, ticker, "Assets", value, None, "2020-03-31", filed)
 
-    deliver(
+    folder = deliver(
+        spark,
+        tmp_path,
         "filing_facts",
-        lambda stream: filings.upsert_stream(stream, folder),
+        filings.upsert_stream,
         [
             fact(5, "A", "N/A", "2020-08-01"),
             fact(6, "B", "1", "2020-05-01"),
@@ -110,7 +117,7 @@ def test_an_older_filing_cannot_revive_an_erased_fact(spark, deliver, folder):
     assert_rows(stored.select("ticker", "val", "filed", "erased"), expected)
 
 
-def test_a_late_bar_changes_its_quarter_the_next_and_the_market(spark, table, deliver, folder):
+def test_a_late_bar_changes_its_quarter_the_next_and_the_market(spark, table, tmp_path):
     days = ["01-10", "02-10", "07-10", "08-10", "10-10", "11-10"]
     on_time = [
         (10 * i + j, ticker, f"2020-{day}", str(10 + i * i + j), "5")
@@ -118,9 +125,11 @@ def test_a_late_bar_changes_its_quarter_the_next_and_the_market(spark, table, de
         for j, ticker in enumerate("AB")
     ]
     late = [(90, "A", "2020-03-30", "20", "1"), (91, "B", "2020-10-01", "7", None)]
-    deliver(
+    folder = deliver(
+        spark,
+        tmp_path,
         "price_bars",
-        lambda stream: prices.refresh_stream(stream, folder),
+        prices.refresh_stream,
         [(99, "A", "unreadable", "1", "1")],
         on_time,
         [*late, on_time[0]],

@@ -16,15 +16,12 @@ from quarterdeck.sources.csv_files import read_csv
 from quarterdeck.sources.tables import read_table
 from tests import by_hand
 from tests.comparing import assert_rows, is_close
-from tests.panels import FEATURES, SCHEMA, planted_rows, quarter_ends
+from tests.panels import FEATURES, quarter_ends
 
 SMALL_FOREST = FOREST.with_grid(n_trees=[5], depth=[3], leaf_size=[5, 500], feature_share=[0.9])
 RIDGE = LOGISTIC.with_grid(c=[0.1], penalty=["l2"])
 
-
-@pytest.fixture(scope="module")
-def panel(table):
-    return table(planted_rows(), SCHEMA)
+pytestmark = pytest.mark.end_to_end
 
 
 def reports_in(folder: Path) -> set[str]:

@@ -87,6 +87,7 @@ def test_a_class_may_be_absent_from_training(table):
     assert_rows(scores.select("headline_id", "sentiment"), [(0, "positive"), (1, "negative")])
 
 
+@pytest.mark.end_to_end
 def test_the_fitted_model_agrees_with_later_labels(spark, small_data):
     classified = records(reports.classify_titles(spark, small_data))
     headlines = by_hand.rows_of(small_data, "headlines")
