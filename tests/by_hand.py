@@ -29,6 +29,10 @@ def trim(text: str | None) -> str:
     return re.sub(r"\A[\s\ufeff]+|[\s\ufeff]+\Z", "", text or "")
 
 
+def canonical(ticker: str) -> str:
+    return re.sub("[-/]", ".", "".join(ticker.upper().split()))
+
+
 def read_time(text: str) -> datetime | None:
     for read in (datetime.fromisoformat, parsedate_to_datetime):
         try:

@@ -81,7 +81,7 @@ def test_reasons(results, select, families, reasons):
 
 def test_the_document_read_back(results, select, families):
     expected = [
-        (side, pick_rank, rank, quarter, ticker, ticker.replace("-", "."), prob, *family)
+        (side, pick_rank, rank, quarter, ticker, by_hand.canonical(ticker), prob, *family)
         for side, pick_rank, ticker, quarter, prob in map(dict.values, select("FROM select_picks"))
         for rank, family in enumerate(families[ticker], 1)
     ]
@@ -102,7 +102,7 @@ def test_cards(results, select, reasons, digests):
     expected = []
     for side, rank, ticker, _, prob in map(dict.values, select("FROM select_picks")):
         main, *others = reasons[ticker]
-        bar, digest = bars.get(ticker, {}), digests.get(ticker.replace("-", "."), {})
+        bar, digest = bars.get(ticker, {}), digests.get(by_hand.canonical(ticker), {})
         tone = [digest.get(name) for name in ("n_positive", "n_negative", "n_neutral")]
         texts = (companies.get(ticker, ""), main, ", ".join(others))
         expected.append(
@@ -113,7 +113,7 @@ def test_cards(results, select, reasons, digests):
 
 def test_answers(results, select, reasons, digests):
     picks = {
-        p["ticker"].replace("-", "."): p for p in select("FROM select_picks ORDER BY side DESC")
+        by_hand.canonical(p["ticker"]): p for p in select("FROM select_picks ORDER BY side DESC")
     }
     mentions = dict(by_hand.pick(select("FROM ticker_mentions"), "message_id ticker"))
     expected = []
