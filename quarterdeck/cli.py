@@ -147,6 +147,7 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
         top_k=args.top_k,
         min_prob=args.min_prob,
         labeller=args.labeller,
+        source_name=args.sentiment,
         quarter=args.quarter,
     )
     return Publication(spark, args.out).read_picks().drop("contrib")

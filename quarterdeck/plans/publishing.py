@@ -95,13 +95,15 @@ def train_and_publish(
     top_k: int = TOP_K,
     min_prob: float = 0.0,
     labeller: str | None = None,
+    source_name: str | None = None,
     quarter: date | None = None,
     params: Params = PUBLISHED_MODEL,
 ) -> DataFrame:
     """Run the whole job from the three raw inputs, replacing what ``folder`` held of a former run.
 
     Besides the outputs of ``publish`` it writes the feature importances, and the trees as a table
-    with which later quarters can be scored.
+    with which later quarters can be scored. ``labeller`` picks one labeller's headlines; without
+    it all are used, and the run's record names them ``source_name``.
     """
     spark = raw_facts.sparkSession
     panel = materialize(build_panel(raw_facts, raw_prices, build_news(raw_headlines, labeller)))
@@ -111,5 +113,5 @@ def train_and_publish(
     publication = Publication(spark, folder)
     publication.write_importances(importance_table(spark, scoring.features, booster.importances))
     trees = publication.write_trees(export_trees(spark, booster.fitted, scoring.features))
-    run = RunSettings("gradient-boosted trees", params, labeller, top_k, min_prob)
+    run = RunSettings("gradient-boosted trees", params, labeller or source_name, top_k, min_prob)
     return publish(scoring, TreeEnsemble(trees, scoring.features), run, publication)
