@@ -15,6 +15,8 @@ ship_with_tasks(__name__)
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_GOLDEN_RATIO_32 = np.uint32(0x9E3779B1)
+
 # Tables for ``split_words``. Both lower-case A-Z. The second also ends a word at every ASCII
 # character that is neither a letter nor a digit.
 AT_WHITE_SPACE = bytes(range(256)).lower()
@@ -130,3 +132,28 @@ class WordMemo:
         self._values = pa.concat_arrays([self._values, self._compute(unseen)])
         self._words = pa.concat_arrays([self._words, unseen])
         return self._values.take(rows)
+
+
+def letter_codes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the words, each between two spaces, and the words' bounds among them."""
+    space, nothing = pa.scalar(" ", words.type), pa.scalar("", words.type)
+    marked = pc.binary_join_element_wise(space, words, space, nothing)
+    codes = np.frombuffer(utf8_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return codes, bounds_of(pc.utf8_length(marked).to_numpy())
+
+
+def hashed_subwords(
+    words: pa.Array, lengths: range, n_buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the ``lengths``, the word and the hash bucket of every run of so many letters.
+
+    The marks at both ends of a word count as letters.
+    """
+    codes, bounds = letter_codes(words)
+    word, hashes = owners(bounds), np.zeros(len(codes) + 1, np.uint32)
+    for length in range(1, lengths.stop):
+        hashes = (hashes[:-1] + codes[length - 1 :]) * _GOLDEN_RATIO_32
+        hashes ^= hashes >> 15
+        if length in lengths:
+            inside = word[: len(hashes)] == word[length - 1 :]
+            yield word[: len(hashes)][inside], hashes[inside] % n_buckets

@@ -102,7 +102,7 @@ def _tile(n_tiles: Column) -> Column:
 def _crowded_buckets(members: DataFrame, tile_weight: int) -> DataFrame:
     """The buckets that need several tiles. A thin probe suffices, as tiles only divide the work."""
     probe_weight = tile_weight / _PROBES_PER_TILE
-    probe = members.where(is_drawn(F.struct("bucket", "node"), F.col("weight") / probe_weight))
+    probe = members.where(is_drawn("node", F.col("weight") / probe_weight))
     weight = F.sum(F.greatest("weight", F.lit(probe_weight)))
     sizes = probe.groupBy("bucket").agg(F.ceil(weight / tile_weight).alias("n_tiles"))
     return sizes.where("n_tiles > 1")

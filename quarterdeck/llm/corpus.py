@@ -5,15 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterdeck.llm.batches import AT_WHITE_SPACE, owners, split_words, vocabulary_of
 from quarterdeck.operators.skew import is_drawn, lookup_join
 from quarterdeck.runtime import scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 State = TypeVar("State")
 
 
@@ -33,21 +37,21 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until ``rows`` has no such column."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """``row_key`` and a never-null ``text``."""
+    return documents.select(row_key().alias("row_key"), whole_text().alias("text"))
+
+
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """``row_key`` and the whole ``row``, wrapped so that its columns cannot clash with ours."""
+    return documents.select(row_key().alias("row_key"), F.struct("*").alias("row"))
 
 
-def rows_without(documents: DataFrame, unwanted: DataFrame, key: Column) -> DataFrame:
-    """The documents, with all their columns, whose ``key`` is not in the one-column ``unwanted``."""
-    name = unused_name(documents, "key")
-    # Wrapping the row keeps its column names apart from those that the join adds.
-    rows = documents.select(F.struct("*").alias("row"), key.alias(name))
-    keys = unwanted.toDF(name).distinct()
-    return lookup_join(rows, keys, [name], "left_anti", row_id=name).select("row.*")
+def rows_without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``row_key`` is not in ``unwanted``."""
+    keys = unwanted.select("row_key").distinct()
+    kept = lookup_join(keyed_rows(documents), keys, ["row_key"], "left_anti", row_id="row_key")
+    return kept.select("row.*")
 
 
 def bound_to(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -79,7 +83,8 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Ta
 
     Rows are drawn by a hash of their text, so the sample depends neither on ids nor on
     partitioning. A text of over ``max_chars`` characters gives a passage of that length from a
-    random place. Rows without a label or without text are left out.
+    random place. Rows without a label or without text are left out, and so are near copies, from
+    which a model would learn the quirks of one text.
     """
     rows = labelled.where(F.col("label").isNotNull()).select(whole_text().alias("text"), "label")
     sizes = rows.groupBy("label").count()
@@ -87,7 +92,7 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Ta
     draw = F.xxhash64("text")
     spare_chars = F.greatest(F.length("text") - max_chars, F.lit(0))
     passage = F.substr("text", (F.pmod(draw, spare_chars + 1) + 1).cast("int"), F.lit(max_chars))
-    return (
+    sample = (
         lookup_join(rows, sizes, ["label"], "inner", row_id="text")
         .where(is_drawn("text", quota / F.col("count")) & (F.col("text") != ""))
         .select(passage.alias("text"), "label")
@@ -96,3 +101,15 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Ta
         .limit(max_rows)
         .toArrow()
     )
+    return sample.filter(_is_novel(sample["text"].combine_chunks(), sample["label"].combine_chunks()))
+
+
+def _is_novel(texts: pa.Array, labels: pa.Array) -> np.ndarray:
+    """False for a text most of whose runs of five words an earlier text with its label has."""
+    words, bounds = split_words(texts, AT_WHITE_SPACE)
+    text, places = owners(bounds), vocabulary_of(words)[1]
+    runs = vocabulary_of(labels)[1][text].astype(np.int64)
+    for ahead in range(5):
+        runs = runs * 1_000_003 + places[np.minimum(np.arange(len(text)) + ahead, bounds[text + 1] - 1)]
+    _, first_use, run = np.unique(runs, return_index=True, return_inverse=True)
+    return 2 * np.bincount(text, text[first_use][run] == text, len(texts)) >= np.diff(bounds)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.corpus import bound_to, row_key, rows_without, whole_text
+from quarterdeck.llm.corpus import bound_to, rows_without, whole_text
 from quarterdeck.llm.positional_index import PositionalIndex, words_of
 from quarterdeck.operators.skew import fits_broadcast, lookup_join
 from quarterdeck.runtime import materialize
@@ -78,4 +78,4 @@ def contamination(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: float) -> DataFrame:
     """The documents, with all their columns, that ``contamination`` clears under ``rule``."""
     report = contamination(PositionalIndex.build(documents), benchmark, **rule)
-    return rows_without(documents, report.where("contaminated").select("row_key"), row_key())
+    return rows_without(documents, report.where("contaminated"))

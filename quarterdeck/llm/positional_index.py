@@ -27,7 +27,7 @@ from quarterdeck.llm.batches import (
     text_slices,
     vocabulary_of,
 )
-from quarterdeck.llm.corpus import ids_and_texts, row_key, stored
+from quarterdeck.llm.corpus import ROW_KEY_TYPE, keyed_texts, stored
 from quarterdeck.operators.skew import fits_broadcast, lookup_join
 from quarterdeck.runtime import materialize, ship_with_tasks
 
@@ -38,12 +38,11 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # No word is empty, so this term's row can hold a segment's documents and their bounds.
 _DIRECTORY = ""
 
-_ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 _POSTINGS_SCHEMA = (
     "segment long, term string, frequency long, positions array<int>, "
-    f"row_keys array<{_ROW_KEY_TYPE}>"
+    f"row_keys array<{ROW_KEY_TYPE}>"
 )
-_MATCH_SCHEMA = f"row_key {_ROW_KEY_TYPE}, phrase string, start long, end long"
+_MATCH_SCHEMA = f"row_key {ROW_KEY_TYPE}, phrase string, start long, end long"
 _CANDIDATES_PER_STEP = 1_000_000
 
 
@@ -146,8 +145,8 @@ class PositionalIndex:
             for segment, batch in enumerate(text_slices(batches, segment_bytes), first_segment):
                 yield _invert(batch, segment)
 
-        rows = ids_and_texts(documents).select(row_key().alias("row_key"), "text")
-        return cls(stored(rows.mapInArrow(invert, _POSTINGS_SCHEMA), "postings", path))
+        postings = keyed_texts(documents).mapInArrow(invert, _POSTINGS_SCHEMA)
+        return cls(stored(postings, "postings", path))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.llm import decontamination, packing, simhash
+from quarterdeck.llm import (
+    credentials,
+    decontamination,
+    language,
+    licenses,
+    packing,
+    paragraphs,
+    quality,
+    simhash,
+    toxicity,
+)
 from quarterdeck.llm.positional_index import PositionalIndex
 from quarterdeck.llm.tokenizing import tokenizer_path
 from quarterdeck.runtime import spread_out
@@ -13,12 +23,18 @@ from quarterdeck.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k"
 END_OF_DOCUMENT_ID = 1
+TOXIC_FROM = 0.3
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_out(read_table(spark, data_dir, "documents"), "doc_id", rows_per_task=1_000)
 
 
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its words inside 13-word benchmark windows and the items they are from."""
     index = PositionalIndex.build(_spread_documents(spark, data_dir))
@@ -38,14 +54,85 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in 2,048-token sequences, with its ids' checksum."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents packed into 2,048-token sequences, each piece with its ids and their checksum."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
     pieces = packing.pack_documents(documents, tokenizer, end_id=END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    place = ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_manifest`` of all documents."""
-    return packing_manifest(_spread_documents(spark, data_dir))
+    """Where each piece of every document lies in the sequences, and the checksum of its ids."""
+    return checksummed_pieces(_spread_documents(spark, data_dir)).drop("ids")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never sees the labels of a ``held_out`` quarter."""
+    held_out = _in_fold(2, n_folds=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_on_documents(read_table(spark, data_dir, "documents"), labels)
+    return toxicity.score_toxicity(_spread_documents(spark, data_dir), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never sees a ``held_out`` third of them."""
+    held_out = _in_fold(1, n_folds=3)
+    model = language.fit_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    predictions = language.identify_languages(_spread_documents(spark, data_dir), model)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's best licence match, and all its matches as licence:start:end in words."""
+
+    def as_text(finding: Column) -> Column:
+        return F.concat_ws(":", finding["license"], finding["start_word"], finding["end_word"])
+
+    scanned = licenses.scan_licenses(_spread_documents(spark, data_dir))
+    return scanned.withColumn("findings", F.array_join(F.transform("findings", as_text), ","))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base measures, whether it fails the two base rules, and if it passes all."""
+    verdicts = quality.apply_rules(read_table(spark, data_dir, "documents"), reported=BASE_MEASURES)
+    base_failed = quality.RULES["too_short"](F.col) | quality.RULES["repeated_words"](F.col)
+    return verdicts.select("doc_id", *BASE_MEASURES, base_failed.alias("base_failed"), "kept")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its repeated paragraphs and passages, and those as start:end."""
+    cleaned = paragraphs.remove_repeats(_spread_documents(spark, data_dir))
+    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return cleaned.select(
+        "doc_id",
+        (F.col("n_removed_words") > 0).alias("has_repeats"),
+        "n_removed_words",
+        F.array_join(spans, ",").alias("removed"),
+        "text",
+    )
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's strong findings counted and digested, and all findings as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
+
+    strong = credentials.STRONG_KINDS
+    return credentials.find_credentials(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
+        F.sha2(as_text(of_kinds(*strong)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )

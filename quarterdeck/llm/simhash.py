@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import bounded_runs, bounds_of, owners, text_slices
 from quarterdeck.llm.components import LINK_SCHEMA, bucket_components, merge_sets, star_links
-from quarterdeck.llm.corpus import ids_and_texts, row_key, rows_without, stored
+from quarterdeck.llm.corpus import ROW_KEY_TYPE, keyed_rows, keyed_texts, rows_without, stored
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize, ship_with_tasks
 
@@ -56,9 +56,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
             values = pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
             yield batch.select(["row_key"]).append_column("fingerprint", values)
 
-    rows = ids_and_texts(documents).select(row_key().alias("row_key"), "text")
-    schema = "row_key struct<doc_id: long, text_hash: long>, fingerprint long"
-    return rows.mapInArrow(hash_texts, schema)
+    return keyed_texts(documents).mapInArrow(hash_texts, f"row_key {ROW_KEY_TYPE}, fingerprint long")
 
 
 def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
@@ -168,10 +166,9 @@ def drop_near_duplicates(
     rows = _grouped(documents, shingle_words, max_distance)
     counted = rows.groupBy("row_key", (F.col("row_key") == F.col("first_row")).alias("is_first"))
     surplus = materialize(counted.count().where("NOT is_first OR count > 1"))
-    kept = rows_without(documents, surplus.select("row_key"), row_key())
+    kept = rows_without(documents, surplus)
     repeated = surplus.where("is_first").select("row_key")
     if repeated.isEmpty():
         return kept
-    keyed = documents.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-    twins = lookup_join(keyed, repeated, ["row_key"], "left_semi", row_id="row_key")
+    twins = lookup_join(keyed_rows(documents), repeated, ["row_key"], "left_semi", row_id="row_key")
     return kept.union(twins.dropDuplicates(["row_key"]).select("row.*"))
