@@ -130,10 +130,9 @@ def group_fingerprints(
     )
     rooted = distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    best_leaves = rooted.where("root != fingerprint").groupBy("root").agg(F.min("rank").alias("leaf"))
-    groups = lookup_join(rooted, best_leaves, ["root"], "left", row_id="fingerprint").select(
-        "fingerprint", F.least("rank", "leaf")["row_key"].alias("first_row")
-    )
+    firsts = rooted.groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
+    groups = lookup_join(rooted, firsts.where("size > 1"), ["root"], "left", row_id="fingerprint")
+    groups = groups.select("fingerprint", F.coalesce("first", "rank")["row_key"].alias("first_row"))
     return lookup_join(rows, groups, ["fingerprint"], "inner", row_id="row_key")
 
 

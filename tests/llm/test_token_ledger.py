@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,9 +60,9 @@ def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, table, tmp_
     ledger, counts = TokenLedger(spark, str(tmp_path)), table([(1, "web", "en", "v1", 5)], COUNT_SCHEMA)
     assert ledger.totals().isEmpty()
     assert ledger.commit("empty")
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(token_ledger, "_COMMIT_SCHEMA", "stopped here")
-        ledger.commit("first", counts)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(token_ledger, "small_table", Mock(side_effect=InterruptedError))
+        ledger.commit("first", counts, deleted=counts)
     assert len(list(tmp_path.glob("batch-*/totals"))) == 2 and ledger.totals().isEmpty()
     assert ledger.commit("first", counts)
     assert bag(ledger.totals()) == bag([("web", "en", "v1", 1, 5)])
