@@ -22,7 +22,7 @@ from quarterdeck.sources.files import exists, write_text
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import load_headlines
 from quarterdeck.sources.published import Publication, RunSettings
-from quarterdeck.sources.tables import read_table, spread_payloads, with_line_numbers, write_table
+from quarterdeck.sources.tables import open_input, read_table, spread_payloads, write_table
 
 STAGES = ("new_stories", "labelled_headlines", "news_counts", "panel", "scores", "picks")
 
@@ -63,8 +63,8 @@ class QuarterlyRefresh:
         return collect_new(self._input("listings"), payloads, self.plan, self.store)
 
     def _label(self) -> DataFrame:
-        headlines = load_headlines(with_line_numbers([self.store.read()], "headline_id"))
-        return label_by_lexicon(headlines, Lexicon(self._input("lexicon")))
+        stored = open_input(self.store.spark, self.store.headlines_path, "headline_id")
+        return label_by_lexicon(load_headlines(stored), Lexicon(self._input("lexicon")))
 
     def _count(self) -> DataFrame:
         return build_news(self._output("labelled_headlines"))

@@ -88,9 +88,10 @@ def archive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the test predictions run by run, store the oldest run anew, and read all back."""
     predictions = materialize(_held_out(spark, data_dir))
     archive = RunArchive(spark, scratch_path(spark, "archive"))
-    tags = archive.write_runs(predictions)
-    if tags:
-        archive.write_run(predictions, tags[0])
+    archive.write_runs(predictions)
+    (first_tag,) = predictions.selectExpr("min(run_tag)").first()
+    if first_tag is not None:
+        archive.write_run(predictions, first_tag)
     return archive.read()
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.urls import encode_query
-from quarterdeck.runtime import in_parallel, small_table
+from quarterdeck.runtime import MAX_CONCURRENT_ACTIONS, in_parallel, scratch_path, small_table
 from quarterdeck.sources.files import has_data
+from quarterdeck.sources.tables import write_table
 
 ARCHIVE_SCHEMA = (
     "run_tag string, news_source string, model_name string, ticker string, quarter date, "
@@ -35,11 +37,16 @@ class RunArchive:
         rows = predictions.where(F.col("run_tag") == run_tag).withColumns(folders)
         rows.write.parquet(self._run_folder(run_tag), "overwrite", partitionBy=list(folders))
 
-    def write_runs(self, predictions: DataFrame) -> list[str]:
-        """Store every run in ``predictions`` and return their tags in order."""
-        tags = sorted(tag for (tag,) in predictions.select("run_tag").distinct().collect())
-        in_parallel(self.spark, lambda tag: self.write_run(predictions, tag), tags)
-        return tags
+    def write_runs(self, predictions: DataFrame) -> None:
+        """Store every run in ``predictions``, which is read once however many runs it holds.
+
+        The rows are sorted by run first, so each run's write skips the files of the others.
+        """
+        by_run = predictions.hint("rebalance", "run_tag").sortWithinPartitions("run_tag")
+        staged = write_table(by_run, scratch_path(self.spark, "runs"))
+        tags = (tag for (tag,) in staged.select("run_tag").distinct().toLocalIterator())
+        for some in batched(tags, MAX_CONCURRENT_ACTIONS):
+            in_parallel(self.spark, lambda tag: self.write_run(staged, tag), some)
 
     def read(self, run_tag: str | None = None) -> DataFrame:
         """The predictions of one run, or of all."""

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +15,6 @@ _NO_REAL_VALUE = "\ufdd0null"
 # A file with line breaks inside values is read by one task, so written files are kept short.
 MAX_ROWS_PER_FILE = 1_000_000
 
-# Reading a file's header takes a job of its own.
-MAX_HEADERS_COMPARED = 200
-
 
 def read_csv(
     spark: SparkSession,
@@ -28,39 +22,24 @@ def read_csv(
     schema: str | None = None,
     *,
     multi_line: bool = True,
+    by_position: bool = False,
 ) -> DataFrame:
     """Read CSV files that share a header, as text unless a ``schema`` is given.
 
-    A file with a different header fails the read instead of being matched by position. Turn
+    A file with a different header fails the read, unless columns are taken ``by_position``. Turn
     ``multi_line`` off for large files without line breaks in values, so that Spark can split them.
     """
     return spark.read.csv(
         path,
         schema=schema,
         header=True,
-        enforceSchema=False,
+        enforceSchema=by_position,
         escape='"',
         multiLine=multi_line,
         nullValue=_NO_REAL_VALUE,
     )
 
 
-def read_csv_layouts(spark: SparkSession, path: str, *, multi_line: bool = True) -> list[DataFrame]:
-    """One scan for each distinct header among the files of ``path``.
-
-    A folder of very many files is taken to come from one export, and so to have one header.
-    """
-    read = partial(read_csv, spark, multi_line=multi_line)
-    whole = read(path)
-    files = [unquote(uri) for uri in whole.inputFiles()]
-    if not 1 < len(files) <= MAX_HEADERS_COMPARED:
-        return [whole]
-    by_header = defaultdict(list)
-    for file, scan in zip(files, in_parallel(spark, read, files)):
-        by_header[tuple(scan.columns)].append(file)
-    return [whole] if len(by_header) == 1 else [read(alike) for alike in by_header.values()]
-
-
 def write_csv(
     df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:

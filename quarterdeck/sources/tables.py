@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.headers import header_key
 from quarterdeck.operators.ordering import with_running_sums
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize, spread_out
-from quarterdeck.sources.csv_files import read_csv_layouts
+from quarterdeck.sources.csv_layouts import WHEREABOUTS, FileRows, read_by_name
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,42 +32,30 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def open_input(
-    spark: SparkSession, path: str, row_id: str | None = "line_no", *, multi_line: bool = True
-) -> DataFrame:
+def open_input(spark: SparkSession, path: str, row_id: str | None = "line_no") -> DataFrame:
     """Read a path that ends in ``.parquet`` as Parquet and any other as headed CSV.
 
     CSV files may order their columns differently. File order settles ties throughout, so an input
     without the column ``row_id`` gets one.
     """
     if path.rstrip("/").endswith(".parquet"):
-        scans = [spark.read.parquet(path)]
+        files = FileRows.of(spark.read.parquet(path))
     else:
-        scans = read_csv_layouts(spark, path, multi_line=multi_line)
-    scans = [scan.toDF(*map(header_key, scan.columns)) for scan in scans]
-    if row_id and not all(row_id in scan.columns for scan in scans):
-        return with_line_numbers([scan.drop(row_id) for scan in scans], row_id)
-    return _stacked(scans)
-
-
-def _stacked(scans: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), scans)
+        files = read_by_name(spark, path)
+    if row_id and row_id not in files.common_columns:
+        return _with_line_numbers(files.rows.drop(row_id), row_id)
+    return files.rows.drop(*WHEREABOUTS)
 
 
-def with_line_numbers(scans: Sequence[DataFrame], name: str) -> DataFrame:
-    """Stack file scans and number their rows from 1, by file name and then by place in the file.
+def _with_line_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1 by their whereabouts: by file name and then by place in the file.
 
-    Only the row counts of the file splits are put in order; the rows stay where they were read.
+    Spark cuts files into splits anew for every scan, so the rows are stored once and numbered from
+    that copy. Only the row counts of the splits are put in order; the rows stay where they are.
     """
-    split = ["_file", "_split_start"]
-    whereabouts = [
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_row"),
-    ]
-    rows = _stacked(scan.select("*", *whereabouts) for scan in scans)
+    rows, split = materialize(rows), ["_file", "_split_start"]
     splits = rows.groupBy(*split).agg(F.max("_row").alias("_last_row"), F.count("*").alias("_size"))
     ends = with_running_sums(materialize(splits), [], [*split, "_last_row"], {"_end": "_size"})
     shifts = ends.select(*split, (F.col("_end") - F.col("_last_row")).alias("_shift"))
     numbered = lookup_join(rows, shifts, split, "inner", row_id="_row")
-    return numbered.withColumn(name, F.expr("_row + _shift")).drop(*split, "_row", "_shift")
+    return numbered.withColumn(name, F.expr("_row + _shift")).drop(*WHEREABOUTS, "_shift")

@@ -92,10 +92,31 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
     configure("spark.sql.files.openCostInBytes", "0")
     for name, numbers in {"a": range(1, 11), "b": range(11, 900), "c": range(900, 950)}.items():
         (tmp_path / f"{name}.csv").write_text("\n".join(["n", *map(str, numbers)]))
-    numbered = open_input(spark, str(tmp_path), multi_line=False)
+    numbered = open_input(spark, str(tmp_path))
+    # As when executors come and go, the files would now be cut into other splits.
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    configure("spark.sql.leafNodeDefaultParallelism", "5")
     assert_rows(numbered, [(str(n), n) for n in range(1, 950)])
 
 
+@pytest.mark.parametrize(("value", "is_split"), [('a ""b"", c', True), ('a\n""b"",\n', False)])
+def test_a_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path, value, is_split):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"{value}"\n' for n in range(200)))
+    rows = open_input(spark, str(tmp_path / "a.csv"), "n")
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert_rows(rows, [(str(n), value.replace('""', '"')) for n in range(200)])
+
+
+@pytest.mark.end_to_end
+def test_hundreds_of_files_may_differ_in_layout(spark, tmp_path):
+    layouts = ['line_no,"a,b"\n{0},x{0}\n', '\n"A,B",extra,Line_No\r\nx{0},"e,e",{0}\r\n']
+    for n in range(250):
+        (tmp_path / f"{n}.csv").write_text(layouts[n % 2].format(n))
+    expected = [(f"x{n}", "e,e" if n % 2 else None, str(n)) for n in range(250)]
+    assert_rows(open_input(spark, str(tmp_path)), expected)
+
+
 @pytest.mark.end_to_end
 def test_a_run_replaces_only_itself_in_the_archive(spark, table, tmp_path):
     names = [("007", "1e3", ""), ("007", "a/b=é", "_x"), ("7", "", "%41"), ("", "*", "..")]
