@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def bound_to(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` reads it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def quoted(name: str) -> str:
     """``name`` as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,42 +1,58 @@
-"""The items of landed RSS documents.
+"""The items of landed RSS documents, parsed by Spark's own XML reader."""
 
-Spark's own XML functions either fail the task on a broken document or accept its readable part.
-A cut-off response must count as failed without stopping the job, hence this one Python step.
-"""
+from __future__ import annotations
 
-from xml.etree import ElementTree
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterdeck.runtime import ship_with_tasks
-
-ship_with_tasks(__name__)
+from quarterdeck.functions.columns import bound_to
 
 _ITEM_TAGS = ("title", "link", "pubDate")
+_ITEMS = f"array<struct<{', '.join(f'{tag}: array<string>' for tag in _ITEM_TAGS)}>>"
+_SCHEMA = f"channel array<struct<item: {_ITEMS}>>, item {_ITEMS}, _broken string"
+_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_broken",
+    "excludeAttribute": "true",
+    "ignoreSurroundingSpaces": "false",
+}
+
+# A tag inside one of the item tags. The group holds all since that one, or since the last match.
+_ITEM_TAG = f"(?:{'|'.join(_ITEM_TAGS)})"
+_TEXT = r"(?:[^<]++|(?><!\[CDATA\[.*?]]>)|(?><!--.*?-->))*+"
+_INNER_TAG = rf"(?s)((?:<{_ITEM_TAG}(?:\s[^>]*+)?+(?<!/)>|\G(?!\A)){_TEXT})<(?!/{_ITEM_TAG}\s*>)[^>]*+>"
+
+_ENDS_WITH_ITS_ROOT = r"(?s)\A(?:[^<]|<[?!])*+<rss[\s>](?>.*?</rss>)[ \t\r\n]*+\z"
+_LAST_BRACKET = r"(?s)>(?:[ \t\r\n]|(?><!--.*?-->)|(?><\?.*?\?>))*+\z"
 
 
-def _text(element: ElementTree.Element | None) -> str | None:
-    if element is None:
-        return None
-    return "".join(element.itertext()) if len(element) else element.text
+def _parsed(document: Column) -> Column:
+    return F.from_xml(document, _SCHEMA, _OPTIONS)
 
 
-def _items(document: str | None) -> list[tuple[str | None, ...]] | None:
-    try:
-        root = ElementTree.fromstring(document or "")
-    except ElementTree.ParseError:
-        return None
-    return [tuple(map(_text, map(item.find, _ITEM_TAGS))) for item in root.iter("item")]
+def _is_well_formed(document: Column) -> Column:
+    """The reader stops where the root closes, so that must take the document's last bracket."""
+    cut_short = F.regexp_replace(document, _LAST_BRACKET, "")
+    return _parsed(document)["_broken"].isNull() & _parsed(cut_short)["_broken"].isNotNull()
 
 
-def _parse_batch(documents: pa.Array) -> pa.Array:
-    item_type = pa.struct([(tag, pa.string()) for tag in _ITEM_TAGS])
-    return pa.array([_items(document) for document in documents.to_pylist()], pa.list_(item_type))
+def _items_of(feed: Column) -> Column:
+    def first_texts(item: Column) -> Column:
+        return F.struct(*[F.get(item[tag], 0).alias(tag) for tag in _ITEM_TAGS])
+
+    lists = F.concat(F.coalesce(feed["channel"]["item"], F.array()), F.array(feed["item"]))
+    return F.when(feed["_broken"].isNull(), F.transform(F.flatten(F.array_compact(lists)), first_texts))
 
 
 def rss_items(document: Column) -> Column:
-    """The raw ``title``, ``link`` and ``pubDate`` of each item; null unless the XML is whole."""
-    item_type = ", ".join(f"{tag}: string" for tag in _ITEM_TAGS)
-    return F.arrow_udf(_parse_batch, f"array<struct<{item_type}>>")(document)
+    """The raw ``title``, ``link`` and ``pubDate`` of each item; null unless the XML is whole.
+
+    Items lie in a channel or right under the root. Markup inside their three texts is left out. An
+    ordinary document is parsed once; one with such markup or an unusual end is checked apart.
+    """
+
+    def items(plain: Column) -> Column:
+        is_ordinary = (plain == document) & document.rlike(_ENDS_WITH_ITS_ROOT)
+        return F.when(is_ordinary | _is_well_formed(document), bound_to(_parsed(plain), _items_of))
+
+    return bound_to(F.regexp_replace(document, _INNER_TAG, "$1"), items)

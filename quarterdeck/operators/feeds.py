@@ -42,7 +42,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     def is_usable(item: Column) -> Column:
         return (item["title"] != "") & (item["link"] != "") & item["ts"].isNotNull()
 
-    raw_items = rss_items(F.expr("IF(http_status = 200, body, NULL)"))
+    raw_items = F.when(F.col("http_status") == 200, rss_items(F.col("body")))
     items = F.filter(F.transform(raw_items, typed), is_usable)
     return payloads.withColumn("items", items).drop("body")
 
@@ -95,19 +95,19 @@ def with_story_key(headlines: DataFrame) -> DataFrame:
     return drop_incomplete(trimmed, STORY_KEY)
 
 
-def new_stories(stories: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stories whose title and address match no stored headline.
+def new_stories(stories: DataFrame, stored: DataFrame, key: Sequence[str] = STORY_KEY) -> DataFrame:
+    """The stories whose ``key``, by default title and address, matches no stored headline.
 
     The store is usually far larger than a collection. If the hashes of the stories are few enough
     to broadcast, they sieve the store as it is scanned and only likely matches are shuffled.
     """
     stories = materialize(stories)
-    known = with_story_key(stored.select(*STORY_KEY))
-    story_hash = F.xxhash64(*STORY_KEY).alias("story_hash")
+    known = with_story_key(stored.select(*key))
+    story_hash = F.xxhash64(*key).alias("story_hash")
     hashes = stories.select(story_hash)
     if fits_broadcast(hashes):
         known = known.select("*", story_hash).join(F.broadcast(hashes), "story_hash", "left_semi")
-    return stories.join(known.select(*STORY_KEY).distinct(), list(STORY_KEY), "left_anti")
+    return stories.join(known.select(*key).distinct(), list(key), "left_anti")
 
 
 def request_outcomes(parsed: DataFrame) -> DataFrame:

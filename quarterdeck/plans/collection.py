@@ -1,16 +1,17 @@
 """Collecting landed search responses into the headline store: afresh, appending, or resuming.
 
-Fetching is left to any tool that works through ``request_plan`` and lands the responses. Stories
-are always stored before their requests are recorded, and a stored story is never stored again,
-so a job may stop at any point.
+Fetching is left to any tool that works through ``request_plan`` and lands the responses. The ledger
+never names a request whose stories the store lacks, and a stored story is never stored again, so a
+job may stop at any point.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.times import iso_utc
 from quarterdeck.operators.feeds import (
     failed_requests,
     first_sightings,
@@ -20,8 +21,7 @@ from quarterdeck.operators.feeds import (
     window_items,
 )
 from quarterdeck.operators.requests import SearchPlan, pending_payloads, planned_payloads
-from quarterdeck.runtime import materialize
-from quarterdeck.sources.csv_files import write_csv
+from quarterdeck.runtime import materialize, together
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import listed_symbols
 
@@ -30,23 +30,18 @@ def collect_afresh(
     listings: DataFrame, payloads: DataFrame, plan: SearchPlan, store: HeadlineStore
 ) -> DataFrame:
     """Replace the store and its ledger by what these payloads hold, and return the stories."""
-    stories, outcomes = _read(planned_payloads(payloads, listed_symbols(listings), plan), plan)
-    store.write(stories, "overwrite")
-    store.record(outcomes.where("succeeded"), "overwrite")
-    _report_failures(outcomes, store)
+    planned = planned_payloads(payloads, listed_symbols(listings), plan)
+    stories, outcomes = _read(planned, plan, store)
+    store.replace(stories)
+    _settle(outcomes, store)
     return stories
 
 
 def collect_new(
     listings: DataFrame, payloads: DataFrame, plan: SearchPlan, store: HeadlineStore
 ) -> DataFrame:
-    """Append the stories that the store lacks, and return them."""
-    stories, outcomes = _read(planned_payloads(payloads, listed_symbols(listings), plan), plan)
-    added = materialize(new_stories(stories, store.read()))
-    store.write(added)
-    store.record(outcomes.where("succeeded"))
-    _report_failures(outcomes, store)
-    return added
+    """Append the stories that the store lacks, and return them. A second run changes nothing."""
+    return _commit(planned_payloads(payloads, listed_symbols(listings), plan), plan, store)
 
 
 def collect_pending(
@@ -57,30 +52,53 @@ def collect_pending(
     n_commits: int = 4,
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Append the new stories of requests that are not in the ledger, a share of tickers at a time.
+    """Append the new stories of requests that are not in the ledger, in up to ``n_commits`` steps.
 
-    ``stop_after`` ends the run after that many commits; the next run does the rest. Returns the
-    stories that this run stored.
+    Each step parses, stores and records the next stretch of the symbol list. A story belongs to the
+    first listed ticker that has it, so no step depends on a later one. ``stop_after`` ends the run
+    after that many steps, one at least; the next run parses only the rest. Returns the stories that
+    this run stored.
     """
     planned = planned_payloads(payloads, listed_symbols(listings), plan)
-    stories, outcomes = _read(pending_payloads(planned, store.ledger()), plan)
-    added = materialize(new_stories(stories, store.read()))
-    commit_of_ticker = F.pmod(F.xxhash64("ticker"), F.lit(n_commits))
-    commits = range(n_commits)[:stop_after]
-    for commit in commits:
-        store.write(added.where(commit_of_ticker == commit))
-        store.record(outcomes.where(F.col("succeeded") & (commit_of_ticker == commit)))
-    _report_failures(outcomes, store)
-    return added.where(commit_of_ticker < len(commits))
-
-
-def _read(planned: DataFrame, plan: SearchPlan) -> tuple[DataFrame, DataFrame]:
+    pending = pending_payloads(planned, store.ledger())
+    stretches = _stretches(pending, n_commits)[:stop_after]
+    added = [_commit(pending.where(stretch), plan, store) for stretch in stretches]
+    return reduce(DataFrame.union, added)
+
+
+def _stretches(payloads: DataFrame, n_stretches: int) -> list[Column]:
+    """Ascending ranges of ``list_pos`` that hold about equal shares of the payloads."""
+    position = F.col("list_pos")
+    shares = [step / n_stretches for step in range(1, n_stretches + 1)]
+    (ends,) = payloads.select(F.percentile_approx(position, shares)).first()
+    cuts = sorted(set(ends or ()))[:-1]
+    above = [F.lit(True), *[position > cut for cut in cuts]]
+    up_to = [*[position <= cut for cut in cuts], F.lit(True)]
+    return [lower & upper for lower, upper in zip(above, up_to)]
+
+
+def _commit(planned: DataFrame, plan: SearchPlan, store: HeadlineStore) -> DataFrame:
+    """Store the new stories of these payloads, and only then record their requests."""
+    (stories, outcomes), known = together(
+        store.spark, lambda: _read(planned, plan, store), store.story_keys
+    )
+    added = materialize(new_stories(stories, known, store.key))
+    store.append(added)
+    _settle(outcomes, store)
+    return added
+
+
+def _read(
+    planned: DataFrame, plan: SearchPlan, store: HeadlineStore
+) -> tuple[DataFrame, DataFrame]:
     """The distinct stories and each request's outcome, from one parse of the payloads."""
     parsed = materialize(parse_payloads(planned))
-    return first_sightings(window_items(parsed, plan)), materialize(request_outcomes(parsed))
+    return first_sightings(window_items(parsed, plan), store.key), request_outcomes(parsed)
 
 
-def _report_failures(outcomes: DataFrame, store: HeadlineStore) -> None:
-    """Add the requests whose payloads all failed to the log beside the store."""
-    report = failed_requests(outcomes).withColumn("reported_at", iso_utc(F.current_timestamp()))
-    write_csv(report, f"{store.folder}/failed_requests", "append")
+def _settle(outcomes: DataFrame, store: HeadlineStore) -> None:
+    together(
+        store.spark,
+        lambda: store.record(outcomes.where("succeeded")),
+        lambda: store.report_failures(failed_requests(outcomes)),
+    )

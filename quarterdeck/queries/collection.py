@@ -55,14 +55,23 @@ def window_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("payload_id", "item_pos", "ticker", "window_start", "title", "url", "ts")
 
 
-def collect_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a fresh headline store from the responses, and return what it holds."""
-    store = HeadlineStore(spark, scratch_path(spark, "store"))
+def _collected(spark: SparkSession, data_dir: str, per_ticker: bool) -> DataFrame:
+    store = HeadlineStore(spark, scratch_path(spark, "store"), per_ticker)
     listings = read_table(spark, data_dir, "listings")
     collect_afresh(listings, payloads(spark, data_dir), SEARCH_PLAN, store)
     return as_stories(store.read())
 
 
+def collect_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a fresh headline store from the responses, and return what it holds."""
+    return _collected(spark, data_dir, per_ticker=False)
+
+
+def collect_headlines_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a fresh store that holds a story once for every ticker whose searches returned it."""
+    return _collected(spark, data_dir, per_ticker=True).select("ticker", "title", "url", "ts")
+
+
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stories the responses add to the stored headlines, at four grains."""
     items = feeds.window_items(_planned_payloads(spark, data_dir), SEARCH_PLAN)

@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.text import clean_ticker
 from quarterdeck.functions.times import iso_utc, parse_time
-from quarterdeck.runtime import small_table
+from quarterdeck.operators.feeds import STORY_KEY
+from quarterdeck.operators.requests import REQUEST_KEY, pending_requests
+from quarterdeck.operators.skew import lookup_join
+from quarterdeck.runtime import materialize, small_table
 from quarterdeck.sources.csv_files import read_csv, write_csv
 from quarterdeck.sources.files import has_data
 
 STORE_SCHEMA = "ticker string, date string, title string, url string"
-LEDGER_SCHEMA = "ticker string, window_start date, window_end date, completed_at timestamp"
+_REQUEST_SCHEMA = "ticker string, window_start date, window_end date"
+LEDGER_SCHEMA = f"{_REQUEST_SCHEMA}, completed_at timestamp"
+_FAILURE_SCHEMA = f"{_REQUEST_SCHEMA}, n_attempts bigint, last_status int, reported_at string"
+_FILE_SCHEMA = "file_name string, file_size bigint"
+_FILE_KEY = ["file_name", "file_size"]
+_FILES_PER_STEP = 10_000
 
 
 def as_stories(stored: DataFrame) -> DataFrame:
@@ -21,12 +31,25 @@ def as_stories(stored: DataFrame) -> DataFrame:
     return stored.select("title", "url", "ticker", parse_time("date").alias("ts"))
 
 
+def _file_of_row() -> list[Column]:
+    return [F.col(f"_metadata.{name}") for name in _FILE_KEY]
+
+
 @dataclass(frozen=True)
 class HeadlineStore:
-    """A folder with the stories as headed CSV in ``headlines`` and a Parquet ``ledger``."""
+    """A folder with the stories as headed CSV in ``headlines`` and a Parquet ``ledger``.
+
+    It holds a story once, or if it is ``per_ticker``, once for every ticker that it is about.
+    """
 
     spark: SparkSession
     folder: str
+    per_ticker: bool = False
+
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The columns that no two collected rows have in common."""
+        return (*STORY_KEY, "ticker") if self.per_ticker else STORY_KEY
 
     @property
     def headlines_path(self) -> str:
@@ -40,26 +63,70 @@ class HeadlineStore:
 
     def read(self) -> DataFrame:
         """The stored rows as text; none if the store does not exist yet."""
+        return self._csv(self.headlines_path, STORE_SCHEMA)
+
+    def append(self, stories: DataFrame) -> None:
+        """Add stories. No stories leave an existing store untouched."""
+        if not (has_data(self.spark, self.headlines_path) and stories.isEmpty()):
+            self._write(stories, "append")
+
+    def replace(self, stories: DataFrame) -> None:
+        """Start afresh. The ledger is emptied first, as it must not outlive the stories."""
+        if has_data(self.spark, self.ledger_path):
+            small_table(self.spark, [], LEDGER_SCHEMA).write.parquet(self.ledger_path, "overwrite")
+        self._write(stories, "overwrite")
+
+    def story_keys(self) -> DataFrame:
+        """``title``, ``url`` and ``ticker`` of the stored rows, from a Parquet ``index``.
+
+        The index first catches up with the CSV files that it has not seen, so each is parsed once,
+        and it ignores the files that are gone. No stop can therefore leave the two apart.
+        """
         if not has_data(self.spark, self.headlines_path):
-            return small_table(self.spark, [], STORE_SCHEMA)
-        return read_csv(self.spark, self.headlines_path, STORE_SCHEMA)
+            return self.read().drop("date")
+        keys_path, seen_path = f"{self.folder}/index/keys", f"{self.folder}/index/files"
+        listing = self.spark.read.format("binaryFile").load(self.headlines_path)
+        present = materialize(listing.select(*_file_of_row()))
+        unseen = present.join(self._parquet(seen_path, _FILE_SCHEMA), _FILE_KEY, "left_anti")
+        for files in batched(unseen.toLocalIterator(), _FILES_PER_STEP):
+            names = [file.file_name for file in files]
+            rows = self.read().where(F.col("_metadata.file_name").isin(names))
+            keys = rows.select(*_file_of_row(), *STORY_KEY, clean_ticker("ticker").alias("ticker"))
+            keys.write.parquet(keys_path, "append")
+            small_table(self.spark, files, _FILE_SCHEMA).coalesce(1).write.parquet(seen_path, "append")
+        keys = self._parquet(keys_path, f"{_FILE_SCHEMA}, title string, url string, ticker string")
+        return lookup_join(keys, present, _FILE_KEY, "left_semi", row_id="url").drop(*_FILE_KEY)
 
-    def write(self, stories: DataFrame, mode: str = "append") -> None:
-        """Add stories, or with 'overwrite' start afresh. No stories leave a store untouched."""
-        if mode == "append" and has_data(self.spark, self.headlines_path) and stories.isEmpty():
-            return
+    def ledger(self) -> DataFrame:
+        """The completed requests; none if there is no ledger yet."""
+        return self._parquet(self.ledger_path, LEDGER_SCHEMA)
+
+    def record(self, requests: DataFrame) -> None:
+        """Mark requests as complete, unless they are. Their stories must be stored by now."""
+        new = materialize(pending_requests(requests.select(*REQUEST_KEY), self.ledger()))
+        if not new.isEmpty():
+            entries = new.withColumn("completed_at", F.current_timestamp())
+            entries.write.parquet(self.ledger_path, "append")
+
+    def report_failures(self, failures: DataFrame) -> None:
+        """Add ``failed_requests`` to the log of that name, except those that it already tells of."""
+        path, failure = f"{self.folder}/failed_requests", F.struct(*failures.columns).alias("failure")
+        known = self._csv(path, _FAILURE_SCHEMA).select(failure)
+        new = materialize(failures.select(failure).join(known, "failure", "left_anti"))
+        if not (has_data(self.spark, path) and new.isEmpty()):
+            reported_at = iso_utc(F.current_timestamp()).alias("reported_at")
+            write_csv(new.select("failure.*", reported_at), path, "append")
+
+    def _write(self, stories: DataFrame, mode: str) -> None:
         rows = stories.select("ticker", iso_utc("ts").alias("date"), "title", "url")
         write_csv(rows, self.headlines_path, mode)
 
-    def ledger(self) -> DataFrame:
-        """The completed requests; none if there is no ledger yet."""
-        if not has_data(self.spark, self.ledger_path):
-            return small_table(self.spark, [], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-
-    def record(self, requests: DataFrame, mode: str = "append") -> None:
-        """Mark requests as complete. Call this only once their stories are stored."""
-        entries = requests.select(
-            "ticker", "window_start", "window_end", F.current_timestamp().alias("completed_at")
-        )
-        entries.write.parquet(self.ledger_path, mode)
+    def _csv(self, path: str, schema: str) -> DataFrame:
+        if not has_data(self.spark, path):
+            return small_table(self.spark, [], schema)
+        return read_csv(self.spark, path, schema)
+
+    def _parquet(self, path: str, schema: str) -> DataFrame:
+        if not has_data(self.spark, path):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path)

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 
@@ -60,13 +62,28 @@ def test_broken_documents_and_items_give_no_rows(table):
         f"{repeated}<pubDate>Sat, 1 Feb 2020 01:00:00 +0100</pubDate></item>",
     )
     bodies = [good[-1][:-3], good[-1] + "junk", good[-1].replace("&amp;", "&nbsp;"), "", None]
+    bodies += [good[-1] * 2, good[-1] + "<x/>", good[-1].replace("2nd", "<b>")]
     broken = [(i, *good[1:-1], body) for i, body in enumerate(bodies, 2)]
-    rows = [good, *broken, payload(8, "AA", item("a"), status=503)]
+    rows = [good, *broken, payload(99, "AA", item("a"), status=503)]
     items = feeds.feed_items(feeds.parse_payloads(table(rows, PAYLOADS)))
     expected = [(1, 4, "<b> &", "u", datetime(2020, 2, 1))]
     assert_rows(items.select("payload_id", "item_pos", "title", "link", "ts"), expected)
 
 
+def test_unusual_but_whole_documents_keep_their_items(table):
+    *request, body = payload(1, "AA", item("a"))
+    bodies = {
+        "a": f'<?xml version="1.0"?>{body}<!-- > --> <?end ?>\n',
+        "x bold & <i>": body.replace(">a<", '>x <b c="1">bo<br/>ld</b> &amp; <![CDATA[<i>]]><'),
+        "</rss>": body.replace(">a<", "><![CDATA[</rss>]]><"),
+        "rootless": f"<feed><channel/>{item('rootless')}</feed>",
+    }
+    rows = [(*request, text) for text in [*bodies.values(), "<html><p>Busy</p></html>"]]
+    parsed = feeds.parse_payloads(table(rows, PAYLOADS))
+    assert parsed.where("items IS NULL").isEmpty()
+    assert_rows(feeds.feed_items(parsed).select("title"), zip(bodies))
+
+
 def test_the_cap_keeps_the_newest_items_inside_the_window(table):
     days = ["2020-04-01", "2020-01-01", "2020-03-31T23:59:59Z", "2020-01-01", "2019-12-31"]
     parsed = feeds.parse_payloads(
@@ -97,11 +114,13 @@ def test_a_fresh_collection_replaces_the_store_and_reports_failures(spark, table
 def test_appending_twice_adds_nothing(table, listings, store, as_if_large):
     stored = [("BB", "unreadable", " known\xa0", "https://a.example/1")] * 2
     write_csv(table(stored, STORE_SCHEMA), store.headlines_path)
-    payloads = table([payload(1, "AA", item("known"), item("Known"))], PAYLOADS)
+    rows = [payload(1, "AA", item("known"), item("Known")), payload(2, "BB", status=None)]
+    payloads = table(rows, PAYLOADS)
     assert_rows(collect_new(listings, payloads, PLAN, store).select("title"), [("Known",)])
     files = sorted(store.read().inputFiles())
     assert collect_new(listings, payloads, PLAN, store).isEmpty()
     assert sorted(store.read().inputFiles()) == files
+    assert store.ledger().count() == read_csv(store.spark, f"{store.folder}/failed_requests").count() == 1
     assert_rows(store.read(), [*stored, ("AA", FEBRUARY, "Known", "https://a.example/1")])
 
 
@@ -125,6 +144,45 @@ def test_a_stop_between_storing_and_recording_repeats_nothing(table, listings, s
     assert_rows(store.ledger().select(*REQUEST_KEY), [row[1:4] for row in rows])
 
 
+@pytest.mark.end_to_end
+def test_a_request_is_recorded_only_with_all_its_stories(spark, table, tmp_path):
+    store, tickers = HeadlineStore(spark, str(tmp_path)), ["DD", "CC", "BB", "AA"]
+    listings = table(enumerate(tickers), LISTINGS)
+    rows = [payload(0, ticker, item(ticker), item("shared")) for ticker in tickers]
+    payloads = table(rows, PAYLOADS)
+    collect_pending(listings, payloads, PLAN, store, n_commits=2, stop_after=1)
+    assert_rows(store.ledger().select("ticker"), zip(tickers[:2]))
+    assert_rows(store.read().select("title"), zip([*tickers[:2], "shared"]))
+
+    late = table([payload(1, "DD", item("not parsed"))], PAYLOADS)
+    added = collect_pending(listings, payloads.union(late), PLAN, store, n_commits=1)
+    assert_rows(added.select("title"), zip(tickers[2:]))
+
+
+def test_a_stopped_fresh_collection_loses_nothing_on_resume(table, listings, store, monkeypatch):
+    payloads = table([payload(1, "AA", item("a")), payload(2, "ZZ", item("z"))], PAYLOADS)
+    collect_afresh(listings, payloads, PLAN, store)
+    assert store.story_keys().count() == 2
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HeadlineStore, "record", Mock(side_effect=InterruptedError))
+        collect_afresh(listings, payloads, replace(PLAN, ticker_limit=1), store)
+    collect_pending(listings, payloads, PLAN, store, n_commits=1)
+    assert_rows(store.read().select("title"), [("a",), ("z",)])
+
+
+@pytest.mark.end_to_end
+def test_a_store_per_ticker_skips_only_its_own_and_parses_each_file_once(spark, table, tmp_path):
+    store = HeadlineStore(spark, str(tmp_path), per_ticker=True)
+    listings, seed = table([(1, "AA"), (2, "BB")], LISTINGS), tmp_path / "headlines/seed.csv"
+    seed.parent.mkdir()
+    seed.write_text("ticker,date,title,url\n aa,,shared,https://a.example/1\n")
+    store.story_keys()
+    # A header of the same length, made up so that parsing the file again would fail.
+    seed.write_text(seed.read_text().replace("title", "wrong"))
+    payloads = table([payload(0, t, item("shared")) for t in ("AA", "BB")], PAYLOADS)
+    assert_rows(collect_new(listings, payloads, PLAN, store).select("ticker"), [("BB",)])
+
+
 @pytest.mark.end_to_end
 def test_item_reports_match_a_plain_parse(spark, small_data):
     payloads = by_hand.rows_of(small_data, "feed_payloads")
@@ -143,6 +201,12 @@ def test_collection_reports_match_a_plain_loop(spark, small_data):
     stories = by_hand.pick(by_hand.new_stories(items), "title url ticker ts")
     assert_rows(reports.collect_headlines(spark, small_data), stories)
 
+    by_ticker = groupby(items, key=lambda found: found["ticker"])
+    own = [story for _, found in by_ticker for story in by_hand.new_stories(found)]
+    per_ticker = reports.collect_headlines_per_ticker(spark, small_data)
+    assert_rows(per_ticker, by_hand.pick(own, "ticker title url ts"))
+    assert len(own) > len(stories)
+
     counts = Counter()
     for story in by_hand.new_stories(items, by_hand.rows_of(small_data, "headlines")):
         periods = {

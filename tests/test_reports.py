@@ -146,11 +146,12 @@ def test_a_plan_stays_in_the_jvm_and_reads_little(
     assert unread_column not in columns_read
 
 
-def test_responses_are_parsed_once_and_without_a_shuffle(spark, tiny_data, capsys):
+def test_responses_are_parsed_in_one_step_in_the_jvm(spark, tiny_data, capsys):
     for name in ("feed_items", "window_items"):
         REPORTS[name](spark, tiny_data).explain()
         plan = capsys.readouterr().out
-        assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
+        assert sum("from_xml" in step for step in plan.splitlines()) == 1
+        assert not re.search("Python|hashpartitioning", plan)
 
 
 def test_short_lists_are_cut_before_the_shuffle(spark, tiny_data, capsys):
