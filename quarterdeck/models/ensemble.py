@@ -1,26 +1,28 @@
 """Scoring and explaining with boosted trees that are stored as a table.
 
 The table has ``tree_id``, ``weight`` and ``nodes``: one whole binary tree per row, root first.
-The model is checked, broadcast, and applied to Arrow batches of the array column ``features``.
+Margins and Shapley values add up over trees, so the model is checked, broadcast and applied to Arrow
+batches of the array column ``features`` one bounded block of trees at a time.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import double_array_sql
-from quarterdeck.runtime import scratch_path, ship_with_tasks
+from quarterdeck.runtime import materialize, scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A model is broadcast, so its size is bounded: about 100 MB.
-MAX_NODES = 1_000_000
+# A block of trees is broadcast, so its size is bounded: about 25 MB.
+NODES_PER_BLOCK = 250_000
 
 
 class Condition(NamedTuple):
@@ -119,45 +121,70 @@ def _shapley_values(leaves: Sequence[Leaf], values: np.ndarray) -> np.ndarray:
     return shapley
 
 
+def _margin_column(leaves: Sequence[Leaf]) -> Column:
+    def margin(features: pa.Array) -> pa.Array:
+        return pa.array(_margins(leaves, _by_feature(features)))
+
+    return F.arrow_udf(margin, "double")("features")
+
+
+def _shapley_column(leaves: Sequence[Leaf]) -> Column:
+    def attributions(features: pa.Array) -> pa.Array:
+        shapley = _shapley_values(leaves, _by_feature(features))
+        offsets = np.arange(0, shapley.size + 1, len(shapley), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, shapley.T.ravel())
+
+    return F.arrow_udf(attributions, "array<double>")("features")
+
+
 class TreeEnsemble:
-    """A boosted-tree model over the named elements of ``features``."""
+    """A boosted-tree model of any size over the named elements of ``features``."""
 
-    def __init__(self, trees: DataFrame, features: Sequence[str]) -> None:
-        (n_nodes,) = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()
-        if n_nodes > MAX_NODES:
-            raise ValueError(f"the model has {n_nodes} nodes; at most {MAX_NODES} are supported")
-        positions = {name: position for position, name in enumerate(features)}
-        stored = sorted(trees.collect(), key=lambda tree: tree.tree_id)
-        leaves = [leaf for tree in stored for leaf in _leaves(tree, positions)]
+    importances = None
 
+    def __init__(
+        self, trees: DataFrame, features: Sequence[str], nodes_per_block: int = NODES_PER_BLOCK
+    ) -> None:
+        (n_nodes,) = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()
         self.features = list(features)
+        self._trees, self._n_blocks = trees, max(1, math.ceil(n_nodes / nodes_per_block))
+        self._block = lru_cache(maxsize=1)(self._fetch_block)
         self.base_value = math.fsum(
             leaf.value * math.prod(condition.share for condition in leaf.conditions.values())
-            for leaf in leaves
+            for block in range(self._n_blocks)
+            for leaf in self._block(block)
         )
-        self._leaves = leaves
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, the sum of the leaves reached, and its logistic ``p_outperf``."""
-        leaves = self._leaves
-
-        def margin(features: pa.Array) -> pa.Array:
-            return pa.array(_margins(leaves, _by_feature(features)))
-
-        scored = rows.withColumn("margin", F.arrow_udf(margin, "double")("features"))
+        scored = self._with_total(rows, "margin", _margin_column, "margin + _share")
         return scored.selectExpr("*", "1 / (1 + exp(-margin)) AS p_outperf")
 
+    def with_probabilities(self, rows: DataFrame) -> DataFrame:
+        """Add the ``probabilities`` of label 0 and label 1."""
+        both = "array(1 - p_outperf, p_outperf) AS probabilities"
+        return self.score(rows).selectExpr(*rows.columns, both)
+
     def explain(self, rows: DataFrame) -> DataFrame:
         """Add ``attributions``, one per feature, which sum to the margin less ``base_value``."""
-        leaves = self._leaves
-
-        def attributions(features: pa.Array) -> pa.Array:
-            shapley = _shapley_values(leaves, _by_feature(features))
-            offsets = np.arange(0, shapley.size + 1, len(shapley), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, shapley.T.ravel())
-
-        explained = F.arrow_udf(attributions, "array<double>")("features")
-        return rows.withColumn("attributions", explained)
+        addition = "zip_with(attributions, _share, (so_far, more) -> so_far + more)"
+        return self._with_total(rows, "attributions", _shapley_column, addition)
+
+    def _fetch_block(self, block: int) -> list[Leaf]:
+        positions = {name: position for position, name in enumerate(self.features)}
+        trees = self._trees.where(F.pmod(F.hash("tree_id"), F.lit(self._n_blocks)) == block)
+        in_order = sorted(trees.collect(), key=lambda tree: tree.tree_id)
+        return [leaf for tree in in_order for leaf in _leaves(tree, positions)]
+
+    def _with_total(
+        self, rows: DataFrame, name: str, share_of: Callable[[list[Leaf]], Column], addition: str
+    ) -> DataFrame:
+        """Add up the blocks' shares, storing the total between blocks so that each can be let go."""
+        rows = rows.withColumn(name, share_of(self._block(0)))
+        for block in range(1, self._n_blocks):
+            rows = materialize(rows).withColumn("_share", share_of(self._block(block)))
+            rows = rows.withColumn(name, F.expr(addition)).drop("_share")
+        return rows
 
 
 def export_trees(

@@ -23,8 +23,8 @@ def _last_sent(forecasts: DataFrame, **values: Column) -> DataFrame:
 def forecast_outcomes(forecasts: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each current, finite ``score`` beside the split, return and label of its panel row."""
     scores = _last_sent(forecasts, score=finite_or_null("score")).where("score IS NOT NULL")
-    # The panel is the smaller side. Unhinted, Spark may broadcast the scores to its few tasks.
-    return scores.join(labelled.hint("shuffle_hash"), list(QUARTER_KEY)).select(
+    # Both sides grow with the data, and only a sort-merge join can spill.
+    return scores.join(labelled.hint("merge"), list(QUARTER_KEY)).select(
         *SERIES_KEY, *QUARTER_KEY, "split", "score", "next_excess_ret", "y_outperf"
     )
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import ColumnOrName, as_column
@@ -33,6 +33,16 @@ def long_and_short(
     return ranked.drop("_merit")
 
 
+def held_tickers(scored: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each quarter's ``long_tickers``, the best first, and ``short_tickers``, the worst first."""
+
+    def listed(side: str) -> Column:
+        picks = F.collect_list(F.when(F.col("side") == side, F.struct("pick_rank", "ticker")))
+        return F.sort_array(picks)["ticker"].alias(f"{side}_tickers")
+
+    return long_and_short(scored, k=k).groupBy("quarter").agg(listed("long"), listed("short"))
+
+
 def top_picks(scored: DataFrame, by: Sequence[str] = (), k: int = TOP_K) -> DataFrame:
     """Each quarter's ``k`` highest scores, with their ``pick_rank``."""
     return top_rows(scored, [*by, "quarter"], [-F.col("score"), "ticker"], k, "pick_rank")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.models.ensemble import TreeEnsemble, export_trees
-from quarterdeck.models.training import Params, training_set
+from quarterdeck.models.training import Classifier, Params, training_set
 from quarterdeck.models.trees import fit_boosted_trees, importance_table
 from quarterdeck.operators.portfolio import TOP_K
 from quarterdeck.operators.ranking import ranking_metrics
@@ -35,11 +35,11 @@ def explained_picks(
 
 
 def run_record(
-    scoring: ScoringQuarter, model: TreeEnsemble, run: RunSettings, has_attributions: bool
+    scoring: ScoringQuarter, model: Classifier, run: RunSettings, has_attributions: bool
 ) -> RunRecord:
     """Count the history and the scored rows, and measure the model's fit to the history."""
-    history = model.score(scoring.stats.model_input(scoring.history()))
-    fit = ranking_metrics(history.selectExpr("y_outperf", "p_outperf AS score")).first()
+    history = model.with_probabilities(scoring.stats.model_input(scoring.history()))
+    fit = ranking_metrics(history.selectExpr("y_outperf", "probabilities[1] AS score")).first()
     return RunRecord(
         quarter=scoring.quarter,
         generated_at=run.generated_at,
@@ -53,17 +53,22 @@ def run_record(
 
 
 def publish(
-    scoring: ScoringQuarter, model: TreeEnsemble, run: RunSettings, publication: Publication
+    scoring: ScoringQuarter,
+    model: TreeEnsemble,
+    run: RunSettings,
+    publication: Publication,
+    fitted: Classifier | None = None,
 ) -> DataFrame:
     """Write the picks, the predictions and the run's record.
 
-    Returns every scored stock with its explanation and its rank on either side.
+    Returns every scored stock with its explanation and its rank on either side. If the ``fitted``
+    form of the model is at hand, it scores the history, which then stays in the JVM.
     """
     scored = materialize(explained(model.score(scoring.matrix()), model))
     picks = select_picks(scored, run.top_k, run.min_prob)
     record, _, _ = together(
         publication.spark,
-        lambda: run_record(scoring, model, run, has_attributions=True),
+        lambda: run_record(scoring, fitted or model, run, has_attributions=True),
         lambda: publication.write_predictions(scoring.predictions_table(scored)),
         lambda: publication.write_picks(picks, scoring.quarter, run),
     )
@@ -114,4 +119,4 @@ def train_and_publish(
     publication.write_importances(importance_table(spark, scoring.features, booster.importances))
     trees = publication.write_trees(export_trees(spark, booster.fitted, scoring.features))
     run = RunSettings("gradient-boosted trees", params, labeller or source_name, top_k, min_prob)
-    return publish(scoring, TreeEnsemble(trees, scoring.features), run, publication)
+    return publish(scoring, TreeEnsemble(trees, scoring.features), run, publication, booster)

@@ -13,9 +13,12 @@ from quarterdeck.models.training import Params, TrainingSet, training_sets
 from quarterdeck.models.trees import fit_boosted_trees
 from quarterdeck.operators.features import ALL_FEATURES
 from quarterdeck.operators.ordering import with_position
+from quarterdeck.operators.portfolio import TOP_K, held_tickers, portfolio_returns
 from quarterdeck.operators.targets import TRAIN_END
 from quarterdeck.plans.publishing import PUBLISHED_MODEL
 from quarterdeck.runtime import in_parallel, materialize, small_table
+from quarterdeck.sources.csv_files import write_reports
+from quarterdeck.sources.files import require_unused
 
 _SCORES_SCHEMA = (
     "ticker string, quarter date, n_train long, next_excess_ret double, y_outperf int, "
@@ -32,7 +35,7 @@ def walk_forward_scores(
     """Score and rank the labelled rows of each quarter after ``after`` with a model of its own.
 
     A label becomes known with the ticker's next row, so a quarter's model is trained on the rows
-    whose next row is no later than that quarter. Without any such row every score is 0.5.
+    whose next row is no later than that quarter. A quarter without any such row is an error.
     """
     spark = panel.sparkSession
     known_by = F.lead("quarter").over(Window.partitionBy("ticker").orderBy("quarter"))
@@ -42,15 +45,13 @@ def walk_forward_scores(
 
     def score(quarter: date, data: TrainingSet) -> DataFrame:
         rows = data.prepare(labelled.where(F.col("quarter") == quarter))
-        if data.n_rows:
-            rows = fit_boosted_trees(data, **params).with_probabilities(rows)
-        return rows.selectExpr(
+        return fit_boosted_trees(data, **params).with_probabilities(rows).selectExpr(
             "ticker",
             "quarter",
             f"{data.n_rows}L AS n_train",
             "next_excess_ret",
             "y_outperf",
-            f"{'probabilities[1]' if data.n_rows else '0.5D'} AS p_outperf",
+            "probabilities[1] AS p_outperf",
         )
 
     row_sets = [F.col("known_by") <= quarter for quarter in quarters]
@@ -59,3 +60,28 @@ def walk_forward_scores(
     scores = materialize(reduce(DataFrame.union, parts, small_table(spark, [], _SCORES_SCHEMA)))
     ranked = with_position(scores, ["quarter"], [-F.col("p_outperf"), "ticker"], "score_rank")
     return ranked.withColumn("score_rank", F.col("score_rank").cast("int"))
+
+
+def portfolio_of(scores: DataFrame, k: int = TOP_K) -> DataFrame:
+    """For each quarter of ``walk_forward_scores``, the two lists of picks and their returns."""
+    scored = scores.withColumnRenamed("p_outperf", "score")
+    sizes = scored.groupBy("quarter", "n_train").agg(F.count("*").alias("n_stocks"))
+    listed = sizes.join(held_tickers(scored, k), "quarter")
+    return listed.join(portfolio_returns(scored, k=k), "quarter")
+
+
+def walk_forward_portfolio(
+    panel: DataFrame,
+    folder: str,
+    k: int = TOP_K,
+    after: date = TRAIN_END,
+    features: Sequence[str] = ALL_FEATURES,
+    params: Params = PUBLISHED_MODEL,
+) -> DataFrame:
+    """Compound the returns of each held-out quarter's picks; write the scores and the series."""
+    require_unused(panel.sparkSession, folder)
+    scores = walk_forward_scores(panel, after, features, params)
+    portfolio = materialize(portfolio_of(scores.drop("score_rank"), k))
+    series = portfolio.drop("long_tickers", "short_tickers")
+    write_reports({"scores": scores, "portfolio": series}, folder)
+    return portfolio

@@ -42,6 +42,12 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def medium_data() -> str:
+    """A data folder with five hundred stocks, enough for models to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def table(spark) -> Callable[..., DataFrame]:
     """Builds a table from rows and a schema."""

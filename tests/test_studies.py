@@ -1,6 +1,7 @@
 """The studies recover a planted signal, and their reports agree with their results."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from quarterdeck.models.families import BOOSTING, FOREST, HISTOGRAM_BOOSTING, LO
 from quarterdeck.operators.targets import RETURN_CLASSES, labelled_rows
 from quarterdeck.plans import studies
 from quarterdeck.plans.source_study import compare_sources, sources_by_labeller
-from quarterdeck.plans.walk_forward import walk_forward_scores
+from quarterdeck.plans.walk_forward import portfolio_of, walk_forward_scores
 from quarterdeck.queries.inputs import facts_and_prices
 from quarterdeck.sources.csv_files import read_csv
 from quarterdeck.sources.tables import read_table
@@ -103,3 +104,23 @@ def test_walking_forward_trains_only_on_labels_known_at_the_time(panel):
     assert by_hand.auc((row.p_outperf, row.y_outperf) for row in rows) > 0.85
     ordered = sorted(rows, key=lambda row: (row.quarter, -row.p_outperf, row.ticker))
     assert [row.score_rank for row in ordered] == [*range(1, 50), *range(1, 51)]
+
+
+def test_a_quarter_without_history_is_not_scored(panel):
+    first_quarter = panel.where("quarter = DATE'2019-03-31'")
+    with pytest.raises(ValueError, match="no labelled rows"):
+        walk_forward_scores(first_quarter, date(2018, 12, 31), FEATURES)
+
+
+def test_the_walk_forward_portfolio_by_hand(table):
+    first, second = quarter_ends(2021, 2)
+    rows = [("B", first, 5, 0.9, 0.5), ("A", first, 5, 0.5, 0.1), ("C", first, 5, 0.5, -0.3)]
+    scores = table(
+        [*rows, ("A", second, 8, 0.1, -1.5)],
+        "ticker string, quarter date, n_train long, p_outperf double, next_excess_ret double",
+    )
+    expected = [
+        (first, 5, 3, ["B", "A"], ["A", "C"], 0.3, -0.1, 0.4, 0.3, 0.4),
+        (second, 8, 1, ["A"], ["A"], -1.5, -1.5, 0.0, -1.65, 0.4),
+    ]
+    assert_rows(portfolio_of(scores, k=2), expected)
