@@ -15,6 +15,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let Spark drop a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams never expire their state, so it has to live on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Without per-session class loaders, streams reuse those classes instead of compiling anew.

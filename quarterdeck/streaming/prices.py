@@ -18,7 +18,7 @@ from quarterdeck.operators.prices import (
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
 from quarterdeck.sources.loaders import load_prices
-from quarterdeck.sources.quarterly_table import QuarterlyTable, in_quarters_of
+from quarterdeck.sources.quarterly_table import QuarterlyTable, in_quarters_of, replacing
 from quarterdeck.streaming.landing import for_each_batch, read_batches, write_batch
 
 _QUARTERLY_SCHEMA = (
@@ -43,7 +43,7 @@ def refresh_stream(raw_prices: DataFrame, folder: str, every: str | None = None)
 
     A bar changes its own quarter's figures, every ticker's excess return there, and the volatility
     of its ticker's next quarter. Only the daily bars of its own ticker and quarter are summarised
-    again.
+    again, only that ticker is relinked, and the market is averaged in the changed quarters only.
     """
     quarterly = _quarterly_table(raw_prices.sparkSession, folder)
 
@@ -54,9 +54,9 @@ def refresh_stream(raw_prices: DataFrame, folder: str, every: str | None = None)
         bars = lookup_join(same_quarters, touched, QUARTER_KEY, "left_semi", row_id="line_no")
 
         quarterly.recover()
-        linked = materialize(_relinked(quarterly.read(), summarise_quarters(bars)))
-        changed = linked.where(in_quarters_of(linked.where("is_changed"))).drop("is_changed")
-        quarterly.replace_quarters(with_excess_return(changed).drop("mkt_ret", "n_tickers"))
+        tickers = touched.select("ticker").distinct()
+        histories = lookup_join(quarterly.read(), tickers, ["ticker"], "left_semi", row_id="quarter")
+        quarterly.update(_changed_quarters(histories, summarise_quarters(bars)), _against_market)
 
     return for_each_batch(raw_prices, refresh, folder, every)
 
@@ -69,16 +69,24 @@ def _store_daily(arrived: DataFrame, folder: str, batch_id: int) -> DataFrame:
     spark, is_touched = arrived.sparkSession, in_quarters_of(arrived)
     if batch_id > 0:
         earlier = read_batches(spark, folder, through=batch_id - 1).where(is_touched)
-        arrived = arrived.join(earlier, "line_no", "left_anti")
+        ids = arrived.select("line_no").distinct()
+        repeated = lookup_join(earlier.select("line_no"), ids, ["line_no"], "left_semi", row_id="line_no")
+        arrived = lookup_join(arrived, repeated.distinct(), ["line_no"], "left_anti", row_id="ts")
     write_batch(arrived.sortWithinPartitions("quarter"), folder, batch_id)
     return read_batches(spark, folder, through=batch_id).where(is_touched)
 
 
-def _relinked(stored: DataFrame, summaries: DataFrame) -> DataFrame:
-    """All quarters with the new summaries in place; ``is_changed`` marks them and their next."""
+def _changed_quarters(stored: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The new summaries and the ticker's next quarter after each, linked to their predecessors."""
     versions = summaries.withColumn("is_new", F.lit(True)).unionByName(
         stored.select(*summaries.columns, F.lit(False).alias("is_new"))
     )
     with_predecessor = Window.partitionBy("ticker").orderBy("quarter").rowsBetween(-1, 0)
     linked = link_quarters(last_per_key(versions, QUARTER_KEY, ["is_new"]))
-    return linked.withColumn("is_changed", F.max("is_new").over(with_predecessor)).drop("is_new")
+    marked = linked.withColumn("is_changed", F.max("is_new").over(with_predecessor))
+    return marked.where("is_changed").drop("is_new", "is_changed")
+
+
+def _against_market(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored quarters with the changes in place, and every excess return brought up to date."""
+    return with_excess_return(replacing(stored, changes, QUARTER_KEY)).drop("mkt_ret", "n_tickers")

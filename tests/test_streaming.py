@@ -3,10 +3,11 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterdeck.operators.lexicon import Lexicon
 from quarterdeck.plans.panel import build_bars
-from quarterdeck.runtime import small_table
+from quarterdeck.runtime import materialize, small_table
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.streaming import filings, headlines, prices
 from quarterdeck.streaming.landing import LANDED_SCHEMAS, read_batches, read_landed
@@ -137,3 +138,21 @@ def test_a_late_bar_changes_its_quarter_the_next_and_the_market(spark, table, tm
     at_once = build_bars(table(on_time + late, LANDED_SCHEMAS["price_bars"]))
     expected = map(dict.values, records(at_once.drop("mkt_ret", "n_tickers")))
     assert_rows(prices.current_bars(spark, folder), expected)
+
+
+def test_a_batch_rewrites_only_its_quarters_and_relinks_only_its_ticker(spark, table, tmp_path):
+    def land(*rows):
+        table(rows, LANDED_SCHEMAS["price_bars"]).write.parquet(f"{tmp_path}/landing", "append")
+        arriving = read_landed(spark, f"{tmp_path}/landing", "price_bars")
+        prices.refresh_stream(arriving, f"{tmp_path}/job").awaitTermination()
+
+    days = ["01-10", "04-10", "04-11"]
+    land(*[(n, "AB"[n % 2], f"2020-{days[n // 2]}", str(10 + n * n), "5") for n in range(6)])
+    stored = tmp_path / "job/quarterly/rows"
+    march, june = set(stored.glob("quarter=2020-03-31/*")), str(stored / "quarter=2020-06-30")
+    # A made-up volatility, which stays only where the ticker is not linked again.
+    marked = materialize(spark.read.parquet(june).withColumn("ret_vol_q", F.lit(-1.0)))
+    marked.write.parquet(june, "overwrite")
+    land((9, "A", "2020-04-12", "30", "5"))
+    assert set(stored.glob("quarter=2020-03-31/*")) == march
+    assert_rows(spark.read.parquet(june).where("ret_vol_q < 0").select("ticker"), [("B",)])
