@@ -4,13 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterdeck.operators import filings, portfolio, prices
+from quarterdeck.operators import filings, point_in_time, portfolio, prices
+from quarterdeck.operators.quarantine import CHECKS
 from quarterdeck.plans.panel import build_excess_returns, build_fundamentals
+from quarterdeck.plans.quarantine import quarantine_inputs
 from quarterdeck.queries import inputs
+from quarterdeck.runtime import scratch_path
 from quarterdeck.sources.loaders import load_facts
 from quarterdeck.sources.tables import read_table
 
 
+def quarantine_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the filings, prices and labelled headlines that loading drops or blanks."""
+    raw_inputs = {name: read_table(spark, data_dir, name) for name in CHECKS}
+    return quarantine_inputs(raw_inputs, scratch_path(spark, "quarantine"))
+
+
 def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last-filed value of each reported measure."""
     return filings.latest_filings(load_facts(read_table(spark, data_dir, "filing_facts")))
@@ -21,6 +30,12 @@ def quarterly_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_fundamentals(read_table(spark, data_dir, "filing_facts"))
 
 
+def point_in_time_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What had been filed by each quarter's end beside what the panel uses, to show look-ahead."""
+    facts = load_facts(read_table(spark, data_dir, "filing_facts"))
+    return point_in_time.point_in_time_fundamentals(facts)
+
+
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's return and traded value."""
     return prices.daily_returns(inputs.prices(spark, data_dir))

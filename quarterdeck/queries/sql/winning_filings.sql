@@ -1,15 +1,5 @@
 -- The last-filed row of every fact, also where it has no value.
 SELECT ticker, measure, period_end, val, filed, line_no, val IS NULL AS erased
-FROM load_facts
-JOIN (VALUES
-    ('Assets', 'assets'),
-    ('Liabilities', 'liabilities'),
-    ('Net Income (Loss) Attributable to Parent', 'net_income'),
-    ('Entity Common Stock, Shares Outstanding', 'shares_main'),
-    ('Common Stock, Shares, Outstanding', 'shares_alt'),
-    ('Payments to Acquire Property, Plant, and Equipment', 'capex_paid'),
-    ('Capital Expenditures Incurred but Not yet Paid', 'capex_unpaid')
-) AS measures(fact_label, measure) USING (fact_label)
-WHERE ticker IS NOT NULL AND period_end IS NOT NULL
+FROM measured_facts
 QUALIFY row_number() OVER (
     PARTITION BY ticker, measure, period_end ORDER BY filed DESC NULLS FIRST, line_no DESC) = 1
