@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,6 +20,21 @@ CLASS_SPELLINGS = {
 SENTIMENTS = tuple(CLASS_SPELLINGS)
 
 
+def sentiments_of(classes: Sequence[str], class_map: Mapping[str, str] | None = None) -> list[str]:
+    """The sentiment that each of a model's classes stands for; an error if one stands for none.
+
+    ``class_map`` names it, or else the usual spellings do. Of just two numbered classes, the second
+    is positive.
+    """
+    usual = {name: sentiment for sentiment, names in CLASS_SPELLINGS.items() for name in names}
+    if len(classes) == 2:
+        usual["LABEL_1"] = "positive"
+    meanings = [(class_map or {}).get(name, usual.get(name.upper())) for name in classes]
+    if unmapped := [name for name, meaning in zip(classes, meanings) if meaning not in SENTIMENTS]:
+        raise ValueError(f"map the classes {unmapped} to one of {SENTIMENTS} each")
+    return meanings
+
+
 def threshold_label(compound: ColumnOrName, cut: float = 0.05) -> Column:
     """Positive from ``cut`` up, negative from ``-cut`` down, and neutral in between."""
     return _beyond(as_column(compound), cut).otherwise("neutral")

@@ -3,14 +3,13 @@
 import json
 import logging
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 from typing import Protocol
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer, Tokenizer
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from quarterdeck.functions.columns import string_array
-from quarterdeck.functions.sentiment import CLASS_SPELLINGS, SENTIMENTS
+from quarterdeck.functions.sentiment import SENTIMENTS, neutral_band_label, sentiments_of
 from quarterdeck.functions.text import trim, words
 from quarterdeck.runtime import ship_with_tasks, small_table
 
@@ -32,6 +31,7 @@ MAX_TOKENS = 48
 BATCH_SIZE = 128
 
 _HASHED_TERMS = 2**16
+_MODEL_FILES = ("config.json", "tokenizer.json", "model.onnx")
 
 BatchScorer = Callable[[np.ndarray], np.ndarray]
 
@@ -47,7 +47,7 @@ class TextModel(Protocol):
 
 
 def _model_text(title: str, max_tokens: int) -> Column:
-    return F.concat_ws(" ", F.slice(words(trim(title)), 1, max_tokens))
+    return F.concat_ws(" ", F.slice(words(F.when(trim(title) != "", F.col(title))), 1, max_tokens))
 
 
 @dataclass(frozen=True)
@@ -108,29 +108,32 @@ def load_transformer(
 ) -> BatchTextModel:
     """A pretrained transformer exported as ``model.onnx``, ``tokenizer.json`` and ``config.json``.
 
-    The folder is sent to the executors, and one of them tries the model before it is returned.
+    The folder may be in any store that Spark reads. Its files, which the ONNX format keeps under
+    2 GB, are broadcast, and one executor tries the model before it is returned.
     """
-    name = posixpath.basename(folder.rstrip("/"))
-    spark.sparkContext.addFile(folder, recursive=True)
-    labels = json.loads(Path(SparkFiles.get(name), "config.json").read_text("utf-8"))["id2label"]
+    stored = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in _MODEL_FILES])
+    files = {name: bytes(data) for name, data in stored.select("_metadata.file_name", "content").collect()}
+    labels = json.loads(files["config.json"])["id2label"]
     classes = [labels[str(i)] for i in range(len(labels))]
-    model = BatchTextModel(name, partial(_onnx_scorer, name, max_tokens), classes, batch_size)
-    model.with_probabilities(spark.sql("SELECT '' AS text")).first()
+    load = partial(_onnx_scorer, spark.sparkContext.broadcast(files), max_tokens)
+    model = BatchTextModel(posixpath.basename(folder.rstrip("/")), load, classes, batch_size)
+    trial = model.with_probabilities(spark.sql("SELECT '' AS text")).first()
+    if len(trial.probabilities) != len(classes):
+        raise ValueError(f"the model in {folder} does not give one score for each of {classes}")
     return model
 
 
-def _onnx_scorer(name: str, max_tokens: int) -> BatchScorer:
+def _onnx_scorer(files: Broadcast, max_tokens: int) -> BatchScorer:
     from onnxruntime import InferenceSession, SessionOptions
     from tokenizers import Tokenizer as SubwordTokenizer
 
-    folder = Path(SparkFiles.get(name))
-    tokenizer = SubwordTokenizer.from_file(str(folder / "tokenizer.json"))
+    tokenizer = SubwordTokenizer.from_buffer(files.value["tokenizer.json"])
     tokenizer.enable_truncation(max_tokens)
-    pad_id = json.loads((folder / "config.json").read_text("utf-8")).get("pad_token_id", 0)
+    pad_id = json.loads(files.value["config.json"]).get("pad_token_id") or 0
     tokenizer.enable_padding(pad_id=pad_id, length=max_tokens)
     options = SessionOptions()
     options.intra_op_num_threads = 1
-    session = InferenceSession(str(folder / "model.onnx"), options)
+    session = InferenceSession(files.value["model.onnx"], options)
     fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
     def score(texts: np.ndarray) -> np.ndarray:
@@ -148,7 +151,7 @@ def _onnx_scorer(name: str, max_tokens: int) -> BatchScorer:
 def load_with_fallback(
     preferred: Callable[[], TextModel], fallback: Callable[[], TextModel]
 ) -> TextModel:
-    """The preferred model, or, with a warning, the fallback if that one cannot be loaded."""
+    """The preferred model, or, with a warning, the fallback; an error if neither can be loaded."""
     try:
         return preferred()
     except Exception as error:
@@ -158,26 +161,40 @@ def load_with_fallback(
 
 
 def classify_titles(
-    headlines: DataFrame, model: TextModel, max_tokens: int = MAX_TOKENS
+    headlines: DataFrame,
+    model: TextModel,
+    class_map: Mapping[str, str] | None = None,
+    max_tokens: int = MAX_TOKENS,
 ) -> DataFrame:
-    """Each headline's three probabilities and most probable ``sentiment``, and the model's name.
+    """Add the model's verdict on each headline's ``title``. A blank title is scored as empty text.
 
-    ``class_scores`` holds all the model's classes as it spells them, which is the form that the
-    labelling rules read. A blank title is scored as empty text.
+    ``p_negative``, ``p_neutral`` and ``p_positive`` add up the classes by their ``sentiments_of``,
+    so they sum to 1. ``top_class`` is the most probable class, the earliest on a tie, and
+    ``sentiment`` its meaning. ``class_scores`` lists all classes as the model spells them, and
+    ``scored_by`` names it. A model that knows only negative and positive is neutral where it is
+    unsure, and also gives ``binary_label`` and ``binary_score``. The labelling rules read these.
     """
-    places = {name.upper(): place for place, name in enumerate(model.classes)}
-    chances = [
-        next((f"probabilities[{places[name]}]" for name in spellings if name in places), "0D")
-        for spellings in CLASS_SPELLINGS.values()
-    ]
-    listed = ", ".join(chances)
-    best = F.expr(f"int(array_position(array({listed}), greatest({listed})))")
+    meanings = sentiments_of(model.classes, class_map)
     names, scores = string_array(model.classes), F.col("probabilities")
-    texts = headlines.select("headline_id", _model_text("title", max_tokens).alias("text"))
-    return model.with_probabilities(texts).select(
-        "headline_id",
-        *[F.expr(f"{chance} AS p_{name}") for name, chance in zip(SENTIMENTS, chances)],
-        F.element_at(string_array(SENTIMENTS), best).alias("sentiment"),
-        F.arrays_zip(names.alias("class_name"), scores.alias("score")).alias("class_scores"),
-        F.lit(model.name).alias("scored_by"),
-    )
+    top_score = F.array_max(scores)
+    top = F.array_position(scores, top_score).cast("int")
+    meaning = F.element_at(string_array(meanings), top)
+    verdict = {
+        f"p_{sentiment}": sum((scores[i] for i, it in enumerate(meanings) if it == sentiment), F.lit(0.0))
+        for sentiment in SENTIMENTS
+    } | {
+        "sentiment": meaning,
+        "top_class": F.element_at(names, top),
+        "top_score": top_score,
+        "class_scores": F.arrays_zip(names.alias("class_name"), scores.alias("score")),
+        "scored_by": F.lit(model.name),
+    }
+    if sorted(meanings) == ["negative", "positive"]:
+        verdict |= {
+            "sentiment": neutral_band_label(meaning, top_score),
+            "binary_label": F.upper(meaning),
+            "binary_score": top_score,
+        }
+    texts = headlines.select(F.struct("*").alias("row"), _model_text("title", max_tokens).alias("text"))
+    scored = model.with_probabilities(texts).select("row.*", "probabilities")
+    return scored.withColumns(verdict).drop("probabilities")

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.functions.sentiment import SENTIMENTS
+from quarterdeck.models.text import classify_titles, load_transformer, load_with_fallback
 from quarterdeck.operators.classes import class_distribution, class_examples
+from quarterdeck.runtime import spread_out
 from quarterdeck.sources.csv_files import read_csv, write_csv, write_reports
+from quarterdeck.sources.files import require_unused
+from quarterdeck.sources.loaders import load_headlines
+from quarterdeck.sources.tables import open_input, write_table
 
 LABELLED_SCHEMA = (
     "headline_id bigint, ticker string, published string, title string, url string, "
@@ -26,3 +34,27 @@ def write_labelled(labelled: DataFrame, folder: str) -> DataFrame:
     }
     write_reports(reports, folder)
     return written
+
+
+def label_with_text_model(
+    spark: SparkSession,
+    headlines_path: str,
+    model_folder: str,
+    fallback_folder: str | None,
+    folder: str,
+    class_map: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run an exported classifier over the CSV headline store and write the labelled file.
+
+    It needs no labelled data. The fallback is used, with a warning, only if the first model cannot
+    be loaded. Beside the files of ``write_labelled``, all that ``classify_titles`` gives is stored
+    as the Parquet table ``scores``, which is returned.
+    """
+    require_unused(spark, folder)
+    first, second = (partial(load_transformer, spark, it) for it in (model_folder, fallback_folder))
+    model = load_with_fallback(first, second) if fallback_folder else first()
+    headlines = load_headlines(open_input(spark, headlines_path, "headline_id"))
+    headlines = spread_out(headlines, "headline_id", rows_per_task=5_000)
+    scores = write_table(classify_titles(headlines, model, class_map), f"{folder}/scores")
+    write_labelled(scores, folder)
+    return scores

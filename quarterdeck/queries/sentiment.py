@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterdeck.functions.sentiment import SENTIMENTS
 from quarterdeck.functions.times import utc_date
 from quarterdeck.models import text
-from quarterdeck.operators import classes, labelling, news
+from quarterdeck.operators import agreement, classes, labelling, news
 from quarterdeck.operators.targets import TRAIN_END
 from quarterdeck.plans.labelling import write_labelled
 from quarterdeck.plans.panel import labeller_headlines
@@ -18,8 +18,9 @@ from quarterdeck.queries import inputs
 from quarterdeck.runtime import scratch_path, spread_out
 from quarterdeck.sources.tables import read_table, write_table
 
-# The folder of an exported transformer, as ``models.text.load_transformer`` describes it.
+# Folders of exported transformers, as ``models.text.load_transformer`` describes them.
 TRANSFORMER_SETTING = "spark.quarterdeck.transformer"
+FALLBACK_TRANSFORMER_SETTING = "spark.quarterdeck.fallbackTransformer"
 
 
 def _headlines_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -86,20 +87,24 @@ def classify_titles(
     fit = partial(_word_model, spark, data_dir)
     model = text.load_with_fallback(load_model, fit) if load_model else fit()
     scores = text.classify_titles(inputs.titles(spark, data_dir), model)
-    return scores.drop("class_scores", "scored_by")
+    return scores.select("headline_id", *[f"p_{name}" for name in SENTIMENTS], "sentiment")
 
 
-def label_headlines_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_headlines_pretrained(
+    spark: SparkSession, data_dir: str, fallback_folder: str | None = None
+) -> DataFrame:
     """Write all class scores of the configured transformer for every title.
 
-    Without a transformer that loads, the classifier of ``classify_titles`` stands in for it.
-    ``scored_by`` names the model that was used.
+    If it cannot be loaded, the given or else the configured fallback transformer is used, and
+    ``scored_by`` says so. No labelled data is needed.
     """
+    load = partial(text.load_transformer, spark)
     model = text.load_with_fallback(
-        lambda: text.load_transformer(spark, spark.conf.get(TRANSFORMER_SETTING)),
-        lambda: _word_model(spark, data_dir),
+        lambda: load(spark.conf.get(TRANSFORMER_SETTING)),
+        lambda: load(fallback_folder or spark.conf.get(FALLBACK_TRANSFORMER_SETTING)),
     )
-    scores = text.classify_titles(inputs.titles(spark, data_dir), model)
+    titles = inputs.titles(spark, data_dir).select("headline_id", "title")
+    scores = text.classify_titles(titles, model).drop("title")
     return write_table(scores, scratch_path(spark, "title-scores"))
 
 
@@ -115,6 +120,11 @@ def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.withColumnsRenamed({"n_rows": "n_headlines", "share": "percent"})
 
 
+def labeller_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each two labellers disagree on their shared stories, and their kappa."""
+    return agreement.labeller_agreement(inputs.labelled_headlines(spark, data_dir))
+
+
 def sentiment_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five titles that each labeller put in each class."""
     headlines = inputs.labelled_headlines(spark, data_dir)

@@ -1,0 +1,68 @@
+"""Word-list classifiers, saved in the form in which pretrained transformers are exported."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+_INT64, _DOUBLE = 7, 11
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number >> 7)
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    """A protocol buffer message from (field number, value) pairs."""
+    encoded = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            encoded += _varint(8 * number) + _varint(value)
+        else:
+            data = value.encode() if isinstance(value, str) else value
+            encoded += _varint(8 * number + 2) + _varint(len(data)) + data
+    return encoded
+
+
+def _token_sum_graph(logits: np.ndarray, bias: np.ndarray) -> bytes:
+    """An ONNX model whose output is ``bias`` plus the sum of each token's logits."""
+
+    def value(name: str, element_type: int) -> bytes:
+        return _message((1, name), (2, _message((1, _message((1, element_type))))))
+
+    def constant(name: str, values: np.ndarray) -> bytes:
+        sizes = [(1, size) for size in values.shape]
+        return _message(*sizes, (2, _DOUBLE), (8, name), (9, values.astype("<f8").tobytes()))
+
+    axes, flat = _message((1, "axes"), (8, 1), (20, 7)), _message((1, "keepdims"), (3, 0), (20, 2))
+    graph = _message(
+        (1, _message((1, "weights"), (1, "input_ids"), (2, "each"), (4, "Gather"))),
+        (1, _message((1, "each"), (2, "total"), (4, "ReduceSum"), (5, axes), (5, flat))),
+        (1, _message((1, "total"), (1, "bias"), (2, "logits"), (4, "Add"))),
+        (2, "sum"),
+        (5, constant("weights", logits)),
+        (5, constant("bias", bias)),
+        (11, value("input_ids", _INT64)),
+        (12, value("logits", _DOUBLE)),
+    )
+    return _message((1, 7), (7, graph), (8, _message((2, 11))))
+
+
+def model_files(
+    biases: Mapping[str, float], word_logits: Mapping[str, Sequence[float]]
+) -> dict[str, bytes]:
+    """A model's files by name. It has the classes of ``biases`` and reads lower-cased words."""
+    # No word holds a space, so that token is free to stand for unknown words and for padding.
+    vocabulary = {word: number for number, word in enumerate([" unknown", *word_logits])}
+    tokenizer = Tokenizer(models.WordLevel(vocabulary, " unknown"))
+    tokenizer.normalizer = normalizers.Lowercase()
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    logits = np.array([[0.0] * len(biases), *word_logits.values()])
+    return {
+        "config.json": json.dumps({"id2label": dict(enumerate(biases))}).encode(),
+        "tokenizer.json": tokenizer.to_str().encode(),
+        "model.onnx": _token_sum_graph(logits, np.array([*biases.values()])),
+    }

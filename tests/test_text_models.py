@@ -1,81 +1,79 @@
 """Scoring titles with fitted, caller-supplied and exported models. All titles are made up."""
 
-import json
-import struct
-
 import numpy as np
 import pytest
 
+from quarterdeck.cli import main
 from quarterdeck.models import text
-from quarterdeck.operators.labelling import class_probabilities
+from quarterdeck.operators.labelling import class_probabilities, label_by_neutral_band
+from quarterdeck.plans.labelling import label_with_text_model
 from quarterdeck.queries import sentiment as reports
+from quarterdeck.sources.csv_files import read_csv
 from tests import by_hand
 from tests.comparing import assert_rows, records
+from tests.exported_models import model_files
 
 TITLES = "headline_id long, title string"
+CHANCES = ["headline_id", "p_negative", "p_neutral", "p_positive"]
 
 
-def _varint(number: int) -> bytes:
-    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number >> 7)
-
-
-def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """A protocol buffer message from (field number, value) pairs."""
-    encoded = b""
-    for number, value in fields:
-        if isinstance(value, int):
-            encoded += _varint(8 * number) + _varint(value)
-        else:
-            data = value.encode() if isinstance(value, str) else value
-            encoded += _varint(8 * number + 2) + _varint(len(data)) + data
-    return encoded
-
-
-def _token_sum_graph(logits: list[list[float]]) -> bytes:
-    """An ONNX model whose output is the sum of each token's logits."""
-
-    def value(name: str, element_type: int) -> bytes:
-        return _message((1, name), (2, _message((1, _message((1, element_type))))))
-
-    packed = struct.pack(f"<{3 * len(logits)}f", *np.ravel(logits))
-    weights = _message((1, len(logits)), (1, 3), (2, 1), (8, "weights"), (9, packed))
-    gather = _message((1, "weights"), (1, "input_ids"), (2, "each"), (4, "Gather"))
-    axes, flat = _message((1, "axes"), (8, 1), (20, 7)), _message((1, "keepdims"), (3, 0), (20, 2))
-    total = _message((1, "each"), (2, "logits"), (4, "ReduceSum"), (5, axes), (5, flat))
-    ends = (11, value("input_ids", 7)), (12, value("logits", 1))
-    graph = _message((1, gather), (1, total), (2, "sum"), (5, weights), *ends)
-    return _message((1, 7), (7, graph), (8, _message((2, 11))))
+def saved(folder, biases, word_logits) -> str:
+    folder.mkdir(parents=True)
+    for name, content in model_files(biases, word_logits).items():
+        (folder / name).write_bytes(content)
+    return str(folder)
 
 
 def test_an_exported_model_runs_on_the_executors(spark, table, tmp_path):
-    pytest.importorskip("onnxruntime")
-    tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "up": 1, "down": 2}, "?"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    labels = {"0": "POS", "1": "NEU", "2": "NEG"}
-    (tmp_path / "config.json").write_text(json.dumps({"id2label": labels}))
-    (tmp_path / "model.onnx").write_bytes(_token_sum_graph([[0, 0.01, 0], [5, 0, 0], [0, 0, 5]]))
-
-    titles = table(enumerate(["sales up", "down, down, up", None, "a-" * 24 + "up"]), TITLES)
-    scores = text.classify_titles(titles, text.load_transformer(spark, str(tmp_path), batch_size=3))
+    words = {"up": [5, 0, 0], "down": [0, 0, 5]}
+    folder = saved(tmp_path / "model", {"POS": 0, "NEU": 0.01, "NEG": 0}, words)
+    titles = table(enumerate(["sales up", "down Down up", None, "a " * 48 + "up"]), TITLES)
+    scores = text.classify_titles(titles, text.load_transformer(spark, folder, batch_size=3))
     expected = enumerate(["positive", "negative", "neutral", "neutral"])
     assert_rows(scores.select("headline_id", "sentiment"), expected)
-    assert_rows(class_probabilities(scores), scores.select(scores.columns[:4]).collect())
+    chances = scores.select(CHANCES).collect()
+    assert [sum(row[1:]) for row in chances] == pytest.approx([1] * 4)
+    assert_rows(class_probabilities(scores), chances)
 
 
-def test_the_fallback_is_used_and_named(spark, table, tmp_path, caplog):
+def test_unknown_classes_need_a_map(table):
     def load():
-        return lambda texts: np.array([[len(t.split()) / 100, 0.0, 0.1] for t in texts])
+        return lambda texts: np.tile([0.1, 0.2, 0.3, 0.4], (len(texts), 1))
+
+    model = text.BatchTextModel("moods", load, ["bearish", "NEU", "hopeful", "bullish"])
+    titles, meanings = table([(1, "a")], TITLES), {"bearish": "negative", "bullish": "positive"}
+    with pytest.raises(ValueError, match="hopeful"):
+        text.classify_titles(titles, model, meanings)
+    scores = text.classify_titles(titles, model, {**meanings, "hopeful": "positive"})
+    assert_rows(scores.select(*CHANCES, "sentiment"), [(1, 0.1, 0.2, 0.7, "positive")])
+
 
-    model = text.load_with_fallback(
-        lambda: text.load_transformer(spark, str(tmp_path / "absent")),
-        lambda: text.BatchTextModel("word-count", load),
+@pytest.mark.end_to_end
+def test_from_a_two_class_model_to_a_labelled_file_in_one_command(spark, tmp_path):
+    store = tmp_path / "store.csv"
+    store.write_text("ticker,date,title,url\nA,,up,u\nA,,down,u\nA,,flat,u\n")
+    words = {"up": [0, 3], "down": [3, 0]}
+    model = saved(tmp_path / "model", {"LABEL_0": 0.1, "LABEL_1": 0}, words)
+    main(["classify", f"--headlines={store}", f"--model={model}", f"--out={tmp_path}/out"])
+    expected = [("up", "positive"), ("down", "negative"), ("flat", "neutral")]
+    assert_rows(read_csv(spark, f"{tmp_path}/out/headlines").select("title", "sentiment"), expected)
+    scores = spark.read.parquet(f"{tmp_path}/out/scores")
+    relabelled = label_by_neutral_band(scores.select("headline_id", "title"), scores)
+    assert_rows(relabelled.drop("headline_id"), expected)
+
+
+def test_a_second_model_steps_in_only_if_it_loads(spark, tmp_path, caplog):
+    store = tmp_path / "store.csv"
+    store.write_text("title\nup\n")
+    broken, spare = (
+        saved(tmp_path / name, {"NEG": 0, "POS": 0}, {"up": [0, 3]}) for name in ("broken", "spare")
     )
-    assert "fallback model word-count" in caplog.text
-    scores = text.classify_titles(table(enumerate([" \n", "word " * 60]), TITLES), model)
-    expected = [(0, 0.0, 0.0, 0.1, "positive"), (1, 0.48, 0.0, 0.1, "negative")]
-    assert_rows(scores.drop("class_scores"), [(*row, "word-count") for row in expected])
+    (tmp_path / "broken/model.onnx").write_text("deliberately corrupted for the test")
+    scores = label_with_text_model(spark, str(store), broken, spare, f"{tmp_path}/out")
+    assert_rows(scores.select("scored_by", "sentiment"), [("spare", "positive")])
+    assert "fallback model spare" in caplog.text
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        label_with_text_model(spark, str(store), broken, f"{tmp_path}/absent", f"{tmp_path}/none")
 
 
 def test_a_class_may_be_absent_from_training(table):
@@ -108,6 +106,3 @@ def test_the_fitted_model_agrees_with_later_labels(spark, small_data):
         if row["sentiment"] in text.SENTIMENTS and story(row) in predicted
     ]
     assert np.mean(agreements) > 0.65
-
-    stand_in = reports.label_headlines_pretrained(spark, small_data)
-    assert_rows(stand_in.drop("class_scores", "scored_by"), [row.values() for row in classified])
