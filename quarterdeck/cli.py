@@ -5,11 +5,13 @@ An input path that ends in ``.parquet`` is read as Parquet, and any other as hea
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +21,18 @@ from quarterdeck.operators.features import FEATURE_SETS
 from quarterdeck.operators.feeds import ingest_counts
 from quarterdeck.operators.lexicon import Lexicon
 from quarterdeck.operators.portfolio import TOP_K
+from quarterdeck.operators.reasons import PLAIN_WORDING, Wording
 from quarterdeck.operators.requests import SearchPlan, pending_requests, request_plan
 from quarterdeck.operators.targets import TRAIN_END, labelled_rows
 from quarterdeck.plans import collection, studies
 from quarterdeck.plans.dashboard import write_dashboard
-from quarterdeck.plans.labelling import write_labelled
+from quarterdeck.plans.labelling import label_with_text_model, write_labelled
 from quarterdeck.plans.panel import build_news, build_panel, labeller_headlines
 from quarterdeck.plans.publishing import train_and_publish
+from quarterdeck.plans.quarantine import quarantine_inputs
 from quarterdeck.plans.refresh import STAGES, QuarterlyRefresh
 from quarterdeck.plans.source_study import compare_sources
+from quarterdeck.plans.walk_forward import walk_forward_portfolio
 from quarterdeck.queries.catalogue import REPORTS
 from quarterdeck.session import build_session
 from quarterdeck.sources.csv_files import read_csv, write_csv
@@ -66,8 +71,11 @@ def _search_plan(args: Namespace) -> SearchPlan:
 
 
 def _facts_and_prices(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    read = partial(open_input, spark, multi_line=not args.splittable)
-    return read(args.facts), read(args.prices)
+    return open_input(spark, args.facts), open_input(spark, args.prices)
+
+
+def _news(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return args.sentiment and build_news(open_input(spark, args.sentiment, None), args.labeller)
 
 
 def plan(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -86,7 +94,7 @@ def collect(spark: SparkSession, args: Namespace) -> DataFrame:
         "resume": collection.collect_pending,
     }[args.mode]
     listings = open_input(spark, args.symbols, "list_pos")
-    store = HeadlineStore(spark, args.store)
+    store = HeadlineStore(spark, args.store, args.per_ticker)
     added = job(listings, spark.read.parquet(args.payloads), _search_plan(args), store)
     return ingest_counts(added).where("grain IN ('total', 'ticker')").orderBy("ticker")
 
@@ -105,9 +113,24 @@ def label(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_csv(spark, f"{args.out}/distribution")
 
 
+def classify(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Label headlines with an exported two- or three-class text model."""
+    class_map = dict(pair.rsplit("=", 1) for pair in args.class_map)
+    label_with_text_model(spark, args.headlines, args.model, args.fallback, args.out, class_map)
+    return read_csv(spark, f"{args.out}/distribution")
+
+
+def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set aside the lines of the raw inputs that loading would drop or blank."""
+    paths = {"filing_facts": args.facts, "price_bars": args.prices, "labelled_headlines": args.sentiment}
+    raw_inputs = {name: open_input(spark, path) for name, path in paths.items() if path}
+    quarantine_inputs(raw_inputs, args.out)
+    return read_csv(spark, f"{args.out}/line_counts")
+
+
 def panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the feature panel as a Parquet table."""
-    news = args.sentiment and build_news(open_input(spark, args.sentiment, None), args.labeller)
+    news = _news(spark, args)
     built = build_panel(*_facts_and_prices(spark, args), news, FEATURE_SETS[args.features])
     return write_table(built, args.out).groupBy("quarter").count().orderBy("quarter")
 
@@ -125,6 +148,13 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(labelled, args.out, forest, k=args.top_k)
 
 
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay the quarterly job over the held-out quarters and compound its returns."""
+    built = build_panel(*_facts_and_prices(spark, args), _news(spark, args))
+    portfolio = walk_forward_portfolio(built, args.out, args.top_k, args.train_end)
+    return portfolio.drop("long_tickers", "short_tickers").orderBy("quarter")
+
+
 def sources(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare sentiment sources, each given as NAME=PATH, across all model families."""
     paths = dict(source.split("=", 1) for source in args.sentiment)
@@ -161,15 +191,18 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the dashboard's tables for published picks."""
+    """Write the dashboard's tables for published picks, and answer chat messages."""
+    own_words = args.wording and Wording(**json.loads(Path(args.wording).read_text("utf-8")))
     return write_dashboard(
         Publication(spark, args.published),
         args.out,
+        own_words or PLAIN_WORDING,
         symbols=args.symbols and symbol_rows(open_input(spark, args.symbols, "list_pos")),
         prices=args.prices and load_prices(open_input(spark, args.prices)),
         headlines=args.sentiment
         and labeller_headlines(open_input(spark, args.sentiment), args.labeller),
-    )
+        messages=args.messages and open_input(spark, args.messages, "message_id"),
+    ).cards
 
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -195,7 +228,6 @@ def _parser() -> ArgumentParser:
     searching.add_argument("--feed-host", default=SearchPlan.feed_host)
     market.add_argument("--facts", required=True)
     market.add_argument("--prices", required=True)
-    market.add_argument("--splittable", action="store_true", help="no value has a line break")
     ranking.add_argument("--top-k", type=int, default=TOP_K)
     tuning.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     tuning.add_argument("--quick", action="store_true", help="search small grids")
@@ -214,16 +246,27 @@ def _parser() -> ArgumentParser:
     command(plan, "symbols store out", searching)
     sub = command(collect, "symbols payloads store", searching)
     sub.add_argument("--mode", choices=["fresh", "append", "resume"], default="append")
+    sub.add_argument("--per-ticker", action="store_true", help="keep a story for each ticker")
     sub = command(label, "headlines out")
     sub.add_argument("--rule", choices=_RULES, default="lexicon")
     sub.add_argument("--lexicon")
     sub.add_argument("--scores")
+    sub = command(classify, "headlines model out")
+    sub.add_argument("--fallback", help="the folder of a model to use if the first fails to load")
+    sub.add_argument("--class-map", nargs="+", default=[], metavar="CLASS=SENTIMENT")
+    sub = command(quarantine, "out")
+    for name in ("facts", "prices", "sentiment"):
+        sub.add_argument(f"--{name}")
     sub = command(panel, "out", market)
     sub.add_argument("--features", choices=FEATURE_SETS, default="full63")
     sub.add_argument("--sentiment")
     sub.add_argument("--labeller")
     sub = command(study, "out", market, ranking, tuning)
     sub.add_argument("kind", choices=["five-class", "backtest", "trend29", "volume53"])
+    sub = command(replay, "out", market, ranking)
+    sub.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
+    sub.add_argument("--sentiment")
+    sub.add_argument("--labeller")
     sub = command(sources, "out", market, ranking, tuning)
     sub.add_argument("--sentiment", nargs="+", required=True, metavar="NAME=PATH")
     sub = command(publish, "sentiment out", market, ranking, picking)
@@ -232,8 +275,9 @@ def _parser() -> ArgumentParser:
     sub = command(refresh, "data store out", searching, ranking, picking)
     sub.add_argument("--through", choices=STAGES, default=STAGES[-1])
     sub = command(dashboard, "published out")
-    for name in ("symbols", "prices", "sentiment", "labeller"):
+    for name in ("symbols", "prices", "sentiment", "labeller", "messages"):
         sub.add_argument(f"--{name}")
+    sub.add_argument("--wording", help="a JSON file with 'phrases' and 'labels' by metric")
     sub = command(stream, "landing out")
     sub.add_argument("kind", choices=_STREAMS)
     sub.add_argument("--every", help="such as '10 minutes'; without it, stop once caught up")

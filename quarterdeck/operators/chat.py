@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import ColumnOrName
 from quarterdeck.functions.text import canonical_ticker, trim
-from quarterdeck.operators.dashboard import for_watchlist, headline_digest
+from quarterdeck.functions.times import utc_date
+from quarterdeck.operators.dashboard import for_watchlist, news_summary
 from quarterdeck.operators.ordering import first_per_key
 from quarterdeck.operators.reasons import Wording
 from quarterdeck.operators.skew import lookup_join
-from quarterdeck.runtime import materialize
+from quarterdeck.runtime import materialize, small_table
 
 # Words of a question that look like symbols but are not.
 STOP_WORDS = tuple("DO YOU RECOMMEND STOCK THE A AN BUY SELL LONG SHORT OF FOR IS THIS".split())
@@ -22,6 +23,20 @@ _SYMBOL_AS_WORD = (
     r"(?<![A-Za-z0-9.-])([A-Za-z](?:[A-Za-z0-9.-]{0,5}[A-Za-z0-9])?)[.-]*+(?![A-Za-z0-9])"
 )
 
+_HEADLINES_SCHEMA = (
+    "line_no bigint, ticker string, ts timestamp, title string, url string, sentiment string"
+)
+_TONE = ("n_positive", "n_negative", "n_neutral")
+
+# How an answer opens for each verdict. The stock's name takes the place of %s.
+_OPENINGS = {
+    "help": "Ask whether I recommend a stock, and name its symbol.",
+    "no_ticker": "Which stock do you mean? Please name its symbol.",
+    "long": "%s is on the long list: the model expects it to beat the market.",
+    "short": "%s is on the short list: the model expects it to trail the market.",
+    "neutral": "%s is on neither list, so the model takes no side.",
+}
+
 
 def mentioned_ticker(text: ColumnOrName) -> Column:
     """The first symbol in quotes or brackets, else the last word that can be a symbol."""
@@ -44,32 +59,65 @@ def ticker_mentions(messages: DataFrame) -> DataFrame:
     return read_questions(messages).where("asks").drop("asks")
 
 
-def answer_questions(
-    messages: DataFrame, picks: DataFrame, headlines: DataFrame, wording: Wording
+def _answer_text() -> Column:
+    """The verdict, the reasons and the news as sentences, leaving out what is not known."""
+    name = F.coalesce("published_ticker", "ticker")
+    openings = [F.when(F.col("verdict") == v, F.format_string(text, name)) for v, text in _OPENINGS.items()]
+    reasons = F.format_string("What weighs most: %s.", F.array_join("reasons", "; "))
+    tone = F.format_string("Its headlines: %d positive, %d negative and %d neutral.", *_TONE)
+    titles = F.format_string('The newest: "%s".', F.array_join("newest.title", '" and "'))
+    news = F.when(F.isnotnull("newest"), F.concat_ws(" ", tone, titles))
+    return F.concat_ws(" ", *openings, F.when(F.size("reasons") > 0, reasons), news)
+
+
+def full_answers(
+    messages: DataFrame, picks: DataFrame, headlines: DataFrame | None, wording: Wording
 ) -> DataFrame:
-    """A verdict for each non-blank message, with the pick's main reason and a news summary.
+    """For each non-blank message a verdict, the pick's reasons, the news and a worded ``answer``.
 
-    A ticker on both lists is long. A message that asks for no advice gets 'help'.
+    A ticker on both lists is long. A message that asks for no advice gets 'help'. Without
+    ``headlines`` the news columns are null.
     """
+    if headlines is None:
+        headlines = small_table(messages.sparkSession, [], _HEADLINES_SCHEMA)
     questions = materialize(read_questions(messages))
     stances = picks.select(
         canonical_ticker("ticker").alias("ticker"),
+        F.col("ticker").alias("published_ticker"),
         "side",
         "pick_rank",
-        F.get(wording.of_contributions(1), 0).alias("main_reason"),
+        wording.of_contributions().alias("reasons"),
     )
     stance = first_per_key(stances, ["ticker"], [F.col("side") != "long", "pick_rank"])
-    news = headline_digest(for_watchlist(headlines, questions))
-    known = stance.join(news, "ticker", "full")
+    known = stance.join(news_summary(for_watchlist(headlines, questions)), "ticker", "full")
     verdict = """CASE WHEN NOT asks THEN 'help' WHEN ticker IS NULL THEN 'no_ticker'
         ELSE coalesce(side, 'neutral') END"""
-    return lookup_join(questions, known, ["ticker"], "left", row_id="message_id").selectExpr(
+
+    def by_day(headline: Column) -> Column:
+        return headline.withField("day", utc_date(headline["ts"])).dropFields("place", "ts")
+
+    answers = lookup_join(questions, known, ["ticker"], "left", row_id="message_id").select(
+        "message_id",
+        "ticker",
+        F.expr(f"{verdict} AS verdict"),
+        "published_ticker",
+        "pick_rank",
+        "reasons",
+        *_TONE,
+        F.transform("newest", by_day).alias("newest"),
+    )
+    return answers.withColumn("answer", _answer_text())
+
+
+def answer_questions(
+    messages: DataFrame, picks: DataFrame, headlines: DataFrame | None, wording: Wording
+) -> DataFrame:
+    """``full_answers`` in brief: the verdict, the main reason, the tone and the newest title."""
+    return full_answers(messages, picks, headlines, wording).selectExpr(
         "message_id",
         "ticker",
-        f"{verdict} AS verdict",
-        "main_reason",
-        "n_positive",
-        "n_negative",
-        "n_neutral",
-        "newest_title",
+        "verdict",
+        "get(reasons, 0) AS main_reason",
+        *_TONE,
+        "get(newest, 0).title AS newest_title",
     )

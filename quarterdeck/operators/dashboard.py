@@ -77,23 +77,25 @@ def tone_counts(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return headlines.groupBy(*by, canonical_ticker("ticker").alias("ticker")).agg(*counts)
 
 
-def headline_digest(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``tone_counts`` with each stock's two newest headlines."""
+def news_summary(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``tone_counts`` with the list of each stock's two ``newest``: title, url and ts."""
     key = [*by, "ticker"]
-    titled = headlines.select(
-        *by,
-        canonical_ticker("ticker").alias("ticker"),
-        F.expr(f"{_SHOWN_TITLE} AS title"),
-        "ts",
-        "line_no",
-    )
-    newest = top_rows(titled, key, [newest_first("ts"), "line_no"], 2, "place")
+    shown = {"ticker": canonical_ticker("ticker"), "title": F.expr(_SHOWN_TITLE)}
+    titled = headlines.withColumns(shown).select(*key, "title", "url", "ts", "line_no")
+    first_two = top_rows(titled, key, [newest_first("ts"), "line_no"], 2, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "title", "url", "ts")))
+    newest = first_two.groupBy(*key).agg(in_order.alias("newest"))
+    return tone_counts(headlines, by).join(newest, key, "full")
+
+
+def headline_digest(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``news_summary`` as a flat table, with the title and time of the two headlines."""
     columns = [
-        F.expr(f"max(IF(place = {place}, {column}, NULL)) AS {name}_{column}")
-        for place, name in enumerate(("newest", "second"), 1)
+        f"get(newest, {place}).{column} AS {name}_{column}"
+        for place, name in enumerate(("newest", "second"))
         for column in ("title", "ts")
     ]
-    return tone_counts(headlines, by).join(newest.groupBy(*key).agg(*columns), key, "full")
+    return news_summary(headlines, by).selectExpr("* EXCEPT (newest)", *columns)
 
 
 def metric_changes(predictions: DataFrame, metrics: Sequence[str] = TRACKED_METRICS) -> DataFrame:

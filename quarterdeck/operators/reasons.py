@@ -65,8 +65,33 @@ class Wording:
         return F.coalesce(*[F.when(metric == name, text) for name, text in known.items()], metric)
 
     def of_contributions(self, n: int = N_REASONS) -> Column:
-        """The words for the first ``n`` entries of ``contrib``."""
-        return F.transform(F.slice("contrib", 1, n), lambda entry: self.of(entry["metric"]))
+        """The words for the ``n`` largest entries of ``contrib``; ties keep their order."""
+        ranked = """sort_array(transform(coalesce(contrib, array()), (entry, place) ->
+            struct(-round(coalesce(entry.percent, 0), 9) AS smallness, place, entry.metric)
+        ))"""
+        return F.transform(F.slice(F.expr(ranked), 1, n), lambda entry: self.of(entry["metric"]))
+
+
+# Plain words for the published metrics, for callers who bring no wording of their own.
+PLAIN_WORDING = Wording(
+    labels={
+        "PB": "price against book value",
+        "PE": "price against earnings",
+        "BookValue": "book value",
+        "CapEx": "capital spending",
+        "TotalLiabilities": "total liabilities",
+        "RelativeReturn": "return against the market",
+        "ret_vol_q": "swings in the price",
+        "sum_volume": "shares traded in the quarter",
+        "avg_volume": "shares traded per day",
+        "vol_vol_q": "swings in the shares traded",
+        "dollar_vol_mean": "value traded per day",
+        "dollar_vol_sum": "value traded in the quarter",
+        "Turnover": "how often its shares change hands",
+        "NewsCount": "amount of news",
+        "NewsPosMinusNeg": "tone of the news",
+    }
+)
 
 
 def top_reasons(picks: DataFrame, wording: Wording, n: int = N_REASONS) -> DataFrame:

@@ -1,25 +1,42 @@
-"""Writing everything that the dashboard shows about a publication's picks."""
+"""Writing everything that the dashboard shows and answers about an existing publication."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
-from quarterdeck.operators import dashboard
-from quarterdeck.operators.reasons import Wording
+from quarterdeck.operators import chat, dashboard
+from quarterdeck.operators.reasons import PLAIN_WORDING, Wording
 from quarterdeck.runtime import materialize
 from quarterdeck.sources.csv_files import write_reports
+from quarterdeck.sources.files import require_unused
 from quarterdeck.sources.published import Publication
 
 
+@dataclass(frozen=True)
+class Dashboard:
+    """The written ``cards``, and the written ``answers`` if there were messages."""
+
+    cards: DataFrame
+    answers: DataFrame | None
+
+
 def write_dashboard(
     publication: Publication,
     folder: str,
-    wording: Wording = Wording(),
+    wording: Wording = PLAIN_WORDING,
     symbols: DataFrame | None = None,
     prices: DataFrame | None = None,
     headlines: DataFrame | None = None,
-) -> DataFrame:
-    """Write the picks' cards and whichever other tables the inputs allow; return the cards."""
+    messages: DataFrame | None = None,
+) -> Dashboard:
+    """Write the picks' cards and whichever other tables the inputs allow.
+
+    The publication is the only source of picks and reasons, and is left as it is. Answers are
+    written as JSON lines, since they hold lists, and all else as CSV.
+    """
+    require_unused(publication.spark, folder)
     picks = materialize(publication.read_picks())
     cards = materialize(dashboard.pick_cards(picks, wording, symbols, prices, headlines))
     tables = {"cards": cards}
@@ -29,5 +46,10 @@ def write_dashboard(
         tables["price_history"] = dashboard.price_history(dashboard.for_watchlist(prices, picks))
     if headlines is not None:
         tables["headline_feed"] = dashboard.headline_feed(dashboard.for_watchlist(headlines, picks))
+        tables["headline_digest"] = dashboard.headline_digest(headlines)
     write_reports(tables, folder)
-    return cards
+    if messages is None:
+        return Dashboard(cards, None)
+    answers = materialize(chat.full_answers(messages, picks, headlines, wording))
+    answers.write.json(f"{folder}/answers")
+    return Dashboard(cards, answers)

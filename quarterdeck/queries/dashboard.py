@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.functions.times import iso_utc
 from quarterdeck.operators import chat, dashboard
+from quarterdeck.plans.dashboard import write_dashboard
 from quarterdeck.plans.panel import labeller_headlines
 from quarterdeck.queries import inputs
 from quarterdeck.queries.publishing import select_picks
 from quarterdeck.runtime import materialize, scratch_path
 from quarterdeck.sources.csv_files import write_csv
-from quarterdeck.sources.files import exists
 from quarterdeck.sources.loaders import symbol_rows
-from quarterdeck.sources.tables import read_table, table_path
+from quarterdeck.sources.tables import read_table
 
 
 def _shown_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,15 @@ def _symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbol_rows(read_table(spark, data_dir, "listings"))
 
 
+def _optional_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame | None]:
+    """Company names, prices and headlines, or ``None`` for each that the data folder lacks."""
+    loaders = {"listings": _symbols, "price_bars": inputs.prices, "labelled_headlines": _shown_headlines}
+    return [
+        load(spark, data_dir) if inputs.has_table(spark, data_dir, table) else None
+        for table, load in loaders.items()
+    ]
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's last five trading years of closes and volumes."""
     return dashboard.price_history(inputs.prices(spark, data_dir))
@@ -50,17 +59,8 @@ def pick_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_pick_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A card for each published pick, from whichever of names, prices and headlines exist."""
-    optional = {
-        "listings": _symbols,
-        "price_bars": inputs.prices,
-        "labelled_headlines": _shown_headlines,
-    }
-    symbols, prices, headlines = (
-        load(spark, data_dir) if exists(spark, table_path(data_dir, table)) else None
-        for table, load in optional.items()
-    )
-    picks = inputs.published_picks(spark, data_dir)
-    return dashboard.pick_cards(picks, inputs.WORDING, symbols, prices, headlines)
+    picks = inputs.publication(spark, data_dir).read_picks()
+    return dashboard.pick_cards(picks, inputs.WORDING, *_optional_inputs(spark, data_dir))
 
 
 def ticker_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,14 @@ def answer_chat_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A long, short or neutral verdict for each message, with its reason and the news."""
     messages, picks = read_table(spark, data_dir, "chat_messages"), inputs.picks(spark, data_dir)
     return chat.answer_questions(messages, picks, _shown_headlines(spark, data_dir), inputs.WORDING)
+
+
+def publication_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a publication's worded cards, the news digest and a full answer to every message."""
+    return write_dashboard(
+        inputs.publication(spark, data_dir),
+        scratch_path(spark, "dashboard"),
+        inputs.WORDING,
+        *_optional_inputs(spark, data_dir),
+        read_table(spark, data_dir, "chat_messages"),
+    ).answers

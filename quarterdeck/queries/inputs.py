@@ -15,9 +15,10 @@ from quarterdeck.operators.scoring import ScoringQuarter
 from quarterdeck.plans.panel import build_news, build_panel, build_targets
 from quarterdeck.plans.publishing import explained_picks
 from quarterdeck.runtime import materialize, scratch_path, spread_out
+from quarterdeck.sources.files import exists
 from quarterdeck.sources.loaders import load_labelled_headlines, load_prices
 from quarterdeck.sources.published import Publication, RunSettings
-from quarterdeck.sources.tables import read_table, spread_payloads
+from quarterdeck.sources.tables import read_table, spread_payloads, table_path
 
 SEARCH_PLAN = SearchPlan(since="2006-01-01", until="2022-09-20")
 LABELLER = "alder"
@@ -31,6 +32,11 @@ WORDING = Wording(
 )
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has an optional table."""
+    return exists(spark, table_path(data_dir, name))
+
+
 def facts_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw filings and the raw daily bars."""
     return read_table(spark, data_dir, "filing_facts"), read_table(spark, data_dir, "price_bars")
@@ -72,8 +78,9 @@ def targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel with all 63 features."""
-    return build_panel(*facts_and_prices(spark, data_dir), news(spark, data_dir))
+    """The panel with all 63 features. Without labelled headlines, its news features are null."""
+    counts = news(spark, data_dir) if has_table(spark, data_dir, "labelled_headlines") else None
+    return build_panel(*facts_and_prices(spark, data_dir), counts)
 
 
 def panel_without_news(
@@ -109,10 +116,16 @@ def picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained_picks(latest_quarter(spark, data_dir), saved_model(spark, data_dir))
 
 
-def published_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same picks, published as a document and read back as the dashboard reads them."""
+def new_publication(spark: SparkSession, data_dir: str) -> Publication:
+    """The same picks, published as a document in a folder of their own."""
     scoring = latest_quarter(spark, data_dir)
-    publication = Publication(spark, scratch_path(spark, "published"))
+    published = Publication(spark, scratch_path(spark, "published"))
     chosen = explained_picks(scoring, saved_model(spark, data_dir))
-    publication.write_picks(chosen, scoring.quarter, saved_model_run())
-    return publication.read_picks()
+    published.write_picks(chosen, scoring.quarter, saved_model_run())
+    return published
+
+
+def publication(spark: SparkSession, data_dir: str) -> Publication:
+    """The publication in the data folder's ``published``, or else a new one."""
+    existing = Publication(spark, f"{data_dir}/published")
+    return existing if existing.has_picks() else new_publication(spark, data_dir)

@@ -60,7 +60,8 @@ def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_picks_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the picks as one JSON document, and read it back with a row per contribution."""
-    rows = reasons.contribution_rows(inputs.published_picks(spark, data_dir), keep_empty=True)
+    picks = inputs.new_publication(spark, data_dir).read_picks()
+    rows = reasons.contribution_rows(picks, keep_empty=True)
     place = ("side", "pick_rank", "contrib_rank")
     return rows.select(*place, "quarter", "ticker", "canonical_ticker", "prob", "metric", "percent")
 

@@ -84,8 +84,14 @@ class Publication:
         }
         self._write_json("picks.json", document)
 
+    def has_picks(self) -> bool:
+        """Whether the folder holds a picks document."""
+        return has_data(self.spark, f"{self.folder}/picks.json")
+
     def read_picks(self) -> DataFrame:
         """One row per published pick, with ``contrib`` and the ticker's canonical spelling."""
+        if not self.has_picks():
+            raise FileNotFoundError(f"{self.folder} holds no picks.json")
         document = self.spark.read.json(f"{self.folder}/picks.json", PICKS_SCHEMA, multiLine=True)
         sides = "stack(2, 'long', longs, 'short', shorts) AS (side, picks)"
         lists = document.selectExpr("quarter", sides)

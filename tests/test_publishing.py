@@ -23,6 +23,7 @@ REPORTS = (
     publishing.run_metadata,
     dashboard.dashboard_pick_cards,
     dashboard.answer_chat_questions,
+    dashboard.publication_to_answers,
 )
 
 
@@ -132,6 +133,41 @@ def test_answers(results, select, reasons, digests):
     assert_rows(results["answer_chat_questions"], expected)
 
 
+def test_full_answers(results, select, reasons, digests):
+    brief = {row["message_id"]: row for row in records(results["answer_chat_questions"])}
+    picks = set(by_hand.pick(select("FROM select_picks"), "side ticker pick_rank"))
+    answers = records(results["publication_to_answers"])
+    shared = "message_id ticker verdict n_positive n_negative n_neutral"
+    assert sorted(by_hand.pick(answers, shared)) == sorted(by_hand.pick(brief.values(), shared))
+    for row in answers:
+        pick, newest = (row["verdict"], row["published_ticker"], row["pick_rank"]), row["newest"] or []
+        assert pick in picks if row["verdict"] in ("long", "short") else pick[1:] == (None, None)
+        assert row["reasons"] == reasons.get(row["published_ticker"])
+        digest = digests.get(row["ticker"], {})
+        shown = [(digest.get(f"{n}_title"), digest.get(f"{n}_ts")) for n in ("newest", "second")]
+        assert by_hand.pick(newest, "title day") == [(title, ts.date()) for title, ts in shown if ts]
+        named = [pick[1] or row["ticker"] or "", *(row["reasons"] or []), *(n["title"] for n in newest)]
+        assert row["answer"] and all(part in row["answer"] for part in named)
+
+
+@pytest.mark.end_to_end
+def test_cards_need_nothing_but_an_existing_publication(spark, tmp_path):
+    (tmp_path / "published").mkdir()
+    (tmp_path / "published/picks.json").write_text('{"longs": [{"ticker": "AA", "prob": 0.5}]}')
+    expected = ("long", 1, "AA", 0.5, "", None, None, None, 0, None, None, None)
+    assert_rows(dashboard.dashboard_pick_cards(spark, str(tmp_path)), [expected])
+    with pytest.raises(FileNotFoundError, match="no picks"):
+        Publication(spark, str(tmp_path)).read_picks()
+
+
+@pytest.mark.end_to_end
+def test_cards_are_scored_without_names_and_headlines(spark, tiny_data, tmp_path):
+    for name in ("filing_facts", "price_bars", "saved_trees"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{tiny_data}/{name}.parquet")
+    cards = dashboard.dashboard_pick_cards(spark, str(tmp_path)).collect()
+    assert cards and all(card.main_reason and card.n_positive is None for card in cards)
+
+
 def test_empty_lists_are_published_as_empty(spark, table, tmp_path):
     picks = table(
         [("short", 1, "a/b", 0.25, []), ("long", 1, "OLD", 0.9, [])],
@@ -148,9 +184,10 @@ def test_empty_lists_are_published_as_empty(spark, table, tmp_path):
 
 
 @pytest.mark.end_to_end
-def test_training_publishes_four_files_that_agree(spark, tiny_data, tmp_path):
+def test_a_rerun_replaces_four_files_that_agree(spark, tiny_data, tmp_path):
     headlines = read_table(spark, tiny_data, "labelled_headlines")
     raw = (*inputs.facts_and_prices(spark, tiny_data), headlines)
+    train_and_publish(*raw, str(tmp_path), quarter=date(2021, 12, 31), params={"n_trees": 1})
     scored = train_and_publish(
         *raw, str(tmp_path), top_k=2, labeller="birch", params={"n_trees": 3}
     )
