@@ -54,11 +54,6 @@ def rows_without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
-def bound_to(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often a lambda in ``body`` reads it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def stored(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Write a large step as Parquet, by default in the shared folder, and read it from there."""
     path = path or scratch_path(rows.sparkSession, name)

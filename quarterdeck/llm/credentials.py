@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.corpus import bound_to, keyed_rows, keyed_texts, stored
+from quarterdeck.functions.columns import bound_to
+from quarterdeck.llm.corpus import keyed_rows, keyed_texts, stored
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
 

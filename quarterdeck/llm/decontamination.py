@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.corpus import bound_to, rows_without, whole_text
+from quarterdeck.functions.columns import bound_to
+from quarterdeck.llm.corpus import rows_without, whole_text
 from quarterdeck.llm.positional_index import PositionalIndex, words_of
 from quarterdeck.operators.skew import fits_broadcast, lookup_join
 from quarterdeck.runtime import materialize

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.corpus import bound_to, ids_and_texts, whole_text
+from quarterdeck.functions.columns import bound_to
+from quarterdeck.llm.corpus import ids_and_texts, whole_text
 from quarterdeck.operators.skew import is_drawn
 from quarterdeck.runtime import materialize
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable
 
 import pytest
@@ -22,9 +21,3 @@ def corpus(table) -> Callable[[Iterable[tuple]], DataFrame]:
         return documents.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS})
 
     return build
-
-
-@pytest.fixture(scope="session")
-def medium_data() -> str:
-    """A data folder with ten thousand documents, enough to learn the insults of every language."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
