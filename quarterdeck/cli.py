@@ -122,7 +122,11 @@ def classify(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set aside the lines of the raw inputs that loading would drop or blank."""
-    paths = {"filing_facts": args.facts, "price_bars": args.prices, "labelled_headlines": args.sentiment}
+    paths = {
+        "filing_facts": args.facts,
+        "price_bars": args.prices,
+        "labelled_headlines": args.sentiment,
+    }
     raw_inputs = {name: open_input(spark, path) for name, path in paths.items() if path}
     quarantine_inputs(raw_inputs, args.out)
     return read_csv(spark, f"{args.out}/line_counts")

@@ -20,7 +20,8 @@ _OPTIONS = {
 # A tag inside one of the item tags. The group holds all since that one, or since the last match.
 _ITEM_TAG = f"(?:{'|'.join(_ITEM_TAGS)})"
 _TEXT = r"(?:[^<]++|(?><!\[CDATA\[.*?]]>)|(?><!--.*?-->))*+"
-_INNER_TAG = rf"(?s)((?:<{_ITEM_TAG}(?:\s[^>]*+)?+(?<!/)>|\G(?!\A)){_TEXT})<(?!/{_ITEM_TAG}\s*>)[^>]*+>"
+_OPENING = rf"<{_ITEM_TAG}(?:\s[^>]*+)?+(?<!/)>"
+_INNER_TAG = rf"(?s)((?:{_OPENING}|\G(?!\A)){_TEXT})<(?!/{_ITEM_TAG}\s*>)[^>]*+>"
 
 _ENDS_WITH_ITS_ROOT = r"(?s)\A(?:[^<]|<[?!])*+<rss[\s>](?>.*?</rss>)[ \t\r\n]*+\z"
 _LAST_BRACKET = r"(?s)>(?:[ \t\r\n]|(?><!--.*?-->)|(?><\?.*?\?>))*+\z"
@@ -41,7 +42,8 @@ def _items_of(feed: Column) -> Column:
         return F.struct(*[F.get(item[tag], 0).alias(tag) for tag in _ITEM_TAGS])
 
     lists = F.concat(F.coalesce(feed["channel"]["item"], F.array()), F.array(feed["item"]))
-    return F.when(feed["_broken"].isNull(), F.transform(F.flatten(F.array_compact(lists)), first_texts))
+    items = F.transform(F.flatten(F.array_compact(lists)), first_texts)
+    return F.when(feed["_broken"].isNull(), items)
 
 
 def rss_items(document: Column) -> Column:

@@ -1,8 +1,8 @@
 """Scoring and explaining with boosted trees that are stored as a table.
 
 The table has ``tree_id``, ``weight`` and ``nodes``: one whole binary tree per row, root first.
-Margins and Shapley values add up over trees, so the model is checked, broadcast and applied to Arrow
-batches of the array column ``features`` one bounded block of trees at a time.
+Margins and Shapley values add up over trees, so the model is checked, broadcast and applied to
+Arrow batches of the array column ``features`` one bounded block of trees at a time.
 """
 
 import math
@@ -179,7 +179,7 @@ class TreeEnsemble:
     def _with_total(
         self, rows: DataFrame, name: str, share_of: Callable[[list[Leaf]], Column], addition: str
     ) -> DataFrame:
-        """Add up the blocks' shares, storing the total between blocks so that each can be let go."""
+        """Add up the blocks' shares. Storing the total between blocks lets each be dropped."""
         rows = rows.withColumn(name, share_of(self._block(0)))
         for block in range(1, self._n_blocks):
             rows = materialize(rows).withColumn("_share", share_of(self._block(block)))

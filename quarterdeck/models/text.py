@@ -112,7 +112,8 @@ def load_transformer(
     2 GB, are broadcast, and one executor tries the model before it is returned.
     """
     stored = spark.read.format("binaryFile").load([f"{folder}/{name}" for name in _MODEL_FILES])
-    files = {name: bytes(data) for name, data in stored.select("_metadata.file_name", "content").collect()}
+    contents = stored.select("_metadata.file_name", "content").collect()
+    files = {name: bytes(content) for name, content in contents}
     labels = json.loads(files["config.json"])["id2label"]
     classes = [labels[str(i)] for i in range(len(labels))]
     load = partial(_onnx_scorer, spark.sparkContext.broadcast(files), max_tokens)
@@ -179,10 +180,10 @@ def classify_titles(
     top_score = F.array_max(scores)
     top = F.array_position(scores, top_score).cast("int")
     meaning = F.element_at(string_array(meanings), top)
-    verdict = {
-        f"p_{sentiment}": sum((scores[i] for i, it in enumerate(meanings) if it == sentiment), F.lit(0.0))
-        for sentiment in SENTIMENTS
-    } | {
+    verdict = {f"p_{sentiment}": F.lit(0.0) for sentiment in SENTIMENTS}
+    for place, sentiment in enumerate(meanings):
+        verdict[f"p_{sentiment}"] += scores[place]
+    verdict |= {
         "sentiment": meaning,
         "top_class": F.element_at(names, top),
         "top_score": top_score,
@@ -195,6 +196,7 @@ def classify_titles(
             "binary_label": F.upper(meaning),
             "binary_score": top_score,
         }
-    texts = headlines.select(F.struct("*").alias("row"), _model_text("title", max_tokens).alias("text"))
+    shortened = _model_text("title", max_tokens).alias("text")
+    texts = headlines.select(F.struct("*").alias("row"), shortened)
     scored = model.with_probabilities(texts).select("row.*", "probabilities")
     return scored.withColumns(verdict).drop("probabilities")

@@ -21,7 +21,8 @@ def _label_pairs(headlines: DataFrame) -> DataFrame:
     # Stories with the same verdicts are counted together before any pair is formed.
     patterns = labels.groupBy(*STORY_KEY).agg(verdicts).groupBy("verdicts").count()
     firsts = patterns.selectExpr("*", "posexplode(verdicts) AS (place, a)")
-    return firsts.selectExpr("count", "a", "explode(slice(verdicts, place + 2, size(verdicts))) AS b")
+    later = "slice(verdicts, place + 2, size(verdicts))"
+    return firsts.selectExpr("count", "a", f"explode({later}) AS b")
 
 
 def labeller_agreement(headlines: DataFrame) -> DataFrame:

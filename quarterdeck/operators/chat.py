@@ -61,8 +61,8 @@ def ticker_mentions(messages: DataFrame) -> DataFrame:
 
 def _answer_text() -> Column:
     """The verdict, the reasons and the news as sentences, leaving out what is not known."""
-    name = F.coalesce("published_ticker", "ticker")
-    openings = [F.when(F.col("verdict") == v, F.format_string(text, name)) for v, text in _OPENINGS.items()]
+    name, verdict = F.coalesce("published_ticker", "ticker"), F.col("verdict")
+    openings = [F.when(verdict == it, F.format_string(_OPENINGS[it], name)) for it in _OPENINGS]
     reasons = F.format_string("What weighs most: %s.", F.array_join("reasons", "; "))
     tone = F.format_string("Its headlines: %d positive, %d negative and %d neutral.", *_TONE)
     titles = F.format_string('The newest: "%s".', F.array_join("newest.title", '" and "'))

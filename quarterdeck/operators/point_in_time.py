@@ -51,11 +51,11 @@ def point_in_time_fundamentals(
     versions = materialize(last_per_key(filings, [*FACT_KEY, "known_from"], ["filed", "line_no"]))
     spans = F.collect_list(F.struct("known_from", "known_until", "known")).alias("spans")
     histories = _known_spans(versions).groupBy("ticker", "measure").agg(spans)
-    current = "filter(spans, s -> s.known_from <= quarter AND (quarter < s.known_until) IS NOT false)"
+    is_current = "span -> span.known_from <= quarter AND (quarter < span.known_until) IS NOT false"
     return (
         _panel_cells(versions, list(measures.values()))
         .join(histories, ["ticker", "measure"], "left")
-        .selectExpr(*_CELL_KEY, "panel", f"array_max({current}.known) AS known")
+        .selectExpr(*_CELL_KEY, "panel", f"array_max(filter(spans, {is_current}).known) AS known")
         .selectExpr(
             *_CELL_KEY,
             *[f"panel.{name} AS panel_{name}" for name in ("val", "filed")],

@@ -33,7 +33,7 @@ class ColumnCheck:
     complaint: str = "unreadable"
 
     def finding(self, header: Header) -> Column:
-        """The value's ``column_name``, ``problem`` and ``raw_value``; the problem is null if none."""
+        """The value's ``column_name``, its ``problem`` if any, and the ``raw_value``."""
         value = header.required(*self.names)
         problem = F.when(F.isnull(clean_text(value)), "blank")
         problem = problem.when(F.isnull(self.read(value)), self.complaint)

@@ -98,13 +98,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, however the keys of ``rows`` lean.
 
-    A table that measures small is broadcast. Otherwise both sides are shuffled; the rows of a hot
-    key are then dealt over several tasks by ``row_id``, and only that key's table row is repeated.
-    ``how`` is an inner, left, semi or anti join.
+    A table that measures small is broadcast, and a larger one gets a ``salted_join``. ``how`` is an
+    inner, left, semi or anti join.
     """
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, row_id=row_id)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, row_id: ColumnOrName
+) -> DataFrame:
+    """``lookup_join`` by a shuffle, for a table that grows with the rows. Reads ``rows`` twice.
+
+    The rows of a hot key are dealt over several tasks by ``row_id``, and only that key's table row
+    is repeated.
+    """
     hot = find_hot_groups(rows, keys, row_id)
     if hot is None:
         return rows.join(table, list(keys), how)

@@ -30,11 +30,12 @@ def quarantine_inputs(raw_inputs: Mapping[str, DataFrame], folder: str) -> DataF
         raw, table_name = raw_inputs[name], F.lit(name).alias("table_name")
         lines = write_table(faulty_lines(raw, CHECKS[name]), f"{folder}/lines/{name}")
         n_read, n_dropped = F.lit(raw.count()).cast("long"), F.count_if("row_dropped")
-        counts = n_read.alias("n_read"), (n_read - n_dropped).alias("n_kept"), n_dropped.alias("n_dropped")
-        return faulty_values(lines).select(table_name, "*"), lines.select(table_name, *counts)
+        counts = lines.select(table_name, n_read, n_read - n_dropped, n_dropped)
+        named = counts.toDF("table_name", "n_read", "n_kept", "n_dropped")
+        return faulty_values(lines).select(table_name, "*"), named
 
     checked = in_parallel(spark, check, raw_inputs)
     values, line_counts = (reduce(DataFrame.union, parts) for parts in zip(*checked))
-    problems = values.groupBy("table_name", "column_name", "problem").agg(F.count("*").alias("n_values"))
+    problems = values.groupBy("table_name", "column_name", "problem").count()
     write_reports({"line_counts": line_counts, "problem_counts": problems}, folder)
     return values

@@ -26,7 +26,11 @@ def _symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _optional_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame | None]:
     """Company names, prices and headlines, or ``None`` for each that the data folder lacks."""
-    loaders = {"listings": _symbols, "price_bars": inputs.prices, "labelled_headlines": _shown_headlines}
+    loaders = {
+        "listings": _symbols,
+        "price_bars": inputs.prices,
+        "labelled_headlines": _shown_headlines,
+    }
     return [
         load(spark, data_dir) if inputs.has_table(spark, data_dir, table) else None
         for table, load in loaders.items()

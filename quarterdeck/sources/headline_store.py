@@ -93,7 +93,8 @@ class HeadlineStore:
             rows = self.read().where(F.col("_metadata.file_name").isin(names))
             keys = rows.select(*_file_of_row(), *STORY_KEY, clean_ticker("ticker").alias("ticker"))
             keys.write.parquet(keys_path, "append")
-            small_table(self.spark, files, _FILE_SCHEMA).coalesce(1).write.parquet(seen_path, "append")
+            seen = small_table(self.spark, files, _FILE_SCHEMA)
+            seen.coalesce(1).write.parquet(seen_path, "append")
         keys = self._parquet(keys_path, f"{_FILE_SCHEMA}, title string, url string, ticker string")
         return lookup_join(keys, present, _FILE_KEY, "left_semi", row_id="url").drop(*_FILE_KEY)
 
@@ -109,8 +110,9 @@ class HeadlineStore:
             entries.write.parquet(self.ledger_path, "append")
 
     def report_failures(self, failures: DataFrame) -> None:
-        """Add ``failed_requests`` to the log of that name, except those that it already tells of."""
-        path, failure = f"{self.folder}/failed_requests", F.struct(*failures.columns).alias("failure")
+        """Add ``failed_requests`` to the log of that name, except those that it has already."""
+        path = f"{self.folder}/failed_requests"
+        failure = F.struct(*failures.columns).alias("failure")
         known = self._csv(path, _FAILURE_SCHEMA).select(failure)
         new = materialize(failures.select(failure).join(known, "failure", "left_anti"))
         if not (has_data(self.spark, path) and new.isEmpty()):

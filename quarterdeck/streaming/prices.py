@@ -54,8 +54,8 @@ def refresh_stream(raw_prices: DataFrame, folder: str, every: str | None = None)
         bars = lookup_join(same_quarters, touched, QUARTER_KEY, "left_semi", row_id="line_no")
 
         quarterly.recover()
-        tickers = touched.select("ticker").distinct()
-        histories = lookup_join(quarterly.read(), tickers, ["ticker"], "left_semi", row_id="quarter")
+        stored, tickers = quarterly.read(), touched.select("ticker").distinct()
+        histories = lookup_join(stored, tickers, ["ticker"], "left_semi", row_id="quarter")
         quarterly.update(_changed_quarters(histories, summarise_quarters(bars)), _against_market)
 
     return for_each_batch(raw_prices, refresh, folder, every)
@@ -69,8 +69,8 @@ def _store_daily(arrived: DataFrame, folder: str, batch_id: int) -> DataFrame:
     spark, is_touched = arrived.sparkSession, in_quarters_of(arrived)
     if batch_id > 0:
         earlier = read_batches(spark, folder, through=batch_id - 1).where(is_touched)
-        ids = arrived.select("line_no").distinct()
-        repeated = lookup_join(earlier.select("line_no"), ids, ["line_no"], "left_semi", row_id="line_no")
+        old_ids, new_ids = earlier.select("line_no"), arrived.select("line_no").distinct()
+        repeated = lookup_join(old_ids, new_ids, ["line_no"], "left_semi", row_id="line_no")
         arrived = lookup_join(arrived, repeated.distinct(), ["line_no"], "left_anti", row_id="ts")
     write_batch(arrived.sortWithinPartitions("quarter"), folder, batch_id)
     return read_batches(spark, folder, through=batch_id).where(is_touched)

@@ -70,12 +70,13 @@ def test_answers_from_a_publication_in_the_callers_words(spark, tmp_path):
     # The picks and the chat messages are made up for the test.
     shares = [("PE", 10), ("PB", 30), ("CapEx", 10.0000000001), ("Turnover", 5)]
     contrib = [{"metric": metric, "percent": percent} for metric, percent in shares]
-    (tmp_path / "picks.json").write_text(json.dumps({"shorts": [{"ticker": "AB-C", "contrib": contrib}]}))
+    picks = {"shorts": [{"ticker": "AB-C", "contrib": contrib}]}
+    (tmp_path / "picks.json").write_text(json.dumps(picks))
     (tmp_path / "asked.csv").write_text("body\nDo you recommend ab.c?\n")
     (tmp_path / "words.json").write_text('{"phrases": {"PB": "dear"}}')
     options = {"published": tmp_path, "messages": tmp_path / "asked.csv"}
     run("dashboard", wording=tmp_path / "words.json", out=tmp_path / "own", **options)
     run("dashboard", out=tmp_path / "plain", **options)
-    own, plain = (spark.read.json(f"{tmp_path}/{name}/answers").first() for name in ("own", "plain"))
+    own, plain = (spark.read.json(f"{tmp_path}/{it}/answers").first() for it in ("own", "plain"))
     assert (own.verdict, own.reasons) == ("short", ["dear", "PE", "CapEx"])
     assert plain.answer.startswith("AB-C is on the short list") and "book value" in plain.answer

@@ -120,7 +120,8 @@ def test_appending_twice_adds_nothing(table, listings, store, as_if_large):
     files = sorted(store.read().inputFiles())
     assert collect_new(listings, payloads, PLAN, store).isEmpty()
     assert sorted(store.read().inputFiles()) == files
-    assert store.ledger().count() == read_csv(store.spark, f"{store.folder}/failed_requests").count() == 1
+    assert store.ledger().count() == 1
+    assert read_csv(store.spark, f"{store.folder}/failed_requests").count() == 1
     assert_rows(store.read(), [*stored, ("AA", FEBRUARY, "Known", "https://a.example/1")])
 
 

@@ -140,13 +140,14 @@ def test_full_answers(results, select, reasons, digests):
     shared = "message_id ticker verdict n_positive n_negative n_neutral"
     assert sorted(by_hand.pick(answers, shared)) == sorted(by_hand.pick(brief.values(), shared))
     for row in answers:
-        pick, newest = (row["verdict"], row["published_ticker"], row["pick_rank"]), row["newest"] or []
+        pick = row["verdict"], row["published_ticker"], row["pick_rank"]
         assert pick in picks if row["verdict"] in ("long", "short") else pick[1:] == (None, None)
         assert row["reasons"] == reasons.get(row["published_ticker"])
         digest = digests.get(row["ticker"], {})
         shown = [(digest.get(f"{n}_title"), digest.get(f"{n}_ts")) for n in ("newest", "second")]
-        assert by_hand.pick(newest, "title day") == [(title, ts.date()) for title, ts in shown if ts]
-        named = [pick[1] or row["ticker"] or "", *(row["reasons"] or []), *(n["title"] for n in newest)]
+        newest = by_hand.pick(row["newest"] or [], "title day")
+        assert newest == [(title, ts.date()) for title, ts in shown if ts]
+        named = [pick[1] or row["ticker"] or "", *(row["reasons"] or []), *dict(newest)]
         assert row["answer"] and all(part in row["answer"] for part in named)
 
 
