@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.operators.skew import is_drawn, lookup_join
+from quarterdeck.operators.skew import is_drawn, lookup_join, salted_join
 from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROU
         parents = stars.groupBy(F.col("node").alias("root")).agg(
             F.min("root").alias("above"), (F.min("root") < F.max("root")).alias("is_torn")
         )
-        lifted = materialize(lookup_join(stars, parents, ["root"], "left", row_id="node"))
+        lifted = materialize(salted_join(stars, parents, ["root"], "left", row_id="node"))
         if lifted.where("above IS NOT NULL").isEmpty() and parents.where("is_torn").isEmpty():
             return stars.distinct()
         links = lifted.select("node", F.coalesce("above", "root").alias("root"))

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import AT_WHITE_SPACE, owners, split_words, vocabulary_of
 from quarterdeck.operators.skew import is_drawn, lookup_join
-from quarterdeck.runtime import scratch_path, ship_with_tasks
+from quarterdeck.runtime import materialize, scratch_path, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
+_SIEVE_WORDS = 2**19
+
 State = TypeVar("State")
 
 
@@ -49,9 +51,23 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 def rows_without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``row_key`` is not in ``unwanted``."""
-    keys = unwanted.select("row_key").distinct()
-    kept = lookup_join(keyed_rows(documents), keys, ["row_key"], "left_anti", row_id="row_key")
-    return kept.select("row.*")
+    keys = materialize(unwanted.select("row_key").distinct())
+    suspects, others = sieve(keyed_rows(documents), keys, "row_key")
+    return suspects.join(keys, "row_key", "left_anti").union(others).select("row.*")
+
+
+def sieve(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``table``, and those whose key surely is not.
+
+    Only the former need to be shuffled for a join. The sieve is a broadcast bitmap of a fixed size,
+    so a larger table lets more rows through but never loses one.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = materialize(table.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    passes = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
 
 
 def stored(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -62,7 +78,7 @@ def stored(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable[[], State]:
-    """A function for tasks that builds a cache at first use and keeps it for the worker's next task."""
+    """A function for tasks that builds a cache at first use and keeps it in their worker."""
     shelf = spark.sparkContext.broadcast([])
 
     def cached() -> State:
@@ -96,7 +112,7 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Ta
         .limit(max_rows)
         .toArrow()
     )
-    return sample.filter(_is_novel(sample["text"].combine_chunks(), sample["label"].combine_chunks()))
+    return sample.filter(_is_novel(*(column.combine_chunks() for column in sample.columns)))
 
 
 def _is_novel(texts: pa.Array, labels: pa.Array) -> np.ndarray:
@@ -104,7 +120,8 @@ def _is_novel(texts: pa.Array, labels: pa.Array) -> np.ndarray:
     words, bounds = split_words(texts, AT_WHITE_SPACE)
     text, places = owners(bounds), vocabulary_of(words)[1]
     runs = vocabulary_of(labels)[1][text].astype(np.int64)
+    position, last_of_text = np.arange(len(text)), bounds[text + 1] - 1
     for ahead in range(5):
-        runs = runs * 1_000_003 + places[np.minimum(np.arange(len(text)) + ahead, bounds[text + 1] - 1)]
+        runs = runs * 1_000_003 + places[np.minimum(position + ahead, last_of_text)]
     _, first_use, run = np.unique(runs, return_index=True, return_inverse=True)
     return 2 * np.bincount(text, text[first_use][run] == text, len(texts)) >= np.diff(bounds)

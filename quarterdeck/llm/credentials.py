@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import bound_to
-from quarterdeck.llm.corpus import keyed_rows, keyed_texts, stored
+from quarterdeck.llm.corpus import keyed_rows, keyed_texts, sieve, stored
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
 
@@ -43,9 +43,14 @@ _SIGNS = (":", "=")
 _SCHEME = ("://",)
 _LOOSE_VALUE = r"""[^\s"',;&]"""
 _ASSIGNED = _assignment("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]")
-_PASSPHRASE = _assignment(r"pass(?:word|wd|phrase)|\bpass|pwd|secret|(?:secret|account)_?key", _LOOSE_VALUE)
-_ACCOUNT = _assignment(r"user(?:_?name|_?id)?|login|\buid|(?:client|app|key|account)_?(?:s?id|name)", _LOOSE_VALUE)
+_SECRET_NAMES = r"pass(?:word|wd|phrase)|\bpass|pwd|secret|(?:secret|account)_?key"
+_ACCOUNT_NAMES = r"user(?:_?name|_?id)?|login|\buid|(?:client|app|key|account)_?(?:s?id|name)"
+_PASSPHRASE = _assignment(_SECRET_NAMES, _LOOSE_VALUE)
+_ACCOUNT = _assignment(_ACCOUNT_NAMES, _LOOSE_VALUE)
 _HOST = _assignment("host(?:name)?|server|endpoint", "[A-Za-z0-9.:/-]")
+_URL_PASSWORD = r"://[^\s/:@]+:([^\s/@]+)(?=@)"
+_URL_ACCOUNT = r"://([^\s/:@]+)(?=:[^\s/@]+@)"
+_URL_HOST = r"://(?:[^\s/@]+@)?([\w.-]+(?::\d+)?)"
 _OPAQUE = r"[A-Za-z0-9+/]{32,}={0,2}"
 _SCOPE_BREAK = r"\n[\x20\t\r]*(?:\n|\[[^\]\n]{1,80}\])"
 
@@ -55,12 +60,12 @@ PARTS = (
     Part("access", "identifier", True, "AKIA[A-Z0-9]+", min_length=16, clues=("AKIA",)),
     Part("hex", "secret", True, "[0-9a-f]{32,}"),
     Part("passphrase", "secret", False, _PASSPHRASE, group=2, min_length=4, clues=_SIGNS),
-    Part("url_password", "secret", False, r"://[^\s/:@]+:([^\s/@]+)(?=@)", group=1, clues=_SCHEME),
+    Part("url_password", "secret", False, _URL_PASSWORD, group=1, clues=_SCHEME),
     Part("opaque", "secret", False, _OPAQUE),
     Part("account", "identifier", False, _ACCOUNT, group=2, clues=_SIGNS),
-    Part("url_account", "identifier", False, r"://([^\s/:@]+)(?=:[^\s/@]+@)", group=1, clues=_SCHEME),
+    Part("url_account", "identifier", False, _URL_ACCOUNT, group=1, clues=_SCHEME),
     Part("host", "endpoint", False, _HOST, group=2, clues=_SIGNS),
-    Part("url_host", "endpoint", False, r"://(?:[^\s/@]+@)?([\w.-]+(?::\d+)?)", group=1, clues=_SCHEME),
+    Part("url_host", "endpoint", False, _URL_HOST, group=1, clues=_SCHEME),
 )
 STRONG_KINDS = tuple(part.kind for part in PARTS if part.is_strong)
 
@@ -90,7 +95,7 @@ def _of_part(attribute: str) -> Column:
 
 
 def _located(scanned: DataFrame) -> DataFrame:
-    """One row for each part, with its span and scope. A weak part inside another part is dropped."""
+    """One row for each part, with its span and scope. A weak part inside another is dropped."""
     kinds = scanned.select("row_key", F.posexplode("matches").alias("rank", "found"))
     kinds = kinds.where("found IS NOT NULL").distinct()
     matches = kinds.select("row_key", "rank", F.posexplode("found").alias("number", "lengths"))
@@ -106,7 +111,8 @@ def _located(scanned: DataFrame) -> DataFrame:
     before = before.rowsBetween(Window.unboundedPreceding, -1)
     is_break = F.col("role") == _BREAK.role
     covered_to = F.coalesce(F.max(F.when(~is_break, F.col("end"))).over(before), F.lit(0))
-    placed = spans.withColumns({"scope": F.count_if(is_break).over(before), "covered_to": covered_to})
+    scope = F.count_if(is_break).over(before)
+    placed = spans.withColumns({"scope": scope, "covered_to": covered_to})
     return placed.where(~is_break).where("is_strong OR end > covered_to").drop("covered_to")
 
 
@@ -147,7 +153,7 @@ def _scan(documents: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
 
 
 def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
-    """``doc_id`` and its ``spans``: ``start``, ``end`` (code points, exclusive), ``kind``, ``role``.
+    """``doc_id`` and its ``spans``: start, end (code points, exclusive), kind and role.
 
     Strong parts are always reported. A weak secret needs an identifier or an endpoint within
     ``reach`` characters in its scope, and a weak identifier or endpoint needs a secret. A null or
@@ -160,30 +166,38 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     """The text with each run of overlapping or touching spans replaced by ``mask``."""
-
-    # In UTF-32 a piece is found without counting from the start of the text. Every piece is decoded
-    # behind a space, or a byte-order mark at its start would be lost.
-    def piece(units: Column, gap: Column) -> Column:
-        inside = F.substr(units, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
-        return F.substr(F.decode(F.concat(F.encode(F.lit(" "), "UTF-32"), inside), "UTF-32"), F.lit(2))
-
-    # With starts and ends sorted apart, text is left only where the nth end precedes the next start.
+    # With starts and ends sorted apart, text is left only where an end precedes the next start.
     gaps = F.arrays_zip(
         F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("start"),
         F.array_append(F.sort_array(spans["start"]), F.length(text).cast("long")).alias("end"),
     )
     gaps = F.filter(gaps, lambda gap, at: (gap["start"] < gap["end"]) | at.isin(0, F.size(spans)))
-    pieces = bound_to(F.encode(text, "UTF-32"), lambda units: F.transform(gaps, lambda gap: piece(units, gap)))
-    return F.array_join(pieces, mask)
+
+    def pieces(units: Column) -> Column:
+        """In UTF-32 a piece is found without counting from the start of the text."""
+
+        def piece(gap: Column) -> Column:
+            inside = F.substr(units, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
+            # Without a space before it, a byte-order mark would be lost in decoding.
+            spaced = F.concat(F.encode(F.lit(" "), "UTF-32"), inside)
+            return F.substr(F.decode(spaced, "UTF-32"), F.lit(2))
+
+        return F.transform(gaps, piece)
+
+    return F.array_join(bound_to(F.encode(text, "UTF-32"), pieces), mask)
 
 
-def redact_credentials(documents: DataFrame, mask: str = "[REDACTED]", reach: int = 200) -> DataFrame:
-    """All documents with all their columns, and ``mask`` in place of what ``find_credentials`` finds.
+def redact_credentials(
+    documents: DataFrame, mask: str = "[REDACTED]", reach: int = 200
+) -> DataFrame:
+    """All documents with all their columns, and ``mask`` in place of each finding.
 
-    A text without findings stays as it is, a null one too.
+    A text in which ``find_credentials`` finds nothing stays as it is, a null one too.
     """
-    spans = _scan(documents, reach)[1]
-    rows = lookup_join(keyed_rows(documents), spans, ["row_key"], "left", row_id="row_key")
+    spans = materialize(_scan(documents, reach)[1])
+    suspects, others = sieve(keyed_rows(documents), spans, "row_key")
     text = F.col("row.text")
     masked = F.when(F.isnull("spans"), text).otherwise(_masked(text, F.col("spans"), mask))
-    return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    marked = suspects.join(spans, "row_key", "left")
+    redacted = marked.select(F.col("row").withField("text", masked))
+    return others.select("row").union(redacted).select("row.*")

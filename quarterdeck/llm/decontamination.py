@@ -29,7 +29,8 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _words_hit(matches: DataFrame) -> DataFrame:
     """By document, the number of words that lie in any match."""
-    before = Window.partitionBy("row_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("row_key").orderBy("start")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     added = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(before)), F.lit(0))
     return matches.withColumn("added", added).groupBy("row_key").agg(F.sum("added").alias("n_hit"))
 

@@ -80,10 +80,11 @@ class LanguageModel:
         sums = _sum_rows(table, places.astype(np.intp), owners(bounds), len(texts))
         chances = _softmax(sums[:, :-1] / np.maximum(sums[:, -1:], 1) @ self.weights)
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        language = np.where(has_letter, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
-        is_known = language != UNDETERMINED
-        score = np.where(is_known, chances.max(axis=1), 0.0)
-        return {"lang_pred": language, "score": score, "rejected": ~is_known | (score < self.min_score)}
+        likeliest = np.array(self.languages)[chances.argmax(axis=1)]
+        language = np.where(has_letter, likeliest, UNDETERMINED)
+        score = np.where(language == UNDETERMINED, 0.0, chances.max(axis=1))
+        rejected = ~has_letter | (score < self.min_score)
+        return {"lang_pred": language, "score": score, "rejected": rejected}
 
 
 class _Snippets:
@@ -102,7 +103,8 @@ class _Snippets:
     def draw(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One snippet from each of the given texts: the snippet and the bucket of every subword."""
         n_words = np.diff(self._text_bounds)[texts]
-        sizes = np.minimum((_MAX_SNIPPET_WORDS ** self._random.random(len(texts))).astype(int), n_words)
+        wanted = _MAX_SNIPPET_WORDS ** self._random.random(len(texts))
+        sizes = np.minimum(wanted.astype(int), n_words)
         starts = self._text_bounds[texts] + self._random.integers(n_words - sizes + 1)
         words = self._words[ranges(starts, sizes)]
         n_subwords = self._n_subwords[words]
@@ -133,8 +135,8 @@ def _descend(
 def _calibrate(logits: np.ndarray, labels: np.ndarray, precision: float) -> tuple[float, float]:
     """The temperature of least log loss, and the lowest score above which ``precision`` holds."""
     rows = np.arange(len(labels))
-    losses = [-np.log(_softmax(logits / heat)[rows, labels] + 1e-12).mean() for heat in _TEMPERATURES]
-    temperature = float(_TEMPERATURES[np.argmin(losses)])
+    chances = np.array([_softmax(logits / heat)[rows, labels] for heat in _TEMPERATURES])
+    temperature = float(_TEMPERATURES[np.log(chances + 1e-12).mean(axis=1).argmax()])
     scores = _softmax(logits / temperature).max(axis=1)
     surest_first = np.argsort(-scores)
     accuracy = np.cumsum((logits.argmax(axis=1) == labels)[surest_first]) / (rows + 1)
@@ -161,7 +163,7 @@ def fit_language_model(
     which the accepted snippets are right with the given ``precision``, within ``score_limits``.
 
     Rows with a null ``lang`` or without letters teach nothing. A model that has learnt no
-    language calls every text undetermined.
+    language calls every text undetermined, and rejects only those without letters.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("label"))
     sample = training_sample(rows, max_examples, max_example_chars)
@@ -169,7 +171,7 @@ def fit_language_model(
     random = np.random.default_rng(seed)
     embeddings = np.zeros((n_buckets, dimensions), np.float32)
     if sample.num_rows == 0:
-        return LanguageModel([UNDETERMINED], embeddings, np.zeros((dimensions, 1)), 1.0)
+        return LanguageModel([UNDETERMINED], embeddings, np.zeros((dimensions, 1)), 0.0)
     languages, labels = np.unique(sample["label"].to_pylist(), return_inverse=True)
     weights = random.normal(size=(dimensions, len(languages))).astype(np.float32)
     snippets = _Snippets(sample["text"].combine_chunks(), n_buckets, random)

@@ -110,8 +110,6 @@ def _notice_names() -> Iterator[tuple[str, str]]:
             yield f"CC-{short}-{version}", f"a Creative Commons {spelt_out} {version}"
 
 
-TEMPLATES = (
-    *FULL_TEXTS.items(),
-    *((spdx, f"{opening} {name}") for spdx, name in _notice_names() for opening in _NOTICE_OPENINGS),
-    (ALL_RIGHTS_RESERVED, "All rights reserved"),
-)
+_NOTICES = [(spdx, f"{lead} {name}") for spdx, name in _notice_names() for lead in _NOTICE_OPENINGS]
+
+TEMPLATES = (*FULL_TEXTS.items(), *_NOTICES, (ALL_RIGHTS_RESERVED, "All rights reserved"))

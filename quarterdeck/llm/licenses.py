@@ -125,7 +125,7 @@ class TemplateSet:
         return (divmod(pair, 2**32) for pair in pairs.tolist())
 
     def _best_run(self, template: int, hits: np.ndarray, earlier: np.ndarray) -> list[Finding]:
-        """The first run of the highest coefficient, if high enough. It starts and ends at ``hits``."""
+        """The first of the best runs, if it is good enough. It starts and ends at ``hits``."""
         size, least, most = self._sizes[template], self._least[template], self._most[template]
         best, runs = self._min_dice - _ROUNDING, []
         for first, start in enumerate(hits[: len(hits) - least + 1].tolist()):
@@ -169,6 +169,6 @@ def scan_licenses(
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
 
     schema = f"doc_id long, findings array<struct<{_FINDING_FIELDS}>>"
-    best = F.get("findings", 0)
+    best = [F.get("findings", 0)[name].alias(name) for name in ("license", "dice")]
     scanned = ids_and_texts(documents).mapInArrow(scan, schema)
-    return scanned.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "findings")
+    return scanned.select("doc_id", *best, "findings")

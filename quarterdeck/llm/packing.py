@@ -143,4 +143,5 @@ def padded_sequences(pieces: DataFrame, pad_id: int, max_length: int = 2_048) ->
     )
     size = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(max_length)
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
-    return sequences.withColumn("ids", F.rpad("ids", (size * ID_TYPE.itemsize).cast("int"), padding))
+    n_bytes = (size * ID_TYPE.itemsize).cast("int")
+    return sequences.withColumn("ids", F.rpad("ids", n_bytes, padding))

@@ -97,7 +97,8 @@ class _Segment:
     def matches(self, candidates: pa.Table, slop: int) -> pa.Table:
         """Intersect each candidate's starts with its further terms' lists, the rarest first."""
         words, word_bounds = _flat(candidates["words"])
-        terms, by_rarity = places_in(words, self._terms), _flat(candidates["by_rarity"])[0].to_numpy()
+        terms = places_in(words, self._terms)
+        by_rarity = _flat(candidates["by_rarity"])[0].to_numpy()
         starts, start_bounds = _flat(candidates["starts"])
         starts, row = starts.to_numpy().astype(np.int64), owners(start_bounds)
         first, length = word_bounds[row], np.diff(word_bounds)[row]
@@ -160,7 +161,9 @@ class PositionalIndex:
         rows = directories.selectExpr(f"inline({sizes}) AS (row_key, n_words)")
         return rows.withColumn("n_words", F.col("n_words").cast("long"))
 
-    def search(self, phrases: DataFrame, slop: int = 0, phrases_per_block: int = 100_000) -> DataFrame:
+    def search(
+        self, phrases: DataFrame, slop: int = 0, phrases_per_block: int = 100_000
+    ) -> DataFrame:
         """Every occurrence of the phrases whose ``words`` are given, as made by ``words_of``.
 
         An occurrence has the phrase's words in order within one document, with at most ``slop``
@@ -204,7 +207,8 @@ class PositionalIndex:
         """The distinct phrases whose words all occur, with the words' offsets ``by_rarity``."""
         distinct = phrases.select(F.array_join("words", " ").alias("phrase")).distinct()
         words = F.split("phrase", " ")
-        uses = distinct.where("phrase != ''").select("*", F.posexplode(words).alias("offset", "term"))
+        each_word = F.posexplode(words).alias("offset", "term")
+        uses = distinct.where("phrase != ''").select("phrase", each_word)
         counts = self._lists_of(uses).groupBy("term").agg(F.sum("frequency").alias("frequency"))
         rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "offset")))
         return (

@@ -124,7 +124,9 @@ def _fails(rule: Rule, reported: Sequence[str]) -> Column:
     return F.coalesce(fails, F.lit(False))
 
 
-def _first_failure(rules: Mapping[str, Rule], order: Sequence[str], reported: Sequence[str]) -> Column:
+def _first_failure(
+    rules: Mapping[str, Rule], order: Sequence[str], reported: Sequence[str]
+) -> Column:
     cascade = F.when(F.lit(False), F.lit(None).cast("string"))
     for name in order:
         cascade = cascade.when(_fails(rules[name], reported), name)
@@ -169,13 +171,13 @@ def apply_rules(
     """``doc_id``, the ``reported`` measures, ``kept``, and the rule it was ``rejected_by``.
 
     That is the first rule to fail. Unless an ``order`` is given it is measured, so for a text that
-    fails several rules ``rejected_by`` can differ between runs; nothing else can. A null text counts
-    as empty, and a rule that gives null passes. Every input row has an output row, even if it is
-    repeated or has no id.
+    fails several rules ``rejected_by`` can differ between runs; nothing else can. A null text
+    counts as empty, and a rule that gives null passes. Every input row has an output row, even if
+    it is repeated or has no id.
     """
     order = order or [profile.name for profile in profile_rules(documents, rules, reported)]
-    failure = _first_failure(rules, order, reported)
-    verdicts = _measured(documents, reported).select("doc_id", *reported, failure.alias("rejected_by"))
+    failure = _first_failure(rules, order, reported).alias("rejected_by")
+    verdicts = _measured(documents, reported).select("doc_id", *reported, failure)
     return verdicts.withColumn("kept", F.isnull("rejected_by"))
 
 

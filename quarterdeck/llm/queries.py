@@ -35,6 +35,12 @@ def _in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
+def _as_text(records: Column, *fields: str) -> Column:
+    """A list of records with colons between their fields and commas between them."""
+    each = F.transform(records, lambda record: F.concat_ws(":", *(record[name] for name in fields)))
+    return F.array_join(each, ",")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its words inside 13-word benchmark windows and the items they are from."""
     index = PositionalIndex.build(_spread_documents(spark, data_dir))
@@ -55,7 +61,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checksummed_pieces(documents: DataFrame) -> DataFrame:
-    """The documents packed into 2,048-token sequences, each piece with its ids and their checksum."""
+    """The documents packed into 2,048-token sequences, each piece with its ids and a checksum."""
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
     pieces = packing.pack_documents(documents, tokenizer, end_id=END_OF_DOCUMENT_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
@@ -69,7 +75,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, by a model that never sees the labels of a ``held_out`` quarter."""
+    """Every document's toxicity, by a model that never sees a ``held_out`` quarter of them."""
     held_out = _in_fold(2, n_folds=4)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     model = toxicity.fit_on_documents(read_table(spark, data_dir, "documents"), labels)
@@ -86,17 +92,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _in_fold(1, n_folds=3)
     model = language.fit_language_model(read_table(spark, data_dir, "documents").where(~held_out))
     predictions = language.identify_languages(_spread_documents(spark, data_dir), model)
-    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+    return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's best licence match, and all its matches as licence:start:end in words."""
-
-    def as_text(finding: Column) -> Column:
-        return F.concat_ws(":", finding["license"], finding["start_word"], finding["end_word"])
-
+    findings = _as_text(F.col("findings"), "license", "start_word", "end_word")
     scanned = licenses.scan_licenses(_spread_documents(spark, data_dir))
-    return scanned.withColumn("findings", F.array_join(F.transform("findings", as_text), ","))
+    return scanned.withColumn("findings", findings)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +112,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its repeated paragraphs and passages, and those as start:end."""
     cleaned = paragraphs.remove_repeats(_spread_documents(spark, data_dir))
-    spans = F.transform("removed", lambda span: F.concat_ws(":", span["start"], span["end"]))
     return cleaned.select(
         "doc_id",
         (F.col("n_removed_words") > 0).alias("has_repeats"),
         "n_removed_words",
-        F.array_join(spans, ",").alias("removed"),
+        _as_text(F.col("removed"), "start", "end").alias("removed"),
         "text",
     )
 
@@ -125,14 +127,10 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def as_text(spans: Column) -> Column:
-        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
-        return F.array_join(each, ",")
-
-    strong = credentials.STRONG_KINDS
+    strong, fields = credentials.STRONG_KINDS, ("kind", "start", "end")
     return credentials.find_credentials(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
-        F.sha2(as_text(of_kinds(*strong)), 256).alias("base_sha256"),
-        as_text(F.col("spans")).alias("spans"),
+        F.sha2(_as_text(of_kinds(*strong), *fields), 256).alias("base_sha256"),
+        _as_text(F.col("spans"), *fields).alias("spans"),
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.batches import bounded_runs, bounds_of, owners, text_slices
 from quarterdeck.llm.components import LINK_SCHEMA, bucket_components, merge_sets, star_links
 from quarterdeck.llm.corpus import ROW_KEY_TYPE, keyed_rows, keyed_texts, rows_without, stored
-from quarterdeck.operators.skew import lookup_join
+from quarterdeck.operators.skew import lookup_join, salted_join
 from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +36,8 @@ _ROWS_PER_SWEEP = 16_384
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in over half of the shingles' XXH64 hashes, as a signed number."""
     words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    width = min(shingle_words, len(words))
+    shifted = (itertools.islice(words, skip, None) for skip in range(width))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, itertools.repeat(SEED)), ">u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
@@ -56,7 +57,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
             values = pa.array([fingerprint(text, shingle_words) for text in texts], pa.int64())
             yield batch.select(["row_key"]).append_column("fingerprint", values)
 
-    return keyed_texts(documents).mapInArrow(hash_texts, f"row_key {ROW_KEY_TYPE}, fingerprint long")
+    schema = f"row_key {ROW_KEY_TYPE}, fingerprint long"
+    return keyed_texts(documents).mapInArrow(hash_texts, schema)
 
 
 def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:
@@ -120,7 +122,7 @@ def group_fingerprints(
         raise ValueError("max_distance must be from 0 to 63, and n_pivots positive")
     rank = F.struct(F.isnull("row_key.doc_id").alias("lacks_id"), "row_key")
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
-    masks = F.array(*(F.lit(mask).cast("long") for mask in block_masks(max_distance, distinct.count())))
+    masks = F.lit(block_masks(max_distance, distinct.count())).cast("array<long>")
     members = distinct.select(F.col("fingerprint").alias("node"), F.explode(masks).alias("mask"))
     bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
     components = bucket_components(
@@ -131,9 +133,9 @@ def group_fingerprints(
     rooted = distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
-    groups = lookup_join(rooted, firsts.where("size > 1"), ["root"], "left", row_id="fingerprint")
+    groups = salted_join(rooted, firsts.where("size > 1"), ["root"], "left", row_id="fingerprint")
     groups = groups.select("fingerprint", F.coalesce("first", "rank")["row_key"].alias("first_row"))
-    return lookup_join(rows, groups, ["fingerprint"], "inner", row_id="row_key")
+    return salted_join(rows, groups, ["fingerprint"], "inner", row_id="row_key")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -41,7 +41,7 @@ def _triples(words: pa.Array, decay: float) -> tuple[np.ndarray, np.ndarray, np.
 
 
 class SubsequenceKernel:
-    """The normalised kernel to fixed ``landmarks``, raised to ``degree`` to mute chance likeness."""
+    """The normalised kernel to ``landmarks``, raised to ``degree`` to mute chance likeness."""
 
     def __init__(self, landmarks: pa.Array, decay: float, degree: int):
         self.landmarks, self._decay, self._degree = landmarks, decay, degree

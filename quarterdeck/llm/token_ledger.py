@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import text_slices
@@ -47,18 +47,20 @@ def count_tokens(documents: DataFrame, tokenizer_files: dict[str, str]) -> DataF
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 n_tokens = encoder().encode(batch["text"]).value_lengths().cast(pa.int64())
-                named = batch.drop_columns("text").append_column("tokenizer", pa.repeat(version, len(batch)))
-                yield named.append_column("n_tokens", n_tokens)
+                yield batch.drop_columns("text").append_column("n_tokens", n_tokens)
 
-        return texts.mapInArrow(count, COUNT_SCHEMA)
+        return texts.withColumn("tokenizer", F.lit(version)).mapInArrow(count, COUNT_SCHEMA)
 
     return reduce(DataFrame.union, map(counted_by, tokenizer_files))
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
+
+
 def _netted(rows: DataFrame, *keys: str) -> DataFrame:
     """Signed rows added up by key, without the keys whose rows cancel out."""
-    sums = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_tokens")))
-    return sums.where("n_documents != 0 OR n_tokens != 0")
+    return rows.groupBy(*keys).agg(*_sums()).where("n_documents != 0 OR n_tokens != 0")
 
 
 @dataclass(frozen=True)
@@ -109,11 +111,9 @@ class TokenLedger:
         """
         source, lang, tokenizer = GROUP
         sets = [GROUP, (source, tokenizer), (lang, tokenizer), (tokenizer,)]
-        level = F.lit(["source and lang", "source", "lang", "all"])[
-            2 * F.grouping(source) + F.grouping(lang)
-        ]
-        sums = (F.sum(name).alias(name) for name in ("n_documents", "n_tokens"))
-        return self.totals().groupingSets(sets, *GROUP).agg(level.alias("level"), *sums)
+        levels = F.lit(["source and lang", "source", "lang", "all"])
+        level = levels[2 * F.grouping(source) + F.grouping(lang)]
+        return self.totals().groupingSets(sets, *GROUP).agg(level.alias("level"), *_sums())
 
     def _changes(self, history: list[Row], counts: DataFrame, deleted: DataFrame) -> DataFrame:
         """The signed entries that take the ledger from its last state to the one asked for."""
@@ -130,12 +130,12 @@ class TokenLedger:
         booked = self.spark.read.schema(_ENTRY_SCHEMA).parquet(*folders)
 
         # Inside a struct, null equals null.
-        document, tokenizer = F.struct(F.col("doc_id").cast("long").alias("doc_id")), F.struct("tokenizer")
-        asked = arriving.select(document.alias("document"), tokenizer.alias("version")).unionByName(
-            deleted.select(document.alias("document")), allowMissingColumns=True
-        )
+        document = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document")
+        tokenizer = F.struct("tokenizer").alias("version")
+        asked = arriving.select(document, tokenizer).union(deleted.select(document, F.lit(None)))
         touched = asked.groupBy("document").agg(
-            F.collect_set("version").alias("revised"), F.bool_or(F.isnull("version")).alias("is_deleted")
+            F.collect_set("version").alias("revised"),
+            F.bool_or(F.isnull("version")).alias("is_deleted"),
         )
         booked = booked.withColumn("document", document)
         reversals = (
@@ -154,7 +154,8 @@ class TokenLedger:
     def _totals(self, history: list[Row]) -> DataFrame:
         if not history:
             return self._empty(_TOTAL_SCHEMA)
-        return self.spark.read.schema(_TOTAL_SCHEMA).parquet(f"{self.folder}/{history[-1].folder}/totals")
+        path = f"{self.folder}/{history[-1].folder}/totals"
+        return self.spark.read.schema(_TOTAL_SCHEMA).parquet(path)
 
     def _empty(self, schema: str) -> DataFrame:
         return small_table(self.spark, [], schema)

@@ -39,7 +39,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 def _is_among(data: bytes, characters: str) -> np.ndarray:
-    return np.frombuffer(data.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.translate(table), bool)
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -83,7 +84,8 @@ class Encoder:
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         encoded = [pa.array([], pa.list_(pa.uint32()))]
         for rows in bounded_runs(np.diff(utf8_bytes(texts)[1]), _BYTES_PER_CALL):
-            found = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            some = texts[rows].to_pylist()
+            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             encoded.append(pa.array([encoding.ids for encoding in found], encoded[0].type))
         return pa.concat_arrays(encoded)
 

@@ -92,7 +92,7 @@ class Sentences:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Sentences:
-        """Words lose their case, digits and ASCII punctuation, and spaced-out letters are joined."""
+        """Words lose case, digits and ASCII punctuation, and spaced-out letters are joined."""
         data, text_bounds = utf8_bytes(pc.utf8_lower(texts))
         kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
         letters, marks = data[kinds == _LETTER], np.flatnonzero(kinds != _LETTER)
@@ -178,7 +178,7 @@ def _evidence(item: np.ndarray, in_toxic: np.ndarray, n_items: int) -> np.ndarra
 
 
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """The log odds that each word is an insult. A rare word borrows from words with the same stem."""
+    """The log odds that each word is an insult. A rare word borrows from others with its stem."""
     text, word = distinct_pairs(sentences.text[sentences.sentence], sentences.word)
     own = _evidence(word, toxic[text], len(sentences.vocabulary))
     of_stem = own.copy()
@@ -219,7 +219,9 @@ def _sentence_features(kernel: SubsequenceKernel, sentences: Sentences) -> np.nd
     return features
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float, weights: np.ndarray) -> np.ndarray:
+def _fit_svm(
+    features: np.ndarray, signs: np.ndarray, cost: float, weights: np.ndarray
+) -> np.ndarray:
     """Minimise the regularised squared hinge loss by Newton's method (Chapelle, 2007).
 
     Rows whose sign is zero take no part.
@@ -272,7 +274,7 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: KernelSettings) -> Toxic
         weights = _fit_svm(features, signs, settings.cost, weights)
         margins = features @ weights
 
-    # The pooling must see margins as they will be on new texts, so each comes from a fit without it.
+    # The pooling must see margins as on new texts, so each text's come from a fit without it.
     for fold in range(_CALIBRATION_FOLDS):
         is_spare = sentences.text % _CALIBRATION_FOLDS == fold
         without = _fit_svm(features, signs * ~is_spare, settings.cost, weights)
@@ -325,6 +327,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.score(batch["text"], memo())})
+            scores = model.score(batch["text"], memo())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
     return ids_and_texts(documents).mapInArrow(score, "doc_id long, score double")

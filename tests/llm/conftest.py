@@ -14,7 +14,7 @@ CLASHING_COLUMNS = "row row_key score start end spans fingerprint group n_words
 
 @pytest.fixture(scope="session")
 def corpus(table) -> Callable[[Iterable[tuple]], DataFrame]:
-    """Builds documents from (doc_id, text) rows, on several partitions and with clashing columns."""
+    """Builds documents from (doc_id, text) rows, on several partitions, with clashing columns."""
 
     def build(rows: Iterable[tuple]) -> DataFrame:
         documents = table(rows, "doc_id long, text string").coalesce(3)
