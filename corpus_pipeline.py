@@ -17,7 +17,7 @@ from quarterdeck.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that the model rejects."""
+    """Learn the languages from the labelled documents, and drop those that the model rejects."""
     return language.drop_rejected(docs, language.fit_language_model(docs))
 
 
