@@ -22,9 +22,11 @@ def run_on(spark, documents, data, tmp_path):
 @pytest.mark.end_to_end
 def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path):
     documents = read_table(spark, tiny_data, "documents")
-    letterless = [(-1, None, None, None, None), (-2, "", "en", "web", 0), (-3, "1 2 3", "en", "web", 5)]
-    pieces = run_on(spark, documents.union(table(letterless, documents.schema.toDDL())), tiny_data, tmp_path)
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    rows = [(-1, None, None, None, None), (-2, "", "en", "web", 0), (-3, "1 2 3", "en", "web", 5)]
+    letterless = table(rows, documents.schema.toDDL())
+    pieces = run_on(spark, documents.union(letterless), tiny_data, tmp_path)
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
     known, distinct, unquoted, masked = (stage.select("doc_id", "text").collect() for stage in stages)
 

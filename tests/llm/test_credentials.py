@@ -14,8 +14,9 @@ from tests.llm.texts import bag, odd_rows, prose, runs_python
 
 KEY_ID = "AKIA" + "EXAMPLE0" * 2
 KEY = "madeUpKey/0" * 4
+ASSIGNMENT = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG = {
-    "assign": (r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (ASSIGNMENT, 8),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }
@@ -46,9 +47,9 @@ def all_spans_by_hand(text, reach):
     ]
     for start, end, part, scope in parts:
         if part.is_strong or any(
-            (other.role == "secret") != (part.role == "secret") and start - reach <= last and first <= end + reach
+            start - reach <= last and first <= end + reach
             for first, last, other, other_scope in parts
-            if other_scope == scope
+            if other_scope == scope and (other.role == "secret") != (part.role == "secret")
         ):
             yield start, end, part.kind
 
@@ -56,12 +57,13 @@ def all_spans_by_hand(text, reach):
 @pytest.mark.end_to_end
 def test_random_mixtures_of_parts_match_comparing_all_pairs(corpus):
     pieces = [KEY_ID, KEY_ID[:15], KEY, "ab" * 16, "0" * 31, "TOKEN:'" + "c" * 40, "token=secret:"]
-    pieces += ["abcdefghij", "pwd=x1!y", "user=ann", "db://bob:pw@h.test:1", "\n\n", "😀é", *["filler"] * 9]
+    pieces += ["abcdefghij", "pwd=x1!y", "user=ann", "db://bob:pw@h.test:1", "\n\n", "😀é"]
+    pieces += ["filler"] * 9
     texts = [prose(n, n % 40, pieces) for n in range(150)] + [prose("dense", 3_000, pieces)]
     for row in find_credentials(corpus(enumerate(texts)), reach=20).collect():
-        spans = [span[:3] for span in row.spans]
-        assert sorted(spans) == sorted(all_spans_by_hand(texts[row.doc_id], reach=20))
-        assert [span for span in spans if span[2] in STRONG] == strong_spans_by_hand(texts[row.doc_id])
+        text, spans = texts[row.doc_id], [span[:3] for span in row.spans]
+        assert sorted(spans) == sorted(all_spans_by_hand(text, reach=20))
+        assert [span for span in spans if span[2] in STRONG] == strong_spans_by_hand(text)
 
 
 def test_weak_parts_are_masked_only_beside_their_complement(corpus, as_if_large):

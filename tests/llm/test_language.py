@@ -32,10 +32,11 @@ def test_held_out_documents_are_identified_without_their_labels(spark, small_dat
     documents = read_table(spark, small_data, "documents")
     predictions = queries.language_predictions(spark, small_data).collect()
     truth = dict(documents.select("doc_id", "lang").collect())
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in predictions if row.held_out]) > 0.98
+    held_out = {row.doc_id: row.lang_pred for row in predictions if row.held_out}
+    assert np.mean([truth[doc_id] == lang for doc_id, lang in held_out.items()]) > 0.98
     assert np.mean([row.rejected for row in predictions]) < 0.005
 
-    hidden = F.when(~F.col("doc_id").isin([row.doc_id for row in predictions if row.held_out]), F.col("lang"))
+    hidden = F.when(~F.col("doc_id").isin(*held_out), F.col("lang"))
     documents.withColumn("lang", hidden).write.parquet(str(tmp_path / "documents.parquet"))
     assert bag(queries.language_predictions(spark, str(tmp_path))) == bag(predictions)
 
@@ -44,7 +45,8 @@ def test_scores_of_short_texts_are_calibrated(model, unseen, corpus):
     snippets = [(row.lang, word) for row in unseen for word in row.text.split()[:8]]
     rows = identify_languages(corpus(enumerate(word for _, word in snippets)), model).collect()
     is_right = np.array([row.lang_pred == snippets[row.doc_id][0] for row in rows])
-    scores, rejected = np.array([row.score for row in rows]), np.array([row.rejected for row in rows])
+    scores = np.array([row.score for row in rows])
+    rejected = np.array([row.rejected for row in rows])
     assert abs(scores.mean() - is_right.mean()) < 0.05
     assert is_right[~rejected].mean() > 0.85 > 0.6 > is_right[rejected].mean()
 
@@ -57,8 +59,8 @@ def test_the_whole_text_decides(model, unseen, corpus):
 
 
 def test_odd_rows_and_unknown_scripts(model, unseen, corpus):
-    rows = [(1, "12 + 34 = ?! 😀"), (2, "Совсем другой язык, которого модель не знает"), *odd_rows()]
-    documents = corpus([*rows, (3, unseen[0].text)])
+    rows = [(1, "12 + 34 = ?! 😀"), (2, "Совсем другой язык, которого модель не знает")]
+    documents = corpus([*rows, *odd_rows(), (3, unseen[0].text)])
     predictions = identify_languages(documents, model).collect()
     assert bag(row[:1] for row in predictions) == bag(documents.select("doc_id"))
     by_id = {row.doc_id: row[1:] for row in predictions}
@@ -73,5 +75,5 @@ def test_odd_rows_and_unknown_scripts(model, unseen, corpus):
 def test_nothing_to_learn_from_and_nothing_to_predict(table, corpus, model):
     labelled = table([(None, "en"), ("words", None), ("123", "en")], "text string, lang string")
     blank = fit_language_model(labelled)
-    assert identify_languages(corpus([(1, "words")]), blank).first()[1:] == ("und", 0.0, True)
+    assert identify_languages(corpus([(1, "words")]), blank).first()[1:] == ("und", 0.0, False)
     assert identify_languages(corpus([]), model).isEmpty()

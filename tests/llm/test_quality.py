@@ -56,12 +56,17 @@ def test_each_rule_rejects_its_own_kind_of_text(corpus):
 
 def test_rules_run_by_rejections_per_cost(corpus):
     def slow(of):
-        digests = F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda n: F.sha2(F.concat("text", n.cast("string")), 512))
-        return F.array_max(digests) != ""
+        numbers = F.sequence(of("n_words"), F.lit(20_000))
+        return F.array_max(F.transform(numbers, lambda n: F.sha2(n.cast("string"), 512))) != ""
 
-    rules = {"idle": lambda of: of("n_words") < 0, "slow": slow, "quick": lambda of: of("n_words") < 40}
-    profiles = profile_rules(corpus((n, prose(n, n)) for n in range(50)), rules)
-    assert [(it.name, it.selectivity) for it in profiles] == [("quick", 0.8), ("slow", 1.0), ("idle", 0.0)]
+    rules = {
+        "idle": lambda of: of("n_words") < 0,
+        "slow": slow,
+        "quick": lambda of: of("n_words") < 160,
+    }
+    profiles = profile_rules(corpus((n, prose(n, n)) for n in range(200)), rules)
+    assert [profile.name for profile in profiles] == ["quick", "slow", "idle"]
+    assert [profile.selectivity for profile in profiles] == [0.8, 1.0, 0.0]
 
 
 def test_a_rejected_text_meets_no_later_rule(corpus):
@@ -82,9 +87,11 @@ def test_verdicts_over_a_data_folder(spark, small_data):
     texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     is_good = dict(read_table(spark, small_data, "labels").select("doc_id", "quality").collect())
     rows = queries.quality_verdicts(spark, small_data).collect()
-    assert bag(row[:6] for row in rows) == bag((n, *measures_by_hand(text)) for n, text in texts.items())
+    expected = bag((doc_id, *measures_by_hand(text)) for doc_id, text in texts.items())
+    assert bag(row[:6] for row in rows) == expected
     for row in rows:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert not (row.base_failed and row.kept)
-    agrees = [row.kept == is_good[row.doc_id] for row in rows if row.doc_id in is_good and row.n_words >= 50]
+    judged = [row for row in rows if row.doc_id in is_good and row.n_words >= 50]
+    agrees = [row.kept == is_good[row.doc_id] for row in judged]
     assert sum(agrees) > 0.93 * len(agrees)

@@ -19,7 +19,7 @@ from tests.llm.texts import bag, edited, groups_by_all_pairs, odd_rows, prose
 def fingerprint_by_hand(text):
     words = (text or "").encode().lower().split()
     shingles = [words[start : start + 4] for start in range(max(len(words) - 3, bool(words)))]
-    hashes = [f"{xxhash.xxh64(b' '.join(shingle), seed=42).intdigest():064b}" for shingle in shingles]
+    hashes = [f"{xxhash.xxh64(b' '.join(each), seed=42).intdigest():064b}" for each in shingles]
     bits = (str(int(2 * column.count("1") > len(hashes))) for column in zip(*hashes))
     return int("0" + "".join(bits), 2)
 
@@ -45,7 +45,8 @@ def near_copies():
 def test_groups_of_planted_and_odd_rows(corpus):
     groups = simhash.near_duplicate_groups(corpus(near_copies()))
     expected = list(groups_by_hand(near_copies()))
-    assert bag(groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))) == bag(expected)
+    in_hexadecimal = groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    assert bag(in_hexadecimal) == bag(expected)
     assert sum(component in (0, 1, 2) for *_, component in expected) > 20
 
 
@@ -66,8 +67,10 @@ def test_crowded_cells_lose_no_link(table):
     centres = [chance.getrandbits(64) for _ in range(3)]
     flips = (sum(1 << bit for bit in chance.sample(range(0, 64, 3), n % 8)) for n in range(450))
     values = [(centres[n % 3] ^ flip) - 2**63 for n, flip in enumerate(flips)]
-    rows = table([((n, 0), value) for n, value in enumerate(values)], f"row_key {ROW_KEY_TYPE}, fingerprint long")
-    found = simhash.group_fingerprints(rows, tile_size=12).select("row_key.doc_id", "first_row.doc_id")
+    schema = f"row_key {ROW_KEY_TYPE}, fingerprint long"
+    rows = table([((n, 0), value) for n, value in enumerate(values)], schema)
+    groups = simhash.group_fingerprints(rows, tile_size=12)
+    found = groups.select("row_key.doc_id", "first_row.doc_id")
     expected = [min(group) for group in groups_by_all_pairs(values, are_close)]
     assert 3 < len(set(expected)) < 200
     assert bag(found) == bag(enumerate(expected))
@@ -76,9 +79,10 @@ def test_crowded_cells_lose_no_link(table):
 @pytest.mark.end_to_end
 def test_components_of_a_chain_and_a_hub_in_many_groups(table):
     chain = random.Random(2).sample(range(1_000), 40)
-    links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(2_000, 2_040)), (7_000, 7_000)]
+    leaves = range(2_000, 2_040)
+    links = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in leaves), (7_000, 7_000)]
     found = connected_components(table(links, "a long, b long"), links_per_group=10)
-    expected = {node: min(chain) for node in chain} | dict.fromkeys([5_000, *range(2_000, 2_040)], 2_000)
+    expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys([5_000, *leaves], 2_000)
     assert bag(found) == bag(pair for pair in expected.items() if pair[0] != pair[1])
 
 

@@ -38,7 +38,7 @@ def test_counts_of_odd_rows_are_the_tokenizers_own(corpus):
 @pytest.mark.end_to_end
 def test_random_batches_keep_the_totals_of_a_recount(spark, table, tmp_path):
     ledger, chance, booked, history = TokenLedger(spark, str(tmp_path)), random.Random(5), [], []
-    choices = [[None, *range(15)], ["web", "books", None], ["en", None], ["v1", "v2"], [None, 0, 5, 70]]
+    choices = [[None, *range(15)], ["a", "b", None], ["en", None], ["v1", "v2"], [None, 0, 5, 70]]
     for batch in range(4):
         counts = [tuple(map(chance.choice, choices)) for _ in range(20)]
         deleted = chance.sample(choices[0], 4)
@@ -46,8 +46,9 @@ def test_random_batches_keep_the_totals_of_a_recount(spark, table, tmp_path):
         booked = [row for row in booked if row[0] not in deleted and (row[0], row[3]) not in revised]
         booked += counts
         history.append(totals_by_hand(booked))
-        assert ledger.commit(str(batch), table(counts, COUNT_SCHEMA), table(zip(deleted), "doc_id int"))
-        assert not ledger.commit("0", table(counts, COUNT_SCHEMA))
+        changes = table(counts, COUNT_SCHEMA), table(zip(deleted), "doc_id int")
+        assert ledger.commit(str(batch), *changes)
+        assert not ledger.commit("0", *changes)
     assert [bag(ledger.totals(version)) for version in range(1, 5)] == history
 
     rollups = ledger.rollups()
@@ -57,7 +58,8 @@ def test_random_batches_keep_the_totals_of_a_recount(spark, table, tmp_path):
 
 
 def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, table, tmp_path, monkeypatch):
-    ledger, counts = TokenLedger(spark, str(tmp_path)), table([(1, "web", "en", "v1", 5)], COUNT_SCHEMA)
+    ledger = TokenLedger(spark, str(tmp_path))
+    counts = table([(1, "web", "en", "v1", 5)], COUNT_SCHEMA)
     assert ledger.totals().isEmpty()
     assert ledger.commit("empty")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

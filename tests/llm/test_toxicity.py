@@ -35,7 +35,8 @@ def kernel_by_hand(left, right, decay):
 
 
 def test_the_kernel_and_its_nystroem_features_match_the_definition():
-    landmarks, words = ["idiot", "banana", "a", "été", "идиот"], ["idxiot", "ananas", "a", "ét", "идот"]
+    landmarks = ["idiot", "banana", "a", "été", "идиот"]
+    words = ["idxiot", "ananas", "a", "ét", "идот"]
     kernel = SubsequenceKernel(pa.array(landmarks), decay=0.7, degree=2)
     expected = [[kernel_by_hand(word, mark, 0.7) ** 2 for mark in landmarks] for word in words]
     assert np.allclose(kernel(pa.array(words)), expected, atol=1e-6)
@@ -57,11 +58,13 @@ def test_sentences_and_their_words():
 def model(table):
     clean = [(f"{prose(n, 10)}.", 0) for n in range(300)]
     toxic = [(f"{prose(-n, 5)} {INSULTS[n % 4]} {prose(n / 2, 5)}.", 1) for n in range(1, 200)]
-    return fit_toxicity_model(table([*clean, *toxic, (None, 1), ("", 1), ("words", None)], LABELLED))
+    useless = [(None, 1), ("", 1), ("words", None)]
+    return fit_toxicity_model(table(clean + toxic + useless, LABELLED))
 
 
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(model, corpus):
-    disguises = ["IDIOT", "i.d.i.o.t", "s t u p i d", "worthhless", "pathextic", "stuupid", "w-orth_less"]
+    disguises = ["IDIOT", "i.d.i.o.t", "s t u p i d", "w-orth_less"]
+    disguises += ["worthhless", "pathextic", "stuupid"]
     toxic = [f"{prose(word, 6)} {word} {prose([word], 4)}." for word in disguises]
     toxic.append(f"{prose('far', 50_000)}. Worthless stupid idiot.")
     clean = [prose(("clean", n), 5 * n) for n in range(1, 60)]
@@ -80,14 +83,16 @@ def test_odd_rows_and_an_empty_table(model, corpus):
 @pytest.mark.parametrize("labelled", [[], [("only clean words", 0)]])
 def test_without_both_labels_all_texts_score_alike(labelled, table, corpus):
     model = fit_toxicity_model(table(labelled, LABELLED))
-    (score,) = {row.score for row in score_toxicity(corpus([(1, "idiot"), (2, "b")]), model).collect()}
+    rows = score_toxicity(corpus([(1, "idiot"), (2, "b")]), model).collect()
+    (score,) = {row.score for row in rows}
     assert score < 0.3
 
 
 @pytest.mark.end_to_end
 def test_held_out_accuracy_over_a_data_folder(spark, medium_data):
     labels = read_table(spark, medium_data, "labels")
-    rows = queries.toxicity_scores(spark, medium_data).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, medium_data).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     toxic, clean = rows[rows.toxic == 1], rows[rows.toxic == 0]
     assert np.mean(toxic.score.to_numpy()[:, None] > clean.score.to_numpy()) > 0.93
     assert toxic.predicted.mean() > 0.85 and clean.predicted.mean() < 0.03
