@@ -43,13 +43,18 @@ _MAX_SENTENCE_WORDS = 24
 _MAX_WORD_BYTES = 64
 _SENTENCES_PER_PAGE = 12
 _WORDS_PER_STEP = 1_024
-_STEM_LENGTHS = range(5, 9, 3)
+_STEM_LENGTHS = range(4, 9)
 _STEM_BUCKETS = 2**22
 _RELABELLINGS = 2
 _CALIBRATION_FOLDS = 3
 
 # How much rarer an insult is taken to be in clean texts than an ordinary word is.
 _INNOCENT_USE = 0.2
+
+# The prior number of insults, the evidence that a stem gathers by chance, and the least log odds
+# for a word to become a landmark as a suspect.
+_EXPECTED_INSULTS = 8
+_CHANCE_EVIDENCE = 6
 _SUSPECT_LOG_ODDS = -2
 
 _OTHER, _LETTER, _STOP, _SPACE, _LINE_END = range(5)
@@ -169,26 +174,23 @@ class ToxicityModel:
         return _sigmoid(log_odds) * (np.bincount(sentences.text, minlength=len(texts)) > 0)
 
 
-def _evidence(item: np.ndarray, in_toxic: np.ndarray, n_items: int) -> np.ndarray:
-    """The log likelihood ratio that each item is an insult, from the texts in which it is met."""
-    share = in_toxic.mean()
-    insult_share = 1 - (1 - share) * _INNOCENT_USE
-    per_text = np.where(in_toxic, np.log(insult_share / share), np.log(_INNOCENT_USE))
-    return np.bincount(item, per_text, n_items)
-
-
 def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """The log odds that each word is an insult. A rare word borrows from others with its stem."""
+    """The log odds that each word is an insult, from the labels of the texts that have it.
+
+    A rare word borrows the evidence of the other words that share a stem with it.
+    """
+    words = sentences.vocabulary
     text, word = distinct_pairs(sentences.text[sentences.sentence], sentences.word)
-    own = _evidence(word, toxic[text], len(sentences.vocabulary))
+    ordinary_share = toxic[text].mean()
+    insult_share = 1 - (1 - ordinary_share) * _INNOCENT_USE
+    ratios = np.where(toxic, insult_share / ordinary_share, _INNOCENT_USE)
+    own = np.bincount(word, np.log(ratios)[text], len(words))
     of_stem = own.copy()
-    for owner, bucket in hashed_subwords(sentences.vocabulary, _STEM_LENGTHS, _STEM_BUCKETS):
-        sizes = np.bincount(owner, minlength=len(own))
-        met = bucket[ranges(bounds_of(sizes)[word], sizes[word])]
-        where, met = distinct_pairs(np.repeat(text, sizes[word]), met)
-        np.maximum.at(of_stem, owner, _evidence(met, toxic[where], _STEM_BUCKETS)[bucket])
-    rarity = np.log(len(own)) - 2
-    return own + np.clip(of_stem - own - 2, 0, rarity) - rarity
+    for owner, bucket in hashed_subwords(words, _STEM_LENGTHS, _STEM_BUCKETS):
+        owner, bucket = distinct_pairs(owner, bucket)
+        np.maximum.at(of_stem, owner, np.bincount(bucket, own[owner])[bucket])
+    rarity = np.log(len(words) / _EXPECTED_INSULTS)
+    return own + np.clip(of_stem - own - _CHANCE_EVIDENCE, 0, max(rarity, 0)) - rarity
 
 
 def _choose_landmarks(

@@ -28,7 +28,7 @@ def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path):
     names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
-    known, distinct, unquoted, masked = (stage.select("doc_id", "text").collect() for stage in stages)
+    known, distinct, unquoted, masked = (it.select("doc_id", "text").collect() for it in stages)
 
     assert bag(stages[0]) <= bag(documents) and len(known) >= 0.99 * documents.count()
     assert {row.doc_id for row in distinct} == {first for *_, first in groups_by_hand(known)}

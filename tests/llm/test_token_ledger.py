@@ -43,7 +43,7 @@ def test_random_batches_keep_the_totals_of_a_recount(spark, table, tmp_path):
         counts = [tuple(map(chance.choice, choices)) for _ in range(20)]
         deleted = chance.sample(choices[0], 4)
         revised = {(row[0], row[3]) for row in counts}
-        booked = [row for row in booked if row[0] not in deleted and (row[0], row[3]) not in revised]
+        booked = [old for old in booked if old[0] not in deleted and old[::3] not in revised]
         booked += counts
         history.append(totals_by_hand(booked))
         changes = table(counts, COUNT_SCHEMA), table(zip(deleted), "doc_id int")
