@@ -9,6 +9,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
@@ -78,6 +79,14 @@ def _news(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return args.sentiment and build_news(open_input(spark, args.sentiment, None), args.labeller)
 
 
+def _families(args: Namespace, forest_only: bool = False) -> list[families.ModelFamily]:
+    if forest_only:
+        chosen = [families.QUICK_CORE_FOREST if args.quick else families.CORE_FOREST]
+    else:
+        chosen = families.QUICK_FAMILIES if args.quick else families.ALL_FAMILIES
+    return [replace(family, trial_rows=args.trial_rows or None) for family in chosen]
+
+
 def plan(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the searches that are still to be fetched."""
     symbols = listed_symbols(open_input(spark, args.symbols, "list_pos"))
@@ -145,11 +154,9 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     built = build_panel(*_facts_and_prices(spark, args), features=features)
     labelled = labelled_rows(built, args.train_end)
     if args.kind in FEATURE_SETS:
-        compared = families.QUICK_FAMILIES if args.quick else families.ALL_FAMILIES
-        return studies.compare_models(labelled, features, args.out, compared, args.top_k)
+        return studies.compare_models(labelled, features, args.out, _families(args), args.top_k)
     job = studies.five_class_study if args.kind == "five-class" else studies.forest_backtest
-    forest = families.QUICK_CORE_FOREST if args.quick else families.CORE_FOREST
-    return job(labelled, args.out, forest, k=args.top_k)
+    return job(labelled, args.out, *_families(args, forest_only=True), k=args.top_k)
 
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,7 +173,7 @@ def sources(spark: SparkSession, args: Namespace) -> DataFrame:
         *_facts_and_prices(spark, args),
         {name: partial(open_input, spark, path, None) for name, path in paths.items()},
         args.out,
-        families.QUICK_FAMILIES if args.quick else families.ALL_FAMILIES,
+        _families(args),
         k=args.top_k,
         train_end=args.train_end,
     )
@@ -235,6 +242,12 @@ def _parser() -> ArgumentParser:
     ranking.add_argument("--top-k", type=int, default=TOP_K)
     tuning.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     tuning.add_argument("--quick", action="store_true", help="search small grids")
+    tuning.add_argument(
+        "--trial-rows",
+        type=int,
+        default=families.TRIAL_ROWS,
+        help="try tree candidates on at most so many rows; 0 fits each on all rows with MLlib",
+    )
     picking.add_argument("--min-prob", type=float, default=0.0, help="the least for a long pick")
 
     parser = ArgumentParser(prog="quarterdeck", description=__doc__)

@@ -1,0 +1,160 @@
+"""Trial fits of tree models for a grid search, each small enough to run inside one task.
+
+MLlib takes a Spark job for every level of every boosted tree, which makes 25,000 jobs for one
+panel's grids. A search has dozens of independent fits, so it is spread by fit instead: these grow
+the trees that MLlib would, on a bounded sample, and keep only their predictions. The winner is then
+fitted by MLlib on all rows.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+
+from quarterdeck.models.training import Params
+from quarterdeck.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+SEED = 42
+
+# MLlib grows no deeper than this, so it stands in for an unlimited depth.
+DEEPEST = 30
+DEFAULT_BINS = 32
+HISTOGRAM_BINS = 255
+HISTOGRAM_LEAF_SIZE = 20
+
+_ROWS_PER_STEP = 10_000
+
+
+class Sample(NamedTuple):
+    """Training rows as a matrix, with their classes numbered from 0."""
+
+    features: np.ndarray
+    labels: np.ndarray
+    n_classes: int
+
+
+def histogram_depth(depth: int | None, n_leaves: int) -> int:
+    """MLlib has no cap on leaves, so trees stop at the depth that holds about ``n_leaves``."""
+    return min(depth or DEEPEST, math.ceil(math.log2(n_leaves)))
+
+
+def _binned(sample: Sample, unseen: np.ndarray, n_bins: int) -> np.ndarray:
+    """The sample's rows and then the ``unseen`` ones, as numbers of the sample's quantile bins."""
+    columns = []
+    for own, others in zip(sample.features.T, unseen.T):
+        values = np.unique(own)
+        cuts = (values[:-1] + values[1:]) / 2
+        if len(values) > n_bins:
+            cuts = np.unique(np.quantile(own, np.arange(1, n_bins) / n_bins))
+        columns.append(np.searchsorted(cuts, np.concatenate([own, others])).astype(np.uint8))
+    return np.stack(columns, axis=1)
+
+
+def _merit(sums: np.ndarray) -> np.ndarray:
+    """How much of the targets' squares a node's mean explains, from its weight and their sums."""
+    return (sums[1:] ** 2).sum(axis=0) / np.maximum(sums[0], 1)
+
+
+def _best_splits(
+    bins: np.ndarray, node: np.ndarray, terms: np.ndarray, leaf_size: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node, the column of ``bins`` and the bin to split after, and whether that gains."""
+    shape = (node.max() + 1, bins.shape[1], int(bins.max()) + 1)
+    cells = ((node[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + bins).ravel()
+    counts = [np.bincount(cells, term.repeat(shape[1]), math.prod(shape)) for term in terms]
+    left = np.reshape(counts, (len(terms), *shape)).cumsum(axis=-1)
+    right = left[..., -1:] - left
+    gains = _merit(left) + _merit(right) - _merit(left[..., -1:])
+    gains = np.where(np.minimum(left[0], right[0]) < leaf_size, 0, gains).reshape(shape[0], -1)
+    return *np.divmod(gains.argmax(axis=1), shape[2]), gains.max(axis=1) > 1e-9
+
+
+def _grow(
+    bins: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    leaf_size: int,
+    n_tried: int,
+    random: np.random.Generator,
+) -> Iterator[np.ndarray]:
+    """Grow a tree for each row of ``weights``, yielding their summed predictions at every depth.
+
+    Rows beyond those that have ``targets`` and ``weights`` are predicted but not learnt from.
+    """
+    n_trees, (n_rows, n_features) = len(weights), bins.shape
+    terms = np.zeros((1 + len(targets), n_trees, n_rows))
+    terms[..., : weights.shape[1]] = weights * np.insert(targets, 0, 1, axis=0)[:, None]
+    terms = terms.reshape(len(terms), -1)
+    predictions, entry = np.zeros_like(terms[1:]), np.arange(n_trees * n_rows)
+    node = entry // n_rows
+    while True:
+        sums = np.array([np.bincount(node, term[entry]) for term in terms])
+        predictions[:, entry] = sums[1:, node] / sums[0, node]
+        yield predictions.reshape(len(targets), n_trees, n_rows).sum(axis=1)
+        is_open = sums[0] >= 2 * leaf_size
+        entry, node = entry[is_open[node]], (np.cumsum(is_open) - 1)[node[is_open[node]]]
+        if not len(entry):
+            continue
+        row, learns = entry % n_rows, terms[0, entry] > 0
+        tried, own = np.tile(np.arange(n_features), (is_open.sum(), 1)), bins[row[learns]]
+        if n_tried < n_features:
+            tried = random.permuted(tried, axis=1)[:, :n_tried]
+            own = np.take_along_axis(own, tried[node[learns]], axis=1)
+        column, cut, gains = _best_splits(own, node[learns], terms[:, entry[learns]], leaf_size)
+        child = 2 * node + (bins[row, tried[node, column[node]]] > cut[node])
+        entry, node = entry[gains[node]], child[gains[node]]
+
+
+def try_forests(sample: Sample, unseen: np.ndarray, tried: Sequence[Params]) -> list[np.ndarray]:
+    """Class probabilities from forests that differ only in depth, and so share their trees."""
+    params, (n_rows, n_features) = tried[0], sample.features.shape
+    share = params["feature_share"]
+    n_tried = math.ceil(math.sqrt(n_features) if share == "sqrt" else share * n_features)
+    bins, random = _binned(sample, unseen, DEFAULT_BINS), np.random.default_rng(SEED)
+    targets = np.eye(sample.n_classes)[:, sample.labels]
+    depths = [candidate["depth"] or DEEPEST for candidate in tried]
+    votes, step = dict.fromkeys(depths, 0), max(1, _ROWS_PER_STEP // len(bins))
+    for first in range(0, params["n_trees"], step):
+        draws = random.poisson(size=(min(step, params["n_trees"] - first), n_rows))
+        draws[~draws.any(axis=1)] = 1
+        levels = _grow(bins, targets, draws, params["leaf_size"], n_tried, random)
+        for depth, predictions in zip(range(max(depths) + 1), levels):
+            if depth in votes:
+                votes[depth] += predictions[:, n_rows:]
+    return [votes[depth].T / params["n_trees"] for depth in depths]
+
+
+def try_boosters(
+    sample: Sample,
+    unseen: np.ndarray,
+    tried: Sequence[Params],
+    n_bins: int = DEFAULT_BINS,
+    leaf_size: int = 1,
+) -> list[np.ndarray]:
+    """Class probabilities from boosters that differ only in length, and so share their trees."""
+    params, (n_rows, n_features) = tried[0], sample.features.shape
+    bins, random = _binned(sample, unseen, n_bins), np.random.default_rng(SEED)
+    residuals = signs = 2.0 * sample.labels - 1
+    margins, chances = np.zeros(len(bins)), {candidate["n_trees"]: None for candidate in tried}
+    for n_trees in range(1, max(chances) + 1):
+        levels = _grow(bins, residuals[None], np.ones((1, n_rows)), leaf_size, n_features, random)
+        (step,) = next(islice(levels, params["depth"], None))
+        margins += step * (params["rate"] if n_trees > 1 else 1)
+        residuals = 2 * (signs - np.tanh(margins[:n_rows]))
+        if n_trees in chances:
+            chances[n_trees] = (1 + np.outer(np.tanh(margins[n_rows:]), [-1, 1])) / 2
+    return [chances[candidate["n_trees"]] for candidate in tried]
+
+
+def try_histogram_boosters(
+    sample: Sample, unseen: np.ndarray, tried: Sequence[Params]
+) -> list[np.ndarray]:
+    """``try_boosters`` over finely binned features."""
+    capped = [{**it, "depth": histogram_depth(it["depth"], it["n_leaves"])} for it in tried]
+    return try_boosters(sample, unseen, capped, HISTOGRAM_BINS, HISTOGRAM_LEAF_SIZE)
