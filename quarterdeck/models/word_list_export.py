@@ -1,4 +1,7 @@
-"""Word-list classifiers, saved in the form in which pretrained transformers are exported."""
+"""Saving a word list as a classifier, in the form in which pretrained transformers are exported.
+
+Such a model needs neither labelled data nor a download, which makes it a ready fallback.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +9,11 @@ import json
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
+from quarterdeck.sources.files import write_bytes
+
 _INT64, _DOUBLE = 7, 11
 
 
@@ -51,18 +57,23 @@ def _token_sum_graph(logits: np.ndarray, bias: np.ndarray) -> bytes:
     return _message((1, 7), (7, graph), (8, _message((2, 11))))
 
 
-def model_files(
-    biases: Mapping[str, float], word_logits: Mapping[str, Sequence[float]]
-) -> dict[str, bytes]:
-    """A model's files by name. It has the classes of ``biases`` and reads lower-cased words."""
+def save_word_list_model(
+    spark: SparkSession,
+    folder: str,
+    biases: Mapping[str, float],
+    word_logits: Mapping[str, Sequence[float]],
+) -> None:
+    """Save a model with the classes of ``biases``, to which each lower-cased word adds logits."""
     # No word holds a space, so that token is free to stand for unknown words and for padding.
     vocabulary = {word: number for number, word in enumerate([" unknown", *word_logits])}
     tokenizer = Tokenizer(models.WordLevel(vocabulary, " unknown"))
     tokenizer.normalizer = normalizers.Lowercase()
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     logits = np.array([[0.0] * len(biases), *word_logits.values()])
-    return {
+    files = {
         "config.json": json.dumps({"id2label": dict(enumerate(biases))}).encode(),
         "tokenizer.json": tokenizer.to_str().encode(),
         "model.onnx": _token_sum_graph(logits, np.array([*biases.values()])),
     }
+    for name, content in files.items():
+        write_bytes(spark, f"{folder}/{name}", content)

@@ -5,28 +5,22 @@ import pytest
 
 from quarterdeck.cli import main
 from quarterdeck.models import text
+from quarterdeck.models.word_list_export import save_word_list_model
 from quarterdeck.operators.labelling import class_probabilities, label_by_neutral_band
 from quarterdeck.plans.labelling import label_with_text_model
 from quarterdeck.queries import sentiment as reports
 from quarterdeck.sources.csv_files import read_csv
 from tests import by_hand
 from tests.comparing import assert_rows, records
-from tests.exported_models import model_files
 
 TITLES = "headline_id long, title string"
 CHANCES = ["headline_id", "p_negative", "p_neutral", "p_positive"]
 
 
-def saved(folder, biases, word_logits) -> str:
-    folder.mkdir(parents=True)
-    for name, content in model_files(biases, word_logits).items():
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
 def test_an_exported_model_runs_on_the_executors(spark, table, tmp_path):
     words = {"up": [5, 0, 0], "down": [0, 0, 5]}
-    folder = saved(tmp_path / "model", {"POS": 0, "NEU": 0.01, "NEG": 0}, words)
+    folder = str(tmp_path / "model")
+    save_word_list_model(spark, folder, {"POS": 0, "NEU": 0.01, "NEG": 0}, words)
     titles = table(enumerate(["sales up", "down Down up", None, "a " * 48 + "up"]), TITLES)
     scores = text.classify_titles(titles, text.load_transformer(spark, folder, batch_size=3))
     expected = enumerate(["positive", "negative", "neutral", "neutral"])
@@ -53,7 +47,8 @@ def test_from_a_two_class_model_to_a_labelled_file_in_one_command(spark, tmp_pat
     store = tmp_path / "store.csv"
     store.write_text("ticker,date,title,url\nA,,up,u\nA,,down,u\nA,,flat,u\n")
     words = {"up": [0, 3], "down": [3, 0]}
-    model = saved(tmp_path / "model", {"LABEL_0": 0.1, "LABEL_1": 0}, words)
+    model = str(tmp_path / "model")
+    save_word_list_model(spark, model, {"LABEL_0": 0.1, "LABEL_1": 0}, words)
     main(["classify", f"--headlines={store}", f"--model={model}", f"--out={tmp_path}/out"])
     expected = [("up", "positive"), ("down", "negative"), ("flat", "neutral")]
     assert_rows(read_csv(spark, f"{tmp_path}/out/headlines").select("title", "sentiment"), expected)
@@ -65,9 +60,9 @@ def test_from_a_two_class_model_to_a_labelled_file_in_one_command(spark, tmp_pat
 def test_a_second_model_steps_in_only_if_it_loads(spark, tmp_path, caplog):
     store = tmp_path / "store.csv"
     store.write_text("title\nup\n")
-    broken, spare = (
-        saved(tmp_path / name, {"NEG": 0, "POS": 0}, {"up": [0, 3]}) for name in ("broken", "spare")
-    )
+    broken, spare = str(tmp_path / "broken"), str(tmp_path / "spare")
+    for folder in (broken, spare):
+        save_word_list_model(spark, folder, {"NEG": 0, "POS": 0}, {"up": [0, 3]})
     (tmp_path / "broken/model.onnx").write_text("deliberately corrupted for the test")
     scores = label_with_text_model(spark, str(store), broken, spare, f"{tmp_path}/out")
     assert_rows(scores.select("scored_by", "sentiment"), [("spare", "positive")])
