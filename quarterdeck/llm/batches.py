@@ -110,20 +110,21 @@ def places_in(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
 
 
 class WordMemo:
-    """Remembers what a costly function gave for each word, and starts afresh when it is full."""
+    """Remembers what a costly function gave for each word, in at most ``max_bytes``.
+
+    When it is full it forgets the later half of its words, as the common ones tend to come first.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 1024 * 1024):
         self._compute, self._max_bytes = compute, max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
-        self._values = self._compute(self._words)
+        self._values = compute(self._words)
 
     def __call__(self, vocabulary: pa.Array) -> pa.Array:
         """The function's values for distinct words."""
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._forget()
+            n_kept = len(self._words) // 2
+            self._words, self._values = self._words[:n_kept], self._values[:n_kept]
         asked = pc.index_in(self._words, vocabulary)
         rows = np.full(len(vocabulary), -1)
         rows[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()

@@ -32,8 +32,8 @@ from quarterdeck.llm.batches import (
     vocabulary_of,
 )
 from quarterdeck.llm.components import LINK_SCHEMA, bucket_components, merge_sets, star_links
-from quarterdeck.llm.corpus import ROW_KEY_TYPE, ids_and_texts, keyed_texts, row_key, stored
-from quarterdeck.operators.skew import lookup_join
+from quarterdeck.llm.corpus import ROW_KEY_TYPE, ids_and_texts, keyed_texts, row_key, sieve, stored
+from quarterdeck.operators.skew import salted_join
 from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -44,6 +44,9 @@ _SEED = 42
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UNIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, size int, digest long, bands array<long>"
+_REWRITTEN_SCHEMA = (
+    "doc_id long, text string, removed array<struct<start: long, end: long>>, n_removed_words long"
+)
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SHINGLES_PER_STEP = 2_048
 
@@ -111,7 +114,9 @@ def _band_keys(shingles: np.ndarray, sizes: np.ndarray, rule: RepeatRule) -> np.
     return keys
 
 
-def _cuttings(words: np.ndarray, bounds: np.ndarray, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray]:
+def _cuttings(
+    words: np.ndarray, bounds: np.ndarray, rule: RepeatRule
+) -> tuple[np.ndarray, np.ndarray]:
     """The starts and digests of half-passages, at least one inside any passage.
 
     This is winnowing (Schleimer et al., 2003): each passage nominates the start whose word pair
@@ -129,8 +134,9 @@ def _cuttings(words: np.ndarray, bounds: np.ndarray, rule: RepeatRule) -> tuple[
     starts = starts[starts_run(starts)]
     digests = _run_hashes(words, starts, length)
     # A word said over and over nominates every start; one for each cutting's length will do.
-    is_needed = starts_run(digests) | starts_run((starts - bounds[owners(bounds)[starts]]) // length)
-    is_needed |= starts_run(owners(bounds)[starts])
+    text = np.searchsorted(bounds, starts, "right") - 1
+    stretch = (starts - bounds[text]) // length
+    is_needed = starts_run(digests) | starts_run(text) | starts_run(stretch)
     return starts[is_needed], digests[is_needed]
 
 
@@ -203,12 +209,12 @@ def _verified_links(cells: DataFrame, texts: DataFrame, rule: RepeatRule) -> Dat
                 roots.append(nodes[-1][_similar_sets(cell.values.field("line").to_pylist(), rule)])
             yield star_links(np.concatenate(nodes), np.concatenate(roots))
 
-    seats = materialize(cells).select(F.xxhash64("nodes").alias("cell"), F.explode("nodes").alias("node"))
-    lines = texts.select("row_key", F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.withColumn("node", F.xxhash64("line"))
-    wanted = lookup_join(lines, seats.select("node").distinct(), ["node"], "left_semi", row_id="row_key")
-    seated = seats.join(wanted.select("node", "line").distinct(), "node")
-    filled = seated.groupBy("cell").agg(F.collect_list(F.struct("node", "line")).alias("paragraphs"))
+    cell, node = F.xxhash64("nodes").alias("cell"), F.explode("nodes").alias("node")
+    seats = materialize(cells).select(cell, node)
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    wanted, _ = sieve(lines.withColumn("node", F.xxhash64("line")), seats, "node")
+    paragraphs = F.collect_list(F.struct("node", "line")).alias("paragraphs")
+    filled = seats.join(wanted.distinct(), "node").groupBy("cell").agg(paragraphs)
     return filled.mapInArrow(verify, LINK_SCHEMA)
 
 
@@ -239,21 +245,21 @@ def repeated_spans(
     components = bucket_components(members, link_cells, tile_words)
 
     copied = units.groupBy("digest").count().where("count > 1")
-    clusters = (
+    clusters = materialize(
         components.toDF("digest", "cluster")
         .union(components.select("root", "root"))
         .union(copied.select("digest", "digest"))
         .groupBy("digest")
         .agg(F.min("cluster").alias("cluster"))
     )
-    clustered = lookup_join(units.drop("bands"), clusters, ["digest"], "inner", row_id="row_key")
+    clustered = sieve(units.drop("bands"), clusters, "digest")[0].join(clusters, "digest")
     clustered = stored(clustered.drop("digest"), "clustered")
     place = F.struct("row_key", "start")
     firsts = clustered.groupBy("cluster").agg(F.min(place).alias("kept"))
     return (
-        lookup_join(clustered, firsts, ["cluster"], "inner", row_id="row_key")
+        salted_join(clustered, firsts, ["cluster"], "inner", row_id="row_key")
         .where(place != F.col("kept"))
-        .select("row_key", "start", (F.col("start") + F.col("size")).alias("end"), "cluster", "kept")
+        .selectExpr("row_key", "start", "start + size AS end", "cluster", "kept")
     )
 
 
@@ -280,7 +286,7 @@ def _cut_out(text: str, word_spans: list[dict]) -> tuple[str, list[tuple[int, in
     return "".join(pieces) + text[position:], spans, sum(stop - first for first, stop in merged)
 
 
-def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None, **tuning: int) -> DataFrame:
+def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None) -> DataFrame:
     """Cut the ``repeated_spans`` out of the documents.
 
     Gives ``doc_id``, the remaining ``text``, the ``removed`` spans of the original (code points,
@@ -304,8 +310,9 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None, **tunin
             )
 
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    by_document = repeated_spans(documents, rule, **tuning).groupBy("row_key").agg(spans)
+    by_document = materialize(repeated_spans(documents, rule).groupBy("row_key").agg(spans))
     rows = ids_and_texts(documents).withColumn("row_key", row_key())
-    marked = lookup_join(rows, by_document, ["row_key"], "left", row_id="row_key")
-    schema = "doc_id long, text string, removed array<struct<start: long, end: long>>, n_removed_words long"
-    return marked.drop("row_key").mapInArrow(rewrite, schema)
+    affected, untouched = sieve(rows, by_document, "row_key")
+    marked = affected.join(by_document, "row_key", "left").drop("row_key")
+    rewritten = marked.mapInArrow(rewrite, _REWRITTEN_SCHEMA)
+    return rewritten.union(untouched.select("doc_id", "text", F.array(), F.lit(0)))

@@ -65,7 +65,7 @@ def test_a_tokenizer_that_spans_words_gets_whole_texts():
     assert Encoder(tokenizer.to_str()).encode(pa.array(["f f"])).to_pylist() == [[2, 0]]
 
 
-def test_a_full_memo_starts_afresh_and_stays_right():
+def test_a_full_memo_forgets_its_later_words_and_stays_right():
     asked = []
 
     def lengths(words):
@@ -73,9 +73,9 @@ def test_a_full_memo_starts_afresh_and_stays_right():
         return pa.array([len(word) for word in words.to_pylist()], pa.int64())
 
     memo = WordMemo(lengths, max_bytes=50)
-    for words in (["a", "bb"], ["bb", "cccc"], ["a"]):
+    for words in (["a", "bb"], ["bb", "cccc"], ["cccc", "a"]):
         assert memo(pa.array(words, pa.large_string())).to_pylist() == list(map(len, words))
-    assert asked == ["a", "bb", "cccc", "a"]
+    assert asked == ["a", "bb", "cccc", "cccc"]
 
 
 def test_the_tournament_tree_places_as_a_linear_search_does():
@@ -114,7 +114,8 @@ def test_empty_table(corpus):
 def test_a_data_folder_is_packed_with_little_padding(spark, tiny_data):
     documents = read_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
     pieces = queries.packed_pieces(spark, tiny_data).collect()
-    expected = ((*at, zlib.crc32(ids), total) for *at, total, ids in pieces_by_hand(documents, 2_048))
+    by_hand = pieces_by_hand(documents, 2_048)
+    expected = ((*place, zlib.crc32(ids), total) for *place, total, ids in by_hand)
     assert bag(piece[:5] for piece in pieces) == bag(expected)
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 2_048
