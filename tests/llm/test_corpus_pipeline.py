@@ -22,13 +22,13 @@ def run_on(spark, documents, data, tmp_path):
 @pytest.mark.end_to_end
 def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path):
     documents = read_table(spark, tiny_data, "documents")
-    rows = [(-1, None, None, None, None), (-2, "", "en", "web", 0), (-3, "1 2 3", "en", "web", 5)]
+    schema = documents.schema.toDDL()
     # The password is made up for the test. Reversed words keep the language but copy no document.
     donor = documents.where("n_chars > 500").orderBy("doc_id").first()
     leak = " ".join(reversed(donor.text.split())) + " password = madeUp12345"
-    rows.append((-4, leak, donor.lang, donor.source, len(leak)))
-    planted = table(rows, documents.schema.toDDL())
-    pieces = run_on(spark, documents.union(planted), tiny_data, tmp_path)
+    documents = documents.union(table([(-4, leak, donor.lang, donor.source, len(leak))], schema))
+    rows = [(-1, None, None, None, None), (-2, "", "en", "web", 0), (-3, "1 2 3", "en", "web", 5)]
+    pieces = run_on(spark, documents.union(table(rows, schema)), tiny_data, tmp_path)
     names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
     stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
     assert all(stage.dtypes == documents.dtypes for stage in stages)
