@@ -9,7 +9,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import text_slices
 from quarterdeck.llm.corpus import stored, whole_text
-from quarterdeck.llm.tokenizing import shared_encoder
+from quarterdeck.llm.tokenizing import shared_counter
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import ship_with_tasks, small_table
 from quarterdeck.sources.files import has_data
@@ -37,21 +36,22 @@ def count_tokens(documents: DataFrame, tokenizer_files: dict[str, str]) -> DataF
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``, for each named tokenizer.
 
     A null text has no tokens. Every input row is counted, even if it is repeated or has no id.
+    The texts are read once, however many tokenizers there are.
     """
+    if not tokenizer_files:
+        raise ValueError("name at least one tokenizer")
     ids = [F.col("doc_id").cast("long"), *(F.col(name).cast("string") for name in GROUP[:2])]
     texts = documents.select(*ids, whole_text().alias("text"))
+    counter = shared_counter(documents.sparkSession, tokenizer_files.values())
 
-    def counted_by(version: str) -> DataFrame:
-        encoder = shared_encoder(documents.sparkSession, tokenizer_files[version])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            keys = batch.drop_columns("text")
+            for version, n_tokens in zip(tokenizer_files, counter().count(batch["text"])):
+                named = keys.append_column("tokenizer", pa.repeat(version, len(keys)))
+                yield named.append_column("n_tokens", pa.array(n_tokens, pa.int64()))
 
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                n_tokens = encoder().encode(batch["text"]).value_lengths().cast(pa.int64())
-                yield batch.drop_columns("text").append_column("n_tokens", n_tokens)
-
-        return texts.withColumn("tokenizer", F.lit(version)).mapInArrow(count, COUNT_SCHEMA)
-
-    return reduce(DataFrame.union, map(counted_by, tokenizer_files))
+    return texts.mapInArrow(count, COUNT_SCHEMA)
 
 
 def _sums() -> list[Column]:

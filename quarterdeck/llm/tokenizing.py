@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -73,15 +73,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._word_ids = WordMemo(self._encode_whole)
+        self._word_ids = WordMemo(self.encode_whole)
         probe = pa.array([_PROBE])
-        self._splits_at_words = self._encode_by_word(probe).equals(self._encode_whole(probe))
+        self.splits_at_words = self._encode_by_word(probe).equals(self.encode_whole(probe))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of token ids of each text."""
-        return self._encode_by_word(texts) if self._splits_at_words else self._encode_whole(texts)
+        return self._encode_by_word(texts) if self.splits_at_words else self.encode_whole(texts)
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+    def encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        """The same as ``encode``, with nothing cut or remembered."""
         encoded = [pa.array([], pa.list_(pa.uint32()))]
         for rows in bounded_runs(np.diff(utf8_bytes(texts)[1]), _BYTES_PER_CALL):
             some = texts[rows].to_pylist()
@@ -97,7 +98,34 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.flatten())
 
 
+class TokenCounter:
+    """Counts tokens under several tokenizers, which share the cutting and looking up of words."""
+
+    def __init__(self, definitions: Iterable[str]):
+        self._encoders = [Encoder(definition) for definition in definitions]
+        self._word_counts = WordMemo(self._count_words)
+
+    def count(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each tokenizer, the number of tokens in each text."""
+        if not all(encoder.splits_at_words for encoder in self._encoders):
+            return [encoder.encode(texts).value_lengths().to_numpy() for encoder in self._encoders]
+        words, bounds = _cut_into_words(texts)
+        vocabulary, places = vocabulary_of(words)
+        table = self._word_counts(vocabulary).flatten().to_numpy().reshape(-1, len(self._encoders))
+        return [np.diff(bounds_of(counts.take(places))[bounds]) for counts in table.T]
+
+    def _count_words(self, words: pa.Array) -> pa.FixedSizeListArray:
+        counts = [encoder.encode_whole(words).value_lengths() for encoder in self._encoders]
+        return pa.FixedSizeListArray.from_arrays(np.column_stack(counts).ravel(), len(counts))
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     """A function that gives tasks their worker's ``Encoder``; executors need not have the file."""
     definition = Path(path).read_text(encoding="utf-8")
     return once_per_worker(spark, lambda: Encoder(definition))
+
+
+def shared_counter(spark: SparkSession, paths: Iterable[str]) -> Callable[[], TokenCounter]:
+    """A function that gives tasks their worker's ``TokenCounter`` for these tokenizer files."""
+    definitions = [Path(path).read_text(encoding="utf-8") for path in paths]
+    return once_per_worker(spark, lambda: TokenCounter(definitions))

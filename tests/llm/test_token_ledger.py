@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from quarterdeck.llm import token_ledger
 from quarterdeck.llm.token_ledger import COUNT_SCHEMA, TokenLedger, count_tokens
-from quarterdeck.llm.tokenizing import tokenizer_path
+from quarterdeck.llm.tokenizing import TokenCounter, tokenizer_path
 from tests.llm.texts import bag, odd_rows
 
 
@@ -23,6 +25,18 @@ def totals_by_hand(counts):
     return bag((*group, len(values), sum(values)) for group, values in groups.items())
 
 
+def test_a_tokenizer_that_merges_across_words_is_counted_on_whole_texts():
+    vocabulary = {"e": 0, " ": 1, "o": 2, "e ": 3}
+    merging = Tokenizer(models.BPE(vocabulary, [("e", " ")])).to_str()
+    definitions = [merging, Path(tokenizer_path("byte_bpe_50k")).read_text(encoding="utf-8")]
+    texts = ["e o e o", "", "oe e"]
+    expected = [
+        [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+        for tokenizer in map(Tokenizer.from_str, definitions)
+    ]
+    assert [list(found) for found in TokenCounter(definitions).count(pa.array(texts))] == expected
+
+
 @pytest.mark.end_to_end
 def test_counts_of_odd_rows_are_the_tokenizers_own(corpus):
     files = {name: tokenizer_path(name) for name in ("word_bpe_49k", "byte_bpe_50k")}
