@@ -1,4 +1,4 @@
-"""Equal-weight long and short portfolios of the best and worst scored stocks, without costs.
+"""Equal-weight long and short portfolios of the best and worst scored stocks.
 
 Inputs have ``ticker``, ``quarter``, ``score``, ``next_excess_ret`` and ``y_outperf``, and ``by``
 names the columns that tell models apart. Ties go to the lower ticker on both sides.
@@ -17,6 +17,7 @@ from quarterdeck.operators.targets import with_outcome
 from quarterdeck.runtime import materialize
 
 TOP_K = 20
+TRADING_COST = 0.001
 
 
 def long_and_short(
@@ -87,6 +88,41 @@ def portfolio_returns(scored: DataFrame, by: Sequence[str] = (), k: int = TOP_K)
     )
 
 
+def portfolio_turnover(
+    scored: DataFrame, by: Sequence[str] = (), k: int = TOP_K, cost: float = TRADING_COST
+) -> DataFrame:
+    """For each quarter and ``side``, how much of the list changes and what it earns after costs.
+
+    ``traded`` is the weight bought and sold to get from the side's last list to this one: 1 for the
+    first list, 0 for an unchanged one and 2 for a wholly new one. Drift within a quarter is not
+    counted. ``gross_return`` is the mean excess return, negated for the short side, and
+    ``net_return`` is that less ``cost`` for each unit traded. Only the picks are grouped, so ``k``
+    bounds a list and the calendar a window.
+    """
+    lists = (
+        long_and_short(scored, by, k)
+        .groupBy(*by, "quarter", "side")
+        .agg(F.collect_set("ticker").alias("held"), F.avg("next_excess_ret").alias("mean"))
+    )
+    so_far = Window.partitionBy(*by, "side").orderBy("quarter")
+    lists = lists.withColumn("earlier", F.coalesce(F.lag("held").over(so_far), F.array()))
+    n_held, n_earlier = F.size("held"), F.size("earlier")
+    n_kept = F.size(F.array_intersect("held", "earlier"))
+    traded = 1 + F.signum(n_earlier) - 2 * F.try_divide(n_kept, F.greatest(n_held, n_earlier))
+    gross = F.expr("coalesce(IF(side = 'long', mean, -mean), 0D)")
+    return lists.select(
+        *by,
+        "quarter",
+        "side",
+        n_held.alias("n_held"),
+        (n_held - n_kept).alias("n_entered"),
+        (n_earlier - n_kept).alias("n_left"),
+        traded.alias("traded"),
+        gross.alias("gross_return"),
+        (gross - cost * traded).alias("net_return"),
+    ).withColumn("cum_net_return", F.product(F.col("net_return") + 1).over(so_far) - 1)
+
+
 def momentum_backtest(returns: DataFrame, k: int = TOP_K) -> DataFrame:
     """Buy each quarter's best performers and short its worst, by ``excess_ret`` alone."""
     ahead = with_outcome(returns).selectExpr(

@@ -70,6 +70,11 @@ def portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.portfolio_returns(_held_out(spark, data_dir), SERIES_KEY)
 
 
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each series' lists changes every test quarter, and their returns after costs."""
+    return portfolio.portfolio_turnover(_held_out(spark, data_dir), SERIES_KEY)
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every series' ten metrics and its rank among the models of its run and source."""
     board = materialize(_ranked_series(spark, data_dir))

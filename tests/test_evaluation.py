@@ -114,3 +114,22 @@ def test_a_source_without_test_rows_ranks_last(table):
     assert_rows(
         best.select("news_source", "n_sources", "acc_train", "acc_test"), [("b", 2, None, 0.0)]
     )
+
+
+def test_turnover_charges_for_the_weight_that_changes_hands(table):
+    rows = [
+        ("A", Q1, 0.9, 0.2, 1),
+        ("B", Q1, 0.8, 0.0, 0),
+        ("C", Q1, 0.1, -0.4, 0),
+        ("A", Q2, 0.9, 0.1, 1),
+        ("B", Q2, 0.1, -0.1, 0),
+        ("C", Q2, 0.8, 0.3, 1),
+        ("D", Q3, 0.5, 0.1, 1),
+    ]
+    found = portfolio.portfolio_turnover(table(rows, OUTCOMES), k=2, cost=0.01)
+    found = found.orderBy("side", "quarter").collect()
+    changes = [(row.n_entered, row.n_left, row.traded) for row in found]
+    assert changes == [(2, 0, 1), (1, 1, 1), (1, 2, 2), (2, 0, 1), (0, 0, 0), (1, 2, 2)]
+    assert [row.net_return for row in found] == pytest.approx([0.09, 0.19, 0.08, 0.19, -0.1, -0.12])
+    assert found[2].cum_net_return == pytest.approx(1.09 * 1.19 * 1.08 - 1)
+    assert portfolio.portfolio_turnover(table([], OUTCOMES)).isEmpty()
