@@ -3,7 +3,8 @@
 A paragraph is a line. Paragraphs whose MinHash signatures agree in a band are candidates, their
 exact Jaccard similarity decides, and the connected components are the clusters. A passage that was
 pasted into the middle of a line does not make that line similar to any other, so texts are also
-cut at places that their words alone decide, and equal cuttings form clusters too.
+cut at places that their words alone decide, and equal cuttings form clusters too. Cuttings only
+sample a repeat, so every window of their length around them is then compared to find all of it.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ _SEED = 42
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UNIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, size int, digest long, bands array<long>"
+_WINDOW_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, digest long"
 _REWRITTEN_SCHEMA = (
     "doc_id long, text string, removed array<struct<start: long, end: long>>, n_removed_words long"
 )
@@ -61,7 +63,7 @@ class RepeatRule:
     Paragraphs of at least ``paragraph_words`` words are near copies if the Jaccard similarity of
     their shingles is at least ``similarity``. A pair right at that limit is found with chance
     ``recall``, and a closer one more surely. Wherever it lies, a repeated run of ``passage_words``
-    words is always found, and one of less than half as many never is.
+    words or more is always found whole, and one of less than half as many never is.
     """
 
     similarity: float = 0.8
@@ -76,6 +78,11 @@ class RepeatRule:
             raise ValueError("a paragraph must hold a shingle, and a passage two words")
         self.banding()
 
+    @property
+    def window_words(self) -> int:
+        """The length of a cutting, and of the windows that are compared around it."""
+        return math.ceil(self.passage_words / 2)
+
     def banding(self) -> tuple[int, int]:
         """Bands and hashes per band: the most selective that reach the recall in ``max_hashes``."""
         for rows in range(self.max_hashes, 0, -1):
@@ -122,8 +129,7 @@ def _cuttings(
     This is winnowing (Schleimer et al., 2003): each passage nominates the start whose word pair
     hashes lowest, so equal passages nominate the same cutting, whatever surrounds them.
     """
-    length = math.ceil(rule.passage_words / 2)
-    n_choices = rule.passage_words - max(length, 2) + 1
+    n_choices = rule.passage_words - max(rule.window_words, 2) + 1
     lowest = _mixed(words[:-1] * _MULTIPLIER, words[1:]) << 32
     lowest |= np.arange(len(lowest), dtype=np.uint64)
     covered = 1
@@ -132,12 +138,7 @@ def _cuttings(
     passages = ranges(bounds[:-1], np.maximum(np.diff(bounds) - rule.passage_words + 1, 0))
     starts = lowest[passages].astype(np.uint32).astype(np.int64)
     starts = starts[starts_run(starts)]
-    digests = _run_hashes(words, starts, length)
-    # A word said over and over nominates every start; one for each cutting's length will do.
-    text = np.searchsorted(bounds, starts, "right") - 1
-    stretch = (starts - bounds[text]) // length
-    is_needed = starts_run(digests) | starts_run(text) | starts_run(stretch)
-    return starts[is_needed], digests[is_needed]
+    return starts, _run_hashes(words, starts, rule.window_words)
 
 
 def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
@@ -155,7 +156,7 @@ def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
 
     cut_starts, cut_digests = _cuttings(words, text_bounds, rule)
     starts = np.concatenate([starts, cut_starts])
-    sizes = np.concatenate([sizes, np.full(len(cut_starts), math.ceil(rule.passage_words / 2))])
+    sizes = np.concatenate([sizes, np.full(len(cut_starts), rule.window_words)])
     digests = np.concatenate([_digests(lines.values.filter(is_paragraph)), cut_digests])
     text = np.searchsorted(text_bounds, starts, "right") - 1
     key_bounds = np.minimum(np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1], keys.size)
@@ -218,10 +219,70 @@ def _verified_links(cells: DataFrame, texts: DataFrame, rule: RepeatRule) -> Dat
     return filled.mapInArrow(verify, LINK_SCHEMA)
 
 
+def _covered(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
+    """True for each word position that lies in any of the spans."""
+    opened, closed = (np.bincount(places, minlength=n_words + 1) for places in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
+def _windows(batch: pa.RecordBatch, rule: RepeatRule, undecided_only: bool) -> pa.RecordBatch:
+    """Every window that shares a passage with a cutting among its text's clustered ``units``.
+
+    The undecided ones lie around redundant cuttings and have a word that no redundant unit covers.
+    """
+    words, bounds = split_words(batch["text"], AT_WHITE_SPACE)
+    vocabulary, places = vocabulary_of(words)
+    words, length = _digests(vocabulary)[places], rule.window_words
+    text = owners(bounds_of(pc.list_value_length(batch["units"]).to_numpy()))
+    fields = batch["units"].flatten().flatten()
+    start, size, is_cutting, is_redundant = (it.to_numpy(zero_copy_only=False) for it in fields)
+    start = start + bounds[text]
+
+    reach = rule.passage_words - length
+    first = np.maximum(start - reach, bounds[text])
+    last = np.minimum(start + reach, bounds[text + 1] - length)
+    is_seed = is_cutting & is_redundant if undecided_only else is_cutting
+    starts = np.flatnonzero(_covered(first[is_seed], last[is_seed] + 1, len(words)))
+    if undecided_only:
+        n_gone = bounds_of(_covered(start[is_redundant], (start + size)[is_redundant], len(words)))
+        starts = starts[n_gone[starts + length] - n_gone[starts] < length]
+    text = np.searchsorted(bounds, starts, "right") - 1
+    return pa.record_batch(
+        {
+            "row_key": batch["row_key"].take(text),
+            "start": (starts - bounds[text]).astype(np.int32),
+            "digest": _run_hashes(words, starts, length).view(np.int64),
+        }
+    )
+
+
+def _windows_with_firsts(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The undecided ``_windows`` as units, each with its first occurrence as ``kept``."""
+    is_redundant = (F.struct("row_key", "start") > F.col("kept")).alias("is_redundant")
+    own = F.collect_set(F.struct("start", "size", "is_cutting", is_redundant)).alias("units")
+    by_document = units.groupBy("row_key").agg(own).where("array_contains(units.is_cutting, true)")
+    by_document = stored(by_document, "seeds")
+    affected, _ = sieve(texts, by_document, "row_key")
+    # These tables are far larger in memory than on disk, so Spark must not broadcast them.
+    seeded = stored(affected.join(by_document.hint("merge"), "row_key"), "seeded")
+
+    def windows(undecided_only: bool) -> DataFrame:
+        def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_windows(batch, rule, undecided_only) for batch in text_slices(batches))
+
+        return seeded.mapInArrow(slide, _WINDOW_SCHEMA).withColumnRenamed("digest", "cluster")
+
+    undecided = stored(windows(undecided_only=True), "windows")
+    alike, _ = sieve(windows(undecided_only=False), undecided, "cluster")
+    firsts = alike.groupBy("cluster").agg(F.min(F.struct("row_key", "start")).alias("kept"))
+    found = salted_join(undecided, firsts.hint("merge"), ["cluster"], "inner", row_id="row_key")
+    return found.withColumn("size", F.lit(rule.window_words))
+
+
 def repeated_spans(
     documents: DataFrame, rule: RepeatRule | None = None, tile_words: int = 65_536
 ) -> DataFrame:
-    """Every paragraph and cutting that an earlier one of its cluster makes redundant.
+    """Every paragraph, cutting and window that an earlier one of its cluster makes redundant.
 
     A row has the document's ``row_key``, the word positions ``start`` and ``end`` (exclusive), the
     ``cluster`` and ``kept``: the ``row_key`` and ``start`` of the cluster's first occurrence, by id
@@ -252,13 +313,17 @@ def repeated_spans(
         .groupBy("digest")
         .agg(F.min("cluster").alias("cluster"))
     )
-    clustered = sieve(units.drop("bands"), clusters, "digest")[0].join(clusters, "digest")
+    units = units.withColumn("is_cutting", F.size("bands") == 0).drop("bands")
+    clustered = sieve(units, clusters, "digest")[0].join(clusters, "digest")
     clustered = stored(clustered.drop("digest"), "clustered")
     place = F.struct("row_key", "start")
     firsts = clustered.groupBy("cluster").agg(F.min(place).alias("kept"))
+    ranked = salted_join(clustered, firsts, ["cluster"], "inner", row_id="row_key")
+    ranked = stored(ranked, "ranked")
     return (
-        salted_join(clustered, firsts, ["cluster"], "inner", row_id="row_key")
-        .where(place != F.col("kept"))
+        ranked.drop("is_cutting")
+        .unionByName(_windows_with_firsts(ranked, texts, rule))
+        .where(place > F.col("kept"))
         .selectExpr("row_key", "start", "start + size AS end", "cluster", "kept")
     )
 

@@ -66,13 +66,24 @@ def test_a_passage_of_fifty_words_is_found_wherever_it_is_pasted(corpus):
     texts = [host(n, prose(n % 40, 50 if n % 40 < 30 else 24)) for n in range(80)]
     for row in remove_repeats(corpus(enumerate(texts))).collect():
         original = texts[row.doc_id]
-        assert (row.n_removed_words >= 25) == (40 <= row.doc_id < 70) == (row.text != original)
+        assert row.n_removed_words == (50 if 40 <= row.doc_id < 70 else 0)
+        assert (row.text != original) == (40 <= row.doc_id < 70)
         for start, end in reversed(row.removed):
             assert original[start:end].strip() in prose(row.doc_id % 40, 50)
             original = original[:start] + original[end:]
         assert row.text == original
 
 
+@pytest.mark.end_to_end
+def test_a_repeat_leaves_no_stump(corpus):
+    source = f"A title\n{prose('body', 300)}\nThe end"
+    excerpt, refrain = " ".join(source.split()[111:172]), prose("refrain", 3)
+    texts = [source, source, f"before {excerpt} after", " ".join([refrain] * 18)]
+    found = remove_repeats(corpus(enumerate(texts))).select("doc_id", "text", "n_removed_words")
+    expected = [(0, source, 0), (1, "", 304), (2, "before after", 61), (3, refrain, 51)]
+    assert bag(found) == bag(expected)
+
+
 @pytest.mark.end_to_end
 def test_empty_table(corpus):
     assert remove_repeats(corpus([])).isEmpty()
