@@ -1,13 +1,14 @@
 """Finding licence texts and notices by the Dice coefficient of word bigrams.
 
-A licence is usually a small part of its document, so each template is compared with the run of
-words that suits it best. A coefficient of t or more needs between t / (2 - t) and (2 - t) / t times
+A licence is usually a small part of its document and may recur, so each template is compared with
+every run of words. A coefficient of t or more needs between t / (2 - t) and (2 - t) / t times
 the template's bigrams. Those size bounds rule out most templates for a document, and most runs for
 a template, before any coefficient is computed, and they never rule out a match.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -110,10 +111,11 @@ class TemplateSet:
         for row, pairs in groupby(self._candidates(text, bigram), key=lambda pair: pair[0]):
             own = slice(*np.searchsorted(text, [row, row + 1]))
             earlier = _earlier_use(words[bounds[row] : bounds[row + 1]])
-            for _, template in pairs:
-                hits = places[own][np.isin(bigram[own], self._contents[template])] - bounds[row]
-                found[row] += self._best_run(template, hits, earlier)
-        return [_without_overlaps(findings) for findings in found]
+            hits = {template: np.zeros(len(earlier), bool) for _, template in pairs}
+            for template, is_hit in hits.items():
+                is_hit[places[own] - bounds[row]] = np.isin(bigram[own], self._contents[template])
+            found[row] = self._without_overlaps(hits, earlier)
+        return found
 
     def _candidates(self, text: np.ndarray, bigram: np.ndarray) -> Iterator[tuple[int, int]]:
         """The (text, template) pairs that have enough distinct bigrams in common, in order."""
@@ -124,32 +126,51 @@ class TemplateSet:
         pairs = pairs[n_common >= self._least[pairs & 0xFFFFFFFF]]
         return (divmod(pair, 2**32) for pair in pairs.tolist())
 
-    def _best_run(self, template: int, hits: np.ndarray, earlier: np.ndarray) -> list[Finding]:
-        """The first of the best runs, if it is good enough. It starts and ends at ``hits``."""
-        size, least, most = self._sizes[template], self._least[template], self._most[template]
-        best, runs = self._min_dice - _ROUNDING, []
-        for first, start in enumerate(hits[: len(hits) - least + 1].tolist()):
-            reach = most + 1
-            while (is_new := earlier[start : start + reach] < start).sum() <= most:
-                if start + reach >= len(earlier):
-                    break
-                reach *= 2
-            ends = hits[first : np.searchsorted(hits, start + reach)] - start
-            dice = 2 * np.cumsum(is_new[ends]) / (np.cumsum(is_new)[ends] + size)
-            if dice.max() > best:
-                best, end = float(dice.max()), start + int(ends[dice.argmax()]) + 2
-                runs = [Finding(self._licenses[template], best, start, end)]
-            if best == 1:
-                break
-        return runs
-
-
-def _without_overlaps(findings: list[Finding]) -> list[Finding]:
-    kept = []
-    for new in sorted(findings, key=lambda it: (-it.dice, it.start_word - it.end_word, it)):
-        if all(new.end_word <= old.start_word or old.end_word <= new.start_word for old in kept):
-            kept.append(new)
-    return kept
+    def _runs(self, template: int, is_hit: np.ndarray, earlier: np.ndarray) -> Iterator[Finding]:
+        """The ``_best_run`` from every place at which the text has a bigram of the template."""
+        firsts, following = np.empty(0, np.int64), len(earlier)
+        # Going backwards, each start takes over the first uses that the following one has found.
+        for start in np.flatnonzero(is_hit)[::-1].tolist():
+            firsts = np.concatenate([np.arange(start, following), firsts])
+            firsts, following = firsts[earlier[firsts] < start][: self._most[template]], start
+            if run := self._best_run(template, is_hit, firsts):
+                yield run
+
+    def _best_run(self, template: int, is_hit: np.ndarray, firsts: np.ndarray) -> Finding | None:
+        """The best run from one start, if good enough. Its distinct bigrams lie at ``firsts``."""
+        ends = np.flatnonzero(is_hit[firsts])
+        if len(ends) < self._least[template]:
+            return None
+        dice = 2 * np.arange(1, len(ends) + 1) / (ends + 1 + self._sizes[template])
+        if (best := float(dice.max())) <= self._min_dice - _ROUNDING:
+            return None
+        last = firsts[ends[dice == best][-1]]
+        return Finding(self._licenses[template], best, int(firsts[0]), int(last) + 2)
+
+    def _without_overlaps(self, hits: dict[int, np.ndarray], earlier: np.ndarray) -> list[Finding]:
+        """The runs of all templates, the best first, leaving out those that overlap a kept one.
+
+        A run that reaches into a kept one gives way to the best from its start that stops short.
+        """
+        queue, kept, taken = [], [], bytearray(len(earlier) + 1)
+
+        def offer(run: Finding, template: int) -> None:
+            heapq.heappush(queue, (-run.dice, run.start_word - run.end_word, run, template))
+
+        for template, is_hit in hits.items():
+            for run in self._runs(template, is_hit, earlier):
+                offer(run, template)
+        while queue:
+            *_, run, template = heapq.heappop(queue)
+            start, end = run.start_word, run.end_word
+            if (clash := taken.find(1, start, end)) < 0:
+                kept.append(run)
+                taken[start:end] = b"\1" * (end - start)
+            elif clash > start + 1:
+                firsts = start + np.flatnonzero(earlier[start : clash - 1] < start)
+                if shorter := self._best_run(template, hits[template], firsts):
+                    offer(shorter, template)
+        return kept
 
 
 def scan_licenses(
