@@ -1,10 +1,11 @@
 """Removing repeated paragraphs and passages, while their first occurrence stays.
 
-A paragraph is a line. Paragraphs whose MinHash signatures agree in a band are candidates, their
-exact Jaccard similarity decides, and the connected components are the clusters. A passage that was
-pasted into the middle of a line does not make that line similar to any other, so texts are also
-cut at places that their words alone decide, and equal cuttings form clusters too. Cuttings only
-sample a repeat, so every window of their length around them is then compared to find all of it.
+A paragraph is a long line, a run of short lines or a whole short text. Paragraphs whose MinHash
+signatures agree in a band are candidates, their exact Jaccard similarity decides, and the connected
+components are the clusters. A passage that was pasted into the middle of a line does not make that
+line similar to any other, so texts are also cut at places that their words alone decide, and equal
+cuttings form clusters too. Cuttings only sample a repeat, so every window of their length around
+them is then compared to find all of it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.batches import (
     AT_WHITE_SPACE,
     bounds_of,
+    distinct_pairs,
     owners,
     ranges,
     split_words,
@@ -39,12 +41,12 @@ from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The seed of Spark's xxhash64, so that a line has the same digest here and in the JVM.
 _SEED = 42
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UNIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, size int, digest long, bands array<long>"
+_PARAGRAPH_SCHEMA = "node long, text string"
 _WINDOW_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, digest long"
 _REWRITTEN_SCHEMA = (
     "doc_id long, text string, removed array<struct<start: long, end: long>>, n_removed_words long"
@@ -60,10 +62,12 @@ _MIN_TILE_WEIGHT = 48
 class RepeatRule:
     """What counts as repeated. Words end at ASCII white space, and the case of A-Z is ignored.
 
-    Paragraphs of at least ``paragraph_words`` words are near copies if the Jaccard similarity of
-    their shingles is at least ``similarity``. A pair right at that limit is found with chance
-    ``recall``, and a closer one more surely. Wherever it lies, a repeated run of ``passage_words``
-    words or more is always found whole, and one of less than half as many never is.
+    A line of at least ``paragraph_words`` words is a paragraph. So are shorter lines that follow
+    each other without a blank one and have that many together, and so is a whole text that holds a
+    shingle but no passage. Paragraphs are near copies if the Jaccard similarity of their shingles
+    is at least ``similarity``. A pair right at that limit is found with chance ``recall``, and a
+    closer one more surely. Wherever it lies, a repeated run of ``passage_words`` words or more is
+    always found whole, and one of less than half as many only if it is a paragraph.
     """
 
     similarity: float = 0.8
@@ -141,6 +145,30 @@ def _cuttings(
     return starts, _run_hashes(words, starts, rule.window_words)
 
 
+def _paragraphs(
+    lines: pa.ListArray, line_bounds: np.ndarray, rule: RepeatRule
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The first word, size and text of each paragraph, from texts' lines and their word bounds."""
+    filled = np.flatnonzero(np.diff(line_bounds))
+    text = owners(lines.offsets.to_numpy())[filled]
+    is_long = np.diff(line_bounds)[filled] >= rule.paragraph_words
+
+    def blocks(opens: np.ndarray, least: int, most: float) -> np.ndarray:
+        first, stop = filled[opens], filled[np.roll(opens, -1)] + 1
+        sizes = line_bounds[stop] - line_bounds[first]
+        return np.stack([first, stop])[:, (sizes >= least) & (sizes <= most)]
+
+    follows_blank = starts_run(filled - np.arange(len(filled)))
+    opens = starts_run(text) | follows_blank | is_long | starts_run(is_long)
+    joined = blocks(opens, rule.paragraph_words, math.inf)
+    short_texts = blocks(starts_run(text), rule.shingle_words, rule.passage_words - 1)
+    first, stop = distinct_pairs(*np.hstack([joined, short_texts]))
+    own_lines = lines.values.take(ranges(first, stop - first))
+    grouped = pa.LargeListArray.from_arrays(bounds_of(stop - first), own_lines)
+    texts = pc.binary_join(grouped, pa.scalar("\n", own_lines.type))
+    return line_bounds[first], line_bounds[stop] - line_bounds[first], texts
+
+
 def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
     """The paragraphs of a batch with their band keys, and then its cuttings, which have none."""
     lines = pc.split_pattern(batch["text"], "\n")
@@ -148,8 +176,7 @@ def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
     vocabulary, places = vocabulary_of(words)
     words, text_bounds = _digests(vocabulary)[places], line_bounds[lines.offsets.to_numpy()]
 
-    is_paragraph = np.diff(line_bounds) >= rule.paragraph_words
-    starts, sizes = line_bounds[:-1][is_paragraph], np.diff(line_bounds)[is_paragraph]
+    starts, sizes, paragraphs = _paragraphs(lines, line_bounds, rule)
     n_shingles = sizes - rule.shingle_words + 1
     shingles = _run_hashes(words, ranges(starts, n_shingles), rule.shingle_words)
     keys = _band_keys(shingles, n_shingles, rule)
@@ -157,7 +184,7 @@ def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
     cut_starts, cut_digests = _cuttings(words, text_bounds, rule)
     starts = np.concatenate([starts, cut_starts])
     sizes = np.concatenate([sizes, np.full(len(cut_starts), rule.window_words)])
-    digests = np.concatenate([_digests(lines.values.filter(is_paragraph)), cut_digests])
+    digests = np.concatenate([_digests(paragraphs), cut_digests])
     text = np.searchsorted(text_bounds, starts, "right") - 1
     key_bounds = np.minimum(np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1], keys.size)
     return pa.record_batch(
@@ -202,19 +229,24 @@ def _similar_sets(texts: list[str], rule: RepeatRule) -> np.ndarray:
 def _verified_links(cells: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
     """Fetch the text of the colliding paragraphs only, and link the similar ones of each cell."""
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            lines = pc.split_pattern(batch["text"], "\n")
+            *_, found = _paragraphs(lines, split_words(lines.values, AT_WHITE_SPACE)[1], rule)
+            yield pa.record_batch({"node": _digests(found).view(np.int64), "text": found})
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes, roots = [], []
             for cell in batch["paragraphs"]:
                 nodes.append(cell.values.field("node").to_numpy())
-                roots.append(nodes[-1][_similar_sets(cell.values.field("line").to_pylist(), rule)])
+                roots.append(nodes[-1][_similar_sets(cell.values.field("text").to_pylist(), rule)])
             yield star_links(np.concatenate(nodes), np.concatenate(roots))
 
     cell, node = F.xxhash64("nodes").alias("cell"), F.explode("nodes").alias("node")
     seats = materialize(cells).select(cell, node)
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line"))
-    wanted, _ = sieve(lines.withColumn("node", F.xxhash64("line")), seats, "node")
-    paragraphs = F.collect_list(F.struct("node", "line")).alias("paragraphs")
+    wanted, _ = sieve(texts.select("text").mapInArrow(split, _PARAGRAPH_SCHEMA), seats, "node")
+    paragraphs = F.collect_list(F.struct("node", "text")).alias("paragraphs")
     filled = seats.join(wanted.distinct(), "node").groupBy("cell").agg(paragraphs)
     return filled.mapInArrow(verify, LINK_SCHEMA)
 
@@ -317,7 +349,9 @@ def repeated_spans(
     clustered = sieve(units, clusters, "digest")[0].join(clusters, "digest")
     clustered = stored(clustered.drop("digest"), "clustered")
     place = F.struct("row_key", "start")
-    firsts = clustered.groupBy("cluster").agg(F.min(place).alias("kept"))
+    # A short text ranks after its own paragraphs, so that it cannot make them redundant.
+    rank = F.struct("row_key", F.col("start") + F.col("size"), "size")
+    firsts = clustered.groupBy("cluster").agg(F.min_by(place, rank).alias("kept"))
     ranked = salted_join(clustered, firsts, ["cluster"], "inner", row_id="row_key")
     ranked = stored(ranked, "ranked")
     return (

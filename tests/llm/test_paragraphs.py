@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import pytest
 
 from quarterdeck.llm import queries
@@ -84,6 +86,20 @@ def test_a_repeat_leaves_no_stump(corpus):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.end_to_end
+def test_wrapped_paragraphs_and_short_texts_are_compared(corpus):
+    shared, own = prose("shared", 24), [prose(n, 60) for n in range(3)]
+    note, titled = f"{prose('to', 4)}\n\n{prose('note', 8)}", f"Title\n{prose('titled', 40)}"
+    texts = [
+        f"{own[0]}\n{shared}",
+        f"{own[1]}\n{textwrap.fill(f'{shared} too', 40)}\n\nThe end\n{own[2]}",
+        *[note, note.upper(), titled, titled],
+    ]
+    expected = [texts[0], f"{own[1]}\nThe end\n{own[2]}", note, "", titled, ""]
+    found = remove_repeats(corpus(enumerate(texts))).select("doc_id", "text")
+    assert bag(found) == bag(enumerate(expected))
+
+
 @pytest.mark.end_to_end
 def test_empty_table(corpus):
     assert remove_repeats(corpus([])).isEmpty()
