@@ -7,7 +7,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import AT_WHITE_SPACE, owners, split_words, vocabulary_of
@@ -115,6 +115,34 @@ def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Ta
     return sample.filter(_is_novel(*(column.combine_chunks() for column in sample.columns)))
 
 
+def whole_text_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """A ``training_sample`` of uncut texts, for labels that need not hold for a part of a text.
+
+    The texts have at most ``max_bytes`` together. Where a label's texts are long, fewer of them are
+    drawn, each as likely as any other; only one that alone exceeds the bound never is.
+    """
+    n_bytes = F.octet_length("text")
+    rows = labelled.where(F.col("label").isNotNull()).select(whole_text().alias("text"), "label")
+    rows = rows.where(n_bytes.between(1, max_bytes))
+    totals = F.count("*").alias("n_rows"), F.sum(n_bytes).alias("n_bytes")
+    sizes = materialize(rows.groupBy("label").agg(*totals))
+    rate = F.least(max_rows / F.col("n_rows"), max_bytes / F.col("n_bytes")) / max(1, sizes.count())
+    order = F.hash("text"), "text", "label"
+    sample = (
+        lookup_join(rows, sizes, ["label"], "inner", row_id="text")
+        .where(is_drawn("text", rate))
+        .select("text", "label")
+        .distinct()
+        .orderBy(*order)
+        .limit(max_rows)
+        .withColumn("fits", F.sum(n_bytes).over(Window.orderBy(*order)) <= max_bytes)
+        .where("fits")
+        .drop("fits")
+        .toArrow()
+    )
+    return sample.filter(_is_novel(*(column.combine_chunks() for column in sample.columns)))
+
+
 def _is_novel(texts: pa.Array, labels: pa.Array) -> np.ndarray:
     """False for a text most of whose runs of five words an earlier text with its label has."""
     words, bounds = split_words(texts, AT_WHITE_SPACE)

@@ -32,7 +32,7 @@ from quarterdeck.llm.batches import (
     utf8_texts,
     vocabulary_of,
 )
-from quarterdeck.llm.corpus import ids_and_texts, once_per_worker, training_sample
+from quarterdeck.llm.corpus import ids_and_texts, once_per_worker, whole_text_sample
 from quarterdeck.llm.string_kernel import SubsequenceKernel
 from quarterdeck.operators.skew import is_drawn, lookup_join
 from quarterdeck.runtime import ship_with_tasks
@@ -290,15 +290,16 @@ def fit_toxicity_model(
     settings: KernelSettings | None = None,
     *,
     max_examples: int = 2_000,
-    max_example_chars: int = 2_500,
+    max_sample_bytes: int = 8 * 1024 * 1024,
 ) -> ToxicityModel:
-    """Learn from the ``text`` and 0 or 1 ``toxic`` of at most ``max_examples`` passages.
+    """Learn from the ``text`` and 0 or 1 ``toxic`` of at most ``max_examples`` whole texts.
 
-    The texts may be single sentences or whole documents. Rows with a null label or without words
-    teach nothing. If only one label is left, every text with words gets the same score.
+    The texts may be single sentences or documents, and those drawn have at most
+    ``max_sample_bytes`` together. Rows with a null label or without words teach nothing. If only
+    one label is left, every text with words gets the same score.
     """
     rows = labelled.select("text", F.col("toxic").cast("boolean").alias("label"))
-    sample = training_sample(rows, max_examples, max_example_chars)
+    sample = whole_text_sample(rows, max_examples, max_sample_bytes)
     toxic = np.array(sample["label"].to_pylist(), bool)
     return train(sample["text"].combine_chunks(), toxic, settings or KernelSettings())
 

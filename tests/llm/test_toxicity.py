@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from quarterdeck.llm import queries
+from quarterdeck.llm.corpus import whole_text_sample
 from quarterdeck.llm.string_kernel import MAX_SKIPPED, SubsequenceKernel
 from quarterdeck.llm.toxicity import Sentences, fit_toxicity_model, score_toxicity
 from quarterdeck.sources.tables import read_table
@@ -72,6 +73,25 @@ def test_disguised_insults_are_caught_and_clean_texts_left_alone(model, corpus):
     assert [scores[n] >= 0.3 for n in sorted(scores)] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_an_insult_at_the_end_of_long_texts_is_learnt(table, corpus):
+    def text(n):
+        sentences = [prose((n, line), 10) for line in range(100)]
+        return ". ".join(sentences) + " idiot" * (n % 2)
+
+    model = fit_toxicity_model(table([(text(n), n % 2) for n in range(60)], LABELLED))
+    scores = score_toxicity(corpus((n, text(n)) for n in range(60, 80)), model).collect()
+    assert {row.doc_id for row in scores if row.score >= 0.3} == set(range(61, 80, 2))
+
+
+@pytest.mark.parametrize(("max_rows", "max_bytes"), [(20, 10**6), (1_000, 100_000)])
+def test_the_sample_keeps_texts_whole_within_both_bounds(max_rows, max_bytes, table):
+    rows = [(prose(n, 500 + 5 * n), n % 2) for n in range(80)]
+    sample = whole_text_sample(table(rows, "text string, label int"), max_rows, max_bytes)
+    texts, labels = sample.to_pydict().values()
+    assert set(zip(texts, labels)) <= set(rows) and set(labels) == {0, 1}
+    assert 10 <= len(texts) <= max_rows and sum(map(len, texts)) <= max_bytes
+
+
 def test_odd_rows_and_an_empty_table(model, corpus):
     rows = score_toxicity(corpus(odd_rows()), model).collect()
     assert bag(row[:1] for row in rows) == bag(row[:1] for row in odd_rows())
