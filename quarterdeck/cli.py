@@ -9,7 +9,6 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
@@ -81,10 +80,8 @@ def _news(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 def _families(args: Namespace, forest_only: bool = False) -> list[families.ModelFamily]:
     if forest_only:
-        chosen = [families.QUICK_CORE_FOREST if args.quick else families.CORE_FOREST]
-    else:
-        chosen = families.QUICK_FAMILIES if args.quick else families.ALL_FAMILIES
-    return [replace(family, trial_rows=args.trial_rows or None) for family in chosen]
+        return [families.QUICK_CORE_FOREST if args.quick else families.CORE_FOREST]
+    return list(families.QUICK_FAMILIES if args.quick else families.ALL_FAMILIES)
 
 
 def plan(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -242,12 +239,6 @@ def _parser() -> ArgumentParser:
     ranking.add_argument("--top-k", type=int, default=TOP_K)
     tuning.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     tuning.add_argument("--quick", action="store_true", help="search small grids")
-    tuning.add_argument(
-        "--trial-rows",
-        type=int,
-        default=families.TRIAL_ROWS,
-        help="try tree candidates on at most so many rows; 0 fits each on all rows with MLlib",
-    )
     picking.add_argument("--min-prob", type=float, default=0.0, help="the least for a long pick")
 
     parser = ArgumentParser(prog="quarterdeck", description=__doc__)
