@@ -12,8 +12,6 @@ from quarterdeck.streaming.filings import current_facts
 from tests.comparing import assert_rows, records
 from tests.feeds import PAYLOADS, item, payload
 
-pytestmark = pytest.mark.end_to_end
-
 
 def run(command: str, **options) -> None:
     flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]

@@ -145,7 +145,6 @@ def test_a_stop_between_storing_and_recording_repeats_nothing(table, listings, s
     assert_rows(store.ledger().select(*REQUEST_KEY), [row[1:4] for row in rows])
 
 
-@pytest.mark.end_to_end
 def test_a_request_is_recorded_only_with_all_its_stories(spark, table, tmp_path):
     store, tickers = HeadlineStore(spark, str(tmp_path)), ["DD", "CC", "BB", "AA"]
     listings = table(enumerate(tickers), LISTINGS)
@@ -171,7 +170,6 @@ def test_a_stopped_fresh_collection_loses_nothing_on_resume(table, listings, sto
     assert_rows(store.read().select("title"), [("a",), ("z",)])
 
 
-@pytest.mark.end_to_end
 def test_a_store_per_ticker_skips_only_its_own_and_parses_each_file_once(spark, table, tmp_path):
     store = HeadlineStore(spark, str(tmp_path), per_ticker=True)
     listings, seed = table([(1, "AA"), (2, "BB")], LISTINGS), tmp_path / "headlines/seed.csv"
@@ -184,7 +182,6 @@ def test_a_store_per_ticker_skips_only_its_own_and_parses_each_file_once(spark,
     assert_rows(collect_new(listings, payloads, PLAN, store).select("ticker"), [("BB",)])
 
 
-@pytest.mark.end_to_end
 def test_item_reports_match_a_plain_parse(spark, small_data):
     payloads = by_hand.rows_of(small_data, "feed_payloads")
     items = [found for each in payloads for found in by_hand.feed_items(each)]
@@ -194,7 +191,6 @@ def test_item_reports_match_a_plain_parse(spark, small_data):
     assert_rows(reports.unwrap_feed_links(spark, small_data), [(*k, n) for k, n in links.items()])
 
 
-@pytest.mark.end_to_end
 def test_collection_reports_match_a_plain_loop(spark, small_data):
     items = by_hand.window_items(by_hand.planned_payloads(small_data))
     columns = "payload_id item_pos ticker window_start title url ts"
@@ -217,7 +213,6 @@ def test_collection_reports_match_a_plain_loop(spark, small_data):
     assert_rows(reports.ingest_counts(spark, small_data), [(*k, n) for k, n in counts.items()])
 
 
-@pytest.mark.end_to_end
 def test_failed_requests_match_a_plain_loop(spark, small_data):
     attempts = defaultdict(list)
     for each in by_hand.planned_payloads(small_data):

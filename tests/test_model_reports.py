@@ -7,8 +7,6 @@ import pytest
 from quarterdeck.queries import modelling, publishing
 from tests import by_hand
 
-pytestmark = pytest.mark.end_to_end
-
 
 def test_boosted_trees_predict_the_held_out_years(spark, medium_data):
     rows = modelling.fit_boosted_trees(spark, medium_data).collect()

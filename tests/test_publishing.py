@@ -151,7 +151,6 @@ def test_full_answers(results, select, reasons, digests):
         assert row["answer"] and all(part in row["answer"] for part in named)
 
 
-@pytest.mark.end_to_end
 def test_cards_need_nothing_but_an_existing_publication(spark, tmp_path):
     (tmp_path / "published").mkdir()
     (tmp_path / "published/picks.json").write_text('{"longs": [{"ticker": "AA", "prob": 0.5}]}')
@@ -161,7 +160,6 @@ def test_cards_need_nothing_but_an_existing_publication(spark, tmp_path):
         Publication(spark, str(tmp_path)).read_picks()
 
 
-@pytest.mark.end_to_end
 def test_cards_are_scored_without_names_and_headlines(spark, tiny_data, tmp_path):
     for name in ("filing_facts", "price_bars", "saved_trees"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{tiny_data}/{name}.parquet")
@@ -184,7 +182,6 @@ def test_empty_lists_are_published_as_empty(spark, table, tmp_path):
     assert_rows(rows, [("short", 1, quarter, "a/b", "A.B", 0.25, 0, None, None)])
 
 
-@pytest.mark.end_to_end
 def test_a_rerun_replaces_four_files_that_agree(spark, tiny_data, tmp_path):
     headlines = read_table(spark, tiny_data, "labelled_headlines")
     raw = (*inputs.facts_and_prices(spark, tiny_data), headlines)

@@ -108,7 +108,6 @@ def test_a_file_is_split_unless_a_value_spans_lines(spark, configure, tmp_path,
     assert_rows(rows, [(str(n), value.replace('""', '"')) for n in range(200)])
 
 
-@pytest.mark.end_to_end
 def test_hundreds_of_files_may_differ_in_layout(spark, tmp_path):
     layouts = ['line_no,"a,b"\n{0},x{0}\n', '\n"A,B",extra,Line_No\r\nx{0},"e,e",{0}\r\n']
     for n in range(250):
@@ -117,7 +116,6 @@ def test_hundreds_of_files_may_differ_in_layout(spark, tmp_path):
     assert_rows(open_input(spark, str(tmp_path)), expected)
 
 
-@pytest.mark.end_to_end
 def test_a_run_replaces_only_itself_in_the_archive(spark, table, tmp_path):
     names = [("007", "1e3", ""), ("007", "a/b=é", "_x"), ("7", "", "%41"), ("", "*", "..")]
     rows = [(*series, "A", MARCH, 0.5, 0.1, 1) for series in names]

@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarterdeck.operators.lexicon import Lexicon
@@ -14,8 +13,6 @@ from quarterdeck.streaming.landing import LANDED_SCHEMAS, read_batches, read_lan
 from tests.comparing import assert_rows, records
 from tests.feeds import LISTINGS, PLAN, item, payload
 
-pytestmark = pytest.mark.end_to_end
-
 
 def deliver(spark, tmp_path, name: str, start, *deliveries: list[tuple]) -> str:
     """Land each delivery and run the job, then replay the last batch; return the job's folder."""

@@ -22,8 +22,6 @@ from tests.panels import FEATURES, quarter_ends
 SMALL_FOREST = FOREST.with_grid(n_trees=[5], depth=[3], leaf_size=[5, 500], feature_share=[0.9])
 RIDGE = LOGISTIC.with_grid(c=[0.1], penalty=["l2"])
 
-pytestmark = pytest.mark.end_to_end
-
 
 def reports_in(folder: Path) -> set[str]:
     return {marker.parent.name for marker in folder.glob("*/_SUCCESS")}

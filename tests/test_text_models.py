@@ -42,7 +42,6 @@ def test_unknown_classes_need_a_map(table):
     assert_rows(scores.select(*CHANCES, "sentiment"), [(1, 0.1, 0.2, 0.7, "positive")])
 
 
-@pytest.mark.end_to_end
 def test_from_a_two_class_model_to_a_labelled_file_in_one_command(spark, tmp_path):
     store = tmp_path / "store.csv"
     store.write_text("ticker,date,title,url\nA,,up,u\nA,,down,u\nA,,flat,u\n")
@@ -80,7 +79,6 @@ def test_a_class_may_be_absent_from_training(table):
     assert_rows(scores.select("headline_id", "sentiment"), [(0, "positive"), (1, "negative")])
 
 
-@pytest.mark.end_to_end
 def test_the_fitted_model_agrees_with_later_labels(spark, small_data):
     classified = records(reports.classify_titles(spark, small_data))
     headlines = by_hand.rows_of(small_data, "headlines")
