@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from quarterdeck.functions.columns import ColumnOrName, quoted
 from quarterdeck.runtime import materialize, task_count
@@ -84,7 +84,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` and say whether it is small enough to send to every executor."""
     row_bytes = [str(_ROW_OVERHEAD_BYTES + 8 * len(table.columns))]
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, StringType | BinaryType):
             row_bytes.append(f"coalesce(octet_length({quoted(field.name)}), 0)")
         elif not isinstance(field.dataType, AtomicType):
             row_bytes.append(f"coalesce(octet_length(to_json({quoted(field.name)})), 0)")
