@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 import corpus_pipeline
 from quarterdeck.sources.tables import read_table
 from tests.llm.test_credentials import strong_spans_by_hand
@@ -19,7 +17,6 @@ def run_on(spark, documents, data, tmp_path):
     return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
 
 
-@pytest.mark.end_to_end
 def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path):
     documents = read_table(spark, tiny_data, "documents")
     schema = documents.schema.toDDL()
@@ -46,7 +43,6 @@ def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path):
     assert bag(packed) == bag(pieces_by_hand(masked, 2_048))
 
 
-@pytest.mark.end_to_end
 def test_no_documents(spark, tiny_data, tmp_path):
     documents = read_table(spark, tiny_data, "documents").limit(0)
     assert run_on(spark, documents, tiny_data, tmp_path).isEmpty()

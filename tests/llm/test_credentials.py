@@ -5,8 +5,6 @@ from __future__ import annotations
 import hashlib
 import re
 
-import pytest
-
 from quarterdeck.llm import queries
 from quarterdeck.llm.credentials import PARTS, find_credentials, redact_credentials
 from quarterdeck.sources.tables import read_table
@@ -54,7 +52,6 @@ def all_spans_by_hand(text, reach):
             yield start, end, part.kind
 
 
-@pytest.mark.end_to_end
 def test_random_mixtures_of_parts_match_comparing_all_pairs(corpus):
     pieces = [KEY_ID, KEY_ID[:15], KEY, "ab" * 16, "0" * 31, "TOKEN:'" + "c" * 40, "token=secret:"]
     pieces += ["abcdefghij", "pwd=x1!y", "user=ann", "db://bob:pw@h.test:1", "\n\n", "😀é"]
@@ -87,7 +84,6 @@ def test_weak_parts_are_masked_only_beside_their_complement(corpus, as_if_large)
     assert bag(masked) == bag(corpus([*enumerate(together.values()), *unchanged]))
 
 
-@pytest.mark.end_to_end
 def test_repeated_rows_null_ids_and_an_empty_table(corpus):
     rows = [(1, KEY_ID), (1, KEY_ID), (1, "clean"), (None, f" {KEY_ID}"), (None, None)]
     found = find_credentials(corpus(rows)).select("doc_id", "spans.start")
@@ -95,7 +91,6 @@ def test_repeated_rows_null_ids_and_an_empty_table(corpus):
     assert find_credentials(corpus([])).isEmpty()
 
 
-@pytest.mark.end_to_end
 def test_report_over_a_data_folder(spark, small_data):
     texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     rows = queries.credential_spans(spark, small_data).collect()

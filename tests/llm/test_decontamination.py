@@ -5,8 +5,6 @@ from __future__ import annotations
 import hashlib
 import re
 
-import pytest
-
 from quarterdeck.llm import queries
 from quarterdeck.llm.decontamination import contamination, drop_contaminated
 from quarterdeck.llm.positional_index import PositionalIndex
@@ -59,7 +57,6 @@ def check_search(corpus, table, path, slop):
     assert bag(found.select("row_key.doc_id", "phrase", "start", "end")) == expected
 
 
-@pytest.mark.end_to_end
 def test_phrase_search_finds_every_occurrence(corpus, table, tmp_path):
     check_search(corpus, table, str(tmp_path / "index"), slop=0)
 
@@ -70,7 +67,6 @@ def test_proximity_search_finds_every_occurrence_without_broadcasts(
     check_search(corpus, table, str(tmp_path / "index"), slop=2)
 
 
-@pytest.mark.end_to_end
 def test_report_on_planted_and_odd_rows(corpus, table):
     question, long_text = prose("question", 30), odd_rows()[-1][1]
     window = " ".join(question.split()[:13])
@@ -88,14 +84,12 @@ def test_report_on_planted_and_odd_rows(corpus, table):
     assert {row[0] for row in expected if row[4]} == {1, 4, 9_003, 9_004}
 
 
-@pytest.mark.end_to_end
 def test_empty_tables(corpus, table):
     documents = corpus([(1, "some words"), (None, None)])
     assert bag(drop_contaminated(documents, table([], ITEMS))) == bag(documents)
     assert drop_contaminated(corpus([]), table([(1, "some words")], ITEMS)).isEmpty()
 
 
-@pytest.mark.end_to_end
 def test_report_over_a_data_folder(spark, small_data):
     documents = read_table(spark, small_data, "documents").select("doc_id", "text").collect()
     items = read_table(spark, small_data, "benchmark").collect()

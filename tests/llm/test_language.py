@@ -27,7 +27,6 @@ def unseen(documents):
     return documents.where("doc_id >= 700").collect()
 
 
-@pytest.mark.end_to_end
 def test_held_out_documents_are_identified_without_their_labels(spark, small_data, tmp_path):
     documents = read_table(spark, small_data, "documents")
     predictions = queries.language_predictions(spark, small_data).collect()

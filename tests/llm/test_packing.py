@@ -86,7 +86,6 @@ def test_the_tournament_tree_places_as_a_linear_search_does():
         used[first] += size
 
 
-@pytest.mark.end_to_end
 def test_odd_rows_survive_the_round_trip_through_sequences(corpus):
     documents = odd_rows() + [(n, prose(n % 50, n % 50)) for n in range(200)]
     options = {"end_id": 1, "max_length": 96, "documents_per_group": 50}
@@ -110,7 +109,6 @@ def test_empty_table(corpus):
     assert pack_documents(corpus([]), tokenizer_path("word_bpe_49k"), end_id=1).isEmpty()
 
 
-@pytest.mark.end_to_end
 def test_a_data_folder_is_packed_with_little_padding(spark, tiny_data):
     documents = read_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
     pieces = queries.packed_pieces(spark, tiny_data).collect()

@@ -29,7 +29,6 @@ def test_bands_are_tuned_for_recall():
         RepeatRule(max_hashes=2)
 
 
-@pytest.mark.end_to_end
 def test_clusters_of_a_crowd_of_near_copies_equal_those_of_all_pairs(corpus):
     texts = [edited(prose(n % 2, 60), n, n_edits=n % 3) for n in range(240)]
     texts += [prose("limit", 44), prose("limit", 54), prose("below", 44), prose("below", 55)]
@@ -60,7 +59,6 @@ def test_later_copies_are_cut_out_without_broadcasts(corpus, as_if_large):
     assert bag((row.doc_id, row.text, row.n_removed_words) for row in found) == bag(expected)
 
 
-@pytest.mark.end_to_end
 def test_a_passage_of_fifty_words_is_found_wherever_it_is_pasted(corpus):
     def host(n, passage):
         return f"{prose(('before', n), 100 + n)} 😀{n} {passage} {n} {prose(('after', n), 100)}"
@@ -76,7 +74,6 @@ def test_a_passage_of_fifty_words_is_found_wherever_it_is_pasted(corpus):
         assert row.text == original
 
 
-@pytest.mark.end_to_end
 def test_a_repeat_leaves_no_stump(corpus):
     source = f"A title\n{prose('body', 300)}\nThe end"
     excerpt, refrain = " ".join(source.split()[111:172]), prose("refrain", 3)
@@ -86,7 +83,6 @@ def test_a_repeat_leaves_no_stump(corpus):
     assert bag(found) == bag(expected)
 
 
-@pytest.mark.end_to_end
 def test_wrapped_paragraphs_and_short_texts_are_compared(corpus):
     shared, own = prose("shared", 24), [prose(n, 60) for n in range(3)]
     note, titled = f"{prose('to', 4)}\n\n{prose('note', 8)}", f"Title\n{prose('titled', 40)}"
@@ -100,12 +96,10 @@ def test_wrapped_paragraphs_and_short_texts_are_compared(corpus):
     assert bag(found) == bag(enumerate(expected))
 
 
-@pytest.mark.end_to_end
 def test_empty_table(corpus):
     assert remove_repeats(corpus([])).isEmpty()
 
 
-@pytest.mark.end_to_end
 def test_repeats_in_a_data_folder(spark, tiny_data):
     texts = dict(read_table(spark, tiny_data, "documents").select("doc_id", "text").collect())
     passages, phrases = set(), set()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from quarterdeck.llm import queries
@@ -82,7 +81,6 @@ def test_empty_table(corpus):
     assert apply_rules(corpus([]), reported=["n_words"]).isEmpty()
 
 
-@pytest.mark.end_to_end
 def test_verdicts_over_a_data_folder(spark, small_data):
     texts = dict(read_table(spark, small_data, "documents").select("doc_id", "text").collect())
     is_good = dict(read_table(spark, small_data, "labels").select("doc_id", "quality").collect())

@@ -41,7 +41,6 @@ def near_copies():
     return originals + copies + [(200, "one"), (201, "one two three")] + odd_rows()
 
 
-@pytest.mark.end_to_end
 def test_groups_of_planted_and_odd_rows(corpus):
     groups = simhash.near_duplicate_groups(corpus(near_copies()))
     expected = list(groups_by_hand(near_copies()))
@@ -50,7 +49,6 @@ def test_groups_of_planted_and_odd_rows(corpus):
     assert sum(component in (0, 1, 2) for *_, component in expected) > 20
 
 
-@pytest.mark.end_to_end
 def test_one_document_of_each_group_stays(corpus):
     documents = corpus(near_copies())
     kept = simhash.drop_near_duplicates(documents)
@@ -61,7 +59,6 @@ def test_one_document_of_each_group_stays(corpus):
     assert bag(kept.select("doc_id")) == bag((names[place],) for place in firsts)
 
 
-@pytest.mark.end_to_end
 def test_crowded_cells_lose_no_link(table):
     chance = random.Random(1)
     centres = [chance.getrandbits(64) for _ in range(3)]
@@ -76,7 +73,6 @@ def test_crowded_cells_lose_no_link(table):
     assert bag(found) == bag(enumerate(expected))
 
 
-@pytest.mark.end_to_end
 def test_components_of_a_chain_and_a_hub_in_many_groups(table):
     chain = random.Random(2).sample(range(1_000), 40)
     leaves = range(2_000, 2_040)
@@ -97,12 +93,10 @@ def test_close_fingerprints_share_a_mask_and_pass_the_pivots(n_fingerprints):
         assert np.abs(rows[0] - rows[1]).max() <= 4 < np.abs(rows[0] - rows[2]).max()
 
 
-@pytest.mark.end_to_end
 def test_empty_table(corpus):
     assert simhash.drop_near_duplicates(corpus([])).isEmpty()
 
 
-@pytest.mark.end_to_end
 def test_groups_over_a_data_folder(spark, tiny_data):
     documents = read_table(spark, tiny_data, "documents").select("doc_id", "text").collect()
     assert bag(queries.simhash_groups(spark, tiny_data)) == bag(groups_by_hand(documents))

@@ -37,7 +37,6 @@ def test_a_tokenizer_that_merges_across_words_is_counted_on_whole_texts():
     assert [list(found) for found in TokenCounter(definitions).count(pa.array(texts))] == expected
 
 
-@pytest.mark.end_to_end
 def test_counts_of_odd_rows_are_the_tokenizers_own(corpus):
     files = {name: tokenizer_path(name) for name in ("word_bpe_49k", "byte_bpe_50k")}
     documents = corpus(odd_rows()).withColumns({"source": F.lit("web"), "lang": F.lit(None)})
@@ -49,7 +48,6 @@ def test_counts_of_odd_rows_are_the_tokenizers_own(corpus):
     assert bag(count_tokens(documents, files)) == bag(expected)
 
 
-@pytest.mark.end_to_end
 def test_random_batches_keep_the_totals_of_a_recount(spark, table, tmp_path):
     ledger, chance, booked, history = TokenLedger(spark, str(tmp_path)), random.Random(5), [], []
     choices = [[None, *range(15)], ["a", "b", None], ["en", None], ["v1", "v2"], [None, 0, 5, 70]]

@@ -108,7 +108,6 @@ def test_without_both_labels_all_texts_score_alike(labelled, table, corpus):
     assert score < 0.3
 
 
-@pytest.mark.end_to_end
 def test_held_out_accuracy_over_a_data_folder(spark, medium_data):
     labels = read_table(spark, medium_data, "labels")
     held_out = queries.toxicity_scores(spark, medium_data).where("held_out")
