@@ -1,4 +1,4 @@
-"""Ready-made corpus reports over a folder with ``documents``, ``labels`` and ``benchmark``."""
+"""Ready-made reports over a folder of ``documents``, ``labels``, ``benchmark``, ``embeddings``."""
 
 from __future__ import annotations
 
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from quarterdeck.llm import (
     credentials,
     decontamination,
+    filter_audit,
     language,
     licenses,
+    max_score,
     packing,
     paragraphs,
     quality,
     simhash,
     toxicity,
+    whitening,
 )
 from quarterdeck.llm.positional_index import PositionalIndex
 from quarterdeck.llm.tokenizing import tokenizer_path
+from quarterdeck.llm.vectors import fixed_point
 from quarterdeck.runtime import spread_out
 from quarterdeck.sources.tables import read_table
 
@@ -134,3 +138,42 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_as_text(of_kinds(*strong), *fields), 256).alias("base_sha256"),
         _as_text(F.col("spans"), *fields).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest fixed-point inner product."""
+    embeddings = fixed_point(read_table(spark, data_dir, "embeddings"), scale=256)
+    vectors = max_score.by_dimension(embeddings)
+    return max_score.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight leading whitened components of every fixed-point embedding, one in each row.
+
+    ``deviation`` is the squared distance from the mean, times ``n`` squared to keep it an exact
+    integer. It is null where that no longer fits in 64 bits.
+    """
+    embeddings = fixed_point(read_table(spark, data_dir, "embeddings"), scale=1_024, offset=100_000)
+    result = whitening.whiten(embeddings, n_components=8)
+    moments = result.whitener.moments
+    n, sums = F.lit(moments.weight).cast("long"), F.lit(list(moments.sums)).cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    squares = F.transform(gaps, lambda gap: F.try_multiply(gap, gap))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), F.try_add)
+    rows = result.rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    explained = F.lit(result.whitener.explained.tolist()).cast("array<double>")
+    return rows.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.get(explained, "place").alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By language, what five text filters remove at each step of each of their 120 orders."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_text_filters(documents, labels)
