@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from quarterdeck.functions.columns import quoted
 from quarterdeck.functions.text import PADDING
 
+# A column that some stacked files lack lists, under this key of its metadata, one of those files
+# for each set of columns that they have.
+ABSENT_FROM = "absent_from"
+
 
 def header_key(name: str) -> str:
     """A column name as it is matched: without padding or byte-order mark, in lower case."""
@@ -24,15 +28,22 @@ class Header:
     def __init__(self, raw: DataFrame, description: str) -> None:
         self._description = description
         self._names = {header_key(name): name for name in reversed(raw.columns)}
+        self._absences = {
+            header_key(field.name): set(field.metadata.get(ABSENT_FROM, ())) for field in raw.schema
+        }
 
     def find(self, *names: str) -> list[str]:
         """The quoted names of those of these columns that the input has."""
         return [quoted(self._names[name]) for name in names if name in self._names]
 
     def required(self, *names: str, dtype: str = "string") -> Column:
-        """As ``optional``, but an error names the column if the input has none of them."""
-        if not self.find(*names):
-            raise MissingColumnError(f"the {self._description} input has no '{names[0]}' column")
+        """As ``optional``, but an error names the column if any file has none of them."""
+        message = f"the {self._description} input has no '{names[0]}' column"
+        absences = [self._absences[name] for name in names if name in self._absences]
+        if not absences:
+            raise MissingColumnError(message)
+        if files := set.intersection(*absences):
+            raise MissingColumnError(f"{message} in {min(files)}")
         return self.optional(*names, dtype=dtype)
 
     def optional(self, *names: str, dtype: str = "string") -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.headers import header_key
+from quarterdeck.functions.headers import ABSENT_FROM, header_key
 from quarterdeck.functions.text import trim
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
@@ -19,6 +19,9 @@ from quarterdeck.sources.csv_files import read_csv
 
 WHEREABOUTS = ("_file", "_split_start", "_row")
 
+# More kinds of file than this in one input are taken for files without a header.
+MAX_COLUMN_SETS = 1_000
+
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!\s*+")[^,]*+)'
 _WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
@@ -55,8 +58,20 @@ def _is_open(line: str) -> Column:
     return F.col(line).contains('"') & ~F.col(line).rlike(_WHOLE_RECORD)
 
 
+def _column_sets(layouts: DataFrame) -> dict[str, set[str]]:
+    """Each distinct set of column names among the files, under the first file that has it."""
+    names = F.sort_array(F.array_distinct(F.filter("_names", lambda name: name != "")))
+    found = layouts.groupBy(names).agg(F.min("_file")).limit(MAX_COLUMN_SETS + 1).collect()
+    if len(found) > MAX_COLUMN_SETS:
+        raise ValueError(f"the files have over {MAX_COLUMN_SETS} different sets of columns")
+    return {file: set(names) for names, file in found}
+
+
 def read_by_name(spark: SparkSession, path: str) -> FileRows:
-    """The rows of the headed CSV files at ``path``, null where a file lacks a column."""
+    """The rows of the headed CSV files at ``path``, null where a file lacks a column.
+
+    Such a column says so in its metadata, so a loader that requires it fails before any row is read.
+    """
     headers = materialize(_headers(spark, path))
     is_mixed, spans_lines, width = headers.select(
         (F.min("header") < F.max("header")) & ~F.bool_or(_is_open("header")),
@@ -71,14 +86,15 @@ def read_by_name(spark: SparkSession, path: str) -> FileRows:
     cells = headers.select("_file", F.from_csv("header", schema, {"escape": '"'}).alias("cells"))
     names = F.array(*[F.lower(trim(f"cells.{place}")) for place in places])
     layouts = cells.select("_file", names.alias("_names"))
-    uses = layouts.select(F.explode(F.array_distinct("_names")).alias("name")).where("name != ''")
-    n_files, n_files_with = headers.count(), dict(sorted(uses.groupBy("name").count().collect()))
+    column_sets = _column_sets(layouts)
 
     def cell(name: str) -> Column:
         place = F.array_position("_names", name).cast("int") - 1
-        return F.get(F.array(*places), place).alias(name)
+        lacking = sorted(file for file, columns in column_sets.items() if name not in columns)
+        metadata = {ABSENT_FROM: lacking} if lacking else None
+        return F.get(F.array(*places), place).alias(name, metadata=metadata)
 
     scan = with_whereabouts(read_csv(spark, path, schema, multi_line=spans_lines, by_position=True))
     rows = lookup_join(scan, layouts, ["_file"], "inner", row_id=F.struct(*places))
-    common = [name for name, count in n_files_with.items() if count == n_files]
-    return FileRows(rows.select(*map(cell, n_files_with), *WHEREABOUTS), common)
+    in_any, in_all = set.union(*column_sets.values()), set.intersection(*column_sets.values())
+    return FileRows(rows.select(*map(cell, sorted(in_any)), *WHEREABOUTS), sorted(in_all))

@@ -71,6 +71,23 @@ def test_a_missing_column_is_named(table, absent):
         loaders.load_labelled_headlines(raw)
 
 
+@pytest.mark.parametrize(
+    ("load", "header", "absent"),
+    [
+        (loaders.load_labelled_headlines, "ticker,date,sentiment", "ticker"),
+        (loaders.load_labelled_headlines, "ticker,date,sentiment", "sentiment"),
+        (loaders.load_prices, "ticker,date,close,volume", "date"),
+        (loaders.load_facts, "line_no,ticker,label,val,end,filed", "val"),
+    ],
+)
+def test_one_file_without_a_required_column_fails_the_folder(spark, tmp_path, load, header, absent):
+    row = ",".join("1" for _ in header.split(","))
+    for name, columns in {"a": header, "b": header.replace(absent, "note"), "c": header}.items():
+        (tmp_path / f"{name}.csv").write_text(f"{columns}\n{row}\n")
+    with pytest.raises(MissingColumnError, match=rf"'{absent}' column in .*/b\.csv"):
+        load(open_input(spark, str(tmp_path)))
+
+
 def test_symbols_keep_their_order_and_take_their_last_name(csv_input):
     raw = csv_input("Code,Security Name\n zz ,Old\n#aa,Gone\n,None\nb.c,\nZZ, New \n", "list_pos")
     expected = [(1, 1, "ZZ", "New"), (4, 2, "B.C", ""), (5, 3, "ZZ", "New")]
