@@ -1,4 +1,8 @@
-"""The items of landed RSS documents, parsed by Spark's own XML reader."""
+"""The items of landed RSS documents, parsed by Spark's own XML functions.
+
+Nearly every document is a plain ``rss/channel/item`` feed, which the streaming reader parses once.
+Any other is built as a tree and searched by XPath, which finds items at any depth.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,8 @@ from pyspark.sql import functions as F
 from quarterdeck.functions.columns import bound_to
 
 _ITEM_TAGS = ("title", "link", "pubDate")
-_ITEMS = f"array<struct<{', '.join(f'{tag}: array<string>' for tag in _ITEM_TAGS)}>>"
-_SCHEMA = f"channel array<struct<item: {_ITEMS}>>, item {_ITEMS}, _broken string"
+_TEXT_LISTS = f"struct<{', '.join(f'{tag}: array<string>' for tag in _ITEM_TAGS)}>"
+_PLAIN_FEED = f"channel array<struct<item: array<{_TEXT_LISTS}>>>, _broken string"
 _OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_broken",
@@ -17,44 +21,99 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# A tag inside one of the item tags. The group holds all since that one, or since the last match.
-_ITEM_TAG = f"(?:{'|'.join(_ITEM_TAGS)})"
-_TEXT = r"(?:[^<]++|(?><!\[CDATA\[.*?]]>)|(?><!--.*?-->))*+"
-_OPENING = rf"<{_ITEM_TAG}(?:\s[^>]*+)?+(?<!/)>"
-_INNER_TAG = rf"(?s)((?:{_OPENING}|\G(?!\A)){_TEXT})<(?!/{_ITEM_TAG}\s*>)[^>]*+>"
-
-_ENDS_WITH_ITS_ROOT = r"(?s)\A(?:[^<]|<[?!])*+<rss[\s>](?>.*?</rss>)[ \t\r\n]*+\z"
-_LAST_BRACKET = r"(?s)>(?:[ \t\r\n]|(?><!--.*?-->)|(?><\?.*?\?>))*+\z"
+_CDATA, _COMMENT, _INSTRUCTION = r"(?><!\[CDATA\[.*?]]>)", r"(?><!--.*?-->)", r"(?><\?.*?\?>)"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_PROLOG = rf"\A(?:[^<]++|{_COMMENT}|{_INSTRUCTION})*+"
+_OPEN_ROOT = rf"(?s){_PROLOG}<rss(?:\s[^>]*+)?+(?<!/)>"
+_ENDS_WITH_ITS_ROOT = rf"{_OPEN_ROOT}(?>.*?</rss>)[ \t\r\n]*+\z"
+_IS_CUT_OFF = rf"{_OPEN_ROOT}(?!.*</rss)"
+_ITEM_START = r"<item[\s/>]"
+_INNER_MARKUP = rf"(?s)<(?:{'|'.join(_ITEM_TAGS)})(?:\s[^>]*+)?+(?<!/)>(?:[^<]++|{_CDATA})*+<(?!/)"
 
+# The part of a document type that may name a definition elsewhere, which must never be fetched.
+_DOCTYPE_HEAD = rf"(?s)({_PROLOG}<!DOCTYPE)(?:{_QUOTED}|[^\[>])*+"
 
-def _parsed(document: Column) -> Column:
-    return F.from_xml(document, _SCHEMA, _OPTIONS)
+# XPath shows neither where an element ends nor what follows the first of adjacent pieces of text.
+# So these get a processing instruction on both sides, and the one after an item holds its slash.
+_EMPTY_ITEM = rf"<item(?:\s(?:{_QUOTED}|[^<>/])*+)?+(/)>"
+_SEAM = rf"(?s){_CDATA}|{_COMMENT}|(?!\A){_INSTRUCTION}|<(/)item\s*+>|{_EMPTY_ITEM}"
+_NO_REAL_TEXT = "\ufdd0"
+_MARKED_SEAM = f"<?seam?>$0<?seam $1$2{_NO_REAL_TEXT}?>"
+_ITEM_END = f"/{_NO_REAL_TEXT}"
 
+_NUMBERED_TEXTS = "array<struct<place: int, text: string>>"
 
-def _is_well_formed(document: Column) -> Column:
-    """The reader stops where the root closes, so that must take the document's last bracket."""
-    cut_short = F.regexp_replace(document, _LAST_BRACKET, "")
-    return _parsed(document)["_broken"].isNull() & _parsed(cut_short)["_broken"].isNotNull()
 
+def _plain_items(document: Column) -> Column:
+    """The items of the channels; null if the document is broken or may hold others."""
 
-def _items_of(feed: Column) -> Column:
     def first_texts(item: Column) -> Column:
         return F.struct(*[F.get(item[tag], 0).alias(tag) for tag in _ITEM_TAGS])
 
-    lists = F.concat(F.coalesce(feed["channel"]["item"], F.array()), F.array(feed["item"]))
-    items = F.transform(F.flatten(F.array_compact(lists)), first_texts)
-    return F.when(feed["_broken"].isNull(), items)
+    def items_of(feed: Column) -> Column:
+        items = F.flatten(F.array_compact(F.coalesce(feed["channel"]["item"], F.array())))
+        are_all = F.size(items) == F.regexp_count(document, F.lit(_ITEM_START))
+        return F.when(feed["_broken"].isNull() & are_all, F.transform(items, first_texts))
+
+    return bound_to(F.from_xml(document, _PLAIN_FEED, _OPTIONS), items_of)
+
+
+def _events(marked: Column, tag: str) -> Column:
+    """In document order: null as an item starts, the texts in its first ``tag``, and its end."""
+    item = "//*[name() = 'item']"
+    end = f"//processing-instruction('seam')[. = '{_ITEM_END}']"
+    return F.xpath(marked, F.lit(f"{item} | {item}/*[name() = '{tag}'][1]//text() | {end}"))
+
+
+def _text_by_item(events: Column) -> Column:
+    """Gives each piece of text to the innermost item that is open, as items may hold items."""
+
+    def state(still_open: Column, closed: Column) -> Column:
+        parts = {"still_open": still_open, "closed": closed}
+        return F.struct(*(part.cast(_NUMBERED_TEXTS).alias(name) for name, part in parts.items()))
+
+    def step(so_far: Column, event: Column) -> Column:
+        still_open, closed = so_far["still_open"], so_far["closed"]
+        inner, outer = still_open[0], F.slice(still_open, 2, F.size(still_open))
+        started = F.struct(F.size(still_open) + F.size(closed), F.lit(""))
+        extended = F.struct(inner["place"], F.concat(inner["text"], event))
+        return (
+            F.when(event.isNull(), state(F.concat(_one(started), still_open), closed))
+            .when(event == _ITEM_END, state(outer, F.concat(closed, _one(inner))))
+            .otherwise(state(F.concat(_one(extended), outer), closed))
+        )
+
+    return F.sort_array(F.aggregate(events, state(F.array(), F.array()), step)["closed"])["text"]
+
+
+def _one(numbered_text: Column) -> Column:
+    return F.array(numbered_text).cast(_NUMBERED_TEXTS)
+
+
+def _items_at_any_depth(document: Column) -> Column:
+    local = F.regexp_replace(F.ltrim(document, F.lit("\ufeff")), _DOCTYPE_HEAD, "$1 feed ")
+    marked = F.regexp_replace(local, _SEAM, _MARKED_SEAM)
+    events = F.to_json(F.struct(*[_events(marked, tag).alias(tag) for tag in _ITEM_TAGS]))
+    # XPath raises on broken XML. This conversion gives null if computing its argument does.
+    if_whole = F.from_json(F.try_to_binary(events, F.lit("utf-8")).cast("string"), _TEXT_LISTS)
+
+    def items_of(found: Column) -> Column:
+        texts = F.arrays_zip(*[_text_by_item(found[tag]) for tag in _ITEM_TAGS])
+        return texts.cast(f"array<struct<{', '.join(f'{tag}: string' for tag in _ITEM_TAGS)}>>")
+
+    return bound_to(if_whole, items_of)
 
 
 def rss_items(document: Column) -> Column:
     """The raw ``title``, ``link`` and ``pubDate`` of each item; null unless the XML is whole.
 
-    Items lie in a channel or right under the root. Markup inside their three texts is left out. An
-    ordinary document is parsed once; one with such markup or an unusual end is checked apart.
+    Items may lie at any depth and come in document order. Entities, declared ones too, and CDATA
+    are resolved, and markup inside the three texts is left out. Nothing outside the document is
+    ever read.
     """
-
-    def items(plain: Column) -> Column:
-        is_ordinary = (plain == document) & document.rlike(_ENDS_WITH_ITS_ROOT)
-        return F.when(is_ordinary | _is_well_formed(document), bound_to(_parsed(plain), _items_of))
-
-    return bound_to(F.regexp_replace(document, _INNER_TAG, "$1"), items)
+    looks_plain = document.rlike(_ENDS_WITH_ITS_ROOT) & ~document.rlike(_INNER_MARKUP)
+    may_be_whole = document.contains(">") & ~document.rlike(_IS_CUT_OFF)
+    return F.coalesce(
+        F.when(looks_plain, _plain_items(document)),
+        F.when(may_be_whole, _items_at_any_depth(document)),
+    )

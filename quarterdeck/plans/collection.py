@@ -79,10 +79,11 @@ def _stretches(payloads: DataFrame, n_stretches: int) -> list[Column]:
 
 def _commit(planned: DataFrame, plan: SearchPlan, store: HeadlineStore) -> DataFrame:
     """Store the new stories of these payloads, and only then record their requests."""
-    (stories, outcomes), known = together(
-        store.spark, lambda: _read(planned, plan, store), store.story_keys
+    (added, outcomes), index = together(
+        store.spark, lambda: _read(planned, plan, store), store.index
     )
-    added = materialize(new_stories(stories, known, store.key))
+    if index:
+        added = materialize(new_stories(added, index.keys(added), store.key))
     store.append(added)
     _settle(outcomes, store)
     return added

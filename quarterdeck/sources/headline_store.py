@@ -3,27 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.text import clean_ticker
 from quarterdeck.functions.times import iso_utc, parse_time
 from quarterdeck.operators.feeds import STORY_KEY
 from quarterdeck.operators.requests import REQUEST_KEY, pending_requests
-from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize, small_table
 from quarterdeck.sources.csv_files import read_csv, write_csv
 from quarterdeck.sources.files import has_data
+from quarterdeck.sources.story_index import BYTES_PER_BUCKET, StoryIndex
 
 STORE_SCHEMA = "ticker string, date string, title string, url string"
 _REQUEST_SCHEMA = "ticker string, window_start date, window_end date"
 LEDGER_SCHEMA = f"{_REQUEST_SCHEMA}, completed_at timestamp"
 _FAILURE_SCHEMA = f"{_REQUEST_SCHEMA}, n_attempts bigint, last_status int, reported_at string"
-_FILE_SCHEMA = "file_name string, file_size bigint"
-_FILE_KEY = ["file_name", "file_size"]
-_FILES_PER_STEP = 10_000
 
 
 def as_stories(stored: DataFrame) -> DataFrame:
@@ -31,10 +26,6 @@ def as_stories(stored: DataFrame) -> DataFrame:
     return stored.select("title", "url", "ticker", parse_time("date").alias("ts"))
 
 
-def _file_of_row() -> list[Column]:
-    return [F.col(f"_metadata.{name}") for name in _FILE_KEY]
-
-
 @dataclass(frozen=True)
 class HeadlineStore:
     """A folder with the stories as headed CSV in ``headlines`` and a Parquet ``ledger``.
@@ -45,6 +36,7 @@ class HeadlineStore:
     spark: SparkSession
     folder: str
     per_ticker: bool = False
+    bytes_per_bucket: int = BYTES_PER_BUCKET
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -76,27 +68,12 @@ class HeadlineStore:
             small_table(self.spark, [], LEDGER_SCHEMA).write.parquet(self.ledger_path, "overwrite")
         self._write(stories, "overwrite")
 
-    def story_keys(self) -> DataFrame:
-        """``title``, ``url`` and ``ticker`` of the stored rows, from a Parquet ``index``.
-
-        The index first catches up with the CSV files that it has not seen, so each is parsed once,
-        and it ignores the files that are gone. No stop can therefore leave the two apart.
-        """
+    def index(self) -> StoryIndex | None:
+        """The index of the stored stories, brought up to date; none before there is a store."""
         if not has_data(self.spark, self.headlines_path):
-            return self.read().drop("date")
-        keys_path, seen_path = f"{self.folder}/index/keys", f"{self.folder}/index/files"
+            return None
         listing = self.spark.read.format("binaryFile").load(self.headlines_path)
-        present = materialize(listing.select(*_file_of_row()))
-        unseen = present.join(self._parquet(seen_path, _FILE_SCHEMA), _FILE_KEY, "left_anti")
-        for files in batched(unseen.toLocalIterator(), _FILES_PER_STEP):
-            names = [file.file_name for file in files]
-            rows = self.read().where(F.col("_metadata.file_name").isin(names))
-            keys = rows.select(*_file_of_row(), *STORY_KEY, clean_ticker("ticker").alias("ticker"))
-            keys.write.parquet(keys_path, "append")
-            seen = small_table(self.spark, files, _FILE_SCHEMA)
-            seen.coalesce(1).write.parquet(seen_path, "append")
-        keys = self._parquet(keys_path, f"{_FILE_SCHEMA}, title string, url string, ticker string")
-        return lookup_join(keys, present, _FILE_KEY, "left_semi", row_id="url").drop(*_FILE_KEY)
+        return StoryIndex(f"{self.folder}/index", self.read(), listing, self.bytes_per_bucket)
 
     def ledger(self) -> DataFrame:
         """The completed requests; none if there is no ledger yet."""

@@ -62,7 +62,8 @@ def document_of(payload: Mapping) -> minidom.Document | None:
 def feed_items(payload: Mapping) -> list[dict]:
     def text_of(item: minidom.Element, tag: str) -> str:
         children = [child for child in item.childNodes if child.nodeName == tag][:1]
-        return trim("".join(node.data for child in children for node in child.childNodes))
+        nodes = [node for child in children for node in child.childNodes]
+        return trim("".join(node.data for node in nodes if isinstance(node, minidom.Text)))
 
     document, items = document_of(payload), []
     for position, item in enumerate(document.getElementsByTagName("item") if document else [], 1):

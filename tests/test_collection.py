@@ -84,6 +84,41 @@ def test_unusual_but_whole_documents_keep_their_items(table):
     assert_rows(feeds.feed_items(parsed).select("title"), zip(bodies))
 
 
+def test_items_at_any_depth_equal_a_plain_parse(table):
+    def inside(outer, inner):
+        return outer.replace("<link>", f"{inner}<link>")
+
+    declared = f"""<!DOCTYPE rss [<!ENTITY co "A &amp; &b;"><!ENTITY b 'B'> <!-- ]> -->
+        <!ENTITY whole "{item("from an entity")}">]>"""
+    worded = item("x").replace(">x<", ">&co; <![CDATA[&co;</item>]]> and<!-- <item> --> more<")
+    prefixed = item("own").replace("<title>", "<m:title>other</m:title><title>")
+    bodies = [
+        f"<rss>{item('before')}<channel>{item('in')}</channel>{item('after')}</rss>",
+        f"<rss><channel>{item('a')}<group>{item('deeper')}</group>{item('c')}</channel></rss>",
+        f"<?xml version='1.0'?>{declared}<rss><channel>{worded}&whole;&whole;</channel></rss>",
+        f"<rss><channel>{inside(item('outer'), '<item a=\"/>\"/>' + item('inner'))}</channel></rss>",
+        f"<feed xmlns='urn:a' xmlns:m='urn:m'><m:item/>{prefixed}</feed>",
+        f"\ufeff<?xml version='1.0'?>{item('the root')}",
+        f"<!DOCTYPE rss [<!ENTITY other 'x'>]><rss><channel>{worded}</channel></rss>",
+        f"<!DOCTYPE rss [<!ENTITY co '&co;'>]><rss><channel>{worded}</channel></rss>",
+    ]
+    rows = table([(*payload(n, "AA")[:-1], body) for n, body in enumerate(bodies)], PAYLOADS)
+    expected = [found for row in rows.collect() for found in by_hand.feed_items(row.asDict())]
+    columns = "payload_id item_pos title link ts"
+    found = feeds.feed_items(feeds.parse_payloads(rows.repartition(2))).select(*columns.split())
+    assert_rows(found, by_hand.pick(expected, columns))
+    assert len(expected) == 13
+
+
+def test_a_document_cannot_make_the_parser_read_anything_else(table, tmp_path):
+    (tmp_path / "local.txt").write_text("private")
+    (tmp_path / "local.dtd").write_text("not a definition, so reading it would break the document")
+    outside = f'SYSTEM "{tmp_path}/local.dtd" [<!ENTITY leak SYSTEM "{tmp_path}/local.txt">]'
+    body = f"<!DOCTYPE rss {outside}><rss>{item('x').replace('>x<', '>a&leak;b<')}</rss>"
+    parsed = feeds.parse_payloads(table([(*payload(1, "AA")[:-1], body)], PAYLOADS))
+    assert_rows(feeds.feed_items(parsed).select("title"), [("ab",)])
+
+
 def test_the_cap_keeps_the_newest_items_inside_the_window(table):
     days = ["2020-04-01", "2020-01-01", "2020-03-31T23:59:59Z", "2020-01-01", "2019-12-31"]
     parsed = feeds.parse_payloads(
@@ -162,7 +197,7 @@ def test_a_request_is_recorded_only_with_all_its_stories(spark, table, tmp_path)
 def test_a_stopped_fresh_collection_loses_nothing_on_resume(table, listings, store, monkeypatch):
     payloads = table([payload(1, "AA", item("a")), payload(2, "ZZ", item("z"))], PAYLOADS)
     collect_afresh(listings, payloads, PLAN, store)
-    assert store.story_keys().count() == 2
+    assert store.index().keys().count() == 2
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(HeadlineStore, "record", Mock(side_effect=InterruptedError))
         collect_afresh(listings, payloads, replace(PLAN, ticker_limit=1), store)
@@ -175,7 +210,7 @@ def test_a_store_per_ticker_skips_only_its_own_and_parses_each_file_once(spark,
     listings, seed = table([(1, "AA"), (2, "BB")], LISTINGS), tmp_path / "headlines/seed.csv"
     seed.parent.mkdir()
     seed.write_text("ticker,date,title,url\n aa,,shared,https://a.example/1\n")
-    store.story_keys()
+    store.index()
     # A header of the same length, made up so that parsing the file again would fail.
     seed.write_text(seed.read_text().replace("title", "wrong"))
     payloads = table([payload(0, t, item("shared")) for t in ("AA", "BB")], PAYLOADS)
