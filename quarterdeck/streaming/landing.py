@@ -1,7 +1,7 @@
 """Folders in which raw Parquet files land, read as streams.
 
-No stream here has a watermark. Histories arrive ticker by ticker and restatements years late, so
-there is no time after which a row may be dropped.
+No stream has a watermark on its rows' own dates. Histories arrive ticker by ticker and restatements
+years late, so there is no such date after which a row may be dropped.
 """
 
 from __future__ import annotations
@@ -59,7 +59,15 @@ def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     rows.write.parquet(f"{folder}/rows/batch={batch_id}", "overwrite")
 
 
-def read_batches(spark: SparkSession, folder: str, through: int | None = None) -> DataFrame:
-    """The rows that ``write_batch`` has added, in all or up to and with a given batch."""
+def read_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    """The rows that ``write_batch`` has added for one batch."""
+    return spark.read.parquet(f"{folder}/rows/batch={batch_id}")
+
+
+def read_batches(
+    spark: SparkSession, folder: str, through: int | None = None, numbered: bool = False
+) -> DataFrame:
+    """The rows of all batches, or up to and with a given one; if ``numbered``, with their ``batch``."""
     rows = spark.read.parquet(f"{folder}/rows")
-    return (rows if through is None else rows.where(f"batch <= {through}")).drop("batch")
+    rows = rows if through is None else rows.where(f"batch <= {through}")
+    return rows if numbered else rows.drop("batch")

@@ -1,6 +1,7 @@
 """Streams end in the batch result, across late rows, restarts and replayed batches."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from quarterdeck.operators.lexicon import Lexicon
 from quarterdeck.plans.panel import build_bars
 from quarterdeck.runtime import materialize, small_table
 from quarterdeck.sources.headline_store import HeadlineStore
-from quarterdeck.streaming import filings, headlines, prices
+from quarterdeck.streaming import expiry, filings, headlines, prices
 from quarterdeck.streaming.landing import LANDED_SCHEMAS, read_batches, read_landed
 from tests.comparing import assert_rows, records
 from tests.feeds import LISTINGS, PLAN, item, payload
@@ -20,7 +21,7 @@ def deliver(spark, tmp_path, name: str, start, *deliveries: list[tuple]) -> str:
     for rows in deliveries:
         small_table(spark, rows, LANDED_SCHEMAS[name]).write.parquet(landing, "append")
         start(read_landed(spark, landing, name), folder).awaitTermination()
-    last = len(deliveries) - 1
+    last = max(int(path.name) for path in tmp_path.glob("job/progress/commits/[0-9]*"))
     for commit in (f"{last}", f".{last}.crc"):
         (tmp_path / "job/progress/commits" / commit).unlink()
     replay = start(read_landed(spark, landing, name), folder)
@@ -58,6 +59,45 @@ def test_each_story_is_emitted_once(spark, tmp_path):
     assert_rows(read_batches(spark, folder), [("one", "u", 7), ("One", "u", 2)])
 
 
+def at_hour(hours: float) -> datetime:
+    return datetime(2022, 1, 1) + timedelta(hours=hours)
+
+
+def sighted(hours: float, *titles: str) -> tuple:
+    *request, _, status, body = payload(1, "AA", *map(item, titles))
+    return (*request, at_hour(hours).replace(tzinfo=UTC), status, body)
+
+
+def test_a_story_returns_after_a_quiet_day_and_the_state_shrinks(spark, tmp_path):
+    a_moment = 1 / 3.6e9
+    folder = deliver(
+        spark,
+        tmp_path,
+        "feed_payloads",
+        partial(expiry.expiring_dedup_stream, horizon=timedelta(hours=24)),
+        [sighted(0, "a", "a", "b", "c", "d"), *(sighted(hour, "hot") for hour in range(20))],
+        [sighted(20, "a"), sighted(24 + a_moment, "b"), sighted(43, "hot"), sighted(44, "a", "e")],
+        [sighted(44, "e", "f"), sighted(70, "a", "c"), sighted(99, "c")],
+    )
+    hours = {"a": [0, 70], "b": [0, 24 + a_moment], "c": [0, 70, 99], "d": [0], "hot": [0]}
+    expected = [(t, at_hour(h)) for t, own in (hours | {"e": [44], "f": [44]}).items() for h in own]
+    emitted = read_batches(spark, folder)
+    assert_rows(emitted.select("title", "fetched_at"), expected)
+    assert_rows(emitted.select("ticker", "ts").distinct(), [("AA", datetime(2020, 2, 1))])
+
+    held = [row.n_held for row in expiry.held_stories(spark, folder).orderBy("batch").collect()]
+    assert held == [5, 5, 6, 4, 6, 1]
+    assert spark.read.format("statestore").load(f"{folder}/progress").count() == 1
+
+
+def test_without_a_horizon_nothing_is_forgotten_or_late(spark, tmp_path):
+    deliveries = [sighted(0, "a"), sighted(999, "a")], [sighted(5_000, "a"), sighted(1, "b")]
+    folder = deliver(spark, tmp_path, "feed_payloads", expiry.expiring_dedup_stream, *deliveries)
+    emitted = read_batches(spark, folder).select("title", "fetched_at")
+    assert_rows(emitted, [("a", at_hour(0)), ("b", at_hour(1))])
+    assert_rows(expiry.held_stories(spark, folder).select("batch", "n_held"), [(0, 1), (1, 2)])
+
+
 def test_each_headline_is_labelled_once(spark, table, tmp_path):
     lexicon = Lexicon(table([("good", "word", 1.0)], "token string, kind string, valence double"))
     folder = deliver(
