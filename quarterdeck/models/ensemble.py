@@ -1,29 +1,26 @@
 """Scoring and explaining with boosted trees that are stored as a table.
 
 The table has ``tree_id``, ``weight`` and ``nodes``: one whole binary tree per row, root first.
-Margins and Shapley values add up over trees, so the model is checked, broadcast and applied to
-Arrow batches of the array column ``features`` one bounded block of trees at a time.
+Margins and Shapley values add up over trees, so the model is checked and applied to the array column
+``features`` one bounded block of trees at a time: margins in the JVM, Shapley values on Arrow batches.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quarterdeck.functions.columns import double_array_sql
-from quarterdeck.runtime import materialize, scratch_path, ship_with_tasks
+from quarterdeck.functions.columns import string_array
+from quarterdeck.models.tree_walk import NODES_PER_BLOCK, TreeWalk, tree_blocks
+from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A block of trees is broadcast, so its size is bounded: about 25 MB.
-NODES_PER_BLOCK = 250_000
-
 
 class Condition(NamedTuple):
     """What the path to a leaf asks of one feature, and the share of training rows that met it."""
@@ -34,10 +31,11 @@ class Condition(NamedTuple):
 
 
 class Leaf(NamedTuple):
-    """A leaf's weighted value, and its conditions by the position of their feature."""
+    """A leaf's weighted value, its conditions by the position of their feature, and its depth."""
 
     value: float
     conditions: dict[int, Condition]
+    depth: int
 
 
 def _is_whole(nodes: Sequence[Row | None]) -> bool:
@@ -59,15 +57,15 @@ def _leaves(tree: Row, positions: dict[str, int]) -> Iterator[Leaf]:
     """The leaves of a tree. A feature that the rows do not have is known to be 0."""
     if not _is_whole(tree.nodes):
         raise ValueError(f"tree {tree.tree_id} is not a whole binary tree")
-    waiting = [(tree.nodes[0], {})]
+    waiting = [(tree.nodes[0], {}, 0)]
     while waiting:
-        node, conditions = waiting.pop()
+        node, conditions, depth = waiting.pop()
         if node.feature is None:
-            yield Leaf(tree.weight * node.leaf_value, conditions)
+            yield Leaf(tree.weight * node.leaf_value, conditions, depth)
             continue
         left, right = tree.nodes[node.left_pos], tree.nodes[node.right_pos]
         if node.feature not in positions:
-            waiting.append((left if node.threshold >= 0 else right, conditions))
+            waiting.append((left if node.threshold >= 0 else right, conditions, depth + 1))
             continue
         position = positions[node.feature]
         above, at_most, share = conditions.get(position, Condition())
@@ -75,8 +73,8 @@ def _leaves(tree: Row, positions: dict[str, int]) -> Iterator[Leaf]:
         leftwards = (left.cover or 0) / cover if cover else 0.5
         to_left = Condition(above, min(at_most, node.threshold), share * leftwards)
         to_right = Condition(max(above, node.threshold), at_most, share * (1 - leftwards))
-        waiting.append((left, {**conditions, position: to_left}))
-        waiting.append((right, {**conditions, position: to_right}))
+        waiting.append((left, {**conditions, position: to_left}, depth + 1))
+        waiting.append((right, {**conditions, position: to_right}, depth + 1))
 
 
 def _by_feature(features: pa.Array) -> np.ndarray:
@@ -91,13 +89,6 @@ def _conditions_met(leaf: Leaf, values: np.ndarray) -> np.ndarray:
     return (tested > above) & (tested <= at_most)
 
 
-def _margins(leaves: Sequence[Leaf], values: np.ndarray) -> np.ndarray:
-    margins = np.zeros(values.shape[1])
-    for leaf in leaves:
-        margins += leaf.value * _conditions_met(leaf, values).all(axis=0)
-    return margins
-
-
 def _shapley_values(leaves: Sequence[Leaf], values: np.ndarray) -> np.ndarray:
     """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), per feature and row.
 
@@ -121,13 +112,6 @@ def _shapley_values(leaves: Sequence[Leaf], values: np.ndarray) -> np.ndarray:
     return shapley
 
 
-def _margin_column(leaves: Sequence[Leaf]) -> Column:
-    def margin(features: pa.Array) -> pa.Array:
-        return pa.array(_margins(leaves, _by_feature(features)))
-
-    return F.arrow_udf(margin, "double")("features")
-
-
 def _shapley_column(leaves: Sequence[Leaf]) -> Column:
     def attributions(features: pa.Array) -> pa.Array:
         shapley = _shapley_values(leaves, _by_feature(features))
@@ -137,6 +121,33 @@ def _shapley_column(leaves: Sequence[Leaf]) -> Column:
     return F.arrow_udf(attributions, "array<double>")("features")
 
 
+def margin_trees(trees: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The trees as a ``TreeWalk`` reads them, each leaf worth its weighted value."""
+    names = string_array(features)
+
+    def walkable(node: Column) -> Column:
+        return F.struct(
+            (F.array_position(names, node["feature"]) - 1).cast("int").alias("position"),
+            node["threshold"].alias("threshold"),
+            node["left_pos"].alias("left"),
+            node["right_pos"].alias("right"),
+            F.array(F.col("weight") * node["leaf_value"]).alias("worth"),
+        )
+
+    return trees.select("tree_id", F.transform("nodes", walkable).alias("nodes"))
+
+
+def _with_margin(rows: DataFrame, walk: TreeWalk) -> DataFrame:
+    scored = walk.with_totals(rows).selectExpr(*rows.columns, "totals[0] AS margin")
+    return scored.selectExpr("*", "1 / (1 + exp(-margin)) AS p_outperf")
+
+
+def with_logistic_probabilities(rows: DataFrame, walk: TreeWalk) -> DataFrame:
+    """Add the ``probabilities`` of label 0 and label 1, from a walk over ``margin_trees``."""
+    both = "array(1 - p_outperf, p_outperf) AS probabilities"
+    return _with_margin(rows, walk).selectExpr(*rows.columns, both)
+
+
 class TreeEnsemble:
     """A boosted-tree model of any size over the named elements of ``features``."""
 
@@ -147,72 +158,36 @@ class TreeEnsemble:
     ) -> None:
         (n_nodes,) = trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()
         self.features = list(features)
-        self._trees, self._n_blocks = trees, max(1, math.ceil(n_nodes / nodes_per_block))
-        self._block = lru_cache(maxsize=1)(self._fetch_block)
-        self.base_value = math.fsum(
-            leaf.value * math.prod(condition.share for condition in leaf.conditions.values())
-            for block in range(self._n_blocks)
-            for leaf in self._block(block)
-        )
+        self._blocks = tree_blocks(trees, n_nodes, nodes_per_block)
+        self._leaves_of = lru_cache(maxsize=1)(self._fetch_leaves)
+        self.base_value, depth = 0.0, 0
+        for block in range(len(self._blocks)):
+            for leaf in self._leaves_of(block):
+                share = math.prod(condition.share for condition in leaf.conditions.values())
+                self.base_value, depth = self.base_value + share * leaf.value, max(depth, leaf.depth)
+        self._walk = TreeWalk(margin_trees(trees, features), n_nodes, depth, 1, nodes_per_block)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, the sum of the leaves reached, and its logistic ``p_outperf``."""
-        scored = self._with_total(rows, "margin", _margin_column, "margin + _share")
-        return scored.selectExpr("*", "1 / (1 + exp(-margin)) AS p_outperf")
+        return _with_margin(rows, self._walk)
 
     def with_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of label 0 and label 1."""
-        both = "array(1 - p_outperf, p_outperf) AS probabilities"
-        return self.score(rows).selectExpr(*rows.columns, both)
+        return with_logistic_probabilities(rows, self._walk)
 
     def explain(self, rows: DataFrame) -> DataFrame:
-        """Add ``attributions``, one per feature, which sum to the margin less ``base_value``."""
-        addition = "zip_with(attributions, _share, (so_far, more) -> so_far + more)"
-        return self._with_total(rows, "attributions", _shapley_column, addition)
+        """Add ``attributions``, one per feature, which sum to the margin less ``base_value``.
+
+        Their sum is stored between blocks, so that each block can be dropped.
+        """
+        rows = rows.withColumn("attributions", _shapley_column(self._leaves_of(0)))
+        for block in range(1, len(self._blocks)):
+            rows = materialize(rows).withColumn("_share", _shapley_column(self._leaves_of(block)))
+            added = F.zip_with("attributions", "_share", lambda so_far, more: so_far + more)
+            rows = rows.withColumn("attributions", added).drop("_share")
+        return rows
 
-    def _fetch_block(self, block: int) -> list[Leaf]:
+    def _fetch_leaves(self, block: int) -> list[Leaf]:
         positions = {name: position for position, name in enumerate(self.features)}
-        trees = self._trees.where(F.pmod(F.hash("tree_id"), F.lit(self._n_blocks)) == block)
-        in_order = sorted(trees.collect(), key=lambda tree: tree.tree_id)
+        in_order = sorted(self._blocks[block].collect(), key=lambda tree: tree.tree_id)
         return [leaf for tree in in_order for leaf in _leaves(tree, positions)]
-
-    def _with_total(
-        self, rows: DataFrame, name: str, share_of: Callable[[list[Leaf]], Column], addition: str
-    ) -> DataFrame:
-        """Add up the blocks' shares. Storing the total between blocks lets each be dropped."""
-        rows = rows.withColumn(name, share_of(self._block(0)))
-        for block in range(1, self._n_blocks):
-            rows = materialize(rows).withColumn("_share", share_of(self._block(block)))
-            rows = rows.withColumn(name, F.expr(addition)).drop("_share")
-        return rows
-
-
-def export_trees(
-    spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]
-) -> DataFrame:
-    """A fitted MLlib booster as a table of trees, read from the form in which MLlib saves it.
-
-    MLlib's probability is the logistic of twice its margin, so the weights are doubled.
-    """
-    folder = scratch_path(spark, "boosted-trees")
-    model.save(folder)
-    is_split = F.col("leftChild") >= 0
-    node = F.struct(
-        F.when(is_split, F.get(F.lit(list(features)), "split.featureIndex")).alias("feature"),
-        F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        F.when(is_split, F.col("leftChild")).alias("left_pos"),
-        F.when(is_split, F.col("rightChild")).alias("right_pos"),
-        F.col("rawCount").alias("cover"),
-        F.when(~is_split, F.col("prediction")).alias("leaf_value"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    return (
-        saved.groupBy("treeID")
-        .agg(in_order.alias("nodes"))
-        .select(
-            F.col("treeID").cast("long").alias("tree_id"),
-            F.expr(f"2 * {double_array_sql(model.treeWeights)}[treeID] AS weight"),
-            "nodes",
-        )
-    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.models.ensemble import TreeEnsemble, export_trees
+from quarterdeck.models.ensemble import TreeEnsemble
 from quarterdeck.models.training import Classifier, Params, training_set
 from quarterdeck.models.trees import fit_boosted_trees, importance_table
 from quarterdeck.operators.portfolio import TOP_K
@@ -53,22 +53,17 @@ def run_record(
 
 
 def publish(
-    scoring: ScoringQuarter,
-    model: TreeEnsemble,
-    run: RunSettings,
-    publication: Publication,
-    fitted: Classifier | None = None,
+    scoring: ScoringQuarter, model: TreeEnsemble, run: RunSettings, publication: Publication
 ) -> DataFrame:
     """Write the picks, the predictions and the run's record.
 
-    Returns every scored stock with its explanation and its rank on either side. If the ``fitted``
-    form of the model is at hand, it scores the history, which then stays in the JVM.
+    Returns every scored stock with its explanation and its rank on either side.
     """
     scored = materialize(explained(model.score(scoring.matrix()), model))
     picks = select_picks(scored, run.top_k, run.min_prob)
     record, _, _ = together(
         publication.spark,
-        lambda: run_record(scoring, fitted or model, run, has_attributions=True),
+        lambda: run_record(scoring, model, run, has_attributions=True),
         lambda: publication.write_predictions(scoring.predictions_table(scored)),
         lambda: publication.write_picks(picks, scoring.quarter, run),
     )
@@ -117,6 +112,6 @@ def train_and_publish(
 
     publication = Publication(spark, folder)
     publication.write_importances(importance_table(spark, scoring.features, booster.importances))
-    trees = publication.write_trees(export_trees(spark, booster.fitted, scoring.features))
+    trees = publication.write_trees(booster.trees)
     run = RunSettings("gradient-boosted trees", params, labeller or source_name, top_k, min_prob)
-    return publish(scoring, TreeEnsemble(trees, scoring.features), run, publication, booster)
+    return publish(scoring, TreeEnsemble(trees, scoring.features), run, publication)

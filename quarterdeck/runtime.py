@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -86,6 +87,20 @@ def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result
     return in_parallel(spark, lambda action: action(), actions)
 
 
+@contextmanager
+def jobs_named(spark: SparkSession, name: str) -> Iterator[None]:
+    """Name this thread's jobs, which spares Spark a stack trace for each of their many steps."""
+    context, properties = spark.sparkContext, ("callSite.short", "callSite.long")
+    earlier = {key: context.getLocalProperty(key) for key in properties}
+    for key in properties:
+        context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            context.setLocalProperty(key, value)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterdeck.models.families import BOOSTING, FOREST, HISTOGRAM_BOOSTING, LOGISTIC
+from quarterdeck.models.search import SearchStoppedError
 from quarterdeck.operators.targets import RETURN_CLASSES, labelled_rows
 from quarterdeck.plans import studies
 from quarterdeck.plans.source_study import compare_sources, sources_by_labeller
@@ -81,7 +82,8 @@ def test_a_failed_source_does_not_stop_the_others(spark, tiny_data, tmp_path):
     raw = read_table(spark, tiny_data, "labelled_headlines")
     sources = {**sources_by_labeller(raw), "cedar": lambda: raw.drop("sentiment")}
     arguments = (*facts_and_prices(spark, tiny_data), sources, str(tmp_path), [RIDGE])
-    comparison = compare_sources(*arguments, run_tag="first").orderBy("source_rank").collect()
+    study = compare_sources(*arguments, run_tag="first")
+    comparison = study.comparison.orderBy("source_rank").collect()
     assert sorted(row.news_source for row in comparison) == ["alder", "birch"]
     assert len({(row.n_features, row.n_train, row.n_test) for row in comparison}) == 1
 
@@ -94,6 +96,28 @@ def test_a_failed_source_does_not_stop_the_others(spark, tiny_data, tmp_path):
         compare_sources(*arguments, run_tag="first")
 
 
+def test_a_comparison_whose_sources_all_fail_is_an_error(spark, tiny_data, tmp_path):
+    sources = {"alder": lambda: read_table(spark, tiny_data, "labelled_headlines").drop("ticker")}
+    with pytest.raises(RuntimeError, match="no sentiment source") as failure:
+        compare_sources(*facts_and_prices(spark, tiny_data), sources, str(tmp_path), [RIDGE])
+    assert "'ticker'" in str(failure.value.__cause__)
+
+
+def test_a_stopped_comparison_keeps_its_finished_models_and_goes_on(spark, tiny_data, tmp_path):
+    labellers = sources_by_labeller(read_table(spark, tiny_data, "labelled_headlines"))
+    sources = {"a/b é": labellers["alder"], "birch": labellers["birch"]}
+    arguments = (*facts_and_prices(spark, tiny_data), sources, str(tmp_path), [RIDGE])
+    with pytest.raises(SearchStoppedError):
+        compare_sources(*arguments, run_tag="stopped", max_fits=1)
+    finished = read_csv(spark, f"{tmp_path}/run=stopped/portfolio").select("news_source")
+    assert_rows(finished.distinct(), [("a/b é",)])
+
+    study = compare_sources(*arguments)
+    attempts = study.trials.groupBy("news_source", "attempt").count()
+    assert_rows(attempts, [("a/b é", 1, 4), ("birch", 2, 4)])
+    assert study.comparison.count() == len(list(tmp_path.glob("search/scores/*"))) == 2
+
+
 def test_walking_forward_trains_only_on_labels_known_at_the_time(panel):
     first, second = quarter_ends(2021, 2)
     with_gap = panel.where((F.col("ticker") != "S00") | (F.col("quarter") != first))
