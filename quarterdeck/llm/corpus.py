@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -77,6 +78,15 @@ def stored(rows: DataFrame, name: str, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of steps that are stored by now.
+
+    It does so only once the driver has collected their plans, which may take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def once_per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable[[], State]:
     """A function for tasks that builds a cache at first use and keeps it in their worker."""
     shelf = spark.sparkContext.broadcast([])

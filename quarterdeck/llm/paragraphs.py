@@ -3,23 +3,21 @@
 A paragraph is a long line, a run of short lines or a whole short text. Paragraphs whose MinHash
 signatures agree in a band are candidates, their exact Jaccard similarity decides, and the connected
 components are the clusters. A passage that was pasted into the middle of a line does not make that
-line similar to any other, so texts are also cut at places that their words alone decide, and equal
-cuttings form clusters too. Cuttings only sample a repeat, so every window of their length around
-them is then compared to find all of it.
+line similar to any other. So once the paragraphs are settled, ``passages`` looks for exact repeats of
+the text that they leave.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +30,31 @@ from quarterdeck.llm.batches import (
     split_words,
     starts_run,
     text_slices,
-    vocabulary_of,
 )
 from quarterdeck.llm.components import LINK_SCHEMA, bucket_components, merge_sets, star_links
-from quarterdeck.llm.corpus import ROW_KEY_TYPE, ids_and_texts, keyed_texts, row_key, sieve, stored
+from quarterdeck.llm.corpus import (
+    ROW_KEY_TYPE,
+    drop_finished_shuffles,
+    ids_and_texts,
+    keyed_texts,
+    row_key,
+    sieve,
+    stored,
+)
+from quarterdeck.llm.passages import repeated_windows, seeds_of
+from quarterdeck.llm.word_hashes import SEED, digests, hashed_words, mixed, run_hashes
 from quarterdeck.operators.skew import salted_join
 from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_SEED = 42
-
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UNIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, size int, digest long, bands array<long>"
 _PARAGRAPH_SCHEMA = "node long, text string"
 _WINDOW_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, digest long"
 _REWRITTEN_SCHEMA = (
-    "doc_id long, text string, removed array<struct<start: long, end: long>>, n_removed_words long"
+    "doc_id long, text string, removed array<struct<start: long, end: long>>, "
+    "n_removed_words long, n_paragraph_words long"
 )
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _SHINGLES_PER_STEP = 2_048
@@ -67,7 +72,7 @@ class RepeatRule:
     shingle but no passage. Paragraphs are near copies if the Jaccard similarity of their shingles
     is at least ``similarity``. A pair right at that limit is found with chance ``recall``, and a
     closer one more surely. Wherever it lies, a repeated run of ``passage_words`` words or more is
-    always found whole, and one of less than half as many only if it is a paragraph.
+    always found whole, and a shorter one only if it is a paragraph.
     """
 
     similarity: float = 0.8
@@ -82,11 +87,6 @@ class RepeatRule:
             raise ValueError("a paragraph must hold a shingle, and a passage two words")
         self.banding()
 
-    @property
-    def window_words(self) -> int:
-        """The length of a cutting, and of the windows that are compared around it."""
-        return math.ceil(self.passage_words / 2)
-
     def banding(self) -> tuple[int, int]:
         """Bands and hashes per band: the most selective that reach the recall in ``max_hashes``."""
         for rows in range(self.max_hashes, 0, -1):
@@ -96,55 +96,17 @@ class RepeatRule:
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}")
 
 
-def _digests(texts: pa.Array) -> np.ndarray:
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-    return np.array([xxhash.xxh64_intdigest(text, _SEED) for text in encoded], np.uint64)
-
-
-def _mixed(state: np.ndarray, values: np.ndarray) -> np.ndarray:
-    state = (state + values) * _MULTIPLIER
-    return state ^ state >> 32
-
-
-def _run_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` words from each start."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for ahead in range(length):
-        hashes = _mixed(hashes, words[ahead:][starts])
-    return hashes
-
-
 def _band_keys(shingles: np.ndarray, sizes: np.ndarray, rule: RepeatRule) -> np.ndarray:
     """One row of band keys for each paragraph, whose shingle hashes lie end to end."""
     n_bands, n_rows = rule.banding()
-    orders = np.random.default_rng(_SEED).integers(2**32, size=(n_bands, n_rows), dtype=np.uint32)
+    orders = np.random.default_rng(SEED).integers(2**32, size=(n_bands, n_rows), dtype=np.uint32)
     firsts, shingles = bounds_of(sizes)[:-1], shingles.astype(np.uint32)
     keys = np.tile(np.arange(n_bands, dtype=np.uint64) << 32, (len(sizes), 1))
     for (band, _), order in np.ndenumerate(orders | 1):
-        keys[:, band] = _mixed(keys[:, band], np.minimum.reduceat(shingles * order, firsts))
+        keys[:, band] = mixed(keys[:, band], np.minimum.reduceat(shingles * order, firsts))
     return keys
 
 
-def _cuttings(
-    words: np.ndarray, bounds: np.ndarray, rule: RepeatRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and digests of half-passages, at least one inside any passage.
-
-    This is winnowing (Schleimer et al., 2003): each passage nominates the start whose word pair
-    hashes lowest, so equal passages nominate the same cutting, whatever surrounds them.
-    """
-    n_choices = rule.passage_words - max(rule.window_words, 2) + 1
-    lowest = _mixed(words[:-1] * _MULTIPLIER, words[1:]) << 32
-    lowest |= np.arange(len(lowest), dtype=np.uint64)
-    covered = 1
-    while step := min(covered, n_choices - covered):
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    passages = ranges(bounds[:-1], np.maximum(np.diff(bounds) - rule.passage_words + 1, 0))
-    starts = lowest[passages].astype(np.uint32).astype(np.int64)
-    starts = starts[starts_run(starts)]
-    return starts, _run_hashes(words, starts, rule.window_words)
-
-
 def _paragraphs(
     lines: pa.ListArray, line_bounds: np.ndarray, rule: RepeatRule
 ) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -170,21 +132,19 @@ def _paragraphs(
 
 
 def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
-    """The paragraphs of a batch with their band keys, and then its cuttings, which have none."""
+    """The paragraphs of a batch with their band keys, and then its seeds, with size 0 and none."""
     lines = pc.split_pattern(batch["text"], "\n")
-    words, line_bounds = split_words(lines.values, AT_WHITE_SPACE)
-    vocabulary, places = vocabulary_of(words)
-    words, text_bounds = _digests(vocabulary)[places], line_bounds[lines.offsets.to_numpy()]
+    words, line_bounds = hashed_words(lines.values)
+    text_bounds = line_bounds[lines.offsets.to_numpy()]
 
     starts, sizes, paragraphs = _paragraphs(lines, line_bounds, rule)
     n_shingles = sizes - rule.shingle_words + 1
-    shingles = _run_hashes(words, ranges(starts, n_shingles), rule.shingle_words)
+    shingles = run_hashes(words, ranges(starts, n_shingles), rule.shingle_words)
     keys = _band_keys(shingles, n_shingles, rule)
 
-    cut_starts, cut_digests = _cuttings(words, text_bounds, rule)
-    starts = np.concatenate([starts, cut_starts])
-    sizes = np.concatenate([sizes, np.full(len(cut_starts), rule.window_words)])
-    digests = np.concatenate([_digests(paragraphs), cut_digests])
+    seed_starts, seed_digests = seeds_of(words, text_bounds, rule.passage_words)
+    starts = np.concatenate([starts, seed_starts])
+    sizes = np.concatenate([sizes, np.zeros_like(seed_starts)])
     text = np.searchsorted(text_bounds, starts, "right") - 1
     key_bounds = np.minimum(np.arange(len(starts) + 1, dtype=np.int32) * keys.shape[1], keys.size)
     return pa.record_batch(
@@ -192,7 +152,7 @@ def _units(batch: pa.RecordBatch, rule: RepeatRule) -> pa.RecordBatch:
             "row_key": batch["row_key"].take(text),
             "start": (starts - text_bounds[text]).astype(np.int32),
             "size": sizes.astype(np.int32),
-            "digest": digests.view(np.int64),
+            "digest": np.concatenate([digests(paragraphs), seed_digests]).view(np.int64),
             "bands": pa.ListArray.from_arrays(key_bounds, keys.ravel().view(np.int64)),
         }
     )
@@ -233,7 +193,7 @@ def _verified_links(cells: DataFrame, texts: DataFrame, rule: RepeatRule) -> Dat
         for batch in text_slices(batches):
             lines = pc.split_pattern(batch["text"], "\n")
             *_, found = _paragraphs(lines, split_words(lines.values, AT_WHITE_SPACE)[1], rule)
-            yield pa.record_batch({"node": _digests(found).view(np.int64), "text": found})
+            yield pa.record_batch({"node": digests(found).view(np.int64), "text": found})
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -251,93 +211,21 @@ def _verified_links(cells: DataFrame, texts: DataFrame, rule: RepeatRule) -> Dat
     return filled.mapInArrow(verify, LINK_SCHEMA)
 
 
-def _covered(starts: np.ndarray, ends: np.ndarray, n_words: int) -> np.ndarray:
-    """True for each word position that lies in any of the spans."""
-    opened, closed = (np.bincount(places, minlength=n_words + 1) for places in (starts, ends))
-    return np.cumsum(opened - closed)[:-1] > 0
-
-
-def _windows(batch: pa.RecordBatch, rule: RepeatRule, undecided_only: bool) -> pa.RecordBatch:
-    """Every window that shares a passage with a cutting among its text's clustered ``units``.
-
-    The undecided ones lie around redundant cuttings and have a word that no redundant unit covers.
-    """
-    words, bounds = split_words(batch["text"], AT_WHITE_SPACE)
-    vocabulary, places = vocabulary_of(words)
-    words, length = _digests(vocabulary)[places], rule.window_words
-    text = owners(bounds_of(pc.list_value_length(batch["units"]).to_numpy()))
-    fields = batch["units"].flatten().flatten()
-    start, size, is_cutting, is_redundant = (it.to_numpy(zero_copy_only=False) for it in fields)
-    start = start + bounds[text]
-
-    reach = rule.passage_words - length
-    first = np.maximum(start - reach, bounds[text])
-    last = np.minimum(start + reach, bounds[text + 1] - length)
-    is_seed = is_cutting & is_redundant if undecided_only else is_cutting
-    starts = np.flatnonzero(_covered(first[is_seed], last[is_seed] + 1, len(words)))
-    if undecided_only:
-        n_gone = bounds_of(_covered(start[is_redundant], (start + size)[is_redundant], len(words)))
-        starts = starts[n_gone[starts + length] - n_gone[starts] < length]
-    text = np.searchsorted(bounds, starts, "right") - 1
-    return pa.record_batch(
-        {
-            "row_key": batch["row_key"].take(text),
-            "start": (starts - bounds[text]).astype(np.int32),
-            "digest": _run_hashes(words, starts, length).view(np.int64),
-        }
-    )
-
-
-def _windows_with_firsts(units: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    """The undecided ``_windows`` as units, each with its first occurrence as ``kept``."""
-    is_redundant = (F.struct("row_key", "start") > F.col("kept")).alias("is_redundant")
-    own = F.collect_set(F.struct("start", "size", "is_cutting", is_redundant)).alias("units")
-    by_document = units.groupBy("row_key").agg(own).where("array_contains(units.is_cutting, true)")
-    by_document = stored(by_document, "seeds")
-    affected, _ = sieve(texts, by_document, "row_key")
-    # These tables are far larger in memory than on disk, so Spark must not broadcast them.
-    seeded = stored(affected.join(by_document.hint("merge"), "row_key"), "seeded")
-
-    def windows(undecided_only: bool) -> DataFrame:
-        def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_windows(batch, rule, undecided_only) for batch in text_slices(batches))
-
-        return seeded.mapInArrow(slide, _WINDOW_SCHEMA).withColumnRenamed("digest", "cluster")
-
-    undecided = stored(windows(undecided_only=True), "windows")
-    alike, _ = sieve(windows(undecided_only=False), undecided, "cluster")
-    firsts = alike.groupBy("cluster").agg(F.min(F.struct("row_key", "start")).alias("kept"))
-    found = salted_join(undecided, firsts.hint("merge"), ["cluster"], "inner", row_id="row_key")
-    return found.withColumn("size", F.lit(rule.window_words))
-
-
-def repeated_spans(
-    documents: DataFrame, rule: RepeatRule | None = None, tile_words: int = 65_536
+def _similar_paragraphs(
+    paragraphs: DataFrame, texts: DataFrame, rule: RepeatRule, tile_words: int
 ) -> DataFrame:
-    """Every paragraph, cutting and window that an earlier one of its cluster makes redundant.
-
-    A row has the document's ``row_key``, the word positions ``start`` and ``end`` (exclusive), the
-    ``cluster`` and ``kept``: the ``row_key`` and ``start`` of the cluster's first occurrence, by id
-    and then by place. Equal words are recognised by a 64-bit digest. ``tile_words``, the share of a
-    crowded band bucket that one task takes, changes only the speed.
-    """
-    rule = rule or RepeatRule()
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_units(batch, rule) for batch in text_slices(batches))
-
-    texts = keyed_texts(documents)
-    units = stored(texts.mapInArrow(sketch, _UNIT_SCHEMA), "paragraphs")
-    paragraphs = units.where(F.size("bands") > 0).select("digest", "size", "bands").distinct()
-    members = paragraphs.select(
+    """The components of the distinct paragraphs, each of which is a node named by its digest."""
+    members = paragraphs.select("digest", "size", "bands").distinct().select(
         F.explode("bands").alias("bucket"),
         F.col("digest").alias("node"),
         F.greatest("size", F.lit(_MIN_TILE_WEIGHT)).alias("weight"),
     )
-    link_cells = partial(_verified_links, texts=texts, rule=rule)
-    components = bucket_components(members, link_cells, tile_words)
+    return bucket_components(members, partial(_verified_links, texts=texts, rule=rule), tile_words)
+
 
-    copied = units.groupBy("digest").count().where("count > 1")
+def _later_paragraphs(paragraphs: DataFrame, components: DataFrame) -> DataFrame:
+    """The paragraphs that are not the first of their cluster of exact and near copies."""
+    copied = paragraphs.groupBy("digest").count().where("count > 1")
     clusters = materialize(
         components.toDF("digest", "cluster")
         .union(components.select("root", "root"))
@@ -345,34 +233,64 @@ def repeated_spans(
         .groupBy("digest")
         .agg(F.min("cluster").alias("cluster"))
     )
-    units = units.withColumn("is_cutting", F.size("bands") == 0).drop("bands")
-    clustered = sieve(units, clusters, "digest")[0].join(clusters, "digest")
-    clustered = stored(clustered.drop("digest"), "clustered")
     place = F.struct("row_key", "start")
+    likely, _ = sieve(paragraphs.drop("bands"), clusters, "digest")
+    clustered = stored(salted_join(likely, clusters, ["digest"], "inner", row_id=place), "clustered")
     # A short text ranks after its own paragraphs, so that it cannot make them redundant.
     rank = F.struct("row_key", F.col("start") + F.col("size"), "size")
     firsts = clustered.groupBy("cluster").agg(F.min_by(place, rank).alias("kept"))
-    ranked = salted_join(clustered, firsts, ["cluster"], "inner", row_id="row_key")
-    ranked = stored(ranked, "ranked")
-    return (
-        ranked.drop("is_cutting")
-        .unionByName(_windows_with_firsts(ranked, texts, rule))
+    later = (
+        salted_join(clustered, firsts, ["cluster"], "inner", row_id=place)
         .where(place > F.col("kept"))
         .selectExpr("row_key", "start", "start + size AS end", "cluster", "kept")
     )
+    return stored(later, "later-paragraphs")
 
 
-def _cut_out(text: str, word_spans: list[dict]) -> tuple[str, list[tuple[int, int]], int]:
-    """The text without the sorted spans, the characters' spans that went, and the words in them.
+def repeated_spans(
+    documents: DataFrame, rule: RepeatRule | None = None, tile_words: int = 65_536
+) -> DataFrame:
+    """Every paragraph, and every window of a passage, that an earlier one makes redundant.
 
-    The white space before a span goes with it, unless that would run two lines together.
+    A row has the document's ``row_key``, the word positions ``start`` and ``end`` (exclusive), the
+    ``cluster``, ``kept`` (the ``row_key`` and ``start`` of the cluster's first occurrence, by id and
+    then by place) and ``is_paragraph``. A window's first occurrence is chosen outside the redundant
+    paragraphs, so a passage never goes in favour of a copy that goes too. Equal words are recognised
+    by a 64-bit digest. ``tile_words``, the share of a crowded band bucket that one task takes,
+    changes only the speed.
     """
+    rule = rule or RepeatRule()
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_units(batch, rule) for batch in text_slices(batches))
+
+    texts = keyed_texts(documents)
+    units = stored(texts.mapInArrow(sketch, _UNIT_SCHEMA), "paragraphs")
+    paragraphs, seeds = units.where("size > 0"), units.where("size = 0").drop("size", "bands")
+    later = _later_paragraphs(paragraphs, _similar_paragraphs(paragraphs, texts, rule, tile_words))
+    drop_finished_shuffles(documents.sparkSession)
+    windows = repeated_windows(texts, seeds, later, rule.passage_words)
+    return later.withColumn("is_paragraph", F.lit(True)).union(windows.select("*", F.lit(False)))
+
+
+def _merged(spans: Iterable[dict]) -> list[list[int]]:
+    """Sorted spans as first and stop, with those that touch or overlap joined."""
     merged = []
-    for span in word_spans:
+    for span in spans:
         if merged and span["start"] <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], span["end"])
         else:
             merged.append([span["start"], span["end"]])
+    return merged
+
+
+def _cut_out(text: str, word_spans: list[dict]) -> tuple[str, list[tuple[int, int]], int, int]:
+    """The text without the sorted spans, the characters' spans that went, and their words.
+
+    Those are counted in all and in paragraphs. The white space before a span goes with it, unless
+    that would run two lines together.
+    """
+    merged, paragraphs = _merged(word_spans), _merged(it for it in word_spans if it["is_paragraph"])
     words = [word.span() for word in _WORD.finditer(text)] + [(len(text), len(text))]
     pieces, spans, position = [], [], 0
     for first, stop in merged:
@@ -382,36 +300,42 @@ def _cut_out(text: str, word_spans: list[dict]) -> tuple[str, list[tuple[int, in
         pieces.append(text[position:start])
         spans.append((start, end))
         position = end
-    return "".join(pieces) + text[position:], spans, sum(stop - first for first, stop in merged)
+    n_words = [sum(stop - first for first, stop in runs) for runs in (merged, paragraphs)]
+    return "".join(pieces) + text[position:], spans, *n_words
 
 
 def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None) -> DataFrame:
     """Cut the ``repeated_spans`` out of the documents.
 
     Gives ``doc_id``, the remaining ``text``, the ``removed`` spans of the original (code points,
-    end exclusive) and ``n_removed_words``. Every input row has an output row, and a null text comes
-    back empty. A null id counts as the smallest. Rows that agree in both id and text are one
-    document, so they get the same result and do not make each other redundant.
+    end exclusive), ``n_removed_words`` and, of those, the ``n_paragraph_words``.
+
+    Every input row has an output row, and a null text comes back empty. A null id counts as the
+    smallest. Rows that agree in both id and text are one document, so they get the same result and
+    do not make each other redundant. Texts of any length are read to their end, other columns are
+    ignored, and an empty table gives no rows.
     """
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows = zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
-            cut = (_cut_out(text, spans) if spans else (text, [], 0) for text, spans in rows)
-            texts, removed, n_words = zip(*cut)
+            cut = (_cut_out(text, spans) if spans else (text, [], 0, 0) for text, spans in rows)
+            texts, removed, n_words, n_paragraph_words = zip(*cut)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "text": pa.array(texts, pa.string()),
                     "removed": pa.array(removed, _SPAN_TYPE),
                     "n_removed_words": pa.array(n_words, pa.int64()),
+                    "n_paragraph_words": pa.array(n_paragraph_words, pa.int64()),
                 }
             )
 
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    by_document = materialize(repeated_spans(documents, rule).groupBy("row_key").agg(spans))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end", "is_paragraph"))).alias("spans")
+    by_document = stored(repeated_spans(documents, rule).groupBy("row_key").agg(spans), "spans")
+    drop_finished_shuffles(documents.sparkSession)
     rows = ids_and_texts(documents).withColumn("row_key", row_key())
     affected, untouched = sieve(rows, by_document, "row_key")
-    marked = affected.join(by_document, "row_key", "left").drop("row_key")
+    marked = affected.join(by_document.hint("merge"), "row_key", "left").drop("row_key")
     rewritten = marked.mapInArrow(rewrite, _REWRITTEN_SCHEMA)
-    return rewritten.union(untouched.select("doc_id", "text", F.array(), F.lit(0)))
+    return rewritten.union(untouched.select("doc_id", "text", F.array(), F.lit(0), F.lit(0)))

@@ -120,6 +120,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         (F.col("n_removed_words") > 0).alias("has_repeats"),
         "n_removed_words",
+        "n_paragraph_words",
         _as_text(F.col("removed"), "start", "end").alias("removed"),
         "text",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import textwrap
 
 import pytest
@@ -112,3 +113,57 @@ def test_repeats_in_a_data_folder(spark, tiny_data):
             assert row.text == text and not row.has_repeats
         passages |= shingles_of(text, 50)
         phrases |= own_phrases
+
+
+def removed_by_hand(texts, passage_words):
+    """For texts whose lines are single words or paragraphs: the places of the words that go."""
+    lines = [
+        (n, len(" ".join(text.split("\n")[:place]).split()), line)
+        for n, text in enumerate(texts)
+        for place, line in enumerate(text.split("\n"))
+        if " " in line
+    ]
+    groups = groups_by_all_pairs([shingles_of(line) for *_, line in lines], are_similar)
+    as_paragraphs = {
+        (n, start + word)
+        for place, (n, start, line) in enumerate(lines)
+        for word in range(len(line.split()))
+        if place != min(groups[place])
+    }
+    seen, removed = set(), set(as_paragraphs)
+    for n, words in enumerate(map(str.split, texts)):
+        for start in range(len(words) - passage_words + 1):
+            window = tuple(words[start : start + passage_words])
+            places = {(n, start + word) for word in range(passage_words)}
+            if window in seen:
+                removed |= places
+            elif not places & as_paragraphs:
+                seen.add(window)
+    return as_paragraphs, removed
+
+
+def test_what_is_removed_equals_comparing_all_paragraphs_and_all_windows(corpus, as_if_large):
+    chance, stock = random.Random(8), [prose(("stock", n), 70) for n in range(12)]
+
+    def line():
+        start, own = chance.randrange(50), prose(chance.random(), 20)
+        excerpt = " ".join(chance.choice(stock).split()[start : start + chance.randint(10, 20)])
+        near_copy = edited(chance.choice(stock), own)
+        return chance.choice([own, stock[0], near_copy, f"{own} {excerpt}", f"{excerpt} {own}"])
+
+    texts = ["\ntitle\n".join(line() for _ in range(3)) for _ in range(70)]
+    texts += texts[:5]
+    as_paragraphs, removed = removed_by_hand(texts, passage_words=15)
+    assert len(removed) > len(as_paragraphs) + 300 > 1_000
+    for row in remove_repeats(corpus(enumerate(texts)), RepeatRule(passage_words=15)).collect():
+        words = texts[row.doc_id].split()
+        kept = [word for place, word in enumerate(words) if (row.doc_id, place) not in removed]
+        assert row.text.split() == kept and row.n_removed_words == len(words) - len(kept)
+        assert row.n_paragraph_words == sum(n == row.doc_id for n, _ in as_paragraphs)
+
+
+def test_a_passage_outlives_the_near_copy_in_which_it_first_occurs(corpus):
+    article, aside = prose("article", 400), prose("aside", 60)
+    texts = [article, f"{article} {aside}", *(f"{prose(n, 90)} {aside}" for n in range(2))]
+    found = remove_repeats(corpus(enumerate(texts))).select("doc_id", "text")
+    assert bag(found) == bag(enumerate([article, "", texts[2], prose(1, 90)]))
