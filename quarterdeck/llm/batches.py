@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,12 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, n_items: int) -> np.ndarray:
+    """True for each item that lies in any of the spans."""
+    opened, closed = (np.bincount(places, minlength=n_items + 1) for places in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0
+
+
 def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of two arrays of 31-bit numbers, in ascending order."""
     pairs = np.sort(left.astype(np.int64) << 32 | right)
@@ -65,13 +73,25 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def _return_free_memory() -> None:
+    """Hand back to the system what Arrow's and, on Linux, the C library's allocator hold in reserve."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``max_bytes`` of ``text``, or of one longer text."""
+    """The same rows in batches of at most ``max_bytes`` of ``text``, or of one longer text.
+
+    A worker outlives its task. So that it does not keep the peak memory of one operator while the
+    executor runs the next, it gives up what it has freed once the last batch is done.
+    """
     for batch in batches:
         for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
             yield batch[rows]
+    _return_free_memory()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

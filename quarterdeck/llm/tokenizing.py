@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +31,23 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _BYTES_PER_CALL = 32 * 1024
 
-# Has every kind of cut, to show whether a tokenizer gives the same ids for the pieces as for all.
-_PROBE = "One of the two, it's said:  3.5 élan  über.\n\n\tNew York!? (x) y \n end. "
+# The normalizers that treat a word alike whatever its neighbours are.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+]
+
+# The two published patterns that never let a token span a cut: that of byte-level BPE, which is
+# built into its pre-tokenizer, and that of word-level BPE, which also drops all white space.
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False}
+_WORD_LEVEL = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_SQUEEZED_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -61,35 +78,55 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return utf8_texts(data, cuts), np.searchsorted(cuts, bounds)
 
 
+def _steps(part: dict | None, name: str) -> list[dict]:
+    return part.get(name, [part]) if part else []
+
+
+def _splits_at_words(definition: dict) -> bool:
+    """Whether the definition proves that ``_cut_into_words`` changes no id."""
+    first, *later = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
+    harmless = _WORDWISE_NORMALIZERS + [_SQUEEZED_SPACES] * (first == _WORD_LEVEL)
+    added = definition["added_tokens"]
+    pieces, _ = _cut_into_words(pa.array([token["content"] for token in added], pa.string()))
+    return (
+        (first == _WORD_LEVEL or first.items() >= (_BYTE_LEVEL | {"use_regex": True}).items())
+        and all(step.items() >= _BYTE_LEVEL.items() for step in later)
+        and all(step in harmless for step in _steps(definition["normalizer"], "normalizers"))
+        and len(pieces) == len(added)
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+    )
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encoded = [pa.array([], pa.list_(pa.uint32()))]
+    for rows in bounded_runs(np.diff(utf8_bytes(texts)[1]), _BYTES_PER_CALL):
+        found = tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+        encoded.append(pa.array([encoding.ids for encoding in found], encoded[0].type))
+    return pa.concat_arrays(encoded)
+
+
 class Encoder:
     """A ``tokenizers`` tokenizer that adds no special tokens, and neither pads nor truncates.
 
-    A tokenizer whose tokens depend on the neighbouring words gets whole texts instead of words.
+    One whose tokens may depend on the neighbouring words gets whole texts instead of words.
+    ``encode_whole`` is the same as ``encode``, with nothing cut or remembered.
     """
 
     def __init__(self, definition: str):
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        # A bound method would tie the memo into a cycle, which an idle worker may never collect.
+        self.encode_whole = partial(_encode_whole, tokenizer)
         self._word_ids = WordMemo(self.encode_whole)
-        probe = pa.array([_PROBE])
-        self.splits_at_words = self._encode_by_word(probe).equals(self.encode_whole(probe))
+        self.splits_at_words = _splits_at_words(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of token ids of each text."""
         return self._encode_by_word(texts) if self.splits_at_words else self.encode_whole(texts)
 
-    def encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        """The same as ``encode``, with nothing cut or remembered."""
-        encoded = [pa.array([], pa.list_(pa.uint32()))]
-        for rows in bounded_runs(np.diff(utf8_bytes(texts)[1]), _BYTES_PER_CALL):
-            some = texts[rows].to_pylist()
-            found = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in found], encoded[0].type))
-        return pa.concat_arrays(encoded)
-
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = _cut_into_words(texts)
         vocabulary, places = vocabulary_of(words)
