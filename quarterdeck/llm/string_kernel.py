@@ -8,6 +8,7 @@ when letters are slipped in, doubled or left out.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ ship_with_tasks(__name__)
 MAX_SKIPPED = 3
 
 _MATCHES_PER_STEP = 250_000
+_WORDS_PER_STEP = 1_024
 
 
 def _triples(words: pa.Array, decay: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +65,15 @@ class SubsequenceKernel:
             kernel = kernel * cosines
         return kernel
 
+    def in_steps(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """The rows of many words, a bounded number at a time."""
+        for start in range(0, len(words), _WORDS_PER_STEP):
+            yield self(words[start : start + _WORDS_PER_STEP])
+
+    def weighted(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
+        """For each word, the weighted sum of its row."""
+        return np.hstack([[], *((rows * weights).sum(axis=1) for rows in self.in_steps(words))])
+
     def nystroem_map(self) -> np.ndarray:
         """The matrix that turns kernel rows into features whose dot products mimic the kernel."""
         eigenvalues, eigenvectors = np.linalg.eigh(self(self.landmarks).astype(np.float64))

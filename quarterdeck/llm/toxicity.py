@@ -4,65 +4,59 @@ The kernel between two sentences is the sum of ``SubsequenceKernel`` over their
 Nyström method replaces it by features from a few hundred landmark words, in which the machine is
 linear. A sentence's margin is therefore a sum over its words, and an executor evaluates the kernel
 once for each distinct word that it meets. A logistic fit pools a document's margins into a score.
+
+Short subsequences cannot tell an insult with a letter slipped in from an innocent word that lacks
+one of its letters. So where a whole insult is a subsequence of a run of letters, within a word or
+across gaps, an ``Unmasker`` adds it to the sentence before the kernel is applied.
 """
 
 from __future__ import annotations
 
+import itertools
 import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import (
     WordMemo,
     bounded_runs,
-    bounds_of,
     distinct_pairs,
     hashed_subwords,
-    owners,
-    ranges,
+    places_in,
     starts_run,
     text_slices,
-    utf8_bytes,
-    utf8_texts,
-    vocabulary_of,
 )
 from quarterdeck.llm.corpus import ids_and_texts, once_per_worker, whole_text_sample
+from quarterdeck.llm.sentences import Sentences, Unmasker
 from quarterdeck.llm.string_kernel import SubsequenceKernel
 from quarterdeck.operators.skew import is_drawn, lookup_join
 from quarterdeck.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAX_SENTENCE_WORDS = 24
-_MAX_WORD_BYTES = 64
 _SENTENCES_PER_PAGE = 12
-_WORDS_PER_STEP = 1_024
+_SENTENCES_PER_STEP = 8_192
 _STEM_LENGTHS = range(4, 9)
 _STEM_BUCKETS = 2**22
 _RELABELLINGS = 2
 _CALIBRATION_FOLDS = 3
+_ALPHABET_SIZE = 128
 
 # How much rarer an insult is taken to be in clean texts than an ordinary word is.
 _INNOCENT_USE = 0.2
 
 # The prior number of insults, the evidence that a stem gathers by chance, and the least log odds
-# for a word to become a landmark as a suspect.
+# for a word to become a landmark as a suspect, and to be looked for in disguise.
 _EXPECTED_INSULTS = 8
 _CHANCE_EVIDENCE = 6
 _SUSPECT_LOG_ODDS = -2
-
-_OTHER, _LETTER, _STOP, _SPACE, _LINE_END = range(5)
-_KINDS = np.where(np.arange(256) > 127, _LETTER, _OTHER).astype(np.uint8)
-_KINDS[list(string.ascii_lowercase.encode())] = _LETTER
-_KINDS[list(b".!?")] = _STOP
-_KINDS[list(string.whitespace.encode())] = _SPACE
-_KINDS[list(b"\n")] = _LINE_END
+_INSULT_LOG_ODDS = 2
 
 
 @dataclass(frozen=True)
@@ -79,59 +73,6 @@ class KernelSettings:
         return SubsequenceKernel(landmarks, self.decay, self.degree)
 
 
-def _with_steps(bounds: np.ndarray, step: int) -> np.ndarray:
-    """The distinct sorted ``bounds``, with further cuts so that no run is longer than ``step``."""
-    n_cuts = -(-np.diff(bounds) // step)
-    cuts = np.repeat(bounds[:-1], n_cuts) + step * ranges(np.zeros_like(n_cuts), n_cuts)
-    return np.append(cuts, bounds[-1])
-
-
-@dataclass(frozen=True)
-class Sentences:
-    """Texts as sentences: the ``text`` of each, and the distinct (``sentence``, ``word``) pairs."""
-
-    vocabulary: pa.Array
-    sentence: np.ndarray
-    word: np.ndarray
-    text: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
-        """Words lose case, digits and ASCII punctuation, and spaced-out letters are joined."""
-        data, text_bounds = utf8_bytes(pc.utf8_lower(texts))
-        kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
-        letters, marks = data[kinds == _LETTER], np.flatnonzero(kinds != _LETTER)
-        # From here on, places are counted among the letters.
-        places = marks - np.arange(len(marks))
-        text_bounds = text_bounds - np.searchsorted(marks, text_bounds)
-        is_gap = kinds[marks] >= _SPACE
-        ends_sentence = (kinds[marks] == _LINE_END) | is_gap & (kinds[marks - 1] == _STOP)
-
-        cuts = np.sort(np.concatenate([places[is_gap], text_bounds]), kind="stable")
-        cuts = _with_steps(cuts, _MAX_WORD_BYTES)
-        while (inside_letter := np.flatnonzero(letters[cuts[:-1]] >> 6 == 0b10)).size:
-            cuts[inside_letter] -= 1
-        is_single = pc.utf8_length(utf8_texts(letters, cuts)).to_numpy() == 1
-        between_singles = 1 + np.flatnonzero(is_single[:-1] & is_single[1:])
-        cuts = np.delete(cuts, between_singles[~np.isin(cuts[between_singles], text_bounds)])
-
-        vocabulary, word = vocabulary_of(utf8_texts(letters, cuts))
-        ends = np.sort(np.concatenate([places[ends_sentence], text_bounds]))
-        bounds = _with_steps(np.searchsorted(cuts, ends), _MAX_SENTENCE_WORDS)
-        text = np.searchsorted(text_bounds, cuts[bounds[:-1]], "right") - 1
-        return cls(vocabulary, *distinct_pairs(owners(bounds), word), text)
-
-    def sums(self, word_values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum of its words' values."""
-        return np.bincount(self.sentence, word_values[self.word], len(self.text))
-
-    def highest(self, sentence_values: np.ndarray, n_texts: int) -> np.ndarray:
-        """For each text, the highest of its sentences' values; minus infinity if it has none."""
-        highest = np.full(n_texts, -np.inf)
-        np.maximum.at(highest, self.text, sentence_values.astype(np.float64))
-        return highest
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -144,15 +85,6 @@ def _pooled(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarr
     return np.stack([worst / 2 + np.log1p(doubt / pages), np.ones(n_texts)], axis=1)
 
 
-def _word_values(kernel: SubsequenceKernel, words: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """For each word, the weighted sum of its kernel row."""
-    values = np.empty(len(words))
-    for start in range(0, len(words), _WORDS_PER_STEP):
-        rows = slice(start, start + _WORDS_PER_STEP)
-        values[rows] = (kernel(words[rows]) * weights).sum(axis=1)
-    return values
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine's ``weights`` by landmark and ``bias``, and the ``pooling`` into log odds."""
@@ -161,14 +93,15 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
     pooling: np.ndarray
+    unmasker: Unmasker | None = None
 
     def word_margins(self, words: pa.Array) -> pa.Array:
         """What each word adds to the margin of its sentence."""
-        return pa.array(_word_values(self.kernel, words, self.weights))
+        return pa.array(self.kernel.weighted(words, self.weights))
 
     def score(self, texts: pa.Array, word_margins: WordMemo) -> np.ndarray:
         """The chance that each text is toxic."""
-        sentences = Sentences.of(texts)
+        sentences = Sentences.of(texts, self.unmasker)
         margins = sentences.sums(word_margins(sentences.vocabulary).to_numpy()) + self.bias
         log_odds = (_pooled(sentences, margins, len(texts)) * self.pooling).sum(axis=1)
         return _sigmoid(log_odds) * (np.bincount(sentences.text, minlength=len(texts)) > 0)
@@ -200,7 +133,7 @@ def _choose_landmarks(
     words, n_landmarks = sentences.vocabulary, settings.n_landmarks
     n_suspects = np.clip((suspicion > _SUSPECT_LOG_ODDS).sum(), 1, 2 * n_landmarks // 3)
     suspects = np.argsort(-suspicion, kind="stable")[:n_suspects]
-    likeness = _word_values(settings.kernel(words.take(suspects)), words, np.float32(1))
+    likeness = settings.kernel(words.take(suspects)).weighted(words, np.float32(1))
     clean_uses = np.bincount(sentences.word, ~in_toxic[sentences.sentence], len(words))
     confusing = np.argsort(-clean_uses * likeness**3, kind="stable")
     others = confusing[~np.isin(confusing, suspects)][: n_landmarks - n_suspects]
@@ -214,13 +147,21 @@ def _sentence_features(kernel: SubsequenceKernel, sentences: Sentences) -> np.nd
     features[:, -1] = 1
     word, sentence = distinct_pairs(sentences.word, sentences.sentence)
     uses = np.split(sentence, np.flatnonzero(starts_run(word))[1:])
-    for start in range(0, len(uses), _WORDS_PER_STEP):
-        rows = slice(start, start + _WORDS_PER_STEP)
-        for found, row in zip(uses[rows], kernel(sentences.vocabulary[rows]) @ projection):
-            features[found, :-1] += row
+    rows = (block @ projection for block in kernel.in_steps(sentences.vocabulary))
+    for found, row in zip(uses, itertools.chain.from_iterable(rows)):
+        features[found, :-1] += row
     return features
 
 
+def _unmasker(sentences: Sentences, suspicion: np.ndarray, in_toxic: np.ndarray) -> Unmasker:
+    """Looks for the surest insults. The words of clean texts are ordinary, however like those."""
+    words = sentences.vocabulary
+    ordinary = words.take(np.unique(sentences.word[~in_toxic[sentences.sentence]])).to_pylist()
+    commonest = (letter for letter, _ in Counter("".join(ordinary)).most_common(_ALPHABET_SIZE))
+    alphabet = "".join(sorted({*string.ascii_lowercase, *commonest}))
+    return Unmasker(words.filter(suspicion > _INSULT_LOG_ODDS).to_pylist(), ordinary, alphabet)
+
+
 def _fit_svm(
     features: np.ndarray, signs: np.ndarray, cost: float, weights: np.ndarray
 ) -> np.ndarray:
@@ -234,7 +175,7 @@ def _fit_svm(
         if np.array_equal(violators, support):
             break
         support, hessian, target = violators, np.eye(len(weights)) / cost, 0
-        for rows in bounded_runs(np.ones_like(support), 8 * _WORDS_PER_STEP):
+        for rows in bounded_runs(np.ones_like(support), _SENTENCES_PER_STEP):
             block = features[support[rows]]
             hessian, target = hessian + block.T @ block, target + signs[support[rows]] @ block
         weights = np.linalg.solve(hessian, target).astype(np.float32)
@@ -266,6 +207,9 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: KernelSettings) -> Toxic
         return ToxicityModel(settings.kernel(sentences.vocabulary[:0]), np.zeros(0), 0.0, pooling)
     suspicion = _suspicion(sentences, toxic)
     kernel = _choose_landmarks(sentences, suspicion, in_toxic, settings)
+    unmasker = _unmasker(sentences, suspicion, in_toxic)
+    plain_words, sentences = sentences.vocabulary, Sentences.of(texts, unmasker)
+    suspicion = suspicion[places_in(sentences.vocabulary, plain_words)]
     features = _sentence_features(kernel, sentences)
 
     has_insult, margins = sentences.sums(suspicion > 0) > 0, sentences.sums(_sigmoid(suspicion))
@@ -282,7 +226,8 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: KernelSettings) -> Toxic
         without = _fit_svm(features, signs * ~is_spare, settings.cost, weights)
         margins[is_spare] = (features @ without)[is_spare]
     pooling = _fit_pooling(_pooled(sentences, margins, len(texts)), toxic)
-    return ToxicityModel(kernel, kernel.nystroem_map() @ weights[:-1], float(weights[-1]), pooling)
+    by_landmark = kernel.nystroem_map() @ weights[:-1]
+    return ToxicityModel(kernel, by_landmark, float(weights[-1]), pooling, unmasker)
 
 
 def fit_toxicity_model(
@@ -324,7 +269,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the chance from 0 to 1 that the document is toxic.
 
     A null text or one without letters scores 0. Every input row has an output row, even if it is
-    repeated or has no id, and equal texts get equal scores.
+    repeated or has no id, and equal texts get equal scores. Texts of any length are read to their
+    end, other columns are ignored, and an empty table gives no rows.
     """
     memo = once_per_worker(documents.sparkSession, lambda: WordMemo(model.word_margins))
 

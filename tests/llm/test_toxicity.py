@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
+import re
+import string
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +15,14 @@ import pytest
 
 from quarterdeck.llm import queries
 from quarterdeck.llm.corpus import whole_text_sample
+from quarterdeck.llm.sentences import SENTENCE_WORDS, WORD_BYTES, Sentences, Unmasker
 from quarterdeck.llm.string_kernel import MAX_SKIPPED, SubsequenceKernel
-from quarterdeck.llm.toxicity import Sentences, fit_toxicity_model, score_toxicity
+from quarterdeck.llm.toxicity import (
+    KernelSettings,
+    fit_on_documents,
+    fit_toxicity_model,
+    score_toxicity,
+)
 from quarterdeck.sources.tables import read_table
 from tests.llm.texts import bag, odd_rows, prose
 
@@ -22,6 +32,7 @@ LABELLED = "text string, toxic int"
 
 
 def kernel_by_hand(left, right, decay):
+    @cache
     def features(word):
         marked, weights = f" {word} ", Counter()
         for places in itertools.combinations(range(len(marked)), 3):
@@ -73,6 +84,54 @@ def test_disguised_insults_are_caught_and_clean_texts_left_alone(model, corpus):
     assert [scores[n] >= 0.3 for n in sorted(scores)] == [True] * len(toxic) + [False] * len(clean)
 
 
+def score_by_hand(model, text):
+    """For lower-case sentences of short words, none of which is a single letter."""
+    settings, landmarks = KernelSettings(), model.kernel.landmarks.to_pylist()
+
+    @cache
+    def margin_of(word):
+        row = [kernel_by_hand(word, mark, settings.decay) ** settings.degree for mark in landmarks]
+        return np.dot(row, model.weights)
+
+    def is_hidden_in(run, insult):
+        return len(run) - len(insult) <= 1 and re.search(".?".join(insult), run)
+
+    words, margins, first = text.replace(".", "").split(), [], 0
+    readings = [
+        {word, *(it for it in INSULTS for n in range(1, 6) if is_hidden_in("".join(rest[:n]), it))}
+        for word, rest in ((word, words[place:]) for place, word in enumerate(words))
+    ]
+    for size in (len(sentence.split()) for sentence in text.split(". ")):
+        own, first, step = readings[first : first + size], first + size, SENTENCE_WORDS // 2
+        for start in range(0, max(size - step, 1), step):
+            window = set().union(*own[start : start + SENTENCE_WORDS])
+            margins.append(model.bias + sum(map(margin_of, window)))
+    doubt = sum(max(margin + 0.5, 0) for margin in margins) / max(len(margins) / 12, 1)
+    pooled = np.clip(max(margins), -4, 4) / 2 + math.log1p(doubt)
+    return 1 / (1 + math.exp(-np.dot([pooled, 1], model.pooling)))
+
+
+def test_scores_equal_the_kernel_machine_applied_word_by_word(model, corpus):
+    middles = ["", "idiot", "stu pid", "pat. hetxic", "worthess", "idiots stupid idiot", "stxupxid"]
+    texts = [f"{prose(it, 2 * len(it) + 1)} {it} {prose(1, 9)}. {prose(2, 3)}" for it in middles]
+    scores = dict(score_toxicity(corpus(enumerate(texts)), model).collect())
+    expected = {n: score_by_hand(model, text) for n, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, abs=1e-4)
+
+
+def test_no_cut_of_a_long_sentence_or_word_hides_an_insult(model, corpus):
+    texts = [f"{prose(n, n)} worth less {prose(-n, 30)}" for n in range(2 * SENTENCE_WORDS)]
+    texts += [f"{'k' * n}worthless{'é' * WORD_BYTES}" for n in range(WORD_BYTES + 1)]
+    assert score_toxicity(corpus(enumerate(texts)), model).where("score < 0.3").isEmpty()
+
+
+def test_ordinary_words_and_neighbouring_texts_make_no_insult():
+    unmasker = Unmasker(["loser", "trash"], ["closer"], string.ascii_lowercase)
+    found = Sentences.of(pa.array(["closer", "tra", "sh", "lo xser"]), unmasker)
+    assert found.vocabulary.to_pylist() == ["closer", "tra", "sh", "lo", "xser", "loser"]
+    assert found.sentence.tolist() == [0, 1, 2, 3, 3, 3]
+
+
 def test_an_insult_at_the_end_of_long_texts_is_learnt(table, corpus):
     def text(n):
         sentences = [prose((n, line), 10) for line in range(100)]
@@ -115,3 +174,14 @@ def test_held_out_accuracy_over_a_data_folder(spark, medium_data):
     toxic, clean = rows[rows.toxic == 1], rows[rows.toxic == 0]
     assert np.mean(toxic.score.to_numpy()[:, None] > clean.score.to_numpy()) > 0.93
     assert toxic.predicted.mean() > 0.85 and clean.predicted.mean() < 0.03
+
+
+def test_a_model_of_a_data_folder_sees_through_a_gap_or_a_letter(spark, corpus, medium_data):
+    documents, labels = (read_table(spark, medium_data, name) for name in ("documents", "labels"))
+    model = fit_on_documents(documents, labels)
+    clean = documents.join(labels.where("toxic = 0"), "doc_id").orderBy("doc_id").take(200)
+    for slipped_in in ("x", "e", " "):
+        disguises = [it[:n] + slipped_in + it[n:] for it in INSULTS for n in range(1, len(it))]
+        texts = [f"{row.text} {disguise}" for row, disguise in zip(clean, disguises * 8)]
+        caught = score_toxicity(corpus(enumerate(texts)), model).where("score >= 0.3")
+        assert caught.count() >= 0.9 * len(texts)
