@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+UNKNOWN = "LicenseRef-Unknown"
 
 _BSD_CLAUSES = """Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met: 1. Redistributions of source code must
@@ -67,13 +68,32 @@ http://mozilla.org/MPL/2.0/.""",
 is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means.""",
+    "GPL-1.0": _GNU_HEADER.format(name="General Public License", version="1"),
     "GPL-2.0": _GNU_HEADER.format(name="General Public License", version="2"),
     "GPL-3.0": _GNU_HEADER.format(name="General Public License", version="3"),
+    "LGPL-2.0": _GNU_HEADER.format(name="Library General Public License", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(name="Lesser General Public License", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(name="Lesser General Public License", version="3"),
     "AGPL-3.0": _GNU_HEADER.format(name="Affero General Public License", version="3"),
 }
 
+# The headings with which the long licences begin.
+HEADINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
 # How a one-line notice begins, and how it names each licence.
 _NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under")
 _NOTICE_NAMES = {
@@ -112,4 +132,14 @@ def _notice_names() -> Iterator[tuple[str, str]]:
 
 _NOTICES = [(spdx, f"{lead} {name}") for spdx, name in _notice_names() for lead in _NOTICE_OPENINGS]
 
-TEMPLATES = (*FULL_TEXTS.items(), *_NOTICES, (ALL_RIGHTS_RESERVED, "All rights reserved"))
+_TAG = "SPDX-License-Identifier:"
+_TAGS = [(spdx, f"{_TAG} {spdx}") for spdx in sorted({*FULL_TEXTS, *HEADINGS, *dict(_NOTICES)})]
+
+TEMPLATES = (
+    *FULL_TEXTS.items(),
+    *HEADINGS.items(),
+    *_NOTICES,
+    *_TAGS,
+    (UNKNOWN, _TAG),
+    (ALL_RIGHTS_RESERVED, "All rights reserved"),
+)

@@ -9,6 +9,7 @@ a template, before any coefficient is computed, and they never rule out a match.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -48,6 +49,12 @@ _FINDING_TYPE = pa.struct(
 )
 _ROUNDING = 1e-9
 
+_VERSIONED_NAME = re.compile(r"(.+)-(\d)\.(\d)")
+_VERSION_IN_WORDS = re.compile(r"\bv?(\d)(?: (\d))?\b")
+
+# A run ends with its last bigram of the template, so another version may lie just beyond it.
+_VERSION_REACH = 3
+
 
 class Finding(NamedTuple):
     """A run of normalised words, its end exclusive, and how like a licence's template it is."""
@@ -76,6 +83,21 @@ def _earlier_use(words: pa.Array) -> np.ndarray:
     return earlier
 
 
+def _with_checked_version(finding: Finding, words: pa.Array) -> Finding:
+    """A near match that does not state its template's version is of an unknown one."""
+    if finding.dice == 1 or not (name := _VERSIONED_NAME.fullmatch(finding.license)):
+        return finding
+    family, *version = name.groups()
+    run = " ".join(words[finding.start_word : finding.end_word + _VERSION_REACH].to_pylist())
+    if any([major, minor or "0"] == version for major, minor in _VERSION_IN_WORDS.findall(run)):
+        return finding
+    return finding._replace(license=f"LicenseRef-{family}-Unknown-Version")
+
+
+def _weight(finding: Finding) -> float:
+    return finding.dice * (finding.end_word - finding.start_word)
+
+
 class TemplateSet:
     """The bigrams of (licence, text) templates, arranged for looking up."""
 
@@ -110,11 +132,13 @@ class TemplateSet:
         found = [[] for _ in range(len(texts))]
         for row, pairs in groupby(self._candidates(text, bigram), key=lambda pair: pair[0]):
             own = slice(*np.searchsorted(text, [row, row + 1]))
-            earlier = _earlier_use(words[bounds[row] : bounds[row + 1]])
+            own_words = words[bounds[row] : bounds[row + 1]]
+            earlier = _earlier_use(own_words)
             hits = {template: np.zeros(len(earlier), bool) for _, template in pairs}
             for template, is_hit in hits.items():
                 is_hit[places[own] - bounds[row]] = np.isin(bigram[own], self._contents[template])
-            found[row] = self._without_overlaps(hits, earlier)
+            kept = self._without_overlaps(hits, earlier)
+            found[row] = [_with_checked_version(finding, own_words) for finding in kept]
         return found
 
     def _candidates(self, text: np.ndarray, bigram: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -179,14 +203,20 @@ def scan_licenses(
     """``doc_id``, its best ``license`` and ``dice`` (null if none), and all its ``findings``.
 
     ``templates`` are (licence, text) pairs and travel with the tasks. Findings are ranked by their
-    coefficient, then by length and then by name. A null or empty text has none. Every input row has
-    an output row, even if it is repeated or has no id. Nothing is shuffled.
+    words times their coefficient, so that a whole licence outweighs a phrase; ties go to the higher
+    coefficient and then by name. A near match that states another version than its template, or
+    none, is named as an unknown version of that licence.
+
+    A null or empty text has no findings. Every input row has an output row, even if it is repeated
+    or has no id. Texts of any length are read to their end, other columns are ignored, and an empty
+    table gives no rows. Nothing is shuffled.
     """
     known = TemplateSet(templates, min_dice)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            findings = pa.array(known.find(batch["text"]), pa.list_(_FINDING_TYPE))
+            ranked = [sorted(own, key=_weight, reverse=True) for own in known.find(batch["text"])]
+            findings = pa.array(ranked, pa.list_(_FINDING_TYPE))
             yield pa.record_batch({"doc_id": batch["doc_id"], "findings": findings})
 
     schema = f"doc_id long, findings array<struct<{_FINDING_FIELDS}>>"
