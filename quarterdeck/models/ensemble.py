@@ -1,8 +1,9 @@
 """Scoring and explaining with boosted trees that are stored as a table.
 
 The table has ``tree_id``, ``weight`` and ``nodes``: one whole binary tree per row, root first.
-Margins and Shapley values add up over trees, so the model is checked and applied to the array column
-``features`` one bounded block of trees at a time: margins in the JVM, Shapley values on Arrow batches.
+Margins and Shapley values add up over trees, so the model is checked and applied to the array
+column ``features`` one bounded block of trees at a time: margins in the JVM, Shapley values on
+Arrow batches.
 """
 
 import math
@@ -164,7 +165,8 @@ class TreeEnsemble:
         for block in range(len(self._blocks)):
             for leaf in self._leaves_of(block):
                 share = math.prod(condition.share for condition in leaf.conditions.values())
-                self.base_value, depth = self.base_value + share * leaf.value, max(depth, leaf.depth)
+                self.base_value += share * leaf.value
+                depth = max(depth, leaf.depth)
         self._walk = TreeWalk(margin_trees(trees, features), n_nodes, depth, 1, nodes_per_block)
 
     def score(self, rows: DataFrame) -> DataFrame:

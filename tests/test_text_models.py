@@ -5,13 +5,13 @@ import pytest
 
 from quarterdeck.cli import main
 from quarterdeck.models import text
-from quarterdeck.models.word_list_export import save_word_list_model
 from quarterdeck.operators.labelling import class_probabilities, label_by_neutral_band
 from quarterdeck.plans.labelling import label_with_text_model
 from quarterdeck.queries import sentiment as reports
 from quarterdeck.sources.csv_files import read_csv
 from tests import by_hand
 from tests.comparing import assert_rows, records
+from tests.word_list_models import save_word_list_model
 
 TITLES = "headline_id long, title string"
 CHANCES = ["headline_id", "p_negative", "p_neutral", "p_positive"]

@@ -1,6 +1,7 @@
 """Saving a word list as a classifier, in the form in which pretrained transformers are exported.
 
-Such a model needs neither labelled data nor a download, which makes it a ready fallback.
+Such a stand-in needs neither labelled data nor a download, and its scores can be worked out by
+hand.
 """
 
 from __future__ import annotations
