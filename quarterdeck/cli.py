@@ -9,25 +9,27 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterdeck.models import families
+from quarterdeck.models.search import ModelSearch, digest
 from quarterdeck.operators import labelling
-from quarterdeck.operators.features import FEATURE_SETS
+from quarterdeck.operators.features import ALL_FEATURES, FEATURE_SETS
 from quarterdeck.operators.feeds import ingest_counts
 from quarterdeck.operators.lexicon import Lexicon
 from quarterdeck.operators.portfolio import TOP_K
 from quarterdeck.operators.reasons import PLAIN_WORDING, Wording
 from quarterdeck.operators.requests import SearchPlan, pending_requests, request_plan
 from quarterdeck.operators.targets import TRAIN_END, labelled_rows
-from quarterdeck.plans import collection, studies
+from quarterdeck.plans import audits, collection, studies
 from quarterdeck.plans.dashboard import write_dashboard
 from quarterdeck.plans.labelling import label_with_text_model, write_labelled
-from quarterdeck.plans.panel import build_news, build_panel, labeller_headlines
+from quarterdeck.plans.look_ahead import look_ahead_backtest
+from quarterdeck.plans.panel import build_both_panels, build_news, build_panel, labeller_headlines
 from quarterdeck.plans.publishing import train_and_publish
 from quarterdeck.plans.quarantine import quarantine_inputs
 from quarterdeck.plans.refresh import STAGES, QuarterlyRefresh
@@ -40,6 +42,7 @@ from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import listed_symbols, load_headlines, load_prices, symbol_rows
 from quarterdeck.sources.published import Publication
 from quarterdeck.sources.tables import open_input, write_table
+from quarterdeck.streaming.expiry import expiring_dedup_stream, held_stories
 from quarterdeck.streaming.filings import current_facts, upsert_stream
 from quarterdeck.streaming.headlines import count_stream, current_counts, dedup_stream
 from quarterdeck.streaming.landing import read_batches, read_landed
@@ -78,6 +81,13 @@ def _news(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return args.sentiment and build_news(open_input(spark, args.sentiment, None), args.labeller)
 
 
+def _panel(
+    spark: SparkSession, args: Namespace, features: Sequence[str] = ALL_FEATURES
+) -> DataFrame:
+    raw = *_facts_and_prices(spark, args), _news(spark, args)
+    return build_panel(*raw, features, args.point_in_time)
+
+
 def _families(args: Namespace, forest_only: bool = False) -> list[families.ModelFamily]:
     if forest_only:
         return [families.QUICK_CORE_FOREST if args.quick else families.CORE_FOREST]
@@ -140,29 +150,50 @@ def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the feature panel as a Parquet table."""
-    news = _news(spark, args)
-    built = build_panel(*_facts_and_prices(spark, args), news, FEATURE_SETS[args.features])
+    built = _panel(spark, args, FEATURE_SETS[args.features])
     return write_table(built, args.out).groupBy("quarter").count().orderBy("quarter")
 
 
 def study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Tune models on filings and prices, and report on the held-out quarters."""
     features = FEATURE_SETS.get(args.kind, FEATURE_SETS["core6"])
-    built = build_panel(*_facts_and_prices(spark, args), features=features)
-    labelled = labelled_rows(built, args.train_end)
+    raw = _facts_and_prices(spark, args)
+    labelled = labelled_rows(build_panel(*raw, None, features, args.point_in_time), args.train_end)
+    origin = digest(*raw, args.point_in_time, args.train_end)
+    search = ModelSearch(spark, args.search or f"{args.out}/search", args.max_fits, origin)
+    options = {"k": args.top_k, "search": search}
     if args.kind in FEATURE_SETS:
-        return studies.compare_models(labelled, features, args.out, _families(args), args.top_k)
+        return studies.compare_models(labelled, features, args.out, _families(args), **options)
     job = studies.five_class_study if args.kind == "five-class" else studies.forest_backtest
-    return job(labelled, args.out, *_families(args, forest_only=True), k=args.top_k)
+    return job(labelled, args.out, *_families(args, forest_only=True), **options)
 
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay the quarterly job over the held-out quarters and compound its returns."""
-    built = build_panel(*_facts_and_prices(spark, args), _news(spark, args))
-    portfolio = walk_forward_portfolio(built, args.out, args.top_k, args.train_end)
+    portfolio = walk_forward_portfolio(_panel(spark, args), args.out, args.top_k, args.train_end)
     return portfolio.drop("long_tickers", "short_tickers").orderBy("quarter")
 
 
+def hindsight(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Backtest the published model with and without filings that came after each quarter's end."""
+    panels = build_both_panels(*_facts_and_prices(spark, args), _news(spark, args))
+    comparison = look_ahead_backtest(*panels, args.out, args.top_k, args.train_end)
+    return comparison.drop("long_tickers", "short_tickers").orderBy("quarter", "panel")
+
+
+def screen(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Measure how well each feature ranks next quarter's returns, without fitting a model."""
+    audits.screen_features(_panel(spark, args), args.out, train_end=args.train_end)
+    return read_csv(spark, f"{args.out}/summary")
+
+
+def coverage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show which stocks the model never scores and why, and whose headlines never reach it."""
+    listings = open_input(spark, args.symbols, "list_pos")
+    audits.audit_coverage(listings, *_facts_and_prices(spark, args), _news(spark, args), args.out)
+    return read_csv(spark, f"{args.out}/status_counts")
+
+
 def sources(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare sentiment sources, each given as NAME=PATH, across all model families."""
     paths = dict(source.split("=", 1) for source in args.sentiment)
@@ -173,7 +204,8 @@ def sources(spark: SparkSession, args: Namespace) -> DataFrame:
         _families(args),
         k=args.top_k,
         train_end=args.train_end,
-    )
+        max_fits=args.max_fits,
+    ).comparison
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -220,6 +252,15 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return read(spark, args.out)
 
 
+def suppress(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Pass on each story of landing search responses, unless it has just been seen."""
+    horizon = None if args.horizon_hours is None else timedelta(hours=args.horizon_hours)
+    payloads = read_landed(spark, args.landing, "feed_payloads")
+    query = expiring_dedup_stream(payloads, args.out, args.every, horizon, feed_host=args.feed_host)
+    query.awaitTermination()
+    return held_stories(spark, args.out).orderBy("batch", ascending=False)
+
+
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the ready-made reports over a data folder."""
     result = REPORTS[args.name](spark, args.data)
@@ -227,7 +268,8 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _parser() -> ArgumentParser:
-    searching, market, ranking, tuning, picking = (ArgumentParser(add_help=False) for _ in range(5))
+    groups = [ArgumentParser(add_help=False) for _ in range(8)]
+    searching, market, news, timing, ranking, splitting, tuning, picking = groups
     searching.add_argument("--since", default="2006-01-01")
     searching.add_argument("--until", default=datetime.now(UTC).date())
     searching.add_argument("--window-months", type=int, default=SearchPlan.window_months)
@@ -237,8 +279,12 @@ def _parser() -> ArgumentParser:
     market.add_argument("--facts", required=True)
     market.add_argument("--prices", required=True)
     ranking.add_argument("--top-k", type=int, default=TOP_K)
-    tuning.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
+    news.add_argument("--sentiment")
+    news.add_argument("--labeller")
+    timing.add_argument("--point-in-time", action="store_true", help="use no filing before its day")
+    splitting.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     tuning.add_argument("--quick", action="store_true", help="search small grids")
+    tuning.add_argument("--max-fits", type=int, help="stop after so many; the next run goes on")
     picking.add_argument("--min-prob", type=float, default=0.0, help="the least for a long pick")
 
     parser = ArgumentParser(prog="quarterdeck", description=__doc__)
@@ -265,17 +311,16 @@ def _parser() -> ArgumentParser:
     sub = command(quarantine, "out")
     for name in ("facts", "prices", "sentiment"):
         sub.add_argument(f"--{name}")
-    sub = command(panel, "out", market)
+    sub = command(panel, "out", market, news, timing)
     sub.add_argument("--features", choices=FEATURE_SETS, default="full63")
-    sub.add_argument("--sentiment")
-    sub.add_argument("--labeller")
-    sub = command(study, "out", market, ranking, tuning)
+    sub = command(study, "out", market, timing, ranking, splitting, tuning)
     sub.add_argument("kind", choices=["five-class", "backtest", "trend29", "volume53"])
-    sub = command(replay, "out", market, ranking)
-    sub.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
-    sub.add_argument("--sentiment")
-    sub.add_argument("--labeller")
-    sub = command(sources, "out", market, ranking, tuning)
+    sub.add_argument("--search", help="the search folder of an earlier run, to take over its fits")
+    command(replay, "out", market, news, timing, ranking, splitting)
+    command(hindsight, "out", market, news, ranking, splitting)
+    command(screen, "out", market, news, timing, splitting)
+    command(coverage, "symbols sentiment out", market).add_argument("--labeller")
+    sub = command(sources, "out", market, ranking, splitting, tuning)
     sub.add_argument("--sentiment", nargs="+", required=True, metavar="NAME=PATH")
     sub = command(publish, "sentiment out", market, ranking, picking)
     sub.add_argument("--labeller")

@@ -54,4 +54,9 @@ def quarterly_fundamentals(
         for name in measures
     ]
     wide = filings.groupBy("ticker", quarter_end("period_end").alias("quarter")).agg(*latest_values)
+    return with_shares_outstanding(wide)
+
+
+def with_shares_outstanding(wide: DataFrame) -> DataFrame:
+    """Add the main count of shares, or else the alternative one."""
     return wide.withColumn("shares_outstanding", F.coalesce("shares_main", "shares_alt"))

@@ -91,6 +91,26 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return with_running_sums(df, keys, order, {name: F.lit(1)})
 
 
+def with_centred_ranks(
+    df: DataFrame, keys: Sequence[str], values: Mapping[str, str], row_id: str
+) -> DataFrame:
+    """Add, under each name in ``values``, the rows of the group below that number less those above.
+
+    That is twice the row's rank, shared among ties, less twice the mean rank. It equals the row's
+    position upwards less its position downwards, so equal values never have to meet in one task.
+    """
+    is_hot, ranked = find_hot_groups(df, keys, row_id) is not None, df
+    for name, value in values.items():
+        for place, order in ((name, [value, row_id]), ("_downwards", [-F.col(value), row_id])):
+            if is_hot:
+                ranked = materialize(with_position(ranked, keys, order, place))
+            else:
+                position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+                ranked = ranked.withColumn(place, position.cast("long"))
+        ranked = ranked.withColumn(name, F.col(name) - F.col("_downwards")).drop("_downwards")
+    return ranked
+
+
 def with_previous(
     df: DataFrame, keys: Sequence[str], order: Order, column: str, name: str
 ) -> DataFrame:

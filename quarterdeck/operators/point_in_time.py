@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.times import quarter_end
-from quarterdeck.operators.filings import FACT_KEY, MEASURES, measured_facts, winning_filings
+from quarterdeck.operators.filings import (
+    FACT_KEY,
+    MEASURES,
+    measured_facts,
+    winning_filings,
+    with_shares_outstanding,
+)
 from quarterdeck.operators.ordering import last_per_key
 from quarterdeck.operators.prices import QUARTER_KEY
 from quarterdeck.runtime import materialize
@@ -62,3 +68,11 @@ def point_in_time_fundamentals(
             *[f"known.{name} AS known_{name}" for name in ("val", "period_end", "filed")],
         )
     )
+
+
+def known_fundamentals(facts: DataFrame) -> DataFrame:
+    """The rows of ``quarterly_fundamentals``, each measure as last known then, however old."""
+    value_of = "max(IF(measure = '{0}', known_val, NULL)) AS {0}"
+    known = [F.expr(value_of.format(name)) for name in MEASURES.values()]
+    wide = point_in_time_fundamentals(facts).groupBy(*QUARTER_KEY).agg(*known)
+    return with_shares_outstanding(wide)

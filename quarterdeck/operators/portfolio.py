@@ -34,14 +34,15 @@ def long_and_short(
     return ranked.drop("_merit")
 
 
-def held_tickers(scored: DataFrame, k: int = TOP_K) -> DataFrame:
+def held_tickers(scored: DataFrame, k: int = TOP_K, by: Sequence[str] = ()) -> DataFrame:
     """Each quarter's ``long_tickers``, the best first, and ``short_tickers``, the worst first."""
 
     def listed(side: str) -> Column:
         picks = F.collect_list(F.when(F.col("side") == side, F.struct("pick_rank", "ticker")))
         return F.sort_array(picks)["ticker"].alias(f"{side}_tickers")
 
-    return long_and_short(scored, k=k).groupBy("quarter").agg(listed("long"), listed("short"))
+    picks = long_and_short(scored, by, k)
+    return picks.groupBy(*by, "quarter").agg(listed("long"), listed("short"))
 
 
 def top_picks(scored: DataFrame, by: Sequence[str] = (), k: int = TOP_K) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from quarterdeck.operators.features import ALL_FEATURES
 from quarterdeck.operators.filings import latest_filings, quarterly_fundamentals
 from quarterdeck.operators.news import news_quarterly
 from quarterdeck.operators.panel import base_metrics, feature_panel
+from quarterdeck.operators.point_in_time import known_fundamentals
 from quarterdeck.operators.prices import (
     QUARTER_KEY,
     quarterly_bars,
@@ -27,6 +29,11 @@ def build_fundamentals(raw_facts: DataFrame) -> DataFrame:
     return quarterly_fundamentals(latest_filings(load_facts(raw_facts)))
 
 
+def build_known_fundamentals(raw_facts: DataFrame) -> DataFrame:
+    """The same rows, from only what had been filed by each quarter's end."""
+    return known_fundamentals(load_facts(raw_facts))
+
+
 def build_excess_returns(raw_prices: DataFrame) -> DataFrame:
     """Quarterly returns against the market. The daily bars are read once."""
     return with_excess_return(materialize(quarterly_returns(load_prices(raw_prices))))
@@ -58,20 +65,34 @@ def build_targets(raw_facts: DataFrame, raw_prices: DataFrame) -> DataFrame:
     return outperform_targets(*reduced)
 
 
-def build_metrics(
-    raw_facts: DataFrame, raw_prices: DataFrame, news: DataFrame | None = None
-) -> DataFrame:
-    """The 18 base metrics. ``news`` holds quarterly counts such as ``build_news`` gives.
+def _metrics_by_each(
+    raw_facts: DataFrame,
+    raw_prices: DataFrame,
+    news: DataFrame | None,
+    *readings: Callable[[DataFrame], DataFrame],
+) -> list[DataFrame]:
+    """The base metrics under each reading of the filings.
 
     The three inputs are first reduced to quarters, side by side; only those are joined.
     """
-    reduced = together(
+
+    def stored(reading: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return materialize(reading(raw_facts))
+
+    bars, counts, *fundamentals = together(
         raw_facts.sparkSession,
-        lambda: materialize(build_fundamentals(raw_facts)),
         lambda: build_bars(raw_prices),
         lambda: None if news is None else materialize(news),
+        *(partial(stored, reading) for reading in readings),
     )
-    return base_metrics(*reduced)
+    return [base_metrics(wide, bars, counts) for wide in fundamentals]
+
+
+def build_metrics(
+    raw_facts: DataFrame, raw_prices: DataFrame, news: DataFrame | None = None
+) -> DataFrame:
+    """The 18 base metrics. ``news`` holds quarterly counts such as ``build_news`` gives."""
+    return _metrics_by_each(raw_facts, raw_prices, news, build_fundamentals)[0]
 
 
 def build_panel(
@@ -79,6 +100,20 @@ def build_panel(
     raw_prices: DataFrame,
     news: DataFrame | None = None,
     features: Sequence[str] = ALL_FEATURES,
+    point_in_time: bool = False,
 ) -> DataFrame:
-    """The labelled panel with one column per feature."""
-    return feature_panel(build_metrics(raw_facts, raw_prices, news), features)
+    """The labelled panel with one column per feature.
+
+    With ``point_in_time`` it has the same rows and labels, but no filing reaches back to a quarter
+    that had ended before it was filed.
+    """
+    reading = build_known_fundamentals if point_in_time else build_fundamentals
+    return feature_panel(*_metrics_by_each(raw_facts, raw_prices, news, reading), features)
+
+
+def build_both_panels(
+    raw_facts: DataFrame, raw_prices: DataFrame, news: DataFrame | None = None
+) -> list[DataFrame]:
+    """The panel with hindsight and the point-in-time one, from one pass over prices and news."""
+    readings = build_fundamentals, build_known_fundamentals
+    return [feature_panel(it) for it in _metrics_by_each(raw_facts, raw_prices, news, *readings)]

@@ -19,11 +19,12 @@ from quarterdeck.operators.preparation import (
     fit_feature_stats,
 )
 from quarterdeck.operators.prices import QUARTER_KEY
-from quarterdeck.plans.panel import build_metrics
+from quarterdeck.plans import audits
+from quarterdeck.plans.panel import build_metrics, build_panel
 from quarterdeck.queries import inputs
 from quarterdeck.runtime import materialize, scratch_path
 from quarterdeck.sources.csv_files import write_csv
-from quarterdeck.sources.tables import write_table
+from quarterdeck.sources.tables import read_table, write_table
 
 
 def _stored_as_map(panel: DataFrame) -> DataFrame:
@@ -53,6 +54,24 @@ def feature_panel_without_news(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_as_map(inputs.panel_without_news(spark, data_dir))
 
 
+def point_in_time_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the 63 features from only what had been filed by each quarter's end."""
+    raw = *inputs.facts_and_prices(spark, data_dir), inputs.news(spark, data_dir)
+    return _stored_as_map(build_panel(*raw, point_in_time=True))
+
+
+def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stocks the model never scores and why, and whose headlines never reach it."""
+    raw = *inputs.facts_and_prices(spark, data_dir), inputs.news(spark, data_dir)
+    listings = read_table(spark, data_dir, "listings")
+    return audits.audit_coverage(listings, *raw, scratch_path(spark, "coverage"))
+
+
+def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature ranks next quarter's returns, by quarter and in both splits."""
+    return audits.screen_features(inputs.panel(spark, data_dir), scratch_path(spark, "screening"))
+
+
 def outperform_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stock beat the market in its next quarter, and the row's split."""
     return targets.with_split(inputs.targets(spark, data_dir))

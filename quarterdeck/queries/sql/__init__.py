@@ -28,16 +28,25 @@ def statement(name: str) -> str:
     return standalone(f"SELECT * FROM {name}")
 
 
-def standalone(select: str) -> str:
+def standalone(select: str, **redefined: str) -> str:
     """``select`` behind the definitions of all the statements that it draws on."""
-    needed: dict[str, str] = {}
+    known, needed = _definitions() | redefined, {}
 
     def gather(text: str) -> None:
         for name in _SELECTED_NAME.findall(text):
-            if name in _definitions() and name not in needed:
-                gather(_definitions()[name])
-                needed[name] = _definitions()[name]
+            if name in known and name not in needed:
+                gather(known[name])
+                needed[name] = known[name]
 
     gather(select)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in needed.items())
     return f"WITH {definitions}\n{select}" if needed else select
+
+
+# The feature panel, with the fundamentals that were known at the time under its base metrics.
+POINT_IN_TIME_PANEL = standalone(
+    "SELECT * FROM feature_panel",
+    panel_base_metrics=_definitions()["panel_base_metrics"].replace(
+        "quarterly_fundamentals", "known_fundamentals"
+    ),
+)

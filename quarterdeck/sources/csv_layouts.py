@@ -70,7 +70,8 @@ def _column_sets(layouts: DataFrame) -> dict[str, set[str]]:
 def read_by_name(spark: SparkSession, path: str) -> FileRows:
     """The rows of the headed CSV files at ``path``, null where a file lacks a column.
 
-    Such a column says so in its metadata, so a loader that requires it fails before any row is read.
+    Such a column says so in its metadata, so a loader that requires it fails before any row is
+    read.
     """
     headers = materialize(_headers(spark, path))
     is_mixed, spans_lines, width = headers.select(

@@ -1,9 +1,9 @@
 """An index of the headline store's stories, so that a small batch need not scan them all.
 
 Keys are kept in runs: Parquet tables that are partitioned into buckets by a hash of the story. New
-CSV files become a new run, and runs of like size are merged, so there are few however long the store
-has grown. A catalogue names the run of each file. It is written after that run, and files that are
-gone are ignored, so no stop can leave the index and the store apart.
+CSV files become a new run, and runs of like size are merged, so there are few however long the
+store has grown. A catalogue names the run of each file. It is written after that run, and files
+that are gone are ignored, so no stop can leave the index and the store apart.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ class StoryIndex:
         self.runs = runs
 
     def keys(self, stories: DataFrame | None = None) -> DataFrame:
-        """Stored ``title``, ``url`` and ``ticker``: all, or just the buckets of some ``stories``."""
+        """Stored ``title``, ``url`` and ``ticker``: all, or the buckets of some ``stories``."""
         finest = max((run.n_buckets for run in self.runs), default=1)
         buckets = None
         if stories is not None and finest > 1:

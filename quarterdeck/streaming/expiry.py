@@ -1,8 +1,9 @@
 """Suppressing repeated stories in an endless stream of search responses, with bounded memory.
 
 Time here is the time of arrival, ``fetched_at``, so an item's own date never makes it late. The
-state is one instant for each story. Every sighting moves it on, which ``dropDuplicatesWithinWatermark``
-would not, and a story is evicted once the watermark has passed it by the horizon.
+state is one instant for each story. Every sighting moves it on, which
+``dropDuplicatesWithinWatermark`` would not, and a story is evicted once the watermark has passed it
+by the horizon.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def read_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
 def read_batches(
     spark: SparkSession, folder: str, through: int | None = None, numbered: bool = False
 ) -> DataFrame:
-    """The rows of all batches, or up to and with a given one; if ``numbered``, with their ``batch``."""
+    """The rows of all batches, or up to and with a given one; ``numbered`` keeps ``batch``."""
     rows = spark.read.parquet(f"{folder}/rows")
     rows = rows if through is None else rows.where(f"batch <= {through}")
     return rows if numbered else rows.drop("batch")

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quarterdeck.cli import main
+from quarterdeck.models.search import SearchStoppedError
 from quarterdeck.plans.refresh import STAGES
 from quarterdeck.sources.csv_files import read_csv
 from quarterdeck.streaming.filings import current_facts
@@ -64,6 +65,15 @@ def test_a_stream_ends_in_the_batch_report(spark, tiny_data, tmp_path):
     assert_rows(streamed, map(dict.values, records(spark.read.parquet(f"{tmp_path}/batch"))))
 
 
+def test_a_study_takes_over_the_fits_of_a_stopped_one(spark, tiny_data, tmp_path):
+    facts, prices = (f"{tiny_data}/{name}.parquet" for name in ("filing_facts", "price_bars"))
+    options = {"facts": facts, "prices": prices, "search": tmp_path / "search"}
+    with pytest.raises(SearchStoppedError):
+        run("study backtest --quick --point-in-time", out=tmp_path / "a", max_fits=7, **options)
+    run("study backtest --quick --point-in-time", out=tmp_path / "b", max_fits=1, **options)
+    assert read_csv(spark, f"{tmp_path}/b/metrics").count() == 1
+
+
 def test_answers_from_a_publication_in_the_callers_words(spark, tmp_path):
     # The picks and the chat messages are made up for the test.
     shares = [("PE", 10), ("PB", 30), ("CapEx", 10.0000000001), ("Turnover", 5)]

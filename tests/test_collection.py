@@ -85,9 +85,7 @@ def test_unusual_but_whole_documents_keep_their_items(table):
 
 
 def test_items_at_any_depth_equal_a_plain_parse(table):
-    def inside(outer, inner):
-        return outer.replace("<link>", f"{inner}<link>")
-
+    nested = item("outer").replace("<link>", f"<item a='/>'/>{item('inner')}<link>")
     declared = f"""<!DOCTYPE rss [<!ENTITY co "A &amp; &b;"><!ENTITY b 'B'> <!-- ]> -->
         <!ENTITY whole "{item("from an entity")}">]>"""
     worded = item("x").replace(">x<", ">&co; <![CDATA[&co;</item>]]> and<!-- <item> --> more<")
@@ -96,7 +94,7 @@ def test_items_at_any_depth_equal_a_plain_parse(table):
         f"<rss>{item('before')}<channel>{item('in')}</channel>{item('after')}</rss>",
         f"<rss><channel>{item('a')}<group>{item('deeper')}</group>{item('c')}</channel></rss>",
         f"<?xml version='1.0'?>{declared}<rss><channel>{worded}&whole;&whole;</channel></rss>",
-        f"<rss><channel>{inside(item('outer'), '<item a=\"/>\"/>' + item('inner'))}</channel></rss>",
+        f"<rss><channel>{nested}</channel></rss>",
         f"<feed xmlns='urn:a' xmlns:m='urn:m'><m:item/>{prefixed}</feed>",
         f"\ufeff<?xml version='1.0'?>{item('the root')}",
         f"<!DOCTYPE rss [<!ENTITY other 'x'>]><rss><channel>{worded}</channel></rss>",

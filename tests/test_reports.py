@@ -45,6 +45,11 @@ def test_a_report_equals_its_sql(results, small_data, name):
     assert_matches_sql(results[name], sql.statement(name), small_data)
 
 
+def test_the_point_in_time_panel_equals_its_sql(spark, small_data):
+    panel = REPORTS["point_in_time_panel"](spark, small_data)
+    assert_matches_sql(panel, sql.POINT_IN_TIME_PANEL, small_data)
+
+
 @pytest.mark.parametrize("name", LOADERS)
 def test_a_loader_equals_its_sql(spark, small_data, name):
     typed = LOADERS[name](read_table(spark, small_data, name))
