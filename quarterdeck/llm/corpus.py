@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 _SIEVE_WORDS = 2**19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1024 * 1024
 
 State = TypeVar("State")
 
@@ -29,9 +31,20 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, in a session that sends Python small batches unless its owner has set their size.
+
+    Spark's default holds tens of megabytes of text several times over, outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and a never-null ``text``, without the columns that could clash with ours."""
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    return in_small_batches(documents).select(doc_id, whole_text().alias("text"))
 
 
 def row_key() -> Column:
@@ -42,7 +55,8 @@ def row_key() -> Column:
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """``row_key`` and a never-null ``text``."""
-    return documents.select(row_key().alias("row_key"), whole_text().alias("text"))
+    key = row_key().alias("row_key")
+    return in_small_batches(documents).select(key, whole_text().alias("text"))
 
 
 def keyed_rows(documents: DataFrame) -> DataFrame:
@@ -57,6 +71,21 @@ def rows_without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return suspects.join(keys, "row_key", "left_anti").union(others).select("row.*")
 
 
+def text_digest() -> Column:
+    """The SHA-256 ``digest`` of the whole text."""
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def with_later_copies(digests: DataFrame) -> DataFrame:
+    """Replace ``digest`` by ``is_later_copy``: whether a row with a smaller id shares it."""
+    rows = stored(digests, "digests")
+    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    copied = rows.groupBy("digest").agg(*ids).where("first_id < last_id").drop("last_id")
+    marked = lookup_join(rows, copied, ["digest"], "left", row_id="doc_id")
+    is_later_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
+    return marked.withColumn("is_later_copy", is_later_copy).drop("digest", "first_id")
+
+
 def sieve(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` may be in ``table``, and those whose key surely is not.
 
@@ -99,37 +128,14 @@ def once_per_worker(spark: SparkSession, build: Callable[[], State]) -> Callable
     return cached
 
 
-def training_sample(labelled: DataFrame, max_rows: int, max_chars: int) -> pa.Table:
-    """At most ``max_rows`` distinct (``text``, ``label``) examples, about as many for each label.
-
-    Rows are drawn by a hash of their text, so the sample depends neither on ids nor on
-    partitioning. A text of over ``max_chars`` characters gives a passage of that length from a
-    random place. Rows without a label or without text are left out, and so are near copies, from
-    which a model would learn the quirks of one text.
-    """
-    rows = labelled.where(F.col("label").isNotNull()).select(whole_text().alias("text"), "label")
-    sizes = rows.groupBy("label").count()
-    quota = max_rows / max(1, sizes.count())
-    draw = F.xxhash64("text")
-    spare_chars = F.greatest(F.length("text") - max_chars, F.lit(0))
-    passage = F.substr("text", (F.pmod(draw, spare_chars + 1) + 1).cast("int"), F.lit(max_chars))
-    sample = (
-        lookup_join(rows, sizes, ["label"], "inner", row_id="text")
-        .where(is_drawn("text", quota / F.col("count")) & (F.col("text") != ""))
-        .select(passage.alias("text"), "label")
-        .distinct()
-        .orderBy(F.hash("text"), "text", "label")
-        .limit(max_rows)
-        .toArrow()
-    )
-    return sample.filter(_is_novel(*(column.combine_chunks() for column in sample.columns)))
-
-
 def whole_text_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """A ``training_sample`` of uncut texts, for labels that need not hold for a part of a text.
+    """At most ``max_rows`` distinct, uncut (``text``, ``label``) examples, about as many per label.
 
-    The texts have at most ``max_bytes`` together. Where a label's texts are long, fewer of them are
-    drawn, each as likely as any other; only one that alone exceeds the bound never is.
+    Rows are drawn by a hash of their text, so the sample depends neither on ids nor on
+    partitioning. The texts have at most ``max_bytes`` together. Where a label's texts are long,
+    fewer of them are drawn, each as likely as any other; only one that alone exceeds the bound
+    never is. Rows without a label or without text are left out, and so are near copies, from which
+    a model would learn the quirks of one text.
     """
     n_bytes = F.octet_length("text")
     rows = labelled.where(F.col("label").isNotNull()).select(whole_text().alias("text"), "label")

@@ -27,7 +27,7 @@ from quarterdeck.llm.batches import (
     text_slices,
     vocabulary_of,
 )
-from quarterdeck.llm.corpus import once_per_worker, training_sample, whole_text
+from quarterdeck.llm.corpus import in_small_batches, once_per_worker, whole_text, whole_text_sample
 from quarterdeck.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -88,7 +88,7 @@ class LanguageModel:
 
 
 class _Snippets:
-    """Draws short runs of words from labelled texts, as short texts are the hard ones."""
+    """Draws short runs of words from anywhere in the texts, as short texts are the hard ones."""
 
     def __init__(self, texts: pa.Array, n_buckets: int, random: np.random.Generator):
         words, self._text_bounds = split_words(pc.utf8_lower(texts), _AT_NON_LETTERS)
@@ -147,7 +147,7 @@ def fit_language_model(
     labelled: DataFrame,
     *,
     max_examples: int = 4_000,
-    max_example_chars: int = 1_000,
+    max_sample_bytes: int = 8 * 1024 * 1024,
     precision: float = 0.9,
     score_limits: tuple[float, float] = (0.5, 0.9),
     n_buckets: int = 2**16,
@@ -156,17 +156,18 @@ def fit_language_model(
     learning_rate: float = 2.0,
     seed: int = 42,
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of at most ``max_examples`` passages.
+    """Learn from the ``text`` and ``lang`` of at most ``max_examples`` whole texts.
 
-    A fifth of the passages is kept out of the descent. Snippets of those set the temperature that
-    makes scores calibrated chances, and the score below which a text is rejected: the lowest at
-    which the accepted snippets are right with the given ``precision``, within ``score_limits``.
+    The texts that are drawn have at most ``max_sample_bytes`` together, and a fifth of them is kept
+    out of the descent. Snippets of those set the temperature that makes scores calibrated chances,
+    and the score below which a text is rejected: the lowest at which the accepted snippets are
+    right with the given ``precision``, within ``score_limits``.
 
     Rows with a null ``lang`` or without letters teach nothing. A model that has learnt no
     language calls every text undetermined, and rejects only those without letters.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("label"))
-    sample = training_sample(rows, max_examples, max_example_chars)
+    sample = whole_text_sample(rows, max_examples, max_sample_bytes)
     sample = sample.filter(pc.match_substring_regex(sample["text"], r"\pL"))
     random = np.random.default_rng(seed)
     embeddings = np.zeros((n_buckets, dimensions), np.float32)
@@ -203,21 +204,28 @@ def _predictions(rows: DataFrame, model: LanguageModel, keep_text: bool) -> Data
             yield predicted
 
     added = StructType.fromDDL("lang_pred string, score double, rejected boolean")
-    return rows.mapInArrow(predict, StructType([*rows.drop(*dropped).schema, *added]))
+    schema = StructType([*rows.drop(*dropped).schema, *added])
+    return in_small_batches(rows).mapInArrow(predict, schema)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, the likeliest language ``lang_pred``, its chance ``score`` and ``rejected``.
 
     A null text or one without letters is ``und``, scores 0 and is rejected. Every input row has an
-    output row, even if it is repeated or has no id. Tied languages go to the first by name.
+    output row, even if it is repeated or has no id. Tied languages go to the first by name. Texts
+    of any length are read to their end, other columns are ignored, and an empty table gives no
+    rows.
     """
     rows = documents.select("doc_id", whole_text().alias("text"))
     return _predictions(rows, model, keep_text=False)
 
 
 def drop_rejected(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, with all their columns, whose language ``model`` is sure enough of."""
+    """The documents, with all their columns, whose language ``model`` is sure enough of.
+
+    Null texts and those without letters go. Repeated rows stay or go together, any column names are
+    allowed, and an empty table stays empty.
+    """
     rows = documents.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
     predicted = _predictions(rows.withColumn("text", whole_text()), model, keep_text=True)
     restored = F.col("row").withField("text", F.col("text")).alias("row")

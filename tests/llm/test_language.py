@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from quarterdeck.llm import queries
 from quarterdeck.llm.language import drop_rejected, fit_language_model, identify_languages
 from quarterdeck.sources.tables import read_table
-from tests.llm.texts import bag, odd_rows
+from tests.llm.texts import bag, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +53,43 @@ def test_scores_of_short_texts_are_calibrated(model, unseen, corpus):
     assert is_right[~rejected].mean() > 0.85 > 0.6 > is_right[rejected].mean()
 
 
+def chances_by_hand(model, text):
+    """The softmax of the mean embedding of every run of two to four letters in the marked words."""
+    buckets = []
+    for word in re.findall(r"[a-z\x80-\U0010ffff]+", text.lower()):
+        for start in range(len(word) + 1):
+            state = 0
+            for length, letter in enumerate(f" {word} "[start : start + 4], 1):
+                state = (state + ord(letter)) * 0x9E3779B1 % 2**32
+                state ^= state >> 15
+                buckets += [state % len(model.embeddings)] * (length > 1)
+    odds = np.exp(model.embeddings[buckets].mean(axis=0, dtype=float) @ model.weights)
+    return odds / odds.sum()
+
+
+def test_scores_equal_the_model_applied_subword_by_subword(model, unseen, corpus):
+    texts = [row.text[:n_chars] for row in unseen[:30] for n_chars in (4, 12, None)]
+    for row in identify_languages(corpus(enumerate(texts)), model).where("score > 0").collect():
+        chances = chances_by_hand(model, texts[row.doc_id])
+        assert row.lang_pred == model.languages[chances.argmax()]
+        assert row.score == pytest.approx(chances.max(), abs=1e-4)
+
+
+def test_tied_languages_go_to_the_first_by_name(model, corpus):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    expected = (min(model.languages), 1 / len(model.languages), True)
+    assert identify_languages(corpus([(1, "word")]), undecided).first()[1:] == expected
+
+
+def test_a_language_is_learnt_from_the_ends_of_long_texts_too(table, corpus):
+    words = {"aa": ["abab", "baba"], "zz": ["zyzy", "yzyz"]}
+    languages = enumerate([*words] * 9)
+    rows = [(f"{prose(n, 200)} {prose(n, 900, words[lang])}", lang) for n, lang in languages]
+    model = fit_language_model(table(rows, "text string, lang string"))
+    found = identify_languages(corpus([(1, "abab"), (2, "zyzy")]), model).where("score > 0.9")
+    assert bag(found.select("doc_id", "lang_pred")) == bag([(1, "aa"), (2, "zz")])
+
+
 def test_the_whole_text_decides(model, unseen, corpus):
     first = unseen[0]
     other = next(row for row in unseen if row.lang != first.lang and len(row.text) > 500)
