@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let Spark drop a checkpoint once no DataFrame reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams never expire their state, so it has to live on disk rather than on the heap.
+    # Most streams never expire their state, so it has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -36,3 +36,10 @@ def test_walking_forward_the_longs_beat_the_shorts(spark, medium_data):
     assert all(len(row.long_tickers) == len(row.short_tickers) == 20 for row in rows)
     assert math.fsum(row.long_short for row in rows) > 0.1 * len(rows)
     assert rows[-1].cum_long_short == pytest.approx(math.prod(1 + r.long_short for r in rows) - 1)
+
+
+def test_both_panels_predict_with_or_without_hindsight(spark, medium_data):
+    rows = modelling.look_ahead_backtest(spark, medium_data).toPandas()
+    means = rows.groupby("panel")[["auc", "long_short"]].mean()
+    assert len(means) == 2 and means.auc.between(0.62, 0.9).all() and (means.long_short > 0.1).all()
+    assert rows.long_tickers.map(tuple).nunique() > rows.quarter.nunique()
