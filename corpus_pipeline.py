@@ -2,6 +2,9 @@
 
 Each stage takes the documents that its predecessor kept. Its result is written as Parquet and read
 back, so a lost executor costs at most part of one stage.
+
+Every stage reads texts of any length to their end, allows further columns of any name and nulls in
+any column, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -17,22 +20,35 @@ from quarterdeck.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that the model rejects."""
+    """Learn the languages from the labelled documents, and drop those that the model rejects.
+
+    A null ``lang`` teaches nothing. Null and empty texts go, and repeated rows stay or go together.
+    """
     return language.drop_rejected(docs, language.fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose fingerprints link at 4 bits or fewer."""
+    """Keep the first of each group of documents whose fingerprints link at 4 bits or fewer.
+
+    The first has the smallest id, and a null id comes last. Of repeated rows one stays, and so does
+    one of all null and empty texts.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which 13-word benchmark windows cover a twentieth or more."""
+    """Drop the documents of which 13-word benchmark windows cover a twentieth or more.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential, and bring ``n_chars`` up to date."""
+    """Mask every credential, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones too, and a text without credentials stays as it is, null or not.
+    """
     masked = credentials.redact_credentials(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -40,7 +56,10 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids, in pieces that are placed in sequences of 2,048 tokens."""
+    """Every document's token ids, in pieces that are placed in sequences of 2,048 tokens.
+
+    A null or empty text is its end mark alone, and a repeated row is packed each time.
+    """
     return queries.checksummed_pieces(docs)
 
 

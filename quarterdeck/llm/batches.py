@@ -74,7 +74,7 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def _return_free_memory() -> None:
-    """Hand back to the system what Arrow's and, on Linux, the C library's allocator hold in reserve."""
+    """Hand back what Arrow's allocator and, on Linux, the C library's hold in reserve."""
     pa.default_memory_pool().release_unused()
     with suppress(OSError):
         ctypes.CDLL("libc.so.6").malloc_trim(0)
@@ -88,9 +88,13 @@ def text_slices(
     A worker outlives its task. So that it does not keep the peak memory of one operator while the
     executor runs the next, it gives up what it has freed once the last batch is done.
     """
-    for batch in batches:
-        for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
-            yield batch[rows]
+    unfilled = []
+    for arrived in filter(len, batches):
+        batch = pa.concat_batches([*unfilled, arrived]) if unfilled else arrived
+        *filled, last = bounded_runs(pc.binary_length(batch["text"]).to_numpy(), max_bytes)
+        yield from (batch[rows] for rows in filled)
+        unfilled = [batch[last]]
+    yield from unfilled
     _return_free_memory()
 
 

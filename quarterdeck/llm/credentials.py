@@ -158,6 +158,8 @@ def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     Strong parts are always reported. A weak secret needs an identifier or an endpoint within
     ``reach`` characters in its scope, and a weak identifier or endpoint needs a secret. A null or
     empty text has no spans. Every input row has an output row, even if it is repeated or has no id.
+    Texts of any length are read to their end, other columns are ignored, and an empty table gives
+    no rows.
     """
     rows, spans = _scan(documents, reach)
     found = lookup_join(rows, spans, ["row_key"], "left", row_id="row_key")
@@ -192,7 +194,8 @@ def redact_credentials(
 ) -> DataFrame:
     """All documents with all their columns, and ``mask`` in place of each finding.
 
-    A text in which ``find_credentials`` finds nothing stays as it is, a null one too.
+    A text in which ``find_credentials`` finds nothing stays as it is, a null one too. Repeated rows
+    all stay, any column names are allowed, and an empty table stays empty.
     """
     spans = materialize(_scan(documents, reach)[1])
     suspects, others = sieve(keyed_rows(documents), spans, "row_key")

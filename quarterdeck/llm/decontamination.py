@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarterdeck.functions.columns import bound_to
 from quarterdeck.llm.corpus import rows_without, whole_text
 from quarterdeck.llm.positional_index import PositionalIndex, words_of
-from quarterdeck.operators.skew import fits_broadcast, lookup_join
+from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize
 
 
@@ -38,8 +38,8 @@ def _words_hit(matches: DataFrame) -> DataFrame:
 def _items_hit(matches: DataFrame, windows: DataFrame) -> DataFrame:
     """By document, the sorted ids of the items that have a window in it."""
     items = windows.select(F.array_join("words", " ").alias("phrase"), "item_id")
-    items = F.broadcast(items) if fits_broadcast(items) else items
-    found = matches.select("row_key", "phrase").distinct().join(items, "phrase")
+    quoted = matches.select("row_key", "phrase").distinct()
+    found = lookup_join(quoted, items, ["phrase"], "inner", row_id="row_key")
     return found.groupBy("row_key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
@@ -59,7 +59,8 @@ def contamination(
 
     Every indexed row has an output row, even if it is repeated or has no id. Null and empty texts
     have no words, in documents and items alike. A repeated item counts once, and an item without
-    an id hits words but is not listed.
+    an id hits words but is not listed. Texts of any length are read to their end, other columns are
+    ignored, an empty index gives no rows, and an empty benchmark hits nothing.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
@@ -78,6 +79,10 @@ def contamination(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **rule: float) -> DataFrame:
-    """The documents, with all their columns, that ``contamination`` clears under ``rule``."""
+    """The documents, with all their columns, that ``contamination`` clears under ``rule``.
+
+    Null and empty texts stay. Repeated rows stay or go together, any column names are allowed, and
+    an empty table stays empty.
+    """
     report = contamination(PositionalIndex.build(documents), benchmark, **rule)
     return rows_without(documents, report.where("contaminated"))

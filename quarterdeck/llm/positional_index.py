@@ -233,7 +233,7 @@ class PositionalIndex:
         lists = self._lists_of(ranked.select(rare_terms)).select("segment", "term", "positions")
         lists = materialize(lists)
         anchors = ranked.withColumn("term", words[rarest])
-        anchored = lists.join(F.broadcast(anchors) if fits_broadcast(anchors) else anchors, "term")
+        anchored = lookup_join(lists, anchors, ["term"], "inner", row_id="segment")
         seeded = anchored.withColumns({"starts": starts_for(rarest), "term": words[second]})
         return (
             seeded.drop("positions")

@@ -133,7 +133,9 @@ def group_fingerprints(
     rooted = distinct.join(components.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
-    groups = salted_join(rooted, firsts.where("size > 1"), ["root"], "left", row_id="fingerprint")
+    # Against a stored table, Spark can split a large component that is too small to be salted.
+    firsts = materialize(firsts.where("size > 1"))
+    groups = salted_join(rooted, firsts, ["root"], "left", row_id="fingerprint")
     groups = groups.select("fingerprint", F.coalesce("first", "rank")["row_key"].alias("first_row"))
     return salted_join(rows, groups, ["fingerprint"], "inner", row_id="row_key")
 
@@ -151,6 +153,8 @@ def near_duplicate_groups(
     Fingerprints link when at most ``max_distance`` bits differ, and a group is all that links
     reach. Null and empty texts have fingerprint zero and link like any other. Every input row has
     an output row, repeated ones too. A null id names a group only if the group has no other id.
+    Texts of any length are read to their end, other columns are ignored, and an empty table gives
+    no rows.
     """
     return _grouped(documents, shingle_words, max_distance).select(
         "row_key.doc_id", "fingerprint", F.col("first_row.doc_id").alias("component_id")
@@ -162,7 +166,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each of the ``near_duplicate_groups``, with all its columns.
 
-    That is the one with the smallest id. Of rows that agree in both id and text, one stays.
+    That is the one with the smallest id. Of rows that agree in both id and text, one stays. Null
+    and empty texts are one group. Any column names are allowed, and an empty table stays empty.
     """
     rows = _grouped(documents, shingle_words, max_distance)
     counted = rows.groupBy("row_key", (F.col("row_key") == F.col("first_row")).alias("is_first"))

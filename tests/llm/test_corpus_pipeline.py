@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quarterdeck.sources.tables import read_table
 from tests.llm.test_credentials import strong_spans_by_hand
 from tests.llm.test_decontamination import report_by_hand
 from tests.llm.test_packing import pieces_by_hand
 from tests.llm.test_simhash import groups_by_hand
-from tests.llm.texts import bag
+from tests.llm.texts import bag, odd_rows
 
 
 def run_on(spark, documents, data, tmp_path):
@@ -43,6 +45,19 @@ def test_every_stage_takes_effect(spark, table, tiny_data, tmp_path):
     assert bag(packed) == bag(pieces_by_hand(masked, 2_048))
 
 
+def test_each_stage_takes_odd_rows_and_clashing_columns(spark, corpus, tiny_data):
+    documents = corpus(odd_rows()).withColumn("lang", F.when(F.isnotnull("doc_id"), "en"))
+    *filters, pieces = (stage(spark, documents, tiny_data) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == documents.dtypes for kept in filters)
+    known, distinct, unquoted, masked = (bag(kept.select("doc_id", "text")) for kept in filters)
+    with_words = [(doc_id, text) for doc_id, text in odd_rows() if text and text.strip()]
+    assert known == bag(with_words)
+    assert distinct == bag({*with_words, (9_000, None)})
+    assert unquoted == masked == bag(odd_rows())
+    packed = pieces.select("doc_id", "start", "length", "doc_tokens", "ids")
+    assert bag(packed) == bag(pieces_by_hand(odd_rows(), 2_048))
+
+
 def test_no_documents(spark, tiny_data, tmp_path):
     documents = read_table(spark, tiny_data, "documents").limit(0)
     assert run_on(spark, documents, tiny_data, tmp_path).isEmpty()
