@@ -95,7 +95,8 @@ def pack_documents(
 
     A row is a piece: ``doc_id``, ``start`` in the document, ``length``, ``doc_tokens``, ``ids`` as
     little-endian unsigned 32-bit numbers, ``sequence_id`` and ``offset`` in the sequence. Repeated
-    rows and rows without an id are packed like any other.
+    rows and rows without an id are packed like any other. Other columns are ignored, and an empty
+    table gives no pieces.
     """
     if max_length < 1 or documents_per_group < 1:
         raise ValueError("max_length and documents_per_group must be positive")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable, Iterable
 from functools import partial
@@ -32,11 +33,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _BYTES_PER_CALL = 32 * 1024
 
 # The normalizers that treat a word alike whatever its neighbours are.
-_WORDWISE_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-]
+_WORDWISE_NORMALIZERS = [{"type": "NFC"}, {"type": "Lowercase"}]
 
 # The two published patterns that never let a token span a cut: that of byte-level BPE, which is
 # built into its pre-tokenizer, and that of word-level BPE, which also drops all white space.
@@ -49,6 +46,9 @@ _WORD_LEVEL = {
 }
 _SQUEEZED_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
+# Under those steps such a word stays in one piece, and each character is respelt by itself.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file of the tokenizer ``name``, by default in the folder that ``TOKENIZER_DIR`` names."""
@@ -93,6 +93,7 @@ def _splits_at_words(definition: dict) -> bool:
         and all(step.items() >= _BYTE_LEVEL.items() for step in later)
         and all(step in harmless for step in _steps(definition["normalizer"], "normalizers"))
         and len(pieces) == len(added)
+        and not any(_PLAIN_WORD.fullmatch(f"{token['content']}a") for token in added)
         and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
     )
 
@@ -105,11 +106,29 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(encoded)
 
 
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    """Encodes cut words, handing the plain ones straight to the model in half the time."""
+
+    def respelt(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    spelling = [respelt(chr(code)) for code in range(256)]
+    tokenize = tokenizer.model.tokenize
+
+    def ids_of(word: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in tokenize(word.translate(spelling))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return lambda words: pa.array(map(ids_of, words.to_pylist()), pa.list_(pa.uint32()))
+
+
 class Encoder:
     """A ``tokenizers`` tokenizer that adds no special tokens, and neither pads nor truncates.
 
     One whose tokens may depend on the neighbouring words gets whole texts instead of words.
-    ``encode_whole`` is the same as ``encode``, with nothing cut or remembered.
+    ``encode_words`` takes words that are cut already, and remembers nothing.
     """
 
     def __init__(self, definition: str):
@@ -118,14 +137,15 @@ class Encoder:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        # A bound method would tie the memo into a cycle, which an idle worker may never collect.
-        self.encode_whole = partial(_encode_whole, tokenizer)
-        self._word_ids = WordMemo(self.encode_whole)
         self.splits_at_words = _splits_at_words(json.loads(definition))
+        self._encode_whole = partial(_encode_whole, tokenizer)
+        # A bound method would tie the memo into a cycle, which an idle worker may never collect.
+        self.encode_words = _word_encoder(tokenizer) if self.splits_at_words else self._encode_whole
+        self._word_ids = WordMemo(self.encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The list of token ids of each text."""
-        return self._encode_by_word(texts) if self.splits_at_words else self.encode_whole(texts)
+        return self._encode_by_word(texts) if self.splits_at_words else self._encode_whole(texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = _cut_into_words(texts)
@@ -152,7 +172,7 @@ class TokenCounter:
         return [np.diff(bounds_of(counts.take(places))[bounds]) for counts in table.T]
 
     def _count_words(self, words: pa.Array) -> pa.FixedSizeListArray:
-        counts = [encoder.encode_whole(words).value_lengths() for encoder in self._encoders]
+        counts = [encoder.encode_words(words).value_lengths() for encoder in self._encoders]
         return pa.FixedSizeListArray.from_arrays(np.column_stack(counts).ravel(), len(counts))
 
 

@@ -22,7 +22,7 @@ from quarterdeck.llm.tokenizing import Encoder, tokenizer_path
 from quarterdeck.sources.tables import read_table
 from tests.llm.texts import bag, odd_rows, prose
 
-FRAGMENTS = [*"aZé Σ́  \n\t\x1f.,!?'7😀", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZßÖé Σ́  \n\t\x1f.,!?'7😀", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -60,9 +60,11 @@ def test_ids_by_word_equal_those_of_the_whole_text(name, texts):
     assert found.to_pylist() == [ids_by_hand(text, name) for text in texts]
 
 
-def test_a_tokenizer_that_spans_words_gets_whole_texts():
-    tokenizer = Tokenizer(models.BPE({"f": 0, " ": 1, "f ": 2}, [("f", " ")]))
-    assert Encoder(tokenizer.to_str()).encode(pa.array(["f f"])).to_pylist() == [[2, 0]]
+@pytest.mark.parametrize("letter", "fq")
+def test_a_tokenizer_that_spans_words_gets_whole_texts(letter):
+    tokenizer = Tokenizer(models.BPE({letter: 0, " ": 1, f"{letter} ": 2}, [(letter, " ")]))
+    encoded = Encoder(tokenizer.to_str()).encode(pa.array([f"{letter} {letter}"]))
+    assert encoded.to_pylist() == [[2, 0]]
 
 
 def test_a_full_memo_forgets_its_later_words_and_stays_right():
@@ -105,6 +107,18 @@ def test_odd_rows_survive_the_round_trip_through_sequences(corpus):
     assert bag(pack_documents(reordered, tokenizer_path("word_bpe_49k"), **options)) == bag(pieces)
 
 
+def test_a_whole_group_is_placed_as_by_plain_first_fit_decreasing(corpus):
+    documents, used, expected = [(n, prose(n, n % 40)) for n in range(150)], [0] * 300, []
+    in_order = sorted(pieces_by_hand(documents, 64), key=lambda piece: (-piece[2], *piece[:2]))
+    for doc_id, start, length, *_ in in_order:
+        first = next(number for number, taken in enumerate(used) if taken + length <= 64)
+        expected.append((doc_id, start, first, used[first]))
+        used[first] += length
+    options = {"end_id": 1, "max_length": 64}
+    packed = pack_documents(corpus(documents), tokenizer_path("word_bpe_49k"), **options)
+    assert bag(packed.select("doc_id", "start", "sequence_id", "offset")) == bag(expected)
+
+
 def test_empty_table(corpus):
     assert pack_documents(corpus([]), tokenizer_path("word_bpe_49k"), end_id=1).isEmpty()
 
