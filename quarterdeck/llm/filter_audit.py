@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import quoted
-from quarterdeck.llm.corpus import once_per_worker, stored, whole_text
+from quarterdeck.llm.corpus import once_per_worker, text_digest, whole_text, with_later_copies
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import ship_with_tasks
 
@@ -158,14 +158,9 @@ def text_checks(
         (100 * n_distinct.cast("long") < min_distinct_percent * n_words).alias("is_repetitive"),
         (100 * n_capitals.cast("long") > max_capital_percent * n_chars).alias("is_shouting"),
         F.col("text").rlike(symbols).alias("has_symbols"),
-        F.unhex(F.sha2("text", 256)).alias("digest"),
+        text_digest(),
     )
-    checks = stored(checks, "text-checks")
-    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
-    copied = checks.groupBy("digest").agg(*ids).where("first_id < last_id").drop("last_id")
-    marked = lookup_join(checks, copied, ["digest"], "left", row_id="doc_id")
-    is_later_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
-    return marked.withColumn("is_later_copy", is_later_copy).drop("digest", "first_id")
+    return with_later_copies(checks)
 
 
 def audit_text_filters(documents: DataFrame, labels: DataFrame, part: str = "lang") -> DataFrame:

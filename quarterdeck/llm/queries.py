@@ -16,16 +16,19 @@ from quarterdeck.llm import (
     paragraphs,
     quality,
     simhash,
+    token_ledger,
     toxicity,
     whitening,
 )
+from quarterdeck.llm.corpus import text_digest, with_later_copies
 from quarterdeck.llm.positional_index import PositionalIndex
 from quarterdeck.llm.tokenizing import tokenizer_path
 from quarterdeck.llm.vectors import fixed_point
-from quarterdeck.runtime import spread_out
+from quarterdeck.runtime import scratch_path, spread_out
 from quarterdeck.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k"
+COUNTED_TOKENIZERS = ("word_bpe_49k", "byte_bpe_50k")
 END_OF_DOCUMENT_ID = 1
 TOXIC_FROM = 0.3
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -141,6 +144,28 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, in all and without exact copies.
+
+    A ledger follows the corpus as it is prepared: documents are inserted with an estimate, their
+    counts are revised once they are tokenized, and the later copies of a text are deleted.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    files = {name: tokenizer_path(name) for name in COUNTED_TOKENIZERS}
+    ledger = token_ledger.TokenLedger(spark, scratch_path(spark, "token-ledger"))
+    ledger.commit("arrival", token_ledger.estimate_tokens(documents, PACKING_TOKENIZER))
+    counts = token_ledger.count_tokens(_spread_documents(spark, data_dir), files)
+    ledger.commit("tokenizing", counts)
+    whole = ledger.totals()
+    copies = with_later_copies(documents.select("doc_id", text_digest())).where("is_later_copy")
+    ledger.commit("removal of copies", deleted=copies)
+
+    names = {"n_documents": "n_distinct_documents", "n_tokens": "n_distinct_tokens"}
+    both = whole.unionByName(ledger.totals().withColumnsRenamed(names), allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in (*names, *names.values())]
+    return both.fillna(0).groupBy(*token_ledger.GROUP).agg(*sums)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest fixed-point inner product."""
     embeddings = fixed_point(read_table(spark, data_dir, "embeddings"), scale=256)

@@ -2,6 +2,7 @@
 
 A batch never recounts the corpus. It books a negative entry for each count that it replaces or
 deletes and a positive one for each count that it brings, and adds their sums to the last totals.
+The current counts are kept in buckets by document, and a batch reads and rewrites only its own.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.batches import text_slices
-from quarterdeck.llm.corpus import stored, whole_text
+from quarterdeck.llm.corpus import in_small_batches, stored, whole_text
 from quarterdeck.llm.tokenizing import shared_counter
 from quarterdeck.operators.skew import lookup_join
-from quarterdeck.runtime import ship_with_tasks, small_table
-from quarterdeck.sources.files import has_data
+from quarterdeck.runtime import materialize, ship_with_tasks, small_table
+from quarterdeck.sources.files import exists, has_data
 
 ship_with_tasks(__name__)
 
@@ -29,19 +30,20 @@ _GROUP_SCHEMA = "source string, lang string, tokenizer string"
 COUNT_SCHEMA = f"doc_id long, {_GROUP_SCHEMA}, n_tokens long"
 _ENTRY_SCHEMA = f"doc_id long, {_GROUP_SCHEMA}, n_documents long, n_tokens long"
 _TOTAL_SCHEMA = f"{_GROUP_SCHEMA}, n_documents long, n_tokens long"
-_COMMIT_SCHEMA = "version long, batch_id string, folder string"
+_COMMIT_SCHEMA = "version long, batch_id string, folder string, buckets array<string>"
 
 
 def count_tokens(documents: DataFrame, tokenizer_files: dict[str, str]) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens``, for each named tokenizer.
 
     A null text has no tokens. Every input row is counted, even if it is repeated or has no id.
-    The texts are read once, however many tokenizers there are.
+    The texts are read once and to their end, however many tokenizers there are. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if not tokenizer_files:
         raise ValueError("name at least one tokenizer")
     ids = [F.col("doc_id").cast("long"), *(F.col(name).cast("string") for name in GROUP[:2])]
-    texts = documents.select(*ids, whole_text().alias("text"))
+    texts = in_small_batches(documents).select(*ids, whole_text().alias("text"))
     counter = shared_counter(documents.sparkSession, tokenizer_files.values())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,6 +56,17 @@ def count_tokens(documents: DataFrame, tokenizer_files: dict[str, str]) -> DataF
     return texts.mapInArrow(count, COUNT_SCHEMA)
 
 
+def estimate_tokens(documents: DataFrame, tokenizer: str, chars_per_token: float = 4) -> DataFrame:
+    """Provisional ``count_tokens`` from ``n_chars``, to book until the texts are tokenized."""
+    n_tokens = F.ceil(F.col("n_chars") / chars_per_token).alias("n_tokens")
+    return documents.select("doc_id", *GROUP[:2], F.lit(tokenizer).alias("tokenizer"), n_tokens)
+
+
+def _document() -> Column:
+    """The id inside a struct, where null equals null."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document")
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
 
@@ -68,11 +81,13 @@ class TokenLedger:
     """The entries and totals under ``folder``, for one writer at a time and any number of readers.
 
     A batch writes to a new subfolder and then appends one row to the table of commits. Only that
-    row makes it count, so a batch that stops halfway changes nothing and can be run again.
+    row makes it count, so a batch that stops halfway changes nothing and can be run again. The
+    first batch fixes ``n_buckets`` for good.
     """
 
     spark: SparkSession
     folder: str
+    n_buckets: int = 64
 
     def commit(
         self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None
@@ -86,23 +101,40 @@ class TokenLedger:
         and one that is also in ``counts`` is booked anew. Null is an id, source or language like
         any other, and a null count is zero.
         """
-        history = self._commits()
-        if any(commit.batch_id == batch_id for commit in history):
+        if not self._commits().where(F.col("batch_id") == batch_id).isEmpty():
             return False
-        counts = self._empty(COUNT_SCHEMA) if counts is None else counts
-        deleted = self._empty("doc_id long") if deleted is None else deleted
-        name = f"batch-{len(history) + 1:06d}-{uuid.uuid4().hex[:8]}"
-        changes = self._changes(history, counts, deleted)
+        last = self._last_commit()
+        name = f"batch-{last.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        arriving, touched = self._requests(counts, deleted)
+        bucket = F.pmod(F.xxhash64(_document()), F.lit(len(last.buckets))).alias("bucket")
+        numbers = [it for (it,) in touched.select("document.*").select(bucket).distinct().collect()]
+        booked = self._booked([last.buckets[number] for number in numbers])
+
+        is_revised = F.array_contains("revised", F.struct("tokenizer"))
+        by_document = booked.select("*", _document())
+        reversals = (
+            lookup_join(by_document, touched, ["document"], "inner", row_id="source")
+            .where(F.col("is_deleted") | is_revised)
+            .select("doc_id", *GROUP, -F.col("n_documents"), -F.col("n_tokens"))
+        )
+        changes = _netted(arriving.union(reversals), "doc_id", *GROUP)
         entries = stored(changes, "entries", f"{self.folder}/{name}/entries")
-        totals = _netted(self._totals(history).unionByName(entries.drop("doc_id")), *GROUP)
+        totals = _netted(self._totals(last).unionByName(entries.drop("doc_id")), *GROUP)
         totals.write.parquet(f"{self.folder}/{name}/totals")
-        record = small_table(self.spark, [(len(history) + 1, batch_id, name)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.parquet(f"{self.folder}/commits", mode="append")
+        current = _netted(booked.union(entries), "doc_id", *GROUP).select("*", bucket)
+        writer = current.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self.folder}/{name}/counts")
+
+        buckets = list(last.buckets)
+        for number in numbers:
+            place = f"{name}/counts/bucket={number}"
+            buckets[number] = place if exists(self.spark, f"{self.folder}/{place}") else None
+        self._record(last.version + 1, batch_id, name, buckets)
         return True
 
     def totals(self, version: int | None = None) -> DataFrame:
         """``n_documents`` and ``n_tokens`` by group, now or after the first ``version`` batches."""
-        return self._totals(self._commits()[:version])
+        return self._totals(self._last_commit(version))
 
     def rollups(self) -> DataFrame:
         """For each tokenizer the totals by source and language, by either, and overall.
@@ -115,46 +147,51 @@ class TokenLedger:
         level = levels[2 * F.grouping(source) + F.grouping(lang)]
         return self.totals().groupingSets(sets, *GROUP).agg(level.alias("level"), *_sums())
 
-    def _changes(self, history: list[Row], counts: DataFrame, deleted: DataFrame) -> DataFrame:
-        """The signed entries that take the ledger from its last state to the one asked for."""
+    def _requests(
+        self, counts: DataFrame | None, deleted: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """A batch's positive entries, and for each ``document`` what the batch takes from it."""
+        counts = self._empty(COUNT_SCHEMA) if counts is None else counts
+        deleted = self._empty("doc_id long") if deleted is None else deleted
         arriving = counts.select(
             F.col("doc_id").cast("long"),
             *(F.col(name).cast("string") for name in GROUP),
             F.lit(1).cast("long").alias("n_documents"),
             F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens"),
         )
-        if not history:
-            return _netted(arriving, "doc_id", *GROUP)
         arriving = stored(arriving, "counts")
-        folders = [f"{self.folder}/{commit.folder}/entries" for commit in history]
-        booked = self.spark.read.schema(_ENTRY_SCHEMA).parquet(*folders)
-
-        # Inside a struct, null equals null.
-        document = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document")
-        tokenizer = F.struct("tokenizer").alias("version")
-        asked = arriving.select(document, tokenizer).union(deleted.select(document, F.lit(None)))
-        touched = asked.groupBy("document").agg(
+        revisions = arriving.select(_document(), F.struct("tokenizer").alias("version"))
+        touched = revisions.union(deleted.select(_document(), F.lit(None))).groupBy("document").agg(
             F.collect_set("version").alias("revised"),
             F.bool_or(F.isnull("version")).alias("is_deleted"),
         )
-        booked = booked.withColumn("document", document)
-        reversals = (
-            lookup_join(booked, touched, ["document"], "inner", row_id="n_tokens")
-            .where(F.col("is_deleted") | F.array_contains("revised", tokenizer))
-            .select("doc_id", *GROUP, -F.col("n_documents"), -F.col("n_tokens"))
-        )
-        return _netted(arriving.union(reversals), "doc_id", *GROUP)
+        return arriving, materialize(touched)
 
-    def _commits(self) -> list[Row]:
-        path = f"{self.folder}/commits"
-        if not has_data(self.spark, path):
-            return []
-        return sorted(self.spark.read.schema(_COMMIT_SCHEMA).parquet(path).collect())
+    def _booked(self, buckets: list[str | None]) -> DataFrame:
+        paths = [f"{self.folder}/{place}" for place in buckets if place]
+        reader = self.spark.read.schema(_ENTRY_SCHEMA)
+        return reader.parquet(*paths) if paths else self._empty(_ENTRY_SCHEMA)
+
+    def _record(self, *commit: object) -> None:
+        record = small_table(self.spark, [commit], _COMMIT_SCHEMA)
+        record.coalesce(1).write.parquet(f"{self.folder}/commits", mode="append")
 
-    def _totals(self, history: list[Row]) -> DataFrame:
-        if not history:
+    def _commits(self) -> DataFrame:
+        path = f"{self.folder}/commits"
+        reader = self.spark.read.schema(_COMMIT_SCHEMA)
+        return reader.parquet(path) if has_data(self.spark, path) else self._empty(_COMMIT_SCHEMA)
+
+    def _last_commit(self, up_to: int | None = None) -> Row:
+        commits = self._commits()
+        if up_to is not None:
+            commits = commits.where(F.col("version") <= up_to)
+        blank = Row(version=0, folder=None, buckets=[None] * self.n_buckets)
+        return commits.orderBy(F.desc("version")).first() or blank
+
+    def _totals(self, commit: Row) -> DataFrame:
+        if commit.folder is None:
             return self._empty(_TOTAL_SCHEMA)
-        path = f"{self.folder}/{history[-1].folder}/totals"
+        path = f"{self.folder}/{commit.folder}/totals"
         return self.spark.read.schema(_TOTAL_SCHEMA).parquet(path)
 
     def _empty(self, schema: str) -> DataFrame:

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from quarterdeck.llm import token_ledger
+from quarterdeck.llm import queries
 from quarterdeck.llm.token_ledger import COUNT_SCHEMA, TokenLedger, count_tokens
 from quarterdeck.llm.tokenizing import TokenCounter, tokenizer_path
+from tests import by_hand
 from tests.llm.texts import bag, odd_rows
 
 
@@ -46,6 +47,7 @@ def test_counts_of_odd_rows_are_the_tokenizers_own(corpus):
         for doc_id, text in odd_rows()
     ]
     assert bag(count_tokens(documents, files)) == bag(expected)
+    assert count_tokens(documents.limit(0), files).isEmpty()
 
 
 def test_random_batches_keep_the_totals_of_a_recount(spark, table, tmp_path):
@@ -75,10 +77,37 @@ def test_a_batch_that_stops_before_its_commit_changes_nothing(spark, table, tmp_
     assert ledger.totals().isEmpty()
     assert ledger.commit("empty")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(token_ledger, "small_table", Mock(side_effect=InterruptedError))
+        patch.setattr(TokenLedger, "_record", Mock(side_effect=InterruptedError))
         ledger.commit("first", counts, deleted=counts)
     assert len(list(tmp_path.glob("batch-*/totals"))) == 2 and ledger.totals().isEmpty()
     assert ledger.commit("first", counts)
     assert bag(ledger.totals()) == bag([("web", "en", "v1", 1, 5)])
     assert ledger.commit("second", deleted=counts)
     assert ledger.totals().isEmpty()
+
+
+def test_a_batch_of_one_row_reads_one_bucket(spark, table, tmp_path):
+    ledger = TokenLedger(spark, str(tmp_path), n_buckets=8)
+    ledger.commit("all", table([(n, "web", "en", "v1", 10) for n in range(50)], COUNT_SCHEMA))
+    (batch,) = tmp_path.glob("batch-*")
+    own = spark.read.parquet(f"{batch}/counts").where("doc_id = 7").first().bucket
+    for path in [*batch.glob("counts/*/*.parquet"), *batch.glob("entries/*.parquet")]:
+        if path.parent.name != f"bucket={own}":
+            path.write_text("deliberately unreadable")
+    ledger.commit("one", table([(7, "web", "de", "v1", 3)], COUNT_SCHEMA))
+    assert bag(ledger.totals()) == bag([("web", "en", "v1", 49, 490), ("web", "de", "v1", 1, 3)])
+
+
+def test_the_report_equals_a_plain_count(spark, tiny_data):
+    documents = sorted(by_hand.rows_of(tiny_data, "documents"), key=lambda row: row["doc_id"])
+    firsts = {row["text"]: row["doc_id"] for row in reversed(documents)}
+    counts = defaultdict(list)
+    for version in queries.COUNTED_TOKENIZERS:
+        tokenizer = Tokenizer.from_file(tokenizer_path(version))
+        for row in documents:
+            n_tokens = len(tokenizer.encode(row["text"], add_special_tokens=False))
+            group, stays = (row["source"], row["lang"]), int(firsts[row["text"]] == row["doc_id"])
+            counts[*group, version].append((1, n_tokens, stays, stays * n_tokens))
+    expected = [(*group, *map(sum, zip(*each))) for group, each in counts.items()]
+    assert bag(queries.token_totals(spark, tiny_data)) == bag(expected)
+    assert len(firsts) < len(documents)
