@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training.
 
-Every operator takes documents with an integer ``doc_id`` and a string ``text``. Unless it says
-otherwise, it reads no other column, so extra columns cannot clash with its own; it reads a null
-text as an empty one; it reads every text to its end; and it turns an empty table into an empty
-result. The rest of the library does not depend on this package.
+Every operator takes documents with an integer ``doc_id`` and a string ``text``, or vectors with an
+integer ``vec_id``. Unless it says otherwise, it reads no other column, so extra columns cannot
+clash with its own; it reads a null text as an empty one; it reads every text to its end; and it
+turns an empty table into an empty result. The rest of the library does not depend on this package.
 """

@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.runtime import ship_with_tasks
@@ -15,7 +15,7 @@ ship_with_tasks(__name__)
 
 
 def finite_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` of the rows whose vector is there and holds only real numbers."""
+    """``vec_id`` and ``embedding`` of the rows that have a vector of finite numbers."""
     is_finite = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) < math.inf)
     return embeddings.select(F.col("vec_id").cast("long"), "embedding").where(is_finite)
 

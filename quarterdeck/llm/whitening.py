@@ -1,8 +1,8 @@
 """Whitening embeddings: turning them into uncorrelated components of unit variance.
 
 Identical vectors are grouped first, so all arithmetic is done once for each distinct vector. Tasks
-centre their vectors and multiply them out with their weights, Spark adds up those matrices, and only
-the covariance reaches the driver. The whitened vectors are then joined back to the rows.
+centre their vectors and multiply them out with their weights, Spark adds up those matrices, and
+only the covariance reaches the driver. The whitened vectors are then joined back to the rows.
 """
 
 from __future__ import annotations
@@ -127,7 +127,8 @@ def moments_of(vectors: DataFrame, width: int) -> Moments:
         cells = np.flatnonzero(np.tril(scatter))
         yield pa.record_batch({"cell": cells, "product": scatter.ravel()[cells]})
 
-    products = vectors.select("embedding", "weight").mapInArrow(multiply, "cell long, product double")
+    weighted = vectors.select("embedding", "weight")
+    products = weighted.mapInArrow(multiply, "cell long, product double")
     cells, added_up = products.groupBy("cell").sum("product").toArrow().columns
     lower = np.zeros((width, width))
     lower.flat[cells.to_numpy()] = added_up.to_numpy() / weight

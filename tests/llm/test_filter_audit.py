@@ -62,14 +62,15 @@ def test_texts_at_each_limit_odd_rows_and_a_crowd_of_copies(corpus, table, as_if
         *["SPAM $ " * 150] * 30,
     ]
     rows = [*enumerate(texts), *odd_rows()]
-    labels = [(0, 1, 0), (0, 1, None), (4, 1, 1), (9, None, 1), (12, 0, 1), (None, 1, 1), (77, 1, 1)]
+    labels = [(0, 1, 0), (0, 1, None), (4, 1, 1), (9, None, 1), (12, 0, 1)]
+    labels += [(None, 1, 1), (77, 1, 1)]
     lang = F.get(F.lit(["en", "", None]), F.pmod("doc_id", F.lit(3)).cast("int"))
     found = audit_text_filters(corpus(rows).withColumn("lang", lang), table(labels, LABELS))
 
     expected = []
     for part in ("en", ""):
         own = [row for row in rows if (row[0] is not None and row[0] % 3 == 0) == (part == "en")]
-        marked = [(failures_by_hand(n, text, rows), n in (0, 4), n in (4, 9, 12)) for n, text in own]
+        marked = [(failures_by_hand(n, it, rows), n in (0, 4), n in (4, 9, 12)) for n, it in own]
         expected += audit_by_hand(part, marked, "ABCDE", n_losses=2)
     assert bag(found) == bag(expected) and len(expected) == 2 * 600
 

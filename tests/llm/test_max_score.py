@@ -55,8 +55,8 @@ def word_vectors(n_rows):
     return [{rank: chance.randint(1, 3) * rank.bit_length() for rank in own} for own in draws]
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.integers(0, 999), st.integers(1, 9), st.integers(-4, 0), st.integers(0, 4), st.floats(0, 1))
+@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(st.integers(), st.integers(1, 9), st.integers(-4, 0), st.integers(0, 4), st.floats(0, 1))
 def test_a_shard_gives_the_best_of_all_pairs_for_any_signs_and_density(seed, k, low, high, density):
     chance = random.Random(seed)
     rows = [
@@ -88,7 +88,7 @@ def test_most_postings_of_common_words_are_never_read(monkeypatch):
     rows = list(enumerate(word_vectors(10_000)))
     found = max_score.search_shard(as_cell(rows), as_cell(rows[:10]), 5, skip_own=True)
     assert found["vec_id"].to_pylist() == [row[2] for row in top_k_by_hand(rows, rows[:10], 5)]
-    n_postings = sum(len(query.keys() & other.keys()) for _, query in rows[:10] for _, other in rows)
+    n_postings = sum(len(query.keys() & it.keys()) for _, query in rows[:10] for _, it in rows)
     assert sum(n_read) < n_postings / 3
 
 
@@ -96,8 +96,8 @@ def test_most_postings_of_common_words_are_never_read(monkeypatch):
 def test_many_shards_and_blocks_with_odd_rows_and_a_crowd_of_copies(table, skip_own):
     vectors = [{VOCABULARY[n]: weight for n, weight in it.items()} for it in word_vectors(400)]
     rows = [*enumerate(vectors), *((vec_id, vectors[7]) for vec_id in range(400, 600))]
-    odd = [(None, vectors[0]), (-1, None), (-2, {}), (-3, {"kakaka": None, "": -2}), (7, vectors[7])]
-    odd += [(7, vectors[8]), (2**40, dict.fromkeys(map(str, range(20_000)), 1))]
+    odd = [(None, vectors[0]), (-1, None), (-2, {}), (-3, {"kakaka": None, "": -2})]
+    odd += [(7, vectors[7]), (7, vectors[8]), (2**40, dict.fromkeys(map(str, range(20_000)), 1))]
 
     def with_clashing_columns(own):
         clashing = dict.fromkeys(["score", "rank", "terms", "weights", "shard"], F.lit("extra"))
@@ -127,7 +127,8 @@ def test_scores_that_could_overflow_are_refused():
 
 
 def test_the_report_equals_its_sql(spark, medium_data):
-    assert_matches_sql(queries.nearest_vectors(spark, medium_data), NEAREST_VECTORS_SQL, medium_data)
+    found = queries.nearest_vectors(spark, medium_data)
+    assert_matches_sql(found, NEAREST_VECTORS_SQL, medium_data)
 
 
 def test_the_report_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
