@@ -3,15 +3,14 @@
 A paragraph is a long line, a run of short lines or a whole short text. Paragraphs whose MinHash
 signatures agree in a band are candidates, their exact Jaccard similarity decides, and the connected
 components are the clusters. A passage that was pasted into the middle of a line does not make that
-line similar to any other. So once the paragraphs are settled, ``passages`` looks for exact repeats of
-the text that they leave.
+line similar to any other. So once the paragraphs are settled, ``passages`` looks for exact repeats
+of the text that they leave.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from quarterdeck.llm.batches import (
     AT_WHITE_SPACE,
     bounds_of,
+    covered,
     distinct_pairs,
     owners,
     ranges,
@@ -48,10 +48,8 @@ from quarterdeck.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _UNIT_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, size int, digest long, bands array<long>"
 _PARAGRAPH_SCHEMA = "node long, text string"
-_WINDOW_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, digest long"
 _REWRITTEN_SCHEMA = (
     "doc_id long, text string, removed array<struct<start: long, end: long>>, "
     "n_removed_words long, n_paragraph_words long"
@@ -235,10 +233,11 @@ def _later_paragraphs(paragraphs: DataFrame, components: DataFrame) -> DataFrame
     )
     place = F.struct("row_key", "start")
     likely, _ = sieve(paragraphs.drop("bands"), clusters, "digest")
-    clustered = stored(salted_join(likely, clusters, ["digest"], "inner", row_id=place), "clustered")
+    clustered = salted_join(likely, clusters, ["digest"], "inner", row_id=place)
+    clustered = stored(clustered, "clustered")
     # A short text ranks after its own paragraphs, so that it cannot make them redundant.
     rank = F.struct("row_key", F.col("start") + F.col("size"), "size")
-    firsts = clustered.groupBy("cluster").agg(F.min_by(place, rank).alias("kept"))
+    firsts = materialize(clustered.groupBy("cluster").agg(F.min_by(place, rank).alias("kept")))
     later = (
         salted_join(clustered, firsts, ["cluster"], "inner", row_id=place)
         .where(place > F.col("kept"))
@@ -253,11 +252,11 @@ def repeated_spans(
     """Every paragraph, and every window of a passage, that an earlier one makes redundant.
 
     A row has the document's ``row_key``, the word positions ``start`` and ``end`` (exclusive), the
-    ``cluster``, ``kept`` (the ``row_key`` and ``start`` of the cluster's first occurrence, by id and
-    then by place) and ``is_paragraph``. A window's first occurrence is chosen outside the redundant
-    paragraphs, so a passage never goes in favour of a copy that goes too. Equal words are recognised
-    by a 64-bit digest. ``tile_words``, the share of a crowded band bucket that one task takes,
-    changes only the speed.
+    ``cluster``, ``kept`` (the ``row_key`` and ``start`` of the cluster's first occurrence, by id
+    and then by place) and ``is_paragraph``. A window's first occurrence is chosen outside the
+    redundant paragraphs, so a passage never goes in favour of a copy that goes too. Equal words are
+    recognised by a 64-bit digest. ``tile_words``, the share of a crowded band bucket that one task
+    takes, changes only the speed.
     """
     rule = rule or RepeatRule()
 
@@ -273,35 +272,32 @@ def repeated_spans(
     return later.withColumn("is_paragraph", F.lit(True)).union(windows.select("*", F.lit(False)))
 
 
-def _merged(spans: Iterable[dict]) -> list[list[int]]:
-    """Sorted spans as first and stop, with those that touch or overlap joined."""
-    merged = []
-    for span in spans:
-        if merged and span["start"] <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], span["end"])
-        else:
-            merged.append([span["start"], span["end"]])
-    return merged
+def _runs_of(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of marked items start, and where they stop."""
+    edges = np.flatnonzero(np.diff(marks, prepend=False, append=False))
+    return edges[::2], edges[1::2]
 
 
-def _cut_out(text: str, word_spans: list[dict]) -> tuple[str, list[tuple[int, int]], int, int]:
-    """The text without the sorted spans, the characters' spans that went, and their words.
+def _cut_out(text: str, word_spans: pa.StructArray) -> tuple[str, list[tuple[int, int]], int, int]:
+    """The text without the spans, the characters' spans that went, and their words.
 
     Those are counted in all and in paragraphs. The white space before a span goes with it, unless
     that would run two lines together.
     """
-    merged, paragraphs = _merged(word_spans), _merged(it for it in word_spans if it["is_paragraph"])
-    words = [word.span() for word in _WORD.finditer(text)] + [(len(text), len(text))]
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    starts, ends = _runs_of((codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r"))))
+    firsts, stops, is_paragraph = (it.to_numpy(zero_copy_only=False) for it in word_spans.flatten())
+    goes = covered(firsts, stops, len(starts))
     pieces, spans, position = [], [], 0
-    for first, stop in merged:
-        start, end = words[first - 1][1] if first else 0, words[stop - 1][1]
-        if first == 0 or "\n" in text[start : words[first][0]] and stop < len(words) - 1:
-            start, end = words[first][0], words[stop][0]
+    for first, stop in zip(*_runs_of(goes)):
+        start, end = ends[first - 1] if first else 0, ends[stop - 1]
+        if first == 0 or "\n" in text[start : starts[first]] and stop < len(starts):
+            start, end = starts[first], starts[stop] if stop < len(starts) else len(text)
         pieces.append(text[position:start])
         spans.append((start, end))
         position = end
-    n_words = [sum(stop - first for first, stop in runs) for runs in (merged, paragraphs)]
-    return "".join(pieces) + text[position:], spans, *n_words
+    in_paragraphs = covered(firsts[is_paragraph], stops[is_paragraph], len(starts))
+    return "".join(pieces) + text[position:], spans, goes.sum(), in_paragraphs.sum()
 
 
 def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None) -> DataFrame:
@@ -318,7 +314,7 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None) -> Data
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            rows = zip(batch["text"].to_pylist(), batch["spans"].to_pylist())
+            rows = zip(batch["text"].to_pylist(), (spans.values for spans in batch["spans"]))
             cut = (_cut_out(text, spans) if spans else (text, [], 0, 0) for text, spans in rows)
             texts, removed, n_words, n_paragraph_words = zip(*cut)
             yield pa.record_batch(
@@ -331,7 +327,7 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule | None = None) -> Data
                 }
             )
 
-    spans = F.sort_array(F.collect_set(F.struct("start", "end", "is_paragraph"))).alias("spans")
+    spans = F.collect_set(F.struct("start", "end", "is_paragraph")).alias("spans")
     by_document = stored(repeated_spans(documents, rule).groupBy("row_key").agg(spans), "spans")
     drop_finished_shuffles(documents.sparkSession)
     rows = ids_and_texts(documents).withColumn("row_key", row_key())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.batches import bounds_of, ranges, starts_run, text_slices
+from quarterdeck.llm.batches import bounds_of, covered, ranges, starts_run, text_slices
 from quarterdeck.llm.corpus import ROW_KEY_TYPE, drop_finished_shuffles, sieve, stored
 from quarterdeck.llm.word_hashes import hashed_words, mixed, run_hashes
 from quarterdeck.operators.skew import salted_join
@@ -24,7 +24,9 @@ from quarterdeck.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_WINDOW_SCHEMA = f"row_key {ROW_KEY_TYPE}, start int, cluster long, is_intact boolean"
+_STRETCH_SCHEMA = (
+    f"row_key {ROW_KEY_TYPE}, first int, seed long, is_intact boolean, digests array<long>"
+)
 
 
 def _seed_words(window_words: int) -> int:
@@ -34,7 +36,7 @@ def _seed_words(window_words: int) -> int:
 def _nominations(
     words: np.ndarray, bounds: np.ndarray, window_words: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The start of every window, and that of its seed: the one whose first word pair hashes lowest."""
+    """The start of every window, and that of its seed, whose first word pair hashes lowest."""
     n_choices = window_words - _seed_words(window_words) + 1
     lowest = mixed(mixed(0, words[:-1]), words[1:]) << 32
     lowest |= np.arange(len(lowest), dtype=np.uint64)
@@ -54,27 +56,34 @@ def seeds_of(
     return starts, run_hashes(words, starts, _seed_words(window_words))
 
 
-def _windows(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
-    """The windows that nominate one of their text's ``seeds`` and have not wholly gone yet."""
+def _stretches(batch: pa.RecordBatch, window_words: int) -> pa.RecordBatch:
+    """The windows that nominate one of their text's ``seeds`` and have not wholly gone yet.
+
+    A row holds the ``digests`` of consecutive windows that agree in their seed and in being intact.
+    """
     words, bounds = hashed_words(batch["text"])
 
-    def counts_by_word(name: str) -> np.ndarray:
-        places = batch[name].flatten().to_numpy()
+    def places(name: str) -> np.ndarray:
         offsets = np.repeat(bounds[:-1], batch[name].value_lengths().to_numpy())
-        return np.bincount(places + offsets, minlength=len(words) + 1)
+        return batch[name].flatten().to_numpy() + offsets
 
-    gone_before = bounds_of(np.cumsum(counts_by_word("gone_from") - counts_by_word("gone_to")) > 0)
+    gone_before = bounds_of(covered(places("gone_from"), places("gone_to"), len(words)))
     starts, seeds = _nominations(words, bounds, window_words)
-    starts = starts[counts_by_word("seeds")[seeds] > 0]
     n_gone = gone_before[starts + window_words] - gone_before[starts]
-    starts, n_gone = starts[n_gone < window_words], n_gone[n_gone < window_words]
-    text = np.searchsorted(bounds, starts, "right") - 1
+    is_wanted = np.isin(seeds, places("seeds"), kind="table") & (n_gone < window_words)
+    starts, seeds, is_intact = starts[is_wanted], seeds[is_wanted], n_gone[is_wanted] == 0
+
+    is_apart = starts_run(starts - np.arange(len(starts)))
+    opens = np.flatnonzero(is_apart | starts_run(seeds) | starts_run(is_intact))
+    text = np.searchsorted(bounds, starts[opens], "right") - 1
+    digests = run_hashes(words, starts, window_words).view(np.int64)
     return pa.record_batch(
         {
             "row_key": batch["row_key"].take(text),
-            "start": (starts - bounds[text]).astype(np.int32),
-            "cluster": run_hashes(words, starts, window_words).view(np.int64),
-            "is_intact": n_gone == 0,
+            "first": (starts[opens] - bounds[text]).astype(np.int32),
+            "seed": run_hashes(words, seeds[opens], _seed_words(window_words)).view(np.int64),
+            "is_intact": is_intact[opens],
+            "digests": pa.ListArray.from_arrays(np.append(opens, len(starts)), digests),
         }
     )
 
@@ -83,7 +92,8 @@ def _leads(seeds: DataFrame, gone: DataFrame) -> DataFrame:
     """For each document with repeated seeds, where they start and which of its spans are gone."""
     repeated = stored(seeds.groupBy("digest").count().where("count > 1").drop("count"), "seeds")
     likely, _ = sieve(seeds, repeated, "digest")
-    found = salted_join(likely, repeated, ["digest"], "left_semi", row_id=F.struct("row_key", "start"))
+    place = F.struct("row_key", "start")
+    found = salted_join(likely, repeated, ["digest"], "left_semi", row_id=place)
     places = found.select("row_key", "start").unionByName(gone, allowMissingColumns=True)
     by_document = places.groupBy("row_key").agg(
         F.collect_set(F.when(F.isnull("end"), F.col("start"))).alias("seeds"),
@@ -95,14 +105,22 @@ def _leads(seeds: DataFrame, gone: DataFrame) -> DataFrame:
     return stored(leads, "leads")
 
 
-def _compared_windows(texts: DataFrame, leads: DataFrame, window_words: int) -> DataFrame:
+def _stored_stretches(texts: DataFrame, leads: DataFrame, window_words: int) -> DataFrame:
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_windows(batch, window_words) for batch in text_slices(batches))
+        return (_stretches(batch, window_words) for batch in text_slices(batches))
 
     affected, _ = sieve(texts, leads, "row_key")
     # The leads are far larger in memory than on disk, so Spark must not broadcast them.
     marked = affected.join(leads.hint("merge"), "row_key")
-    return stored(marked.mapInArrow(slide, _WINDOW_SCHEMA), "windows")
+    return stored(marked.mapInArrow(slide, _STRETCH_SCHEMA), "stretches")
+
+
+def _contested_windows(stretches: DataFrame) -> DataFrame:
+    """The windows whose seed still repeats, now that many of its copies are gone."""
+    uses = stretches.groupBy("seed").agg(F.expr("count(*) > 1 AND bool_or(is_intact) AS repeats"))
+    contested, _ = sieve(stretches, uses.where("repeats"), "seed")
+    windows = contested.select("*", F.posexplode("digests").alias("offset", "cluster"))
+    return windows.selectExpr("row_key", "first + offset AS start", "cluster", "is_intact")
 
 
 def repeated_windows(
@@ -111,12 +129,12 @@ def repeated_windows(
     """Every window that equals an earlier one which lies wholly outside the ``gone`` spans.
 
     ``seeds`` has ``row_key``, ``start`` and ``digest`` of all ``seeds_of`` the ``texts``, and
-    ``gone`` has ``row_key``, ``start`` and ``end``. A window that is wholly gone is not listed. A row
-    has those three columns, the window's digest as ``cluster``, and the place that is ``kept``.
+    ``gone`` has ``row_key``, ``start`` and ``end``. A window that is wholly gone is not listed. A
+    row has those three columns, the window's digest as ``cluster``, and the place that is ``kept``.
     """
     leads = _leads(seeds, gone.select("row_key", "start", "end"))
     drop_finished_shuffles(texts.sparkSession)
-    windows = _compared_windows(texts, leads, window_words)
+    windows = _contested_windows(_stored_stretches(texts, leads, window_words))
     drop_finished_shuffles(texts.sparkSession)
 
     place = F.struct("row_key", "start")

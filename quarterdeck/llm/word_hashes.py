@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,16 +16,17 @@ ship_with_tasks(__name__)
 SEED = 42
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
 
 
 def digests(texts: pa.Array) -> np.ndarray:
     """The XXH64 hash of each text."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
-    return np.array([xxhash.xxh64_intdigest(text, SEED) for text in encoded], np.uint64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(SEED)), np.uint64, len(encoded))
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The digests of all words, cut at white space and with A-Z lower-cased, and the texts' bounds."""
+    """The digests of the words between white space, A-Z lower-cased, and the texts' bounds."""
     words, bounds = split_words(texts, AT_WHITE_SPACE)
     vocabulary, places = vocabulary_of(words)
     return digests(vocabulary)[places], bounds
@@ -36,8 +39,7 @@ def mixed(state: np.ndarray | int, values: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` words from each start."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for ahead in range(length):
-        hashes = mixed(hashes, words[ahead:][starts])
-    return hashes
+    """A polynomial hash of the ``length`` words from each start, at one cost for any length."""
+    powers, inverses = (np.full(len(words), base).cumprod() for base in (_MULTIPLIER, _INVERSE))
+    sums = np.cumulative_sum(words * powers, include_initial=True)
+    return mixed(0, (sums[starts + length] - sums[starts]) * inverses[starts])
