@@ -76,6 +76,20 @@ def _netted(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*_sums()).where("n_documents != 0 OR n_tokens != 0")
 
 
+def _reversals(booked: DataFrame, asked: DataFrame) -> DataFrame:
+    """Negative entries for the counts that are replaced; a null ``version`` stands for all."""
+    touched = asked.groupBy("document").agg(
+        F.collect_set("version").alias("revised"),
+        F.bool_or(F.isnull("version")).alias("is_deleted"),
+    )
+    by_document = booked.select("*", _document())
+    return (
+        lookup_join(by_document, touched, ["document"], "inner", row_id="source")
+        .where(F.col("is_deleted") | F.array_contains("revised", F.struct("tokenizer")))
+        .select("doc_id", *GROUP, -F.col("n_documents"), -F.col("n_tokens"))
+    )
+
+
 @dataclass(frozen=True)
 class TokenLedger:
     """The entries and totals under ``folder``, for one writer at a time and any number of readers.
@@ -105,19 +119,15 @@ class TokenLedger:
             return False
         last = self._last_commit()
         name = f"batch-{last.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        arriving, touched = self._requests(counts, deleted)
+        arriving, asked = self._requests(counts, deleted)
         bucket = F.pmod(F.xxhash64(_document()), F.lit(len(last.buckets))).alias("bucket")
-        numbers = [it for (it,) in touched.select("document.*").select(bucket).distinct().collect()]
-        booked = self._booked([last.buckets[number] for number in numbers])
-
-        is_revised = F.array_contains("revised", F.struct("tokenizer"))
-        by_document = booked.select("*", _document())
-        reversals = (
-            lookup_join(by_document, touched, ["document"], "inner", row_id="source")
-            .where(F.col("is_deleted") | is_revised)
-            .select("doc_id", *GROUP, -F.col("n_documents"), -F.col("n_tokens"))
-        )
-        changes = _netted(arriving.union(reversals), "doc_id", *GROUP)
+        numbers = [it for (it,) in asked.select("document.*").select(bucket).distinct().collect()]
+        booked, signed = self._empty(_ENTRY_SCHEMA), arriving
+        if paths := [f"{self.folder}/{last.buckets[it]}" for it in numbers if last.buckets[it]]:
+            booked = self.spark.read.schema(_ENTRY_SCHEMA).parquet(*paths)
+            signed = arriving.union(_reversals(booked, asked))
+
+        changes = _netted(signed, "doc_id", *GROUP)
         entries = stored(changes, "entries", f"{self.folder}/{name}/entries")
         totals = _netted(self._totals(last).unionByName(entries.drop("doc_id")), *GROUP)
         totals.write.parquet(f"{self.folder}/{name}/totals")
@@ -150,7 +160,7 @@ class TokenLedger:
     def _requests(
         self, counts: DataFrame | None, deleted: DataFrame | None
     ) -> tuple[DataFrame, DataFrame]:
-        """A batch's positive entries, and for each ``document`` what the batch takes from it."""
+        """A batch's positive entries, and each ``document`` and ``version`` that it replaces."""
         counts = self._empty(COUNT_SCHEMA) if counts is None else counts
         deleted = self._empty("doc_id long") if deleted is None else deleted
         arriving = counts.select(
@@ -161,16 +171,7 @@ class TokenLedger:
         )
         arriving = stored(arriving, "counts")
         revisions = arriving.select(_document(), F.struct("tokenizer").alias("version"))
-        touched = revisions.union(deleted.select(_document(), F.lit(None))).groupBy("document").agg(
-            F.collect_set("version").alias("revised"),
-            F.bool_or(F.isnull("version")).alias("is_deleted"),
-        )
-        return arriving, materialize(touched)
-
-    def _booked(self, buckets: list[str | None]) -> DataFrame:
-        paths = [f"{self.folder}/{place}" for place in buckets if place]
-        reader = self.spark.read.schema(_ENTRY_SCHEMA)
-        return reader.parquet(*paths) if paths else self._empty(_ENTRY_SCHEMA)
+        return arriving, revisions.union(deleted.select(_document(), F.lit(None)))
 
     def _record(self, *commit: object) -> None:
         record = small_table(self.spark, [commit], _COMMIT_SCHEMA)
