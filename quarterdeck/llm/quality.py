@@ -11,7 +11,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterdeck.functions.columns import bound_to
@@ -21,6 +21,7 @@ from quarterdeck.runtime import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _POSITION_BITS = 31
+_REPEATS = (1, 8, 64)
 _SHORTEST_TIME = 1e-3
 
 
@@ -146,19 +147,22 @@ def profile_rules(
     drawn = is_drawn("doc_id", sample_rows / max(1, documents.count()))
     sample = materialize(_measured(documents.where(drawn).limit(sample_rows), reported))
 
-    def run(fails: Column) -> tuple[float, float]:
-        seen = Observation()
-        verdicts = sample.select(fails.alias("fails"))
-        verdicts = verdicts.observe(seen, F.avg(F.col("fails").cast("int")).alias("share"))
+    def run(fails: Column, n_repeats: int) -> tuple[float, float]:
+        rows = sample.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(n_repeats))))
         began = time.perf_counter()
-        verdicts.write.format("noop").save(mode="append")
-        return time.perf_counter() - began, seen.get["share"] or 0.0
+        (share,) = rows.select(F.avg(fails.cast("int"))).first()
+        return time.perf_counter() - began, share or 0.0
 
-    overhead = min(run(F.col("text") == "")[0] for _ in range(2))
+    overhead = min(run(F.col("text") == "", 1)[0] for _ in range(2))
     profiles = []
     for name, rule in rules.items():
-        seconds, share = run(_fails(rule, reported))
-        profiles.append(RuleProfile(name, share, max(seconds - overhead, _SHORTEST_TIME)))
+        # A quick rule goes over the sample repeatedly, until its time stands out from a job's own.
+        for n_repeats in _REPEATS:
+            seconds, share = run(_fails(rule, reported), n_repeats)
+            if seconds > 3 * overhead or share == 0:
+                break
+        cost = max(seconds - overhead, _SHORTEST_TIME) / n_repeats
+        profiles.append(RuleProfile(name, share, cost))
     return sorted(profiles, key=lambda it: (-it.selectivity / it.cost, it.cost))
 
 
@@ -173,7 +177,8 @@ def apply_rules(
     That is the first rule to fail. Unless an ``order`` is given it is measured, so for a text that
     fails several rules ``rejected_by`` can differ between runs; nothing else can. A null text
     counts as empty, and a rule that gives null passes. Every input row has an output row, even if
-    it is repeated or has no id.
+    it is repeated or has no id. Texts of any length are read to their end, other columns are
+    ignored, and an empty table gives no rows.
     """
     order = order or [profile.name for profile in profile_rules(documents, rules, reported)]
     failure = _first_failure(rules, order, reported).alias("rejected_by")
@@ -182,7 +187,11 @@ def apply_rules(
 
 
 def drop_low_quality(documents: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """The documents, with all their columns, that pass every rule."""
+    """The documents, with all their columns, that pass every rule.
+
+    A null text is judged as an empty one. Repeated rows stay or go together, any column names are
+    allowed, and an empty table stays empty.
+    """
     order = [profile.name for profile in profile_rules(documents, rules)]
     rows = documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
     return rows.where(F.isnull(_first_failure(rules, order, ()))).select("row.*")
