@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.columns import bound_to
 from quarterdeck.runtime import materialize
 
 # A block of trees goes to every task, so its size is bounded: about 25 MB.
@@ -48,18 +49,25 @@ class TreeWalk:
             rows = self._add(block, materialize(rows))
         return rows
 
+    def _stop(self, nodes: Column, features: Column) -> Column:
+        def descend(node: Column, _: Column) -> Column:
+            value = F.coalesce(F.get(features, node["position"]), F.lit(0.0))
+            child = F.when(value <= node["threshold"], node["left"]).otherwise(node["right"])
+            return F.when(node["position"].isNull(), node).otherwise(nodes[child])
+
+        return F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[0], descend)
+
     def _add(self, block: DataFrame, rows: DataFrame) -> DataFrame:
-        def add_tree(so_far: Column, nodes: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                value = F.coalesce(F.get("features", node["position"]), F.lit(0.0))
-                child = F.when(value <= node["threshold"], node["left"]).otherwise(node["right"])
-                return F.when(node["position"].isNull(), node).otherwise(nodes[child])
+        def walk(features: Column) -> Column:
+            def add_tree(so_far: Column, nodes: Column) -> Column:
+                worth = self._stop(nodes, features)["worth"]
+                return F.zip_with(so_far, worth, lambda total, more: total + more)
 
-            stop = F.aggregate(F.array_repeat(F.lit(0), self.depth), nodes[0], descend)
-            return F.zip_with(so_far, stop["worth"], lambda total, worth: total + worth)
+            return F.aggregate("_block", "totals", add_tree)
 
         # A fixed order of the trees gives the same sums, to the last bit, in every run.
         in_order = F.sort_array(F.collect_list(F.struct("tree_id", "nodes")))["nodes"]
-        # The optimizer folds this column into the walk, so no row ever holds a copy of the block.
+        # The optimizer folds columns into the walk. So no row holds a copy of the block, but the
+        # features must be bound, or they would be prepared anew at every split.
         rows = rows.withColumn("_block", block.select(in_order).scalar())
-        return rows.withColumn("totals", F.aggregate("_block", "totals", add_tree)).drop("_block")
+        return rows.withColumn("totals", bound_to(F.col("features"), walk)).drop("_block")
