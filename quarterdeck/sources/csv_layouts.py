@@ -58,8 +58,8 @@ def _is_open(line: str) -> Column:
     return F.col(line).contains('"') & ~F.col(line).rlike(_WHOLE_RECORD)
 
 
-def _column_sets(layouts: DataFrame) -> dict[str, set[str]]:
-    """Each distinct set of column names among the files, under the first file that has it."""
+def column_sets(layouts: DataFrame) -> dict[str, set[str]]:
+    """Each distinct set of column ``_names``, under the first ``_file`` that has it."""
     names = F.sort_array(F.array_distinct(F.filter("_names", lambda name: name != "")))
     found = layouts.groupBy(names).agg(F.min("_file")).limit(MAX_COLUMN_SETS + 1).collect()
     if len(found) > MAX_COLUMN_SETS:
@@ -87,15 +87,15 @@ def read_by_name(spark: SparkSession, path: str) -> FileRows:
     cells = headers.select("_file", F.from_csv("header", schema, {"escape": '"'}).alias("cells"))
     names = F.array(*[F.lower(trim(f"cells.{place}")) for place in places])
     layouts = cells.select("_file", names.alias("_names"))
-    column_sets = _column_sets(layouts)
+    by_file = column_sets(layouts)
 
     def cell(name: str) -> Column:
         place = F.array_position("_names", name).cast("int") - 1
-        lacking = sorted(file for file, columns in column_sets.items() if name not in columns)
+        lacking = sorted(file for file, columns in by_file.items() if name not in columns)
         metadata = {ABSENT_FROM: lacking} if lacking else None
         return F.get(F.array(*places), place).alias(name, metadata=metadata)
 
     scan = with_whereabouts(read_csv(spark, path, schema, multi_line=spans_lines, by_position=True))
     rows = lookup_join(scan, layouts, ["_file"], "inner", row_id=F.struct(*places))
-    in_any, in_all = set.union(*column_sets.values()), set.intersection(*column_sets.values())
+    in_any, in_all = set.union(*by_file.values()), set.intersection(*by_file.values())
     return FileRows(rows.select(*map(cell, sorted(in_any)), *WHEREABOUTS), sorted(in_all))

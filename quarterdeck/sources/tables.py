@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarterdeck.operators.ordering import with_running_sums
 from quarterdeck.operators.skew import lookup_join
 from quarterdeck.runtime import materialize, spread_out
-from quarterdeck.sources.csv_layouts import WHEREABOUTS, FileRows, read_by_name
+from quarterdeck.sources.csv_layouts import WHEREABOUTS, read_by_name
+from quarterdeck.sources.parquet_layouts import read_parquet_by_name
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,11 +36,11 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> Data
 def open_input(spark: SparkSession, path: str, row_id: str | None = "line_no") -> DataFrame:
     """Read a path that ends in ``.parquet`` as Parquet and any other as headed CSV.
 
-    CSV files may order their columns differently. File order settles ties throughout, so an input
-    without the column ``row_id`` gets one.
+    The files may differ in their columns and in the order of those. File order settles ties
+    throughout, so an input without the column ``row_id`` gets one.
     """
     if path.rstrip("/").endswith(".parquet"):
-        files = FileRows.of(spark.read.parquet(path))
+        files = read_parquet_by_name(spark, path)
     else:
         files = read_by_name(spark, path)
     if row_id and row_id not in files.common_columns:

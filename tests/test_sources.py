@@ -1,12 +1,15 @@
 """Reading and writing files."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from functools import partial
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from quarterdeck.functions.headers import MissingColumnError
+from quarterdeck.functions.headers import ABSENT_FROM, MissingColumnError
 from quarterdeck.sources import loaders
 from quarterdeck.sources.archive import ARCHIVE_SCHEMA, RunArchive
 from quarterdeck.sources.csv_files import read_csv, write_csv
@@ -88,6 +91,51 @@ def test_one_file_without_a_required_column_fails_the_folder(spark, tmp_path, lo
         load(open_input(spark, str(tmp_path)))
 
 
+@pytest.fixture
+def parquet_input(spark, tmp_path):
+    def write_and_open(**files: dict):
+        folder = tmp_path / "input.parquet"
+        folder.mkdir()
+        for name, columns in files.items():
+            pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+        return open_input(spark, str(folder))
+
+    return write_and_open
+
+
+@pytest.mark.parametrize("absent, bad", [("ticker", "a"), ("date", "b"), ("sentiment", "c")])
+def test_one_parquet_file_without_a_required_column_fails_the_folder(parquet_input, absent, bad):
+    whole = {"ticker": ["AA"], "date": [MARCH], "sentiment": ["positive"]}
+    files = dict.fromkeys("abc", whole) | {bad: {it: whole[it] for it in whole if it != absent}}
+    with pytest.raises(MissingColumnError, match=rf"'{absent}' column in .*/{bad}\.parquet"):
+        loaders.load_labelled_headlines(parquet_input(**files))
+
+
+def test_an_absent_parquet_column_is_told_from_an_empty_one_in_any_type(parquet_input):
+    noon = datetime(2020, 3, 31, 12)
+    values = [pa.array([it]) for it in ("x", 1, 1.5, Decimal("12.50"), Decimal(7), MARCH, noon)]
+    values += [pa.array([1], pa.int32()), pa.array([1], pa.float32())]
+    values += [pa.array([noon], pa.timestamp("us", "UTC"))]
+    whole = {f"Column.{place}": value for place, value in enumerate(values)}
+    empty = {name: pa.nulls(1, value.type) for name, value in whole.items()}
+    raw = parquet_input(a={"note": ["x"]}, b=empty, c=whole)
+    for name in whole:
+        (file,) = raw.schema[name.lower()].metadata[ABSENT_FROM]
+        assert file.endswith("/a.parquet")
+    expected = [(1, None, None), (2, None, None), (3, "x", 1)]
+    assert_rows(raw.select("line_no", "`column.0`", "`column.1`"), expected)
+
+
+def test_parquet_files_may_use_other_names_and_lack_optional_columns(parquet_input):
+    raw = parquet_input(
+        a={"Ticker": ["aa"], "date": ["2020-03-31"], "sentiment": pa.nulls(1, pa.string())},
+        b={"sentiment": ["Neutral"], "title": ["Up"], "published": [JUNE], "ticker": ["BB"]},
+    )
+    loaded = loaders.load_labelled_headlines(raw)
+    assert_rows(loaded.select("line_no", "ticker"), [(1, "AA"), (2, "BB")])
+    assert loaded.where("title = 'Up'").count() == 1
+
+
 def test_symbols_keep_their_order_and_take_their_last_name(csv_input):
     raw = csv_input("Code,Security Name\n zz ,Old\n#aa,Gone\n,None\nb.c,\nZZ, New \n", "list_pos")
     expected = [(1, 1, "ZZ", "New"), (4, 2, "B.C", ""), (5, 3, "ZZ", "New")]
