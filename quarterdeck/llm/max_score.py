@@ -3,21 +3,30 @@
 A vector maps terms to weights: words to impacts, or the dimensions of an embedding to its entries.
 Candidates are dealt into shards and queries into blocks, both of bounded size, and a task takes one
 shard and one block. It inverts its shard segment by segment. The score to beat rises from one
-segment to the next, and ever fewer posting lists have to be traversed. The shards' winners are
-merged at the end.
+segment to the next, and ever fewer posting lists have to be traversed. Each step is taken for many
+queries at once. The shards' winners are merged at the end.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterdeck.llm.batches import bounds_of, owners, places_in, starts_run, vocabulary_of
+from quarterdeck.llm.batches import (
+    bounded_runs,
+    bounds_of,
+    owners,
+    places_in,
+    ranges,
+    starts_run,
+    vocabulary_of,
+)
 from quarterdeck.llm.corpus import stored
 from quarterdeck.runtime import ship_with_tasks, task_count, together
 
@@ -31,10 +40,43 @@ _FIRST_SEGMENT_ROWS = 128
 _SEGMENT_GROWTH = 8
 _MAX_SEGMENT_ROWS = 8_192
 
+# So many scores and postings are held at a time, which keeps them in the processor's cache.
+_ENTRIES_PER_STEP = 2**18
+
+# A list that holds every row is far cheaper to traverse than to probe for many rows. It is left to
+# probing only within this fraction of the score to beat, which few rows then come close to.
+_FULL_LIST_DIVISOR = 3
+
 # Queries are divided further to occupy the cluster, as long as that repays inverting a shard again.
 _MIN_BLOCK_QUERIES = 16
 
 
+class Terms(NamedTuple):
+    """The terms of several queries, ordered by query and then from the weakest to the strongest.
+
+    A term has the number of its posting list, and a bound on what it can add to any row's score.
+    """
+
+    queries: np.ndarray
+    lists: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, chosen: np.ndarray | slice) -> Terms:
+        """Some of the terms."""
+        return Terms(*(column[chosen] for column in self))
+
+    def of(self, run: slice) -> Terms:
+        """The terms of a run of queries, which are numbered from 0 again."""
+        own = self.take(slice(*np.searchsorted(self.queries, [run.start, run.stop])))
+        return own._replace(queries=own.queries - run.start)
+
+    def reach(self) -> np.ndarray:
+        """The most that each term and the weaker ones of its query can add together."""
+        running = bounds_of(self.bounds)
+        return running[1:] - running[np.searchsorted(self.queries, self.queries)]
+
+
 class Segment:
     """The posting lists of a run of candidates, each with its lowest and highest weight."""
 
@@ -42,87 +84,110 @@ class Segment:
         """Invert the rows whose numbered ``terms`` and ``weights`` lie between ``bounds``."""
         by_term = np.argsort(terms[bounds[0] : bounds[-1]], kind="stable")
         terms = terms[bounds[0] + by_term]
-        firsts = np.flatnonzero(starts_run(terms))
-        self._n_rows = len(bounds) - 1
+        self._n_rows, self._starts = len(bounds) - 1, np.flatnonzero(starts_run(terms))
+        self._lengths = np.diff(self._starts, append=len(terms))
         self._rows, self._weights = owners(bounds)[by_term], weights[bounds[0] + by_term]
-        self._terms = np.append(terms[firsts], np.iinfo(np.int64).max)
-        self._list_bounds = [*firsts.tolist(), len(terms)]
-        self._lowest = np.minimum.reduceat(self._weights, firsts)
-        self._highest = np.maximum.reduceat(self._weights, firsts)
-
-    def rows_above(
-        self, threshold: int, terms: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows whose inner product with a query exceeds ``threshold``, and those products.
-
-        The weakest terms, whose bounds together do not exceed the threshold, are non-essential: no
-        row can win by them alone. Only the other lists are traversed. The non-essential ones are
-        then probed, strongest first, for the rows that could still win.
+        self._keys = owners(bounds_of(self._lengths)) * self._n_rows + self._rows
+        self._terms = np.append(terms[self._starts], np.iinfo(np.int64).max)
+        self._lowest = np.minimum.reduceat(self._weights, self._starts)
+        self._highest = np.maximum.reduceat(self._weights, self._starts)
+
+        self._is_full = self._lengths == self._n_rows
+        self._place_among_full = np.cumsum(self._is_full) - 1
+        in_full_lists = self._weights[np.repeat(self._is_full, self._lengths)]
+        self._full_lists = in_full_lists.reshape(-1, self._n_rows).astype(np.float64)
+
+    def split(
+        self, thresholds: np.ndarray, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> tuple[Terms, Terms]:
+        """The essential and the non-essential terms of queries that have these scores to beat.
+
+        A query's weakest terms, whose bounds together do not exceed its threshold, are
+        non-essential: no row can win by them alone.
         """
         lists = np.searchsorted(self._terms, terms)
         occurs = self._terms[lists] == terms
-        lists, weights = lists[occurs], weights[occurs]
+        queries, lists, weights = queries[occurs], lists[occurs], weights[occurs]
         bounds = np.maximum(weights * self._lowest[lists], weights * self._highest[lists]).clip(0)
-        weakest_first = np.argsort(bounds)
-        reach = bounds_of(bounds[weakest_first])
-        n_non_essential = int(np.searchsorted(reach[1:], threshold, "right"))
-        query = list(zip(lists[weakest_first].tolist(), weights[weakest_first].tolist()))
-
-        scores = self.traverse(query[n_non_essential:])
-        rows = np.flatnonzero(scores > threshold - reach[n_non_essential])
-        scores = scores[rows]
-        for rank in reversed(range(n_non_essential)):
-            if len(rows) == 0:
+        ordered = Terms(queries, lists, weights, bounds).take(np.lexsort((bounds, queries)))
+        divisors = np.where(self._is_full[ordered.lists], _FULL_LIST_DIVISOR, 1)
+        is_essential = ordered.reach() > thresholds[ordered.queries] // divisors
+        return ordered.take(is_essential), ordered.take(~is_essential)
+
+    def steps(self, essential: Terms, n_queries: int) -> Iterator[slice]:
+        """Runs of queries whose scores and traversed postings fit in memory together."""
+        gathered = (self._lengths * ~self._is_full)[essential.lists]
+        sizes = self._n_rows + np.bincount(essential.queries, gathered, n_queries).astype(np.int64)
+        return bounded_runs(sizes, _ENTRIES_PER_STEP)
+
+    def rows_above(
+        self, thresholds: np.ndarray, essential: Terms, others: Terms
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, row and inner product wherever that exceeds the query's threshold.
+
+        Only the essential lists are traversed. A row starts out with the bounds of the others as
+        credit. They are probed, strongest first, for as long as the row could still win.
+        """
+        n_others = np.bincount(others.queries, minlength=len(thresholds))
+        credit = np.bincount(others.queries, others.bounds, len(thresholds)).astype(np.int64)
+        known, ends = self.traverse(essential, len(thresholds)), np.cumsum(n_others)
+        cells = np.flatnonzero(known > (thresholds - credit).astype(np.float64)[:, None])
+        queries, rows = np.divmod(cells, self._n_rows)
+        scores = known.ravel()[cells].astype(np.int64) + credit[queries]
+        for n_probed in range(n_others.max()):
+            unsettled = np.flatnonzero(n_others[queries] > n_probed)
+            if len(unsettled) == 0:
                 break
-            number, weight = query[rank]
-            scores += weight * self.probe(number, rows)
-            (competitive,) = (scores > threshold - reach[rank]).nonzero()
-            rows, scores = rows[competitive], scores[competitive]
-        return rows, scores
-
-    def traverse(self, query: list[tuple[int, int]]) -> np.ndarray:
-        """Every row's score from the given lists, each with the query's weight for it."""
-        scores = np.zeros(self._n_rows, np.int64)
-        for number, weight in query:
-            rows, weights = self._list(number)
-            if len(rows) == self._n_rows:
-                scores += weight * weights
-            else:
-                scores[rows] += weight * weights
+            due = others.take(ends[queries[unsettled]] - 1 - n_probed)
+            scores[unsettled] += due.weights * self.probe(due.lists, rows[unsettled]) - due.bounds
+            competitive = np.flatnonzero(scores > thresholds[queries])
+            queries, rows, scores = queries[competitive], rows[competitive], scores[competitive]
+        return queries, rows, scores
+
+    def traverse(self, terms: Terms, n_queries: int) -> np.ndarray:
+        """Each query's score for every row from these terms, in doubles that hold it exactly."""
+        is_full = self._is_full[terms.lists]
+        full, partial = terms.take(is_full), terms.take(~is_full)
+        weights = np.zeros((n_queries, len(self._full_lists)))
+        weights[full.queries, self._place_among_full[full.lists]] = full.weights
+        scores = weights @ self._full_lists
+
+        lengths = self._lengths[partial.lists]
+        postings = ranges(self._starts[partial.lists], lengths)
+        cells = np.repeat(partial.queries * self._n_rows, lengths) + self._rows[postings]
+        products = np.repeat(partial.weights.astype(np.float64), lengths) * self._weights[postings]
+        np.add.at(scores.ravel(), cells, products)
         return scores
 
-    def probe(self, number: int, wanted: np.ndarray) -> np.ndarray:
-        """The weights of the ``wanted`` rows in one list, and 0 for those that it lacks."""
-        rows, weights = self._list(number)
-        if len(rows) == self._n_rows:
-            return weights[wanted]
-        places = np.searchsorted(rows[:-1], wanted)
-        return weights[places] * (rows[places] == wanted)
-
-    def _list(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        start, stop = self._list_bounds[number : number + 2]
-        return self._rows[start:stop], self._weights[start:stop]
+    def probe(self, lists: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The weight of each row in the list beside it, and 0 where that list lacks it."""
+        keys, places = lists * self._n_rows + rows, self._starts[lists] + rows
+        has_gaps = ~self._is_full[lists]
+        places[has_gaps] = np.searchsorted(self._keys[:-1], keys[has_gaps])
+        return self._weights[places] * (self._keys[places] == keys)
 
 
 class _Leaders:
-    """A query's ``k`` best ids so far. They arrive in ascending order, so a later tie loses."""
+    """Each query's ``k`` best ids so far. They arrive in ascending order, so a later tie loses."""
 
-    def __init__(self, k: int) -> None:
-        self._k = k
-        self.ids = self.scores = np.empty(0, np.int64)
+    def __init__(self, n_queries: int, k: int) -> None:
+        self.ids = np.zeros((n_queries, k), np.int64)
+        self.scores = np.full((n_queries, k), _NO_SCORE)
 
-    @property
-    def score_to_beat(self) -> int:
-        return int(self.scores[-1]) if len(self.scores) == self._k else _NO_SCORE
+    def scores_to_beat(self) -> np.ndarray:
+        return self.scores[:, -1].copy()
 
-    def admit(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        if len(ids) == 0:
-            return
-        ids, scores = np.concatenate([self.ids, ids]), np.concatenate([self.scores, scores])
-        order = np.lexsort((ids, -scores))
-        _, best_of_id = np.unique(ids[order], return_index=True)
-        kept = order[np.sort(best_of_id)[: self._k]]
-        self.ids, self.scores = ids[kept], scores[kept]
+    def admit(self, run: slice, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        held = np.nonzero(self.scores[run] > _NO_SCORE)
+        queries, ids = np.append(held[0], queries), np.append(self.ids[run][held], ids)
+        scores = np.append(self.scores[run][held], scores)
+        by_id = np.lexsort((-scores, ids, queries))
+        best_of_id = by_id[starts_run(queries[by_id]) | starts_run(ids[by_id])]
+        order = best_of_id[np.lexsort((-scores[best_of_id], queries[best_of_id]))]
+        ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+        leads = ranks < self.ids.shape[1]
+        places = run.start + queries[order[leads]], ranks[leads]
+        self.ids[places], self.scores[places] = ids[order[leads]], scores[order[leads]]
 
 
 def _segment_rows(n_rows: int) -> Iterator[tuple[int, int]]:
@@ -153,24 +218,22 @@ def search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own: bool) -> pa
     if _longest(bounds, weights) * _longest(query_bounds, query_weights) >= 2**53:
         raise OverflowError("the weights are too large for exact 64-bit scores; scale them down")
     vocabulary, terms = vocabulary_of(terms)
-    query_terms = np.split(places_in(query_terms, vocabulary), query_bounds[1:-1])
-    queries = list(zip(query_terms, np.split(query_weights, query_bounds[1:-1])))
+    asked = owners(query_bounds), places_in(query_terms, vocabulary), query_weights
 
-    leaders = [_Leaders(k) for _ in query_ids]
+    leaders = _Leaders(len(query_ids), min(k, len(ids)))
     for start, stop in _segment_rows(len(ids)):
         segment = Segment(bounds[start : stop + 1], terms, weights)
-        for query_id, query, best in zip(query_ids, queries, leaders):
-            rows, scores = segment.rows_above(best.score_to_beat, *query)
+        thresholds = leaders.scores_to_beat()
+        essential, others = segment.split(thresholds, *asked)
+        for run in segment.steps(essential, len(query_ids)):
+            own_terms = essential.of(run), others.of(run)
+            queries, rows, scores = segment.rows_above(thresholds[run], *own_terms)
             found = ids[start + rows]
-            counts = (found != query_id) | (not skip_own)
-            best.admit(found[counts], scores[counts])
-    return pa.table(
-        {
-            "query_id": np.repeat(query_ids, [len(best.ids) for best in leaders]),
-            "vec_id": pa.chunked_array([best.ids for best in leaders], pa.int64()),
-            "score": pa.chunked_array([best.scores for best in leaders], pa.int64()),
-        }
-    ).combine_chunks()
+            counts = (found != query_ids[run][queries]) | (not skip_own)
+            leaders.admit(run, queries[counts], found[counts], scores[counts])
+    won = np.nonzero(leaders.scores > _NO_SCORE)
+    hits = [query_ids[won[0]], leaders.ids[won], leaders.scores[won]]
+    return pa.table(hits, names=["query_id", "vec_id", "score"])
 
 
 def by_dimension(embeddings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -72,24 +73,44 @@ def test_a_shard_gives_the_best_of_all_pairs_for_any_signs_and_density(seed, k,
     assert [tuple(row.values()) for row in found.to_pylist()] == expected
 
 
-def test_most_postings_of_common_words_are_never_read(monkeypatch):
-    n_read = []
+@pytest.fixture
+def n_read(monkeypatch):
+    """The postings that queries traverse and probe during a test."""
+    counts = Counter()
 
     class CountingSegment(max_score.Segment):
-        def traverse(self, query):
-            n_read.extend(len(self._list(number)[0]) for number, _ in query)
-            return super().traverse(query)
+        def traverse(self, terms, n_queries):
+            counts["traversed"] += self._lengths[terms.lists].sum()
+            return super().traverse(terms, n_queries)
 
-        def probe(self, number, wanted):
-            n_read.append(len(wanted))
-            return super().probe(number, wanted)
+        def probe(self, lists, rows):
+            counts["probed"] += len(rows)
+            return super().probe(lists, rows)
 
     monkeypatch.setattr(max_score, "Segment", CountingSegment)
+    return counts
+
+
+@pytest.mark.parametrize("scale", [32, 2**22])
+def test_dense_vectors_are_exact_over_many_steps_and_seldom_probed(n_read, scale):
+    matrix = np.floor(np.random.default_rng(3).normal(size=(6_000, 48)) * scale).astype(np.int64)
+    matrix[2_000:4_000] = matrix[50]
+    rows = [(vec_id, dict(enumerate(vector))) for vec_id, vector in enumerate(matrix.tolist())]
+    found = max_score.search_shard(as_cell(rows), as_cell(rows[::25]), 5, skip_own=False)
+    products = matrix[::25] @ matrix.T
+    best = np.argsort(-products, axis=1, kind="stable")[:, :5]
+    assert found["vec_id"].to_pylist() == best.ravel().tolist()
+    assert found["score"].to_pylist() == np.take_along_axis(products, best, 1).ravel().tolist()
+    n_non_essential = products.size * matrix.shape[1] - n_read["traversed"]
+    assert 0 < n_read["probed"] < n_non_essential / 4
+
+
+def test_most_postings_of_common_words_are_never_read(n_read):
     rows = list(enumerate(word_vectors(10_000)))
     found = max_score.search_shard(as_cell(rows), as_cell(rows[:10]), 5, skip_own=True)
     assert found["vec_id"].to_pylist() == [row[2] for row in top_k_by_hand(rows, rows[:10], 5)]
     n_postings = sum(len(query.keys() & it.keys()) for _, query in rows[:10] for _, it in rows)
-    assert sum(n_read) < n_postings / 3
+    assert n_read.total() < n_postings / 3
 
 
 @pytest.mark.parametrize("skip_own", [True, False])
