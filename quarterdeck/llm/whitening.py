@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterdeck.llm.corpus import stored
@@ -69,8 +69,43 @@ class Whitener:
         """Each component's share of the variance of all dimensions."""
         return self.variances / np.trace(self.moments.covariance)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the whitener at an unused ``path``, as a table with a row for each dimension."""
+        moments, width = self.moments, len(self.moments.sums)
+        columns = {
+            "dimension": np.arange(width),
+            "weight": np.full(width, moments.weight),
+            "total": np.array(moments.sums),
+            "covariance": as_lists(moments.covariance),
+            "axes": as_lists(self.axes),
+            "variance": np.pad(self.variances, (0, width - len(self.variances))),
+        }
+        spark.createDataFrame(pa.table(columns)).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitener:
+        """The whitener that was saved at ``path``, with the very same axes."""
+        rows = spark.read.parquet(path).limit(MAX_DIMENSIONS + 1).toArrow().sort_by("dimension")
+        if len(rows) > MAX_DIMENSIONS:
+            raise ValueError(f"{path} has more than {MAX_DIMENSIONS} dimensions")
+        variances = np.trim_zeros(rows["variance"].to_numpy(), "b")
+        covariance = as_matrix(rows["covariance"].combine_chunks(), len(rows))
+        weight = max(rows["weight"].to_pylist(), default=0)
+        moments = Moments(weight, rows["total"].to_pylist(), covariance)
+        return cls(moments, as_matrix(rows["axes"].combine_chunks(), len(variances)), variances)
+
+    def apply(self, embeddings: DataFrame) -> Whitening:
+        """Whiten other rows, such as later arrivals or queries, along the fitted axes.
+
+        Rows take part as in ``whiten``, if their vector has the fitted length. The result's
+        ``identity_error`` then tells how far their covariance has drifted from that of the fit.
+        """
+        rows = _usable_rows(embeddings)
+        weighted = _weighted(_distinct_vectors(rows), len(self.moments.sums), count_copies=True)
+        return _joined_back(self, rows, weighted)
+
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Replace the finite ``embedding`` of each row by its ``whitened`` components."""
+        """Replace each ``embedding``, finite and of the fitted length, by ``whitened``."""
         mean = self.moments.mean
         shared = vectors.sparkSession.sparkContext.broadcast(self.axes / np.sqrt(self.variances))
 
@@ -93,10 +128,14 @@ class Whitening:
     distinct: DataFrame
 
     def identity_error(self) -> float:
-        """How far the covariance of the whitened vectors, measured anew, is from the identity."""
+        """How far the covariance of the whitened vectors, measured anew, is from the identity.
+
+        It is 0 where there is no vector or no component.
+        """
         width = len(self.whitener.variances)
         whitened = self.distinct.select(F.col("whitened").alias("embedding"), "weight")
-        return float(abs(moments_of(whitened, width).covariance - np.eye(width)).max(initial=0))
+        covariance = moments_of(whitened, width).covariance
+        return float(abs(covariance - np.eye(len(covariance))).max(initial=0))
 
 
 def _centred(
@@ -141,6 +180,34 @@ def _vector_key() -> Column:
     return F.struct(*halves).alias("vector_key")
 
 
+def _usable_rows(embeddings: DataFrame) -> DataFrame:
+    """The ``finite_vectors``, as 64-bit integers or else as doubles."""
+    is_whole = embeddings.schema["embedding"].dataType.elementType.simpleString().endswith("int")
+    widened = F.col("embedding").cast("array<long>" if is_whole else "array<double>")
+    return finite_vectors(embeddings).withColumn("embedding", widened)
+
+
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    return stored(rows.groupBy("embedding").agg(F.count("*").alias("n_copies")), "vectors")
+
+
+def _keyed(vectors: DataFrame, width: int) -> DataFrame:
+    return vectors.where(F.size("embedding") == max(width, 1)).select("*", _vector_key())
+
+
+def _weighted(distinct: DataFrame, width: int, count_copies: bool) -> DataFrame:
+    weight = F.col("n_copies") if count_copies else F.lit(1).cast("long")
+    return _keyed(distinct, width).withColumn("weight", weight)
+
+
+def _joined_back(whitener: Whitener, rows: DataFrame, weighted: DataFrame) -> Whitening:
+    """Whiten each distinct vector once, and hand the result to all its copies among the rows."""
+    whitened = stored(whitener.transform(weighted), "whitened")
+    keyed = _keyed(rows, len(whitener.moments.sums))
+    joined = salted_join(keyed, whitened, ["vector_key"], "inner", row_id="vec_id")
+    return Whitening(whitener, joined.select(*rows.columns, "n_copies", "whitened"), whitened)
+
+
 def _commonest_width(distinct: DataFrame) -> tuple[int, int]:
     """The length that most rows' vectors have, and the number of distinct vectors that have it."""
     widths = distinct.groupBy(F.size("embedding").alias("width")).agg(
@@ -167,17 +234,9 @@ def whiten(
     length from most others (of equally common lengths the longest counts). Repeated rows and null
     ids stay as they are. Other columns are ignored, and an empty table gives no rows.
     """
-    is_whole = embeddings.schema["embedding"].dataType.elementType.simpleString().endswith("int")
-    widened = F.col("embedding").cast("array<long>" if is_whole else "array<double>")
-    rows = finite_vectors(embeddings).withColumn("embedding", widened)
-    distinct = stored(rows.groupBy("embedding").agg(F.count("*").alias("n_copies")), "vectors")
+    rows = _usable_rows(embeddings)
+    distinct = _distinct_vectors(rows)
     width, n_distinct = _commonest_width(distinct)
-    takes_part = F.size("embedding") == max(width, 1)
-    weight = F.col("n_copies") if count_copies else F.lit(1).cast("long")
-    weighted = distinct.where(takes_part).select("*", weight.alias("weight"), _vector_key())
-
+    weighted = _weighted(distinct, width, count_copies)
     whitener = Whitener.of(moments_of(weighted, width), n_components if n_distinct > 1 else 0)
-    whitened = stored(whitener.transform(weighted), "whitened")
-    keyed = rows.where(takes_part).select("*", _vector_key())
-    joined = salted_join(keyed, whitened, ["vector_key"], "inner", row_id="vec_id")
-    return Whitening(whitener, joined.select(*rows.columns, "n_copies", "whitened"), whitened)
+    return _joined_back(whitener, rows, weighted)

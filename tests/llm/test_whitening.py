@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterdeck.llm import queries
-from quarterdeck.llm.whitening import whiten
+from quarterdeck.llm.whitening import Whitener, whiten
 from tests import by_hand
 from tests.llm.texts import bag
 from tests.llm.vectors import write_embeddings
@@ -59,6 +59,34 @@ def test_odd_rows_tied_variances_and_clashing_columns(table):
     assert math.hypot(*result.whitener.transform(unseen).first().whitened) == pytest.approx(50**0.5)
 
 
+def test_a_saved_whitener_takes_later_rows_and_shows_their_drift(spark, table, tmp_path):
+    chance = np.random.default_rng(5)
+    fitted = chance.normal(size=(90, 4)) @ chance.normal(size=(4, 4))
+    whiten(table(enumerate(fitted.tolist()), SCHEMA), 3).whitener.save(spark, f"{tmp_path}/model")
+    whitener = Whitener.load(spark, f"{tmp_path}/model")
+
+    later = np.tile(2 * fitted, (2, 1))
+    odd = [None, [], [1.0, 2.0], [1.0, None, 0.0, 0.0], [math.nan, 0.0, 0.0, 0.0]]
+    result = whitener.apply(table(enumerate([*later.tolist(), *odd]), SCHEMA))
+    expected, shares = whitened_by_hand(fitted, later, 3)
+    found = np.array([row.whitened for row in sorted(result.rows.collect())])
+    assert_equal_but_for_signs(found, expected)
+    np.testing.assert_allclose(whitener.explained, shares)
+    assert result.identity_error() == pytest.approx(2**2 - 1)
+
+    nothing = whitener.apply(table(enumerate(odd), SCHEMA))
+    assert nothing.rows.isEmpty() and nothing.identity_error() == 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [2**60 + 1, 3])]])
+def test_a_whitener_without_components_keeps_its_exact_sums(spark, table, tmp_path, rows):
+    fitted = whiten(table(rows, "vec_id long, embedding array<long>")).whitener
+    fitted.save(spark, f"{tmp_path}/model")
+    loaded = Whitener.load(spark, f"{tmp_path}/model")
+    assert list(loaded.moments.sums) == [entry for _, vector in rows for entry in vector]
+    assert (loaded.moments.weight, loaded.axes.shape) == (len(rows), fitted.axes.shape)
+
+
 def test_equal_vectors_have_no_components(table):
     result = whiten(table([(n, [0.1, 0.7]) for n in range(3)], SCHEMA))
     assert bag(result.rows.select("vec_id", "whitened")) == bag((n, []) for n in range(3))
