@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from quarterdeck.operators.coverage import status_counts, universe_coverage
 from quarterdeck.operators.features import ALL_FEATURES
 from quarterdeck.operators.prices import QUARTER_KEY, quarterly_returns
+from quarterdeck.operators.redundancy import REDUNDANT_FROM, feature_choice, feature_pairs
 from quarterdeck.operators.screening import rank_correlations, screening_summary
 from quarterdeck.operators.targets import TRAIN_END, labelled_rows
 from quarterdeck.plans.panel import build_fundamentals
@@ -46,3 +47,21 @@ def screen_features(
     summary = screening_summary(correlations)
     write_reports({"correlations": correlations, "summary": summary}, folder)
     return correlations
+
+
+def audit_redundancy(
+    panel: DataFrame,
+    folder: str,
+    features: Sequence[str] = ALL_FEATURES,
+    train_end: date = TRAIN_END,
+    redundant_from: float = REDUNDANT_FROM,
+) -> DataFrame:
+    """Write the ``pairs`` of features and the ``choice`` of those to keep; give the first.
+
+    Only the training period is looked at, so a model on the kept features can still be tested.
+    """
+    require_unused(panel.sparkSession, folder)
+    training = materialize(labelled_rows(panel, train_end).where("split = 'train'"))
+    pairs = materialize(feature_pairs(training, features, redundant_from))
+    write_reports({"pairs": pairs, "choice": feature_choice(pairs, features)}, folder)
+    return pairs

@@ -72,6 +72,12 @@ def screen_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.screen_features(inputs.panel(spark, data_dir), scratch_path(spark, "screening"))
 
 
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike every two features rank the stocks in the training quarters."""
+    folder = scratch_path(spark, "redundancy")
+    return audits.audit_redundancy(inputs.panel(spark, data_dir), folder)
+
+
 def outperform_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stock beat the market in its next quarter, and the row's split."""
     return targets.with_split(inputs.targets(spark, data_dir))
