@@ -23,6 +23,7 @@ from quarterdeck.operators.feeds import ingest_counts
 from quarterdeck.operators.lexicon import Lexicon
 from quarterdeck.operators.portfolio import TOP_K
 from quarterdeck.operators.reasons import PLAIN_WORDING, Wording
+from quarterdeck.operators.redundancy import REDUNDANT_FROM
 from quarterdeck.operators.requests import SearchPlan, pending_requests, request_plan
 from quarterdeck.operators.targets import TRAIN_END, labelled_rows
 from quarterdeck.plans import audits, collection, studies
@@ -160,7 +161,8 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     raw = _facts_and_prices(spark, args)
     labelled = labelled_rows(build_panel(*raw, None, features, args.point_in_time), args.train_end)
     origin = digest(*raw, args.point_in_time, args.train_end)
-    search = ModelSearch(spark, args.search or f"{args.out}/search", args.max_fits, origin)
+    folder = args.search or f"{args.out}/search"
+    search = ModelSearch(spark, folder, args.max_fits, origin, max_seconds=args.max_seconds)
     options = {"k": args.top_k, "search": search}
     if args.kind in FEATURE_SETS:
         return studies.compare_models(labelled, features, args.out, _families(args), **options)
@@ -168,6 +170,12 @@ def study(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(labelled, args.out, *_families(args, forest_only=True), **options)
 
 
+def progress(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far a running or stopped model search has come, and which candidates lead."""
+    contests = ModelSearch(spark, args.search).progress()
+    return contests.orderBy("news_source", "model_name", "contest").drop("contest")
+
+
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay the quarterly job over the held-out quarters and compound its returns."""
     portfolio = walk_forward_portfolio(_panel(spark, args), args.out, args.top_k, args.train_end)
@@ -187,6 +195,13 @@ def screen(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_csv(spark, f"{args.out}/summary")
 
 
+def redundancy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the features that rank the stocks just as another does in every training quarter."""
+    options = {"train_end": args.train_end, "redundant_from": args.min_corr}
+    audits.audit_redundancy(_panel(spark, args), args.out, **options)
+    return read_csv(spark, f"{args.out}/choice").where("is_kept = 'false'").drop("is_kept")
+
+
 def coverage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show which stocks the model never scores and why, and whose headlines never reach it."""
     listings = open_input(spark, args.symbols, "list_pos")
@@ -205,6 +220,7 @@ def sources(spark: SparkSession, args: Namespace) -> DataFrame:
         k=args.top_k,
         train_end=args.train_end,
         max_fits=args.max_fits,
+        max_seconds=args.max_seconds,
     ).comparison
 
 
@@ -267,7 +283,8 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, args.out) if args.out else result
 
 
-def _parser() -> ArgumentParser:
+def build_parser() -> ArgumentParser:
+    """The commands and their options. A parsed command holds its function as ``job``."""
     groups = [ArgumentParser(add_help=False) for _ in range(8)]
     searching, market, news, timing, ranking, splitting, tuning, picking = groups
     searching.add_argument("--since", default="2006-01-01")
@@ -285,6 +302,7 @@ def _parser() -> ArgumentParser:
     splitting.add_argument("--train-end", type=date.fromisoformat, default=TRAIN_END)
     tuning.add_argument("--quick", action="store_true", help="search small grids")
     tuning.add_argument("--max-fits", type=int, help="stop after so many; the next run goes on")
+    tuning.add_argument("--max-seconds", type=float, help="start no fit after so long a search")
     picking.add_argument("--min-prob", type=float, default=0.0, help="the least for a long pick")
 
     parser = ArgumentParser(prog="quarterdeck", description=__doc__)
@@ -316,9 +334,12 @@ def _parser() -> ArgumentParser:
     sub = command(study, "out", market, timing, ranking, splitting, tuning)
     sub.add_argument("kind", choices=["five-class", "backtest", "trend29", "volume53"])
     sub.add_argument("--search", help="the search folder of an earlier run, to take over its fits")
+    command(progress, "search")
     command(replay, "out", market, news, timing, ranking, splitting)
     command(hindsight, "out", market, news, ranking, splitting)
     command(screen, "out", market, news, timing, splitting)
+    sub = command(redundancy, "out", market, news, timing, splitting)
+    sub.add_argument("--min-corr", type=float, default=REDUNDANT_FROM)
     command(coverage, "symbols sentiment out", market).add_argument("--labeller")
     sub = command(sources, "out", market, ranking, splitting, tuning)
     sub.add_argument("--sentiment", nargs="+", required=True, metavar="NAME=PATH")
@@ -334,6 +355,10 @@ def _parser() -> ArgumentParser:
     sub = command(stream, "landing out")
     sub.add_argument("kind", choices=_STREAMS)
     sub.add_argument("--every", help="such as '10 minutes'; without it, stop once caught up")
+    sub = command(suppress, "landing out")
+    sub.add_argument("--horizon-hours", type=float, help="forget a story after so long without it")
+    sub.add_argument("--every", help="such as '10 minutes'; without it, stop once caught up")
+    sub.add_argument("--feed-host", default=SearchPlan.feed_host)
     sub = command(report, "data")
     sub.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     sub.add_argument("--out", help="store the whole result here as Parquet")
@@ -342,6 +367,6 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result."""
-    args = _parser().parse_args(arguments)
+    args = build_parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING)
     args.job(build_session(), args).show(_ROWS_SHOWN, truncate=False)

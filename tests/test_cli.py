@@ -1,15 +1,18 @@
 """The command line, run on files as a user would give them."""
 
 import json
+import re
+import shlex
 from pathlib import Path
 
 import pytest
 
-from quarterdeck.cli import main
+from quarterdeck.cli import build_parser, main
 from quarterdeck.models.search import SearchStoppedError
 from quarterdeck.plans.refresh import STAGES
 from quarterdeck.sources.csv_files import read_csv
 from quarterdeck.streaming.filings import current_facts
+from quarterdeck.streaming.landing import read_batches
 from tests.comparing import assert_rows, records
 from tests.feeds import PAYLOADS, item, payload
 
@@ -19,6 +22,30 @@ def run(command: str, **options) -> None:
     main([*command.split(), *flags])
 
 
+def test_every_command_in_the_readme_is_understood():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8").replace("\\\n", " ")
+    commands = list(map(shlex.split, re.findall(r"^python -m quarterdeck (.+)", readme, re.M)))
+    assert commands
+    for words in commands:
+        assert build_parser().parse_args(words).job.__name__ == words[0]
+
+
+def test_a_story_is_suppressed_across_runs(spark, table, tmp_path):
+    for number, titles in enumerate([["old", "old"], ["old", "new"]]):
+        responses = table([payload(number, "AA", *map(item, titles))], PAYLOADS)
+        responses.write.parquet(str(tmp_path / "landing"), "append")
+        run("suppress", landing=tmp_path / "landing", out=tmp_path / "stories", horizon_hours=24)
+    stories = read_batches(spark, f"{tmp_path}/stories").select("title")
+    assert_rows(stories, [("old",), ("new",)])
+
+
+def test_a_logarithm_adds_nothing_to_the_ranks_of_its_metric(spark, tiny_data, tmp_path):
+    facts, prices = (f"{tiny_data}/{name}.parquet" for name in ("filing_facts", "price_bars"))
+    run("redundancy", facts=facts, prices=prices, out=tmp_path, min_corr=1)
+    choice = dict(read_csv(spark, f"{tmp_path}/choice")["feature", "is_kept"].collect())
+    assert (len(choice), choice["PB"], choice["log1p_sum_volume"]) == (63, "true", "false")
+
+
 def test_from_responses_to_labels(spark, table, tmp_path):
     symbols, lexicon, store = tmp_path / "symbols.csv", tmp_path / "words.csv", tmp_path / "store"
     symbols.write_text("Symbol,Security\nAA,Made-up Company\n")
