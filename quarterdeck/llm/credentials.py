@@ -104,7 +104,9 @@ def _located(scanned: DataFrame) -> DataFrame:
         matches.repartition("row_key")
         .withColumn("end", F.sum(F.col("lengths.gap") + F.col("lengths.whole")).over(so_far))
         .where(F.col("lengths.value") >= _of_part("min_length"))
-        .select("row_key", "rank", (F.col("end") - F.col("lengths.value")).alias("start"), "end")
+        .withColumn("start", F.col("end") - F.col("lengths.value"))
+        .withColumn("match_start", F.col("end") - F.col("lengths.whole"))
+        .select("row_key", "rank", "start", "end", "match_start")
         .withColumns({name: _of_part(name) for name in ("kind", "role", "is_strong")})
     )
     before = Window.partitionBy("row_key").orderBy("start", F.desc("end"), "rank")
@@ -147,7 +149,8 @@ def _scan(documents: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
     scanned = stored(found.select("row_key", matches), "credential-parts")
     parts = materialize(_located(scanned))
     reported = parts.where("is_strong").union(_linked(parts, reach))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "role")))
+    fields = "start", "rank", "end", "kind", "role", "match_start"
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
     spans = F.transform(in_order, lambda span: span.dropFields("rank")).alias("spans")
     return scanned.select("row_key"), reported.groupBy("row_key").agg(spans)
 
@@ -155,6 +158,9 @@ def _scan(documents: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
 def find_credentials(documents: DataFrame, reach: int = 200) -> DataFrame:
     """``doc_id`` and its ``spans``: start, end (code points, exclusive), kind and role.
 
+    A span is the sensitive value. Its ``match_start`` is where the whole match begins, which for an
+    assignment is the name before the value.
+
     Strong parts are always reported. A weak secret needs an identifier or an endpoint within
     ``reach`` characters in its scope, and a weak identifier or endpoint needs a secret. A null or
     empty text has no spans. Every input row has an output row, even if it is repeated or has no id.

@@ -20,9 +20,9 @@ STRONG = {
 }
 
 
-def strong_spans_by_hand(text):
+def strong_spans_by_hand(text, group=1):
     spans = [
-        (*match.span(1), kind)
+        (*match.span(group), kind)
         for kind, (pattern, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -96,8 +96,20 @@ def test_report_over_a_data_folder(spark, small_data):
     rows = queries.credential_spans(spark, small_data).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = strong_spans_by_hand(texts[row.doc_id])
+        spans = strong_spans_by_hand(texts[row.doc_id], group=0)
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         assert row[1:4] == tuple(sum(span[2] == kind for span in spans) for kind in STRONG)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_the_report_lists_an_assignment_from_its_name(spark, corpus, tmp_path):
+    # In the second text a run of hex digits ends with the first letter of the name.
+    texts = [f"😀 Token = '{'ab' * 16}'", f"{'0' * 31}api_key:{KEY_ID}", "secret=short"]
+    corpus(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.credential_spans(spark, str(tmp_path)).collect())
+    expected = ["assign:2:43,hex:11:43", "hex:0:32,assign:31:59,access:39:59", ""]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in expected]
+    assert [row.base_sha256 for row in rows] == digests
+    assert [row[1:4] for row in rows] == [(1, 0, 1), (1, 1, 1), (0, 0, 0)]
+    assert rows[0].spans == expected[0]
