@@ -3,17 +3,17 @@
 Time here is the time of arrival, ``fetched_at``, so an item's own date never makes it late. The
 state is one instant for each story. Every sighting moves it on, which
 ``dropDuplicatesWithinWatermark`` would not, and a story is evicted once the watermark has passed it
-by the horizon.
+by the horizon. Spark calls Python once for each key of the state, which costs far more than a
+story's own work, so the stories are dealt into buckets by their digest and a bucket is one key.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
-from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,8 +36,13 @@ LATENESS = timedelta(minutes=10)
 _SIGHTING_SCHEMA = "title string, url string, arrived long, ticker string, published long"
 _EVENT_SCHEMA = f"{_SIGHTING_SCHEMA}, change int"
 _EVENT_COLUMNS = [field.split()[0] for field in _EVENT_SCHEMA.split(",")]
+_SIGHTING_COLUMNS = _EVENT_COLUMNS[:-1]
 _FOR_GOOD = 2**62
 
+# A stream's stored state depends on both, so neither may change between its restarts.
+_N_BUCKETS = 1_024
+_HELD = np.dtype([("digest", "S32"), ("last_arrived", "<i8"), ("due_ms", "<i8")])
+
 
 def _thin_out(horizon: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep a story's first and last sighting in each horizon-long stretch of time.
@@ -54,27 +59,55 @@ def _thin_out(horizon: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield from rows.take(pa.concat_arrays([firsts, lasts]).unique()).to_batches()
 
 
+def _sight(
+    horizon: int, sightings: pd.DataFrame, held: np.ndarray, watermark_ms: int
+) -> tuple[pd.DataFrame, np.ndarray]:
+    """The sightings to emit, and the stories that are held after all of them."""
+    digests = np.frombuffer(b"".join(sightings["digest"]), _HELD["digest"])
+    distinct, numbers = np.unique(np.concatenate([held["digest"], digests]), return_inverse=True)
+    known, sighted = np.split(numbers, [len(held)])
+    stories = np.zeros(len(distinct), _HELD)
+    stories[known] = held
+    stories["digest"] = distinct
+
+    order = np.lexsort((sightings["arrived"], sighted))
+    sighted, arrived = sighted[order], sightings["arrived"].to_numpy()[order]
+    is_first, is_last = np.diff(sighted, prepend=-1) != 0, np.diff(sighted, append=-1) != 0
+    enters = is_first & ~np.isin(sighted, known)
+    last = stories["last_arrived"]
+    last[sighted[enters]] = arrived[enters]
+    latest = np.maximum(last[sighted], arrived)
+    previous = np.where(is_first, last[sighted], np.roll(latest, 1))
+    is_emitted = enters | (arrived - previous > horizon)
+
+    last[sighted[is_last]] = latest[is_last]
+    expires_ms = (latest[is_last] + horizon) // 1_000
+    stories["due_ms"][sighted[is_last]] = np.maximum(expires_ms, watermark_ms) + 1
+    emitted = {name: sightings[name].to_numpy()[order[is_emitted]] for name in _SIGHTING_COLUMNS}
+    return pd.DataFrame({**emitted, "change": enters[is_emitted].astype(np.int32)}), stories
+
+
 def _track(
-    horizon: int, story: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    horizon: int, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """A story's emissions. ``change`` is 1 where it enters the state and -1 where it leaves."""
-    if state.hasTimedOut:
+    """A bucket's emissions, with a ``change`` of 1 where a story enters the state.
+
+    A row with a negative ``change`` is no emission, but counts stories that leave.
+    """
+    held = np.frombuffer(state.get[0] if state.exists else b"", _HELD)
+    watermark_ms = state.getCurrentWatermarkMs() if horizon < _FOR_GOOD else 0
+    if not state.hasTimedOut:
+        emitted, held = _sight(horizon, pd.concat(chunks), held, watermark_ms)
+        yield emitted
+    is_due = held["due_ms"] < watermark_ms
+    if is_due.any():
+        yield pd.DataFrame([(None, None, 0, None, 0, -is_due.sum())], columns=_EVENT_COLUMNS)
+    if is_due.all():
         state.remove()
-        yield pd.DataFrame([(*story, 0, None, 0, -1)], columns=_EVENT_COLUMNS)
         return
-    fields = "arrived", "ticker", "published"
-    sightings = [row for chunk in chunks for row in zip(*(chunk[name] for name in fields))]
-    (last,), emitted = state.getOption or (-math.inf,), []
-    for arrived, ticker, published in sorted(sightings, key=itemgetter(0)):
-        if arrived - last > horizon:
-            emitted.append((*story, arrived, ticker, published, int(last == -math.inf)))
-        last = max(last, arrived)
-    state.update((last,))
+    state.update((held[~is_due].tobytes(),))
     if horizon < _FOR_GOOD:
-        expires_ms = (last + horizon) // 1_000
-        state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs()) + 1)
-    if emitted:
-        yield pd.DataFrame(emitted, columns=_EVENT_COLUMNS)
+        state.setTimeoutTimestamp(int(held["due_ms"][~is_due].min()))
 
 
 def expiring_dedup_stream(
@@ -103,15 +136,18 @@ def expiring_dedup_stream(
         F.unix_micros("ts").alias("published"),
     )
     sightings = sightings.mapInArrow(partial(_thin_out, span), _SIGHTING_SCHEMA)
+    story = F.concat_ws(" ", F.octet_length("title").cast("string"), *STORY_KEY)
+    sightings = sightings.withColumn("digest", F.unhex(F.sha2(story, 256)))
+    sightings = sightings.withColumn("bucket", F.pmod(F.xxhash64("digest"), F.lit(_N_BUCKETS)))
     timeout = GroupStateTimeout.NoTimeout
     if horizon is not None:
         timed = sightings.withColumn("fetched_at", F.timestamp_micros("arrived"))
         sightings = timed.withWatermark("fetched_at", f"{lateness.total_seconds():f} seconds")
         timeout = GroupStateTimeout.EventTimeTimeout
-    events = sightings.groupBy(*STORY_KEY).applyInPandasWithState(
-        lambda story, chunks, state: _track(span, story, chunks, state),
+    events = sightings.groupBy("bucket").applyInPandasWithState(
+        lambda _, chunks, state: _track(span, chunks, state),
         outputStructType=_EVENT_SCHEMA,
-        stateStructType="last_arrived long",
+        stateStructType="held binary",
         outputMode="update",
         timeoutConf=timeout,
     )
@@ -130,7 +166,7 @@ def _write_events(folder: str, events: DataFrame, batch_id: int) -> None:
     n_before = batch_id and read_batch(events.sparkSession, report, batch_id - 1).first().n_held
     counts = events.selectExpr(
         "count_if(change >= 0) AS n_emitted",
-        "count_if(change < 0) AS n_forgotten",
+        "coalesce(sum(greatest(-change, 0)), 0) AS n_forgotten",
         f"{n_before} + coalesce(sum(change), 0) AS n_held",
     )
     write_batch(counts, report, batch_id)

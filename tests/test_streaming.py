@@ -90,6 +90,21 @@ def test_a_story_returns_after_a_quiet_day_and_the_state_shrinks(spark, tmp_path
     assert spark.read.format("statestore").load(f"{folder}/progress").count() == 1
 
 
+def test_stories_share_keys_of_the_state_but_expire_on_their_own(spark, tmp_path):
+    titles = [f"story {n}" for n in range(3_000)]
+    folder = deliver(
+        spark,
+        tmp_path,
+        "feed_payloads",
+        partial(expiry.expiring_dedup_stream, horizon=timedelta(hours=24)),
+        [sighted(0, *titles), sighted(20, *titles[:2_000]), sighted(30, *titles[:10], titles[-1])],
+    )
+    expected = [*((title, at_hour(0)) for title in titles), (titles[-1], at_hour(30))]
+    assert_rows(read_batches(spark, folder).select("title", "fetched_at"), expected)
+    assert_rows(expiry.held_stories(spark, folder), [(3_001, 0, 3_000, 0), (0, 999, 2_001, 1)])
+    assert spark.read.format("statestore").load(f"{folder}/progress").count() <= 1_024
+
+
 def test_without_a_horizon_nothing_is_forgotten_or_late(spark, tmp_path):
     deliveries = [sighted(0, "a"), sighted(999, "a")], [sighted(5_000, "a"), sighted(1, "b")]
     folder = deliver(spark, tmp_path, "feed_payloads", expiry.expiring_dedup_stream, *deliveries)
