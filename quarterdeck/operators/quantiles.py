@@ -4,16 +4,21 @@ A first pass sketches each series and finds, for every wanted quantile, a narrow
 certain to contain it. A second pass moves each value outside the brackets onto a bracket's edge.
 That keeps the order of the values, so the quantiles stay what they were, but nearly all values
 now coincide and collapse before the shuffle.
+
+The sketch is the costly pass. Long series can take their brackets from a sample instead, and the
+second pass then proves by its counts that each quantile did lie inside.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterdeck.functions.columns import double_array_sql, double_literal
 from quarterdeck.operators.ordering import with_running_sums
 from quarterdeck.runtime import materialize, small_table
 
@@ -24,6 +29,10 @@ _BRACKET_REACH = 3 / SKETCH_ACCURACY
 # Up to this many values per series, those inside the brackets fit one aggregation buffer.
 MAX_BUFFERED_SERIES = 10_000_000
 
+# A bracket from a sample also reaches this many standard errors, rounded up to a whole step.
+_STANDARD_ERRORS = 5
+_N_STEPS = 1_000
+
 
 class Quantiles(NamedTuple):
     """The number of values in a series and its quantiles, in the order they were asked for."""
@@ -50,8 +59,10 @@ def exact_quantiles(
     brackets = small_table(
         values.sparkSession, sketched, "series int, n_values long, edges array<double>"
     )
+    # A short series stays whole, since its brackets may fall between two neighbouring values.
+    is_short = f"n_values <= {SKETCH_ACCURACY}"
     snapped = values.join(F.broadcast(brackets), "series").select(
-        "series", "n_values", _snapped_value(len(probabilities)).alias("value")
+        "series", "n_values", _snapped_value(len(probabilities), is_short).alias("value")
     )
     if max(counts.values(), default=0) <= max_buffered:
         found = snapped.groupBy("series").agg(F.percentile("value", list(probabilities)))
@@ -60,17 +71,68 @@ def exact_quantiles(
     return {series: Quantiles(counts[series], result) for series, result in found.collect()}
 
 
-def _snapped_value(n_brackets: int) -> Column:
+def guided_quantiles(
+    values: DataFrame, guide: DataFrame, probabilities: Sequence[float]
+) -> dict[int, Quantiles]:
+    """The ``exact_quantiles`` of all ``values``, with brackets from ``guide``, a sample of them.
+
+    The guide only decides how long this takes: a series whose quantile is not strictly inside its
+    bracket is done again without it. No series may be longer than ``MAX_BUFFERED_SERIES``.
+    """
+    values, guide = (rows.where(F.col("value").isNotNull()) for rows in (values, guide))
+    steps = F.expr(double_array_sql(step / _N_STEPS for step in range(_N_STEPS + 1)))
+    sketch = F.percentile_approx("value", steps, SKETCH_ACCURACY)
+    sketched = guide.groupBy("series").agg(F.count("*"), sketch).collect()
+    edges = [(series, [*_likely_edges(probabilities, *found)]) for series, *found in sketched]
+    brackets = small_table(values.sparkSession, edges, "series int, edges array<double>")
+
+    def is_inside(i: int, probability: float) -> str:
+        position = f"(sum(copies) - 1) * {double_literal(probability)}"
+        n_below = f"sum(IF(value <= edges[{2 * i}], copies, 0))"
+        n_above = f"sum(IF(value >= edges[{2 * i + 1}], copies, 0))"
+        return f"{n_below} <= floor({position}) AND ceil({position}) < sum(copies) - {n_above}"
+
+    found = (
+        values.join(F.broadcast(brackets), "series", "left")
+        .groupBy("series", _snapped_value(len(probabilities), "edges IS NULL").alias("value"))
+        .agg(F.count("*").alias("copies"))
+        .join(F.broadcast(brackets), "series", "left")
+        .groupBy("series")
+        .agg(
+            F.expr(" AND ".join(is_inside(*wanted) for wanted in enumerate(probabilities))),
+            F.sum("copies"),
+            F.percentile("value", list(probabilities), F.col("copies")),
+        )
+        .collect()
+    )
+    proven = {series: Quantiles(*result) for series, is_proven, *result in found if is_proven}
+    if missed := [series for series, is_proven, *_ in found if not is_proven]:
+        proven |= exact_quantiles(values.where(F.col("series").isin(missed)), probabilities)
+    return proven
+
+
+def _likely_edges(
+    probabilities: Sequence[float], n_drawn: int, at_step: Sequence[float]
+) -> Iterator[float]:
+    """Each bracket's two edges, just beyond drawn values so that all ties with those lie inside."""
+    for p in probabilities:
+        reach = 1 / SKETCH_ACCURACY + _STANDARD_ERRORS * math.sqrt(p * (1 - p) / n_drawn)
+        low, high = math.floor((p - reach) * _N_STEPS), math.ceil((p + reach) * _N_STEPS)
+        yield math.nextafter(at_step[low], -math.inf) if low > 0 else -math.inf
+        yield math.nextafter(at_step[high], math.inf) if high < _N_STEPS else math.inf
+
+
+def _snapped_value(n_brackets: int, stays_whole: str) -> Column:
     """A value inside a bracket as it is, any other raised to the next bracket or cut to the last.
 
-    A short series stays whole, since its brackets may fall between two neighbouring values.
+    ``stays_whole`` is SQL that is true for a series none of whose values may move.
     """
     cases = " ".join(
         f"WHEN value <= edges[{2 * i + 1}] THEN greatest(value, edges[{2 * i}])"
         for i in range(n_brackets)
     )
-    short = f"WHEN n_values <= {SKETCH_ACCURACY} THEN value"
-    return F.expr(f"CASE {short} {cases} ELSE edges[{2 * n_brackets - 1}] END")
+    whole = f"WHEN {stays_whole} THEN value"
+    return F.expr(f"CASE {whole} {cases} ELSE edges[{2 * n_brackets - 1}] END")
 
 
 def _ranked_quantiles(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:

@@ -1,11 +1,40 @@
 """Clip bounds and medians stay exact however their work is cut down."""
 
+import math
 from unittest.mock import patch
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarterdeck.operators import preparation, quantiles
-from quarterdeck.operators.preparation import fit_feature_stats
+from quarterdeck.operators.preparation import CLIP_QUANTILES, fit_feature_stats
+from quarterdeck.runtime import materialize
+
+
+def test_a_long_panel_is_counted_whole_without_sketching_every_value(table):
+    chance, n_rows = np.random.default_rng(3), preparation.MIN_GUIDED_ROWS
+    columns = [chance.standard_cauchy(n_rows), chance.integers(0, 3, n_rows).astype(float)]
+    rare = [1.0, 4.0, *[None] * (n_rows - 2)]
+    panel = materialize(table(zip(*columns, rare), "wild double, tied double, rare double"))
+    with (
+        patch.object(preparation, "exact_quantiles", side_effect=AssertionError),
+        patch.object(quantiles, "exact_quantiles", side_effect=AssertionError),
+    ):
+        (stats,) = fit_feature_stats(panel, panel.columns, [F.lit(True)])
+    for spread, values in zip(stats.spreads.values(), [*columns, rare[:2]], strict=True):
+        expected = (len(values), *np.quantile(values, CLIP_QUANTILES))
+        assert tuple(spread) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_misleading_guide_changes_no_quantile(table):
+    numbers = np.random.default_rng(4).normal(size=3_000)
+    series = [numbers, numbers + 9, numbers - 9, [-9.0, -8.0, *[math.inf] * 3]]
+    rows = [(i, value) for i, own in enumerate(series) for value in own]
+    values = table([*rows, (0, None), (9, None)], "series int, value double")
+    found = quantiles.guided_quantiles(values, values.where("value < 0"), CLIP_QUANTILES)
+    assert found == quantiles.exact_quantiles(values, CLIP_QUANTILES)
+    assert found[0].values == pytest.approx(np.quantile(numbers, CLIP_QUANTILES), rel=1e-12)
 
 
 def test_no_pass_takes_more_series_than_spark_aggregates_without_sorting(table, configure):
