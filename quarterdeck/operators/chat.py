@@ -71,12 +71,17 @@ def _answer_text() -> Column:
 
 
 def full_answers(
-    messages: DataFrame, picks: DataFrame, headlines: DataFrame | None, wording: Wording
+    messages: DataFrame,
+    picks: DataFrame,
+    headlines: DataFrame | None,
+    wording: Wording,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """For each non-blank message a verdict, the pick's reasons, the news and a worded ``answer``.
 
     A ticker on both lists is long. A message that asks for no advice gets 'help'. Without
-    ``headlines`` the news columns are null.
+    ``headlines`` the news columns are null. A caller that has stored the headlines'
+    ``news_summary`` can pass it as ``summary``, to spare reading them.
     """
     if headlines is None:
         headlines = small_table(messages.sparkSession, [], _HEADLINES_SCHEMA)
@@ -89,7 +94,9 @@ def full_answers(
         wording.of_contributions().alias("reasons"),
     )
     stance = first_per_key(stances, ["ticker"], [F.col("side") != "long", "pick_rank"])
-    known = stance.join(news_summary(for_watchlist(headlines, questions)), "ticker", "full")
+    if summary is None:
+        summary = news_summary(for_watchlist(headlines, questions))
+    known = stance.join(summary, "ticker", "full")
     verdict = """CASE WHEN NOT asks THEN 'help' WHEN ticker IS NULL THEN 'no_ticker'
         ELSE coalesce(side, 'neutral') END"""
 

@@ -88,14 +88,20 @@ def news_summary(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tone_counts(headlines, by).join(newest, key, "full")
 
 
-def headline_digest(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``news_summary`` as a flat table, with the title and time of the two headlines."""
+def headline_digest(
+    headlines: DataFrame, by: Sequence[str] = (), summary: DataFrame | None = None
+) -> DataFrame:
+    """``news_summary`` as a flat table, with the title and time of the two headlines.
+
+    A caller that has stored that ``summary`` of the headlines can pass it, to spare reading them.
+    """
+    summary = news_summary(headlines, by) if summary is None else summary
     columns = [
         f"get(newest, {place}).{column} AS {name}_{column}"
         for place, name in enumerate(("newest", "second"))
         for column in ("title", "ts")
     ]
-    return news_summary(headlines, by).selectExpr("* EXCEPT (newest)", *columns)
+    return summary.selectExpr("* EXCEPT (newest)", *columns)
 
 
 def metric_changes(predictions: DataFrame, metrics: Sequence[str] = TRACKED_METRICS) -> DataFrame:

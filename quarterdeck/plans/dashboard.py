@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterdeck.operators import chat, dashboard
 from quarterdeck.operators.reasons import PLAIN_WORDING, Wording
-from quarterdeck.runtime import materialize
+from quarterdeck.runtime import materialize, together
 from quarterdeck.sources.csv_files import write_reports
 from quarterdeck.sources.files import require_unused
 from quarterdeck.sources.published import Publication
@@ -22,6 +23,14 @@ class Dashboard:
     answers: DataFrame | None
 
 
+def _of_picks(rows: DataFrame | None, picks: DataFrame) -> DataFrame | None:
+    """The stored rows of the picked stocks under any spelling, each keeping its own."""
+    if rows is None:
+        return None
+    watched = dashboard.for_watchlist(rows.withColumn("_spelling", F.col("ticker")), picks)
+    return materialize(watched.withColumn("ticker", F.col("_spelling")).drop("_spelling"))
+
+
 def write_dashboard(
     publication: Publication,
     folder: str,
@@ -38,18 +47,25 @@ def write_dashboard(
     """
     require_unused(publication.spark, folder)
     picks = materialize(publication.read_picks())
-    cards = materialize(dashboard.pick_cards(picks, wording, symbols, prices, headlines))
+    # Every read of the prices or headlines parses all their rows, so they are reduced once.
+    bars, stories, summary = together(
+        publication.spark,
+        lambda: _of_picks(prices, picks),
+        lambda: _of_picks(headlines, picks),
+        lambda: None if headlines is None else materialize(dashboard.news_summary(headlines)),
+    )
+    cards = materialize(dashboard.pick_cards(picks, wording, symbols, bars, stories))
     tables = {"cards": cards}
     if publication.has_predictions():
         tables["metric_changes"] = dashboard.metric_changes(publication.read_predictions())
     if prices is not None:
-        tables["price_history"] = dashboard.price_history(dashboard.for_watchlist(prices, picks))
+        tables["price_history"] = dashboard.price_history(dashboard.for_watchlist(bars, picks))
     if headlines is not None:
-        tables["headline_feed"] = dashboard.headline_feed(dashboard.for_watchlist(headlines, picks))
-        tables["headline_digest"] = dashboard.headline_digest(headlines)
+        tables["headline_feed"] = dashboard.headline_feed(dashboard.for_watchlist(stories, picks))
+        tables["headline_digest"] = dashboard.headline_digest(headlines, summary=summary)
     write_reports(tables, folder)
     if messages is None:
         return Dashboard(cards, None)
-    answers = materialize(chat.full_answers(messages, picks, headlines, wording))
+    answers = materialize(chat.full_answers(messages, picks, headlines, wording, summary))
     answers.write.json(f"{folder}/answers")
     return Dashboard(cards, answers)

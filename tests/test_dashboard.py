@@ -1,11 +1,15 @@
 """The dashboard's tables and its answers. All messages and headlines are made up."""
 
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarterdeck.operators import chat, dashboard
 from quarterdeck.operators.reasons import Wording, top_reasons
+from quarterdeck.plans.dashboard import write_dashboard
+from quarterdeck.sources.csv_files import read_csv
 from tests.comparing import assert_rows
 
 EARLY, LATE = datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 1, 2, tzinfo=UTC)
@@ -121,3 +125,32 @@ def test_verdicts(table, picks, headlines, as_if_large):
         (4, None, "help", None, *no_news),
     ]
     assert_rows(answers, expected)
+
+
+def test_the_dashboard_does_not_read_its_inputs_anew_for_each_table(spark, table, picks, tmp_path):
+    def counted(rows):
+        n_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                n_read.add(len(batch))
+                yield batch
+
+        return rows.coalesce(1).mapInArrow(count, rows.schema), n_read
+
+    lines = [(1, "AB-C", EARLY), (2, "AB.C", LATE), (3, "UNPICKED", LATE)]
+    rows = table(lines, "line_no long, ticker string, ts timestamp")
+    prices, n_bars = counted(rows.selectExpr("*", "double(line_no) AS close", "1D AS volume"))
+    texts = dict.fromkeys(("title", "url", "sentiment"), F.lit("positive"))
+    headlines, n_headlines = counted(rows.withColumns(texts))
+    messages = table([(1, "Do you recommend AB-C?")], MESSAGES)
+    source = SimpleNamespace(spark=spark, read_picks=lambda: picks, has_predictions=lambda: False)
+
+    written = write_dashboard(source, str(tmp_path), WORDING, None, prices, headlines, messages)
+    assert (n_bars.value, n_headlines.value) == (len(lines), 3 * len(lines))
+    cards = written.cards.where("ticker = 'AB-C'").select("last_close", "n_bars", "n_positive")
+    assert_rows(cards.distinct(), [(1.0, 1, 2)])
+    assert_rows(written.answers.select("verdict", "n_positive"), [("long", 2)])
+    charts = read_csv(spark, f"{tmp_path}/price_history").select("ticker", "close")
+    assert_rows(charts, [("AB.C", "1.0"), ("AB.C", "2.0")])
+    assert read_csv(spark, f"{tmp_path}/headline_digest").count() == 2
