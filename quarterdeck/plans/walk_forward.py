@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterdeck.models.boosting import Boosting
 from quarterdeck.models.training import Params, TrainingSet, training_sets
-from quarterdeck.models.trees import fit_boosted_trees
+from quarterdeck.models.trees import Booster, fit_boosters
 from quarterdeck.operators.features import ALL_FEATURES
 from quarterdeck.operators.ordering import with_position
 from quarterdeck.operators.portfolio import TOP_K, held_tickers, portfolio_returns
@@ -43,9 +44,9 @@ def walk_forward_scores(
     held_out = labelled.where(F.col("quarter") > after).select("quarter").distinct()
     quarters = sorted(quarter for (quarter,) in held_out.collect())
 
-    def score(quarter: date, data: TrainingSet) -> DataFrame:
+    def score(quarter: date, data: TrainingSet, booster: Booster) -> DataFrame:
         rows = data.prepare(labelled.where(F.col("quarter") == quarter))
-        return fit_boosted_trees(data, **params).with_probabilities(rows).selectExpr(
+        return booster.with_probabilities(rows).selectExpr(
             "ticker",
             "quarter",
             f"{data.n_rows}L AS n_train",
@@ -56,7 +57,8 @@ def walk_forward_scores(
 
     row_sets = [F.col("known_by") <= quarter for quarter in quarters]
     sets = training_sets(labelled, features, row_sets) if quarters else []
-    parts = in_parallel(spark, lambda pair: score(*pair), zip(quarters, sets))
+    boosters = fit_boosters(sets, Boosting(**params)) if quarters else []
+    parts = in_parallel(spark, lambda own: score(*own), zip(quarters, sets, boosters))
     scores = materialize(reduce(DataFrame.union, parts, small_table(spark, [], _SCORES_SCHEMA)))
     ranked = with_position(scores, ["quarter"], [-F.col("p_outperf"), "ticker"], "score_rank")
     return ranked.withColumn("score_rank", F.col("score_rank").cast("int"))
