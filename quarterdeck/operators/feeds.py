@@ -19,7 +19,6 @@ from quarterdeck.operators.filtering import drop_incomplete
 from quarterdeck.operators.ordering import first_per_key
 from quarterdeck.operators.requests import REQUEST_KEY, SearchPlan
 from quarterdeck.operators.skew import fits_broadcast
-from quarterdeck.runtime import materialize
 
 STORY_KEY = ("title", "url")
 
@@ -95,14 +94,18 @@ def with_story_key(headlines: DataFrame) -> DataFrame:
     return drop_incomplete(trimmed, STORY_KEY)
 
 
-def new_stories(stories: DataFrame, stored: DataFrame, key: Sequence[str] = STORY_KEY) -> DataFrame:
+def new_stories(
+    stories: DataFrame, stored: DataFrame, key: Sequence[str] = STORY_KEY, *, trimmed: bool = False
+) -> DataFrame:
     """The stories whose ``key``, by default title and address, matches no stored headline.
 
     The store is usually far larger than a collection. If the hashes of the stories are few enough
     to broadcast, they sieve the store as it is scanned and only likely matches are shuffled.
+
+    ``stories`` is read more than once, so it should be materialized. ``trimmed`` says that
+    ``stored`` has been through ``with_story_key`` already, as the keys of an index have.
     """
-    stories = materialize(stories)
-    known = with_story_key(stored.select(*key))
+    known = stored.select(*key) if trimmed else with_story_key(stored.select(*key))
     story_hash = F.xxhash64(*key).alias("story_hash")
     hashes = stories.select(story_hash)
     if fits_broadcast(hashes):

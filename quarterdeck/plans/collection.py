@@ -83,7 +83,8 @@ def _commit(planned: DataFrame, plan: SearchPlan, store: HeadlineStore) -> DataF
         store.spark, lambda: _read(planned, plan, store), store.index
     )
     if index:
-        added = materialize(new_stories(added, index.keys(added), store.key))
+        found = materialize(added)
+        added = materialize(new_stories(found, index.keys(found), store.key, trimmed=True))
     store.append(added)
     _settle(outcomes, store)
     return added

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quarterdeck.models.ensemble import TreeEnsemble
 from quarterdeck.operators.features import ALL_FEATURES
@@ -18,6 +19,7 @@ from quarterdeck.operators.scoring import ScoringQuarter, select_picks
 from quarterdeck.plans.collection import collect_new
 from quarterdeck.plans.panel import build_news, build_panel
 from quarterdeck.plans.publishing import explained
+from quarterdeck.runtime import materialize
 from quarterdeck.sources.files import exists, write_text
 from quarterdeck.sources.headline_store import HeadlineStore
 from quarterdeck.sources.loaders import load_headlines
@@ -82,10 +84,11 @@ class QuarterlyRefresh:
 
     def _publish(self) -> DataFrame:
         scores = self._output("scores")
-        picks = select_picks(scores, self.top_k, self.min_prob)
+        picks = materialize(select_picks(scores, self.top_k, self.min_prob))
         (quarter,) = scores.selectExpr("max(quarter)").first()
         run = RunSettings("saved trees", {}, "word list", self.top_k, self.min_prob)
         publication = Publication(self.store.spark, self.folder)
         publication.write_picks(explained(picks, self._model), quarter, run)
-        with_news = picks.join(self._output("news_counts"), list(QUARTER_KEY), "left")
+        news = self._output("news_counts").where(F.col("quarter") == quarter)
+        with_news = picks.join(news, list(QUARTER_KEY), "left")
         return with_news.select("side", "pick_rank", *QUARTER_KEY, "prob", "NewsCount")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterdeck.operators import feeds, requests
 from quarterdeck.plans.collection import collect_afresh
 from quarterdeck.queries.inputs import SEARCH_PLAN, payloads
-from quarterdeck.runtime import scratch_path
+from quarterdeck.runtime import materialize, scratch_path
 from quarterdeck.sources.headline_store import HeadlineStore, as_stories
 from quarterdeck.sources.loaders import listed_symbols
 from quarterdeck.sources.tables import read_table
@@ -76,4 +76,5 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stories the responses add to the stored headlines, at four grains."""
     items = feeds.window_items(_planned_payloads(spark, data_dir), SEARCH_PLAN)
     stored = read_table(spark, data_dir, "headlines")
-    return feeds.ingest_counts(feeds.new_stories(feeds.first_sightings(items), stored))
+    stories = materialize(feeds.first_sightings(items))
+    return feeds.ingest_counts(feeds.new_stories(stories, stored))

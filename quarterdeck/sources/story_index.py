@@ -92,7 +92,10 @@ class StoryIndex:
         self.runs = runs
 
     def keys(self, stories: DataFrame | None = None) -> DataFrame:
-        """Stored ``title``, ``url`` and ``ticker``: all, or the buckets of some ``stories``."""
+        """Stored ``title``, ``url`` and ``ticker``: all, or the buckets of some ``stories``.
+
+        They are trimmed and no title or address is blank. A story stored twice comes twice.
+        """
         finest = max((run.n_buckets for run in self.runs), default=1)
         buckets = None
         if stories is not None and finest > 1:
@@ -125,7 +128,7 @@ class StoryIndex:
         """Store the ``keys`` of the ``files`` that meet a condition, and make them current."""
         name = uuid.uuid4().hex
         n_buckets = min(2 ** (n_bytes // self._bytes_per_bucket).bit_length(), MAX_BUCKETS)
-        bucketed = keys.distinct().select("*", _bucket(n_buckets)).hint("rebalance", "bucket")
+        bucketed = keys.select("*", _bucket(n_buckets)).hint("rebalance", "bucket")
         bucketed.write.partitionBy("bucket").parquet(f"{self._folder}/runs/{name}")
         entry = {"run": F.lit(name), "n_merges": F.lit(n_merges), "n_buckets": F.lit(n_buckets)}
         self._catalogue.append(self._files.where(files).withColumns(entry))

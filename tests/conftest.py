@@ -75,6 +75,25 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plans(spark, configure, monkeypatch) -> list[str]:
+    """Gathers the physical plan of every table that is collected, checkpointed or written."""
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    gathered, frame = [], type(spark.range(0))
+
+    def noting(action: Callable) -> Callable:
+        def noted(df: DataFrame, *arguments, **options):
+            gathered.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df, *arguments, **options)
+
+        return noted
+
+    monkeypatch.setattr(frame, "collect", noting(frame.collect))
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    return gathered
+
+
 @pytest.fixture
 def as_if_large(configure) -> None:
     """Makes small tables take the paths of large ones: sliced groups and shuffled joins."""

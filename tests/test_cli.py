@@ -65,7 +65,7 @@ def test_from_responses_to_labels(spark, table, tmp_path):
         run("label", headlines=store / "headlines", rule="gated", out=tmp_path / "gated")
 
 
-def test_a_refresh_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_path):
+def test_a_refresh_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_path, plans):
     def stage_files() -> set[Path]:
         return set((tmp_path / "out").glob("*/*.parquet"))
 
@@ -75,6 +75,7 @@ def test_a_refresh_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_p
     assert {path.parent.name for path in finished} == set(STAGES[:2])
     run("refresh", top_k=2, **options)
     assert finished < stage_files()
+    assert sum("WindowGroupLimit" in plan for plan in plans) == 1, "the picks are ranked once"
     picks = spark.read.parquet(f"{tmp_path}/out/picks").select("side", "pick_rank")
     assert_rows(picks, [(side, rank) for side in ("long", "short") for rank in (1, 2)])
 

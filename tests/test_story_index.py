@@ -44,6 +44,27 @@ def test_a_small_batch_reads_only_its_own_buckets(spark, table, store):
     assert collect_new(table([(1, "AA")], LISTINGS), payloads, PLAN, store).isEmpty()
 
 
+def test_keys_are_shuffled_and_trimmed_once_and_items_unpacked_once(table, store, plans):
+    add_file(store, "seed", range(300))
+    payloads = table([payload(1, "AA", item("story 7"), item("story 300"))], PAYLOADS)
+    added = collect_new(table([(1, "AA")], LISTINGS), payloads, PLAN, store)
+    assert_rows(added.select("title"), titles([300]))
+
+    (indexing,) = (plan for plan in plans if "FileScan csv" in plan)
+    (lookup,) = (plan for plan in plans if "/index/runs/" in plan)
+    assert indexing.count("Exchange") == 1
+    assert "trim(" in indexing and "trim(" not in lookup
+    assert sum("min_by(" in plan for plan in plans) == 1
+
+
+def test_repeated_padded_and_blank_stored_rows_match_as_their_story(table, store):
+    lines = [*[f"AA,,story 1,{URL}"] * 50, f",, story 2\t,{URL} ", "AA,,story 3,", f"AA,, ,{URL}"]
+    Path(store.headlines_path, "seed.csv").write_text("\n".join(["ticker,date,title,url", *lines]))
+    payloads = table([payload(1, "AA", *(item(*it) for it in titles([1, 2, 3, 3])))], PAYLOADS)
+    added = collect_new(table([(1, "AA")], LISTINGS), payloads, PLAN, store)
+    assert_rows(added.select("title"), titles([3]))
+
+
 def test_runs_are_merged_and_forget_the_files_that_changed(table, store):
     for step in range(RUNS_PER_MERGE - 1):
         add_file(store, step, range(100 * step, 100 * step + 5 + 40 * step))
