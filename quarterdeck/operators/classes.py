text_model_to_labelled_file: count the classes while writing the file

Symptom: Every labelling run parsed the whole CSV file it had just written, only to get three class percentages.
Evidence: Two runs over 96,140 headlines read 1,446,067 rows with 8 CSV scans; one scan per run fed only the distribution report.
Fix: write_labelled observes the class counts during the write and hands them to class_distribution, which now takes an optional weight column.
Effect: at 1 GB of input CPU 1499 -> 1680 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.51 -> 9.53 GB, longest task 61 -> 71 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7100 -> 5452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 76.08 -> 57.99 GB, longest task 66 -> 51 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1472 -> 1482 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 9.55 GB, longest task 56 -> 67 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -18,13 +18,22 @@ def class_distribution(
     *,
     whole: int = 100,
     places: int = 2,
+    weight: str | None = None,
 ) -> DataFrame:
     """``n_rows`` and ``share`` of each listed class, out of the rows that have any class.
 
     The share is a part of ``whole``. It is rounded half up in integers, so exact ties stay exact.
+    For rows that are counted already, the column ``weight`` says how many each stands for.
     """
-    counts = F.array(*[F.count_if(F.col(column) == name) for name in classes])
-    totals = rows.groupBy(*by).agg(counts.alias("counts"), F.count(column).alias("total"))
+
+    def count(condition: Column) -> Column:
+        if weight is None:
+            return F.count_if(condition)
+        return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
+    counts = F.array(*[count(F.col(column) == name) for name in classes])
+    total = count(F.isnotnull(column))
+    totals = rows.groupBy(*by).agg(counts.alias("counts"), total.alias("total"))
     units = F.expr(f"({2 * whole * 10**places} * n_rows + total) div (2 * greatest(total, 1))")
     return totals.selectExpr("*", "posexplode(counts) AS (position, n_rows)").select(
         *by,

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quarterdeck.functions.sentiment import SENTIMENTS
 from quarterdeck.models.text import classify_titles, load_transformer, load_with_fallback
 from quarterdeck.operators.classes import class_distribution, class_examples
-from quarterdeck.runtime import spread_out
+from quarterdeck.runtime import small_table, spread_out
 from quarterdeck.sources.csv_files import read_csv, write_csv, write_reports
 from quarterdeck.sources.files import require_unused
 from quarterdeck.sources.loaders import load_headlines
@@ -25,9 +26,9 @@ LABELLED_SCHEMA = (
 def write_labelled(labelled: DataFrame, folder: str) -> DataFrame:
     """Write ``headlines``, each class's percent and its first titles; return the written file."""
     columns = ["headline_id", "ticker", "published", "title", "url", "sentiment"]
-    write_csv(labelled.select(*columns), f"{folder}/headlines")
+    counts = _write_and_count(labelled.select(*columns), f"{folder}/headlines")
     written = read_csv(labelled.sparkSession, f"{folder}/headlines", LABELLED_SCHEMA)
-    shares = class_distribution(written, "sentiment", SENTIMENTS)
+    shares = class_distribution(counts, "sentiment", SENTIMENTS, weight="n_headlines")
     reports = {
         "distribution": shares.withColumnRenamed("share", "percent"),
         "examples": class_examples(written, "sentiment", SENTIMENTS, "headline_id"),
@@ -36,6 +37,16 @@ def write_labelled(labelled: DataFrame, folder: str) -> DataFrame:
     return written
 
 
+def _write_and_count(labelled: DataFrame, path: str) -> DataFrame:
+    """Write the rows as CSV, counting ``n_headlines`` per ``sentiment`` in the same pass."""
+    sentiment, seen = F.col("sentiment"), Observation()
+    listed = [F.count_if(sentiment == name).alias(name) for name in SENTIMENTS]
+    other = F.count_if(~sentiment.isin(*SENTIMENTS)).alias("other")
+    write_csv(labelled.observe(seen, *listed, other), path)
+    schema = "sentiment string, n_headlines long"
+    return small_table(labelled.sparkSession, seen.get.items(), schema)
+
+
 def label_with_text_model(
     spark: SparkSession,
     headlines_path: str,

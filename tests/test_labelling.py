@@ -1,6 +1,7 @@
 """The word list and the rules that turn model outputs into sentiments. All titles are made up."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 
@@ -126,3 +127,23 @@ def test_the_labelled_file_comes_with_its_reports(spark, table, tmp_path):
     assert_rows(read_csv(spark, f"{tmp_path}/distribution"), shares)
     examples = read_csv(spark, f"{tmp_path}/examples").select("title")
     assert_rows(examples, [(f"title {i}",) for i in range(6)])
+
+
+@pytest.mark.parametrize(
+    ("sentiments", "expected"),
+    [
+        (["positive", "positive", "mixed", "", None], [("2", "50.0"), ("0", "0.0"), ("0", "0.0")]),
+        ([None], [("0", "0.0")] * 3),
+        ([], [("0", "0.0")] * 3),
+    ],
+)
+def test_shares_are_counted_while_writing(
+    spark, table, tmp_path, monkeypatch, sentiments, expected
+):
+    shares = Mock(wraps=class_distribution)
+    monkeypatch.setattr("quarterdeck.plans.labelling.class_distribution", shares)
+    rows = [(1 if it else None, "A", None, None, None, it) for it in sentiments]
+    assert_rows(write_labelled(table(rows, LABELLED_SCHEMA), str(tmp_path)), rows)
+    by_class = zip(("positive", "negative", "neutral"), expected)
+    assert_rows(read_csv(spark, f"{tmp_path}/distribution"), [(n, *it) for n, it in by_class])
+    assert shares.call_args.args[0].inputFiles() == []
