@@ -7,6 +7,7 @@ job may stop at any point.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -60,9 +61,10 @@ def collect_pending(
     this run stored.
     """
     planned = planned_payloads(payloads, listed_symbols(listings), plan)
-    pending = pending_payloads(planned, store.ledger())
+    ledger = store.ledger()
+    pending, checked_files = pending_payloads(planned, ledger), ledger.inputFiles()
     stretches = _stretches(pending, n_commits)[:stop_after]
-    added = [_commit(pending.where(stretch), plan, store) for stretch in stretches]
+    added = [_commit(pending.where(stretch), plan, store, checked_files) for stretch in stretches]
     return reduce(DataFrame.union, added)
 
 
@@ -77,8 +79,13 @@ def _stretches(payloads: DataFrame, n_stretches: int) -> list[Column]:
     return [lower & upper for lower, upper in zip(above, up_to)]
 
 
-def _commit(planned: DataFrame, plan: SearchPlan, store: HeadlineStore) -> DataFrame:
-    """Store the new stories of these payloads, and only then record their requests."""
+def _commit(
+    planned: DataFrame, plan: SearchPlan, store: HeadlineStore, checked_files: Sequence[str] = ()
+) -> DataFrame:
+    """Store the new stories of these payloads, and only then record their requests.
+
+    ``checked_files`` are files of the ledger that hold none of those requests.
+    """
     (added, outcomes), index = together(
         store.spark, lambda: _read(planned, plan, store), store.index
     )
@@ -86,7 +93,7 @@ def _commit(planned: DataFrame, plan: SearchPlan, store: HeadlineStore) -> DataF
         found = materialize(added)
         added = materialize(new_stories(found, index.keys(found), store.key, trimmed=True))
     store.append(added)
-    _settle(outcomes, store)
+    _settle(outcomes, store, checked_files)
     return added
 
 
@@ -98,9 +105,9 @@ def _read(
     return first_sightings(window_items(parsed, plan), store.key), request_outcomes(parsed)
 
 
-def _settle(outcomes: DataFrame, store: HeadlineStore) -> None:
+def _settle(outcomes: DataFrame, store: HeadlineStore, checked_files: Sequence[str] = ()) -> None:
     together(
         store.spark,
-        lambda: store.record(outcomes.where("succeeded")),
+        lambda: store.record(outcomes.where("succeeded"), checked_files),
         lambda: store.report_failures(failed_requests(outcomes)),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +80,13 @@ class HeadlineStore:
         """The completed requests; none if there is no ledger yet."""
         return self._parquet(self.ledger_path, LEDGER_SCHEMA)
 
-    def record(self, requests: DataFrame) -> None:
-        """Mark requests as complete, unless they are. Their stories must be stored by now."""
-        new = materialize(pending_requests(requests.select(*REQUEST_KEY), self.ledger()))
+    def record(self, requests: DataFrame, checked_files: Sequence[str] = ()) -> None:
+        """Mark requests as complete, unless they are. Their stories must be stored by now.
+
+        ``checked_files`` of the ledger are known to hold none of them, and are not read again.
+        """
+        unchecked = self._ledger_without(checked_files) if checked_files else self.ledger()
+        new = materialize(pending_requests(requests.select(*REQUEST_KEY), unchecked))
         if not new.isEmpty():
             entries = new.withColumn("completed_at", F.current_timestamp())
             entries.write.parquet(self.ledger_path, "append")
@@ -96,6 +101,13 @@ class HeadlineStore:
             reported_at = iso_utc(F.current_timestamp()).alias("reported_at")
             write_csv(new.select("failure.*", reported_at), path, "append")
 
+    def _ledger_without(self, files: Sequence[str]) -> DataFrame:
+        ledger = self.ledger()
+        others = [path.rsplit("/", 1)[1] for path in set(ledger.inputFiles()) - set(files)]
+        if not others:
+            return small_table(self.spark, [], LEDGER_SCHEMA)
+        return ledger.where(F.col("_metadata.file_name").isin(others))
+
     def _write(self, stories: DataFrame, mode: str) -> None:
         rows = stories.select("ticker", iso_utc("ts").alias("date"), "title", "url")
         write_csv(rows, self.headlines_path, mode)

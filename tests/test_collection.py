@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from quarterdeck.operators import feeds
-from quarterdeck.operators.requests import REQUEST_KEY, SearchPlan, request_plan
+from quarterdeck.operators.requests import REQUEST_KEY, SearchPlan, pending_requests, request_plan
 from quarterdeck.plans.collection import collect_afresh, collect_new, collect_pending
 from quarterdeck.queries import collection as reports
 from quarterdeck.sources.csv_files import read_csv, write_csv
@@ -192,6 +192,33 @@ def test_a_request_is_recorded_only_with_all_its_stories(spark, table, tmp_path)
     assert_rows(added.select("title"), zip(tickers[2:]))
 
 
+def test_resuming_reads_the_earlier_ledger_once(table, listings, store, monkeypatch):
+    rows = [payload(i, t, item(str(t))) for i, t in enumerate(["ZZ", "AA", "BB", "CC", None])]
+    payloads = table(rows * 2, PAYLOADS)
+    store.record(payloads.where("ticker = 'ZZ' OR ticker IS NULL"))
+    earlier, entries_read = store.ledger().select(*REQUEST_KEY).collect(), []
+
+    def noting_the_ledger(requests, ledger):
+        entries_read.extend(ledger.select(*REQUEST_KEY).collect())
+        return pending_requests(requests, ledger)
+
+    monkeypatch.setattr("quarterdeck.sources.headline_store.pending_requests", noting_the_ledger)
+    collect_pending(listings, payloads, PLAN, store, n_commits=2)
+    assert entries_read and not set(entries_read) & set(earlier)
+    assert_rows(store.read().select("title"), [("AA",), ("BB",), ("CC",)])
+    recorded = [*map(tuple, earlier), *[row[1:4] for row in rows[1:4]]]
+    assert_rows(store.ledger().select(*REQUEST_KEY), recorded)
+
+
+def test_a_request_recorded_since_the_check_is_not_recorded_again(table, store):
+    payloads = table([payload(i, t) for i, t in enumerate(["ZZ", "AA", "BB"])], PAYLOADS)
+    store.record(payloads.where("ticker = 'ZZ'"))
+    checked_files = store.ledger().inputFiles()
+    store.record(payloads.where("ticker = 'AA'"), checked_files)
+    store.record(payloads.where("ticker != 'ZZ'"), checked_files)
+    assert_rows(store.ledger().select("ticker"), [("ZZ",), ("AA",), ("BB",)])
+
+
 def test_a_stopped_fresh_collection_loses_nothing_on_resume(table, listings, store, monkeypatch):
     payloads = table([payload(1, "AA", item("a")), payload(2, "ZZ", item("z"))], PAYLOADS)
     collect_afresh(listings, payloads, PLAN, store)
